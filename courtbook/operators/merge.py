@@ -1,8 +1,9 @@
-"""Keyed merges as pure functions of two frames. None of them deletes a row."""
+"""Keyed merges as pure functions of two frames."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtbook.functions.expressions import derive
 
@@ -27,6 +28,13 @@ def insert_missing(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     return stored.unionByName(new, allowMissingColumns=True).select(stored.columns)
 
 
+def replace_groups(stored: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
+    """Put ``rows`` in place of all stored rows that agree with a row of ``groups``, null with null."""
+    listed = groups.toDF(*(f"_{name}" for name in groups.columns))
+    same = F.expr(" AND ".join(f"{name} <=> _{name}" for name in groups.columns))
+    return stored.join(listed, same, "left_anti").unionByName(rows.select(stored.columns))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The first row of each key under an ``ORDER BY`` list.
 

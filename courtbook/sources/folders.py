@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def size(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
@@ -44,6 +49,16 @@ class Location:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator["Location"]:
+        """Make a new folder in this one for the length of a ``with`` block."""
+        child = self / f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(child._path)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)
+
     def read_json(self):
         stream = self._files.open(self._path)
         try:

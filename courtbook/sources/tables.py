@@ -66,8 +66,21 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     dataset, table = as_dataset(data), TABLES[name]
     if dataset.warehouse and table in STORED_TABLES:
         return dataset.stored(spark, table).read(dataset.versions.get(name))
-    return spark.read.schema(table.ddl).parquet(dataset.path(name))
+    return read_source(spark, dataset, name)
+
+
+def read_source(spark: SparkSession, dataset: Dataset, name: str) -> DataFrame:
+    """A table as it was delivered, before any refresh."""
+    return spark.read.schema(TABLES[name].ddl).parquet(dataset.path(name))
 
 
 def read_tables(spark: SparkSession, data: Data, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data, name) for name in names}
+
+
+def write_result(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Write a job's table as ``<output>/<name>.parquet``, or to scratch space, and read it back."""
+    spark = rows.sparkSession
+    path = f"{output or scratch_folder(spark, 'result')}/{name}.parquet"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

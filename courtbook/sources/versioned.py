@@ -64,9 +64,9 @@ class VersionedTable:
     def read(self, version: Version | None = None) -> DataFrame:
         return self._read((version or self.current()).folders)
 
-    def read_around(self, keys: DataFrame) -> DataFrame:
+    def read_around(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
         """The rows of just those ranges that the given keys fall in."""
-        version = self.current()
+        version = version or self.current()
         return self._read([version.folders[place] for place in self._touched(version, keys)])
 
     def prepare(
@@ -112,13 +112,7 @@ class VersionedTable:
 
     def replace(self, groups: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that agree with a row of ``groups``."""
-
-        def swap(stored: DataFrame) -> DataFrame:
-            listed = groups.toDF(*(f"_{name}" for name in groups.columns))
-            same = [stored[name].eqNullSafe(listed[f"_{name}"]) for name in groups.columns]
-            return stored.join(listed, same, "left_anti").unionByName(rows.select(stored.columns))
-
-        self.commit(self.prepare(groups, swap))
+        self.commit(self.prepare(groups, lambda stored: merge.replace_groups(stored, groups, rows)))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for the site's retention policy."""

@@ -1,0 +1,124 @@
+"""Keep the five stored tables current from pages as they land, in place of the nightly run.
+
+Pages land in any order. A late lower attempt displaces a document that is already loaded, and
+then that document's rows must go and whatever they replaced must come back. So every document is
+kept, and a batch rebuilds the games, people and teams that it touches from the tables as they
+were when the stream began and from all documents that name them. The result depends only on which
+pages have landed, so a repeated batch changes nothing.
+"""
+
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from courtbook.functions.expressions import named, union_all
+from courtbook.ingest.documents import NIGHTLY_PAGE, lowest_attempts, read_documents
+from courtbook.ingest.staging import latest_accepted, quarantined, staged_rows
+from courtbook.operators import merge
+from courtbook.plans.refresh import commit_in_order
+from courtbook.schemas import GAMES, PLAYER_STATISTICS, PLAYERS, STORED_TABLES, TEAM_STATISTICS, TEAMS, Table
+from courtbook.sources.folders import Location
+from courtbook.sources.tables import Data, Dataset, pinned, read_table
+from courtbook.sources.versioned import Version, VersionedTable
+from courtbook.streaming.feeds import StreamJob, StreamOptions
+from courtbook.workspace import materialize, run_each
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The ids in a document that decide which rows of some tables it can affect."""
+
+    column: str
+    ids: str
+    tables: tuple[Table, ...]
+
+    def mentions(self, documents: DataFrame) -> DataFrame:
+        return documents.selectExpr(
+            "game_id AS page_game_id", "run_date", f"explode({self.ids}) AS {self.column}"
+        ).where(f"{self.column} IS NOT NULL")
+
+
+SCOPES = (
+    Scope("person_id", "entries.person_id", (PLAYERS,)),
+    Scope("team_id", "array(home_team_id, away_team_id)", (TEAMS,)),
+    Scope("game_id", "array(document_game_id)", (GAMES, TEAM_STATISTICS, PLAYER_STATISTICS)),
+)
+
+
+@dataclass(frozen=True)
+class Rebuild:
+    """The ids whose rows a batch replaces in one table, and all nights' checked rows for them."""
+
+    ids: DataFrame
+    staged: DataFrame
+
+
+def stream_refresh(spark: SparkSession, data: Data, options: StreamOptions | None = None) -> DataFrame:
+    """Load landing pages into the stored tables, and return what the tables then hold for each game."""
+    job = StreamJob(spark, data, options)
+    dataset = replace(job.dataset, warehouse=job.dataset.warehouse or f"{job.folder}/warehouse")
+    start = _starting_point(spark, dataset, job.folder)
+    job.run(read_documents(job.feed("game_pages")), partial(apply_documents, spark, dataset, start, job.folder))
+    return game_coverage(spark, dataset)
+
+
+def _starting_point(spark: SparkSession, dataset: Dataset, folder: str) -> Dataset:
+    """The tables as they were when the stream first ran."""
+    record = Location(spark, f"{folder}/start")
+    if not record.names():
+        record.add_next_json({name: asdict(version) for name, version in pinned(spark, dataset).versions.items()})
+    return replace(dataset, versions={name: Version(**saved) for name, saved in record.read_latest_json().items()})
+
+
+def apply_documents(
+    spark: SparkSession, dataset: Dataset, start: Dataset, folder: str, documents: DataFrame, number: int
+) -> None:
+    """Keep one batch of documents, then validate and commit every table's rows that they touch."""
+    documents.write.parquet(f"{folder}/documents/batch={number}", mode="overwrite")
+    kept = spark.read.schema(documents.schema).parquet(f"{folder}/documents")
+    rivals = kept.join(kept.where(f"batch = {number}"), list(NIGHTLY_PAGE), "left_semi")
+    bios = read_table(spark, dataset, "player_bios")
+
+    def stage_scope(scope: Scope) -> dict[str, Rebuild]:
+        ids = materialize(scope.mentions(rivals).select(scope.column).distinct())
+        pages = scope.mentions(kept).join(ids, scope.column, "left_semi").selectExpr("page_game_id AS game_id", "run_date")
+        current = lowest_attempts(kept.join(pages.distinct(), list(NIGHTLY_PAGE), "left_semi"))
+
+        def stage_table(table: Table) -> tuple[str, Rebuild]:
+            rows = staged_rows(table, current, bios).join(ids, scope.column, "left_semi")
+            return table.name, Rebuild(ids, materialize(rows))
+
+        return dict(run_each(spark, stage_table, scope.tables))
+
+    rebuilds = {name: rebuild for found in run_each(spark, stage_scope, SCOPES) for name, rebuild in found.items()}
+
+    def prepare(target: VersionedTable) -> Version:
+        table, rebuild = target.table, rebuilds[target.table.name]
+        original = target.read_around(rebuild.ids, start.versions[table.name])
+        loaded = latest_accepted(rebuild.staged, table).select(table.loaded_columns)
+        rows = merge.upsert(original.join(rebuild.ids, rebuild.ids.columns, "left_semi"), loaded, table.key)
+        return target.prepare(rebuild.ids, lambda stored: merge.replace_groups(stored, rebuild.ids, rows))
+
+    held = quarantined(lowest_attempts(rivals), {name: rebuild.staged for name, rebuild in rebuilds.items()})
+    records = {"quarantine": partial(held.write.parquet, f"{folder}/quarantine/batch={number}", mode="overwrite")}
+    commit_in_order(spark, records, [dataset.stored(spark, table) for table in STORED_TABLES], prepare)
+
+
+def game_coverage(spark: SparkSession, data: Data) -> DataFrame:
+    """Each stored game with the number of its team lines, player lines, known players and their points."""
+    known = read_table(spark, data, "players").selectExpr("person_id", "1 AS known")
+    lines = union_all(
+        [
+            read_table(spark, data, "player_statistics").join(known, "person_id", "left"),
+            read_table(spark, data, "team_statistics").selectExpr("game_id", "1 AS team_line"),
+        ]
+    )
+    counts = {
+        "team_rows": "count(team_line)",
+        "player_rows": "count(person_id)",
+        "known_players": "count(known)",
+        "player_points": "sum(points)",
+    }
+    games = read_table(spark, data, "games").select("game_id", "game_date", "home_score", "away_score", "arena_id")
+    return games.join(lines.groupBy("game_id").agg(*named(**counts)), "game_id", "left").fillna(0, list(counts))

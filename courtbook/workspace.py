@@ -7,8 +7,10 @@ losing an executor never loses them.
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 12
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
@@ -39,14 +43,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared space. It is removed when the application ends."""
-    folder = Location(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    scope = _scope.get()
+    folder = Location(spark, f"{scope or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    if scope is None:
+        folder.create_temporary()
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them from there."""
-    spark = rows.sparkSession
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within this block at its end, for jobs that run for ever."""
+    with Location(spark, shared_folder(spark)).temporary_child() as folder:
+        token = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table and read them from there, in their own or another session."""
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -83,7 +100,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def attempt_each(spark: SparkSession, action: Callable, items: Iterable) -> list[Future]:
     """Run an action on all items side by side and return the finished futures, failed or not."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
 
 
 def run_each(spark: SparkSession, action: Callable, items: Iterable) -> list:
