@@ -8,29 +8,29 @@ from courtbook.functions.dates import day_number, season_of
 from courtbook.functions.expressions import derive, named, struct_of
 from courtbook.operators.merge import first_per_key
 from courtbook.operators.ranking import with_rank
-from courtbook.operators.sequences import Sequences, trailing
+from courtbook.operators.sequences import Sequences
 from courtbook.sources.tables import Data, read_table
 from courtbook.workspace import materialize
 
 MILESTONES = (100, 250, 500, 1000, 2500, 5000, 10000)
 RECORD_MEASURES = (*HEADLINE_MEASURES, "three_pointers_made")
-CAREERS = Sequences(["person_id"], facts.GAME_ORDER)
 
 
-def _career_lines(spark: SparkSession, data: Data) -> DataFrame:
-    return facts.appearances(spark, data, facts.with_blocks(facts.dated_games(spark, data)))
+def _careers(spark: SparkSession, data: Data, lines: DataFrame) -> Sequences:
+    dated = lines.join(derive(facts.dated_games(spark, data), day=day_number("game_date")), "game_id")
+    return Sequences(dated, ["person_id"], facts.GAME_ORDER, counted=lines)
 
 
 def player_rolling_form(spark: SparkSession, data: Data) -> DataFrame:
     """At every appearance: means over the last ten, minutes in the last seven days, and career highs."""
-    lines = derive(_career_lines(spark, data), day=day_number("game_date"))
-    numbered = CAREERS.look_back(lines, totals={"appearance_no": "1"}, earlier_highs={"best_before": "points"})
+    careers = _careers(spark, data, facts.played_lines(spark, data))
+    numbered = careers.look_back(totals={"appearance_no": "1"}, earlier_highs={"best_before": "points"})
     means = {f"{name.removesuffix('_total')}_last_10": f"avg({name})" for name in MAIN_MEASURES}
-    form = trailing(numbered, ["person_id"], "appearance_no", (9, 0), means)
+    form = careers.trailing(numbered, "appearance_no", (9, 0), **means)
 
     # One row per day, so the calendar bounds this window even for an id that many people share.
     week = "sum(minutes) OVER (PARTITION BY person_id ORDER BY day RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
-    days = lines.groupBy("person_id", "day").agg(*named(minutes="sum(num_minutes)"))
+    days = careers.rows.groupBy("person_id", "day").agg(*named(minutes="sum(num_minutes)"))
     return form.join(derive(days, minutes_last_7_days=week), ["person_id", "day"]).selectExpr(
         "person_id",
         "game_id",
@@ -44,7 +44,7 @@ def player_rolling_form(spark: SparkSession, data: Data) -> DataFrame:
 def career_milestones(spark: SparkSession, data: Data) -> DataFrame:
     """The game in which each player first reached each career total, ranked by games needed."""
     totals = {"games_needed": "1", **{f"career_{name}": name for name in MAIN_MEASURES}}
-    running = CAREERS.look_back(_career_lines(spark, data), totals=totals)
+    running = _careers(spark, data, facts.played_lines(spark, data)).look_back(totals=totals)
     crossings = {
         (name, milestone): f"career_{name} >= {milestone} AND career_{name} - {name} < {milestone}"
         for name in MAIN_MEASURES
@@ -67,10 +67,8 @@ def record_progression(spark: SparkSession, data: Data) -> DataFrame:
     lines, games = facts.played_lines(spark, data), facts.dated_games(spark, data).select(*facts.GAME_ORDER)
     highs = named(**{name: f"max({name})" for name in RECORD_MEASURES})
     instants = lines.groupBy("game_id").agg(*highs).join(games, "game_id").groupBy("game_date").agg(*highs)
-    bests = instants.unpivot("game_date", list(RECORD_MEASURES), "measure", "record_value")
-    history = Sequences(["measure"], ["game_date"]).look_back(
-        derive(bests, block=day_number("game_date")), earlier_highs={"previous_value": "record_value"}
-    )
+    bests = materialize(instants).unpivot("game_date", list(RECORD_MEASURES), "measure", "record_value")
+    history = Sequences(bests, ["measure"], ["game_date"]).look_back(earlier_highs={"previous_value": "record_value"})
     records = derive(
         history.where("coalesce(record_value > previous_value, record_value IS NOT NULL)"),
         broken_at="lead(game_date) OVER (PARTITION BY measure ORDER BY game_date)",
@@ -82,10 +80,9 @@ def record_progression(spark: SparkSession, data: Data) -> DataFrame:
 
 def player_team_stints(spark: SparkSession, data: Data) -> DataFrame:
     """Each career as a dated sequence of teams, counting games on the bench too."""
-    lines = read_table(spark, data, "player_statistics").where("team_id IS NOT NULL")
-    stints = CAREERS.runs(lines.join(facts.with_blocks(facts.dated_games(spark, data)), "game_id"), "team_id")
+    careers = _careers(spark, data, read_table(spark, data, "player_statistics").where("team_id IS NOT NULL"))
     before = {"previous_team_id": "max(team_id)", "previous_end": "max(last.game_date)"}
-    return trailing(stints, ["person_id"], "run_no", (1, 1), before).selectExpr(
+    return careers.trailing(careers.runs("team_id"), "run_no", (1, 1), **before).selectExpr(
         "person_id",
         "run_no AS stint_no",
         "team_id",

@@ -43,6 +43,11 @@ def labels_where(conditions: Mapping[str, str]) -> str:
     return f"array_except(array({labels}), array(cast(NULL AS STRING)))"
 
 
+def evaluated_once(sql: str) -> str:
+    """A costly value for a column that is filtered on. Spark would otherwise copy it into the filter."""
+    return f"explode(array({sql}))"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,11 +1,14 @@
 """Game documents: their declared form, and the one that each night's refresh uses per game."""
 
 import re
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.functions.expressions import all_filled, derive, named, struct_of, text_literal
-from courtbook.ingest.embedded_json import ANY, NUMBER, extract_game
+from courtbook.ingest.embedded_json import ANY, NUMBER, extract_game, merge_forms
 from courtbook.operators.merge import first_per_key
 from courtbook.schemas import BOX_MEASURES, CHART_MEASURES, GAME_PAGES
 from courtbook.sources.tables import Data, read_table
@@ -21,6 +24,8 @@ TEAM_FIELDS = {
     "season_wins": "teamWins",
     "season_losses": "teamLosses",
 }
+# What a roster entry says about a person, with the site's names for it.
+ENTRY_FIELDS = {"first_name": "firstName", "family_name": "familyName", "position_text": "position"}
 
 
 def site_name(column: str) -> str:
@@ -28,51 +33,39 @@ def site_name(column: str) -> str:
     return re.sub(r"_(.)", lambda match: match[1].upper(), column)
 
 
-_BOX = {"minutes": ANY, **{site_name(name): NUMBER for name in COPIED_MEASURES}}
-_CHARTS = {"statistics": {site_name(name): NUMBER for name in CHART_MEASURES}}
-_TEAM_HEADER = {"teamId": ANY, "score": NUMBER, "players": [{"personId": ANY}]}
-_TEAM = {
-    **_TEAM_HEADER,
-    **dict.fromkeys(TEAM_FIELDS.values(), NUMBER),
-    "periods": [{"period": ANY, "score": NUMBER}],
-    "statistics": _BOX,
-    "players": [{"personId": ANY, "firstName": ANY, "familyName": ANY, "position": ANY, "statistics": _BOX}],
-}
-HEADER_FORM = {"gameId": ANY, "gameEt": ANY, "homeTeam": _TEAM_HEADER, "awayTeam": _TEAM_HEADER}
-DOCUMENT_FORM = {
-    **HEADER_FORM,
-    "duration": ANY,
-    "attendance": NUMBER,
-    "homeTeam": _TEAM,
-    "awayTeam": _TEAM,
-    "postgameCharts": {"homeTeam": _CHARTS, "awayTeam": _CHARTS},
-}
-
-_WHOLE_NUMBER_OR_DIGITS = text_literal(r'\A(?:"[0-9]+"|-?[0-9]+(?:\.0+)?)\z')
+_WHOLE_NUMBER_OR_DIGITS = text_literal(r'\A(?:"(?=[0-9]+"\z))?(-?[0-9]+)"?\z')
 _WALL_CLOCK = text_literal(r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?: ?[A-Za-z]+|[+-]\d\d(?::?\d\d)?)?\z")
 
 
 def _id(value: str) -> str:
-    return f"if(to_json({value}) RLIKE {_WHOLE_NUMBER_OR_DIGITS}, try_cast({value} AS BIGINT), NULL)"
+    return f"try_cast(regexp_extract(to_json({value}), {_WHOLE_NUMBER_OR_DIGITS}, 1) AS BIGINT)"
 
 
 def _text(value: str) -> str:
     return f"if(schema_of_variant({value}) = 'STRING', cast({value} AS STRING), NULL)"
 
 
-# A document is complete if all of these have values.
-_HEADER = {
-    "document_game_id": _id("game.gameId"),
-    "game_date": f"try_cast(regexp_extract({_text('game.gameEt')}, {_WALL_CLOCK}, 1) AS TIMESTAMP_NTZ)",
-    "home_team_id": _id("game.homeTeam.teamId"),
-    "away_team_id": _id("game.awayTeam.teamId"),
-    "home_score": "game.homeTeam.score",
-    "away_score": "game.awayTeam.score",
-}
+@dataclass(frozen=True)
+class Part:
+    """Some fields of the document, and the columns that are read from them.
+
+    A job declares only the parts that it needs, and the parser skips the rest. Numbers stay
+    doubles until validation.
+    """
+
+    form: dict
+    columns: dict[str, str]
+
+
+def _both_teams(form: dict) -> dict:
+    return {"homeTeam": form, "awayTeam": form}
+
 
+def _numbers(columns: Iterable[str]) -> dict:
+    return {site_name(name): NUMBER for name in columns}
 
-def _side(team: str) -> str:
-    """One team's box score under our column names. Numbers stay doubles until validation."""
+
+def _team_box(team: str) -> str:
     period = struct_of(period=_id("listed.period"), score="listed.score")
     return struct_of(
         minutes=_text(f"game.{team}.statistics.minutes"),
@@ -83,52 +76,83 @@ def _side(team: str) -> str:
     )
 
 
-def _entries() -> str:
-    """Both rosters in listed order, home before away."""
+def _each_entry(**fields: str) -> str:
+    """A struct for each ``entry`` of both rosters in listed order, home before away."""
 
     def roster(side: str) -> str:
-        entry = struct_of(
-            person_id=_id("entry.personId"),
-            team_id=f"{side}_team_id",
-            first_name=_text("entry.firstName"),
-            family_name=_text("entry.familyName"),
-            position_text=_text("entry.position"),
-            minutes=_text("entry.statistics.minutes"),
-            **{name: f"entry.statistics.{site_name(name)}" for name in COPIED_MEASURES},
-        )
+        entry = struct_of(person_id=_id("entry.personId"), team_id=f"{side}_team_id", **fields)
         return f"coalesce(transform(game.{side}Team.players, entry -> {entry}), array())"
 
     return f"concat({roster('home')}, {roster('away')})"
 
 
-def _with_header(pages: DataFrame, form: dict) -> DataFrame:
-    games = derive(extract_game(spread(pages, *NIGHTLY_PAGE), form), **_HEADER)
-    return derive(games, is_complete=all_filled(_HEADER)).drop("script")
-
+_BOX = {"minutes": ANY, **_numbers(COPIED_MEASURES)}
+
+# A document is complete if all of these columns have values.
+HEADER = Part(
+    {"gameId": ANY, "gameEt": ANY, **_both_teams({"teamId": ANY, "score": NUMBER})},
+    {
+        "document_game_id": _id("game.gameId"),
+        "game_date": f"try_cast(regexp_extract({_text('game.gameEt')}, {_WALL_CLOCK}, 1) AS TIMESTAMP_NTZ)",
+        "home_team_id": _id("game.homeTeam.teamId"),
+        "away_team_id": _id("game.awayTeam.teamId"),
+        "home_score": "game.homeTeam.score",
+        "away_score": "game.awayTeam.score",
+    },
+)
+GAME_FACTS = Part(
+    {"duration": ANY, "attendance": NUMBER, **_both_teams({"statistics": {"minutes": ANY}})},
+    {
+        "duration": _text("game.duration"),
+        "attendance": "game.attendance",
+        "home_minutes": _text("game.homeTeam.statistics.minutes"),
+        "away_minutes": _text("game.awayTeam.statistics.minutes"),
+    },
+)
+TEAM_BOXES = Part(
+    {
+        **_both_teams(
+            {
+                "statistics": _BOX,
+                "periods": [{"period": ANY, "score": NUMBER}],
+                **dict.fromkeys(TEAM_FIELDS.values(), NUMBER),
+            }
+        ),
+        "postgameCharts": _both_teams({"statistics": _numbers(CHART_MEASURES)}),
+    },
+    {"home": _team_box("homeTeam"), "away": _team_box("awayTeam")},
+)
+ROSTERS = Part(
+    _both_teams({"players": [{"personId": ANY, **dict.fromkeys(ENTRY_FIELDS.values(), ANY)}]}),
+    {"roster": _each_entry(**{name: _text(f"entry.{field}") for name, field in ENTRY_FIELDS.items()})},
+)
+PLAYER_BOXES = Part(
+    _both_teams({"players": [{"personId": ANY, "statistics": _BOX}]}),
+    {
+        "lines": _each_entry(
+            minutes=_text("entry.statistics.minutes"),
+            **{name: f"entry.statistics.{site_name(name)}" for name in COPIED_MEASURES},
+        )
+    },
+)
+ROSTER_SIZES = Part(
+    _both_teams({"players": [{}]}),
+    {f"{side}_entries": f"coalesce(array_size(game.{side}Team.players), 0)" for side in ("home", "away")},
+)
 
-def read_headers(pages: DataFrame) -> DataFrame:
-    """Every page with its outcome and, if it holds a document, the ids, date and scores in it."""
-    sizes = (f"coalesce(array_size(game.{team}.players), 0)" for team in ("homeTeam", "awayTeam"))
-    entries = f"if(outcome = 'ok', {' + '.join(sizes)}, NULL)"
-    return derive(_with_header(pages, HEADER_FORM), roster_entries=entries).drop("game")
 
+def read_pages(pages: DataFrame, *parts: Part) -> DataFrame:
+    """Every page with its ``outcome``, ``is_complete``, and the columns of the header and the parts."""
+    games = extract_game(spread(pages), reduce(merge_forms, (part.form for part in parts), HEADER.form))
+    columns = {name: sql for part in parts for name, sql in part.columns.items()}
+    documents = derive(derive(games, **HEADER.columns), is_complete=all_filled(HEADER.columns), **columns)
+    return documents.drop("script", "game")
 
-def read_documents(pages: DataFrame) -> DataFrame:
-    """Every page within the attempt limit that holds a document, with all of its content.
 
-    Beside the header there are ``duration``, ``attendance``, the structs ``home`` and ``away``,
-    and ``entries``, an array with one struct for each listed player.
-    """
-    held = _with_header(pages.where(f"attempt <= {MAX_ATTEMPTS}"), DOCUMENT_FORM).where("outcome = 'ok'")
-    documents = derive(
-        held,
-        duration=_text("game.duration"),
-        attendance="game.attendance",
-        home=_side("homeTeam"),
-        away=_side("awayTeam"),
-        entries=_entries(),
-    )
-    return documents.drop("game", "outcome", "http_status")
+def read_documents(pages: DataFrame, *parts: Part) -> DataFrame:
+    """Every page within the attempt limit that holds a document."""
+    read = read_pages(pages.where(f"attempt <= {MAX_ATTEMPTS}"), *parts)
+    return read.where("outcome = 'ok'").drop("outcome", "http_status")
 
 
 def lowest_attempts(documents: DataFrame) -> DataFrame:
@@ -136,27 +160,26 @@ def lowest_attempts(documents: DataFrame) -> DataFrame:
     return first_per_key(documents, NIGHTLY_PAGE, "attempt")
 
 
-def first_documents(pages: DataFrame) -> DataFrame:
+def first_documents(pages: DataFrame, *parts: Part) -> DataFrame:
     """The one document per game and night that a refresh looks at."""
-    return lowest_attempts(read_documents(pages))
+    return lowest_attempts(read_documents(pages, *parts))
 
 
-def landed_documents(spark: SparkSession, data: Data) -> DataFrame:
+def landed_documents(spark: SparkSession, data: Data, *parts: Part) -> DataFrame:
     """The complete first documents of all nights."""
-    return first_documents(read_table(spark, data, "game_pages")).where("is_complete")
+    return first_documents(read_table(spark, data, "game_pages"), *parts).where("is_complete")
 
 
 def page_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """For every fetch, the game document that its page holds, or why it holds none."""
-    headers = read_headers(read_table(spark, data, "game_pages"))
-    found = ("outcome", "document_game_id", "game_date", "roster_entries")
-    return headers.select(*GAME_PAGES.key, *found).distinct()
+    pages = read_pages(read_table(spark, data, "game_pages"), ROSTER_SIZES)
+    entries = "if(outcome = 'ok', home_entries + away_entries, NULL) AS roster_entries"
+    return pages.selectExpr(*GAME_PAGES.key, "outcome", "document_game_id", "game_date", entries).distinct()
 
 
 def first_successful_fetch(spark: SparkSession, data: Data) -> DataFrame:
     """The one fetch per game and night that the refresh uses, with the score that it gave."""
-    pages = read_table(spark, data, "game_pages").where(f"attempt <= {MAX_ATTEMPTS}")
-    return lowest_attempts(read_headers(pages).where("outcome = 'ok'")).select(
+    return first_documents(read_table(spark, data, "game_pages")).select(
         *GAME_PAGES.key,
         "fetched_at",
         "is_complete",

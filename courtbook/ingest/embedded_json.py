@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from courtbook.functions.expressions import derive, text_literal
+from courtbook.functions.expressions import derive, evaluated_once, text_literal
 
 HTTP_OK = 200
 GAME_PATH = "props.pageProps.game"
@@ -20,9 +20,8 @@ _ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
 _CONTENT = r"(?:[^<]++|<(?!/(?i:script)[\s/>]))*+"
 _JSON_OPEN = _OPEN + _BEFORE_TYPE + _JSON_TYPE
 _SKIPPED = rf"[^<]++|<!--.*?(?:-->|\z)|(?!{_JSON_OPEN})(?:{_OPEN}{_ATTRIBUTES}>{_CONTENT}|<)"
-# One pass that steps over comments and other scripts. The group starts at the tag's closing
-# bracket, which tells an empty script from none.
-FIRST_JSON_SCRIPT = rf"(?s)\A(?:{_SKIPPED})*+{_JSON_OPEN}{_ATTRIBUTES}(>{_CONTENT})"
+# One pass without backtracking, which steps over comments and the content of other scripts.
+FIRST_JSON_SCRIPT = rf"(?s)\A(?:{_SKIPPED})*+{_JSON_OPEN}{_ATTRIBUTES}>({_CONTENT})"
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -39,8 +38,8 @@ def extract_game(pages: DataFrame, form: dict) -> DataFrame:
     becomes null without harming its neighbours.
     """
     carried = [name for name in pages.columns if name != "html"]
-    element = f"regexp_extract(html, {text_literal(FIRST_JSON_SCRIPT)}, 1)"
-    rows = derive(pages, script=f"if(http_status = {HTTP_OK}, substr(nullif({element}, ''), 2), NULL)")
+    content = f"get(regexp_extract_all(html, {text_literal(FIRST_JSON_SCRIPT)}, 1), 0)"
+    rows = derive(pages, script=f"if(http_status = {HTTP_OK}, {content}, NULL)")
     rows = derive(rows, parsed=_parse_whole(_page_type(_type(form))))
     rows = derive(rows, fits=_is_one_value("parsed"), game=f"get(parsed.page, 0).{GAME_PATH}")
     rows = derive(rows, untyped=f"if(fits, NULL, {_parse_whole('string')})")
@@ -53,8 +52,7 @@ def extract_game(pages: DataFrame, form: dict) -> DataFrame:
         WHEN NOT fits AND NOT {_is_one_value("untyped")} THEN 'bad_json'
         WHEN size({members}) > 0 THEN 'ok'
         ELSE 'no_game' END"""
-    # The generator keeps filters on the outcome from being pushed down, which would parse twice.
-    rows = derive(rows, outcome=f"explode(array({outcome}))")
+    rows = derive(rows, outcome=evaluated_once(outcome))
 
     reshaped = f"try_variant_get(try_parse_json(script), '$.{GAME_PATH}', '{_type(form, ANY)}')"
     repaired = f"coalesce(from_json(to_json({reshaped}), '{_type(form)}', {_STRICT}), game)"
@@ -62,6 +60,13 @@ def extract_game(pages: DataFrame, form: dict) -> DataFrame:
     return rows.selectExpr(*carried, "script", "outcome", f"{game} AS game")
 
 
+def merge_forms(one: Form, other: Form) -> Form:
+    """The form that has the fields of both."""
+    if isinstance(one, dict):
+        return one | {name: merge_forms(one[name], part) if name in one else part for name, part in other.items()}
+    return [merge_forms(one[0], other[0])] if isinstance(one, list) else one
+
+
 def _type(form: Form, leaf: str | None = None) -> str:
     if isinstance(form, dict):
         return "struct<" + ", ".join(f"{name}: {_type(part, leaf)}" for name, part in form.items()) + ">"

@@ -24,7 +24,7 @@ def team_rows(documents: DataFrame) -> DataFrame:
 
 def game_rows(documents: DataFrame) -> DataFrame:
     """One row per document. A tie goes to the away team, and attendance 0 means unknown."""
-    timed = derive(documents, minutes=duration_minutes("coalesce(nullif(home.minutes, ''), duration)"))
+    timed = derive(documents, minutes=duration_minutes("coalesce(nullif(home_minutes, ''), duration)"))
     games = derive(
         timed,
         game_id="document_game_id",
@@ -65,19 +65,19 @@ def team_statistic_rows(documents: DataFrame) -> DataFrame:
     return sides.select("run_date", *TEAM_STATISTICS.loaded_columns)
 
 
-def roster_entries(documents: DataFrame) -> DataFrame:
-    """One row per listed player, with or without an id; ``entry_no`` runs from home to away."""
+def listed_players(documents: DataFrame, entries: str) -> DataFrame:
+    """One row per entry of ``roster`` or ``lines``, with or without an id, numbered from home to away."""
     listed = documents.selectExpr(
         "run_date",
         "game_id AS page_game_id",
         "document_game_id AS game_id",
-        "posexplode(entries) AS (entry_no, entry)",
+        f"posexplode({entries}) AS (entry_no, entry)",
     )
     return listed.select("run_date", "page_game_id", "game_id", "entry_no", "entry.*")
 
 
 def player_statistic_rows(documents: DataFrame) -> DataFrame:
     """One row per listed player with an id. Who has no statistics gets null measures."""
-    entries = roster_entries(documents).where("person_id IS NOT NULL")
+    entries = listed_players(documents, "lines").where("person_id IS NOT NULL")
     timed = entries.select("*", *named(num_minutes=whole_clock_minutes("minutes")))
     return timed.select("run_date", *PLAYER_STATISTICS.loaded_columns)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.functions import text
 from courtbook.functions.expressions import derive, named
-from courtbook.ingest.documents import landed_documents
-from courtbook.ingest.flatten import roster_entries
+from courtbook.ingest.documents import ENTRY_FIELDS, ROSTERS, landed_documents
+from courtbook.ingest.flatten import listed_players
 from courtbook.operators import cleaning
 from courtbook.schemas import PLAYERS
 from courtbook.sources.tables import Data, read_table
@@ -23,10 +23,10 @@ def first_entries(documents: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
     Entries are ordered by night, then page, then home before away, then as listed.
     """
-    fields = ("run_date", "page_game_id", "entry_no", "team_id", "first_name", "family_name", "position_text")
+    fields = ("run_date", "page_game_id", "entry_no", "team_id", *ENTRY_FIELDS)
     entry = ", ".join(name for name in fields if name not in per)
     return (
-        roster_entries(documents)
+        listed_players(documents, "roster")
         .where("person_id IS NOT NULL")
         .groupBy(*per, "person_id")
         .agg(*named(entry=f"min(struct({entry}))", n_entries="count(*)"))
@@ -86,7 +86,7 @@ def player_rows(documents: DataFrame, bios: DataFrame) -> DataFrame:
 
 def first_seen_players(spark: SparkSession, data: Data) -> DataFrame:
     """Everyone in the landed rosters, exactly as first listed."""
-    firsts = first_entries(landed_documents(spark, data))
+    firsts = first_entries(landed_documents(spark, data, ROSTERS))
     return firsts.withColumnRenamed("page_game_id", "game_id").drop("entry_no")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtbook.functions.expressions import derive
 from courtbook.ingest.documents import landed_documents
 from courtbook.ingest.flatten import team_rows
-from courtbook.ingest.staging import staged_rows
+from courtbook.ingest.staging import parts_for, staged_rows
 from courtbook.operators.validation import ACCEPTED
 from courtbook.schemas import GAMES, PLAYER_STATISTICS, PLAYERS, TEAM_STATISTICS, Table
 from courtbook.sources.tables import Data, read_table
@@ -17,7 +17,7 @@ from courtbook.workspace import materialize
 
 def preview(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     bios = read_table(spark, data, "player_bios") if table == PLAYERS else None
-    rows = staged_rows(table, materialize(landed_documents(spark, data)), bios)
+    rows = staged_rows(table, materialize(landed_documents(spark, data, *parts_for([table]))), bios)
     return derive(rows, accepted=ACCEPTED).drop("violations")
 
 

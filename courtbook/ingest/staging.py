@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.functions.expressions import derive, named, union_all
 from courtbook.ingest import flatten, people
-from courtbook.ingest.documents import first_documents
+from courtbook.ingest.documents import GAME_FACTS, PLAYER_BOXES, ROSTERS, TEAM_BOXES, Part, first_documents
 from courtbook.operators.merge import first_per_key
 from courtbook.operators.validation import ACCEPTED, REFUSED, check_rows
 from courtbook.schemas import PLAYER_STATISTICS, PLAYERS, STORED_TABLES, TEAMS, Table
 from courtbook.sources.tables import Data, read_table
 from courtbook.workspace import materialize, materialize_measured, run_each
 
+_PARTS = {"players": ROSTERS, "games": GAME_FACTS, "team_statistics": TEAM_BOXES, "player_statistics": PLAYER_BOXES}
 _FLATTEN = {
     "games": flatten.game_rows,
     "team_statistics": flatten.team_statistic_rows,
@@ -22,6 +23,11 @@ _FLATTEN = {
 }
 
 
+def parts_for(tables: Sequence[Table] = STORED_TABLES) -> list[Part]:
+    """The parts of a document that the given tables are made from, beside its header."""
+    return [_PARTS[table.name] for table in tables if table.name in _PARTS]
+
+
 def staged_rows(table: Table, documents: DataFrame, bios: DataFrame | None = None) -> DataFrame:
     """A table's rows from each night's complete documents, with ``run_date`` and ``violations``."""
     complete = documents.where("is_complete")
@@ -42,7 +48,7 @@ def quarantined(documents: DataFrame, staged: Mapping[str, DataFrame]) -> DataFr
     """One row for each thing that is not loaded and each reason, with its content as JSON."""
     held = [_held(documents.where("NOT is_complete"), "documents", "'incomplete'", "game_id")]
     if PLAYER_STATISTICS.name in staged:
-        nameless = flatten.roster_entries(documents.where("is_complete")).where("person_id IS NULL")
+        nameless = flatten.listed_players(documents.where("is_complete"), "lines").where("person_id IS NULL")
         held.append(_held(nameless, PLAYER_STATISTICS.name, "'no_person_id'", "game_id"))
     for table in STORED_TABLES:
         if table.name in staged and table != TEAMS:
@@ -66,10 +72,12 @@ def _held(rows: DataFrame, table_name: str, violation: str, game: str, member: s
 
 @dataclass(frozen=True)
 class Staged:
-    """One table's checked rows, and the first and last night of the accepted ones, if any."""
+    """One table's checked rows, their counts, and the first and last night of the accepted ones."""
 
     table: Table
     rows: DataFrame
+    n_accepted: int
+    n_refused: int
     first_night: date | None
     last_night: date | None
 
@@ -91,27 +99,31 @@ class Batch:
     staged: Mapping[str, Staged]
 
     def quarantine(self) -> DataFrame:
-        return quarantined(self.documents, {name: part.rows for name, part in self.staged.items()})
+        return quarantined(self.documents, {name: staged.rows for name, staged in self.staged.items()})
 
 
-def stage(documents: DataFrame, bios: DataFrame | None, tables: Sequence[Table] = STORED_TABLES) -> Batch:
-    """Parse the documents once, then flatten and check every table's rows into scratch tables."""
-    parsed = materialize(documents)
+def stage(pages: DataFrame, bios: DataFrame | None, tables: Sequence[Table] = STORED_TABLES) -> Batch:
+    """Parse the pages once, then flatten and check every table's rows into scratch tables."""
+    parsed = materialize(first_documents(pages, *parts_for(tables)))
 
     def stage_table(table: Table) -> Staged:
         night = f"if({ACCEPTED}, run_date, NULL)"
-        rows, nights = materialize_measured(
-            staged_rows(table, parsed, bios), first_night=f"min({night})", last_night=f"max({night})"
+        rows, measures = materialize_measured(
+            staged_rows(table, parsed, bios),
+            n_accepted=f"count_if({ACCEPTED})",
+            n_refused=f"count_if({REFUSED})",
+            first_night=f"min({night})",
+            last_night=f"max({night})",
         )
-        return Staged(table, rows, **nights)
+        return Staged(table, rows, **measures)
 
-    parts = run_each(parsed.sparkSession, stage_table, tables)
-    return Batch(parsed, {part.table.name: part for part in parts})
+    staged = run_each(parsed.sparkSession, stage_table, tables)
+    return Batch(parsed, {rows.table.name: rows for rows in staged})
 
 
 def validate_batch(spark: SparkSession, data: Data) -> DataFrame:
     """Everything in each night's pages that the stored tables' keys, types and lengths refuse."""
-    documents = materialize(first_documents(read_table(spark, data, "game_pages")))
+    documents = materialize(first_documents(read_table(spark, data, "game_pages"), *parts_for()))
     bios = read_table(spark, data, "player_bios")
     staged = {table.name: staged_rows(table, documents, bios) for table in STORED_TABLES}
     faults = quarantined(documents, staged).groupBy("run_date", "table_name", "violation", "game_id", "member_id")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import facts
 from courtbook.analytics.players import MAIN_MEASURES
-from courtbook.functions.expressions import all_filled, literal_rows
+from courtbook.functions.expressions import all_filled, derive, evaluated_once, literal_rows
 from courtbook.operators.linear import Moments, moments_by
 from courtbook.sources.tables import Data, write_result
 
@@ -36,12 +36,19 @@ def box_score_anomalies(spark: SparkSession, data: Data, output: str | None = No
     ]
     models = write_result(literal_rows(spark, fitted, _MODEL), output, "season_models")
 
-    def component(row: int) -> str:
-        first = row * len(LINE_MEASURES)
-        return " + ".join(f"whitening[{first + n}] * ({name} - mean[{n}])" for n, name in enumerate(LINE_MEASURES[: row + 1]))
-
-    score = " + ".join(f"pow({component(row)}, 2)" for row in range(len(LINE_MEASURES)))
-    scored = lines.join(models, "season").selectExpr("person_id", "game_id", "season", f"{score} AS anomaly_score")
+    # Plain columns and one step for each stage keep the generated code small enough to be compiled.
+    size = len(LINE_MEASURES)
+    weights = models.selectExpr(
+        "season",
+        *(f"mean[{n}] AS mean_{n}" for n in range(size)),
+        *(f"coalesce(whitening[{row * size + n}], 0D) AS weight_{row}_{n}" for row in range(size) for n in range(row + 1)),
+    )
+    offsets = {f"offset_{n}": f"coalesce({name} - mean_{n}, 0D)" for n, name in enumerate(LINE_MEASURES)}
+    components = (" + ".join(f"weight_{row}_{n} * offset_{n}" for n in range(row + 1)) for row in range(size))
+    score = " + ".join(f"pow({component}, 2)" for component in components)
+    scored = derive(lines.join(weights, "season"), **offsets).selectExpr(
+        "person_id", "game_id", "season", f"{evaluated_once(score)} AS anomaly_score"
+    )
     return scored.where(f"anomaly_score > {threshold}D")
 
 

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import facts
+from courtbook.functions.expressions import derive
+from courtbook.operators.ranges import block_number
 from courtbook.sources.tables import Data
 from courtbook.workspace import materialize, materialize_measured
 
@@ -34,7 +36,7 @@ def team_elo_ratings(spark: SparkSession, data: Data, games_per_block: int = GAM
     """Both teams' ratings before and after every decided game. Each season starts level."""
     decided = facts.decided_games(spark, data)
     n_blocks = max(math.ceil(decided.count() / games_per_block), 1)
-    games = facts.with_blocks(decided, n_blocks).selectExpr(
+    games = derive(decided, block=block_number(decided, facts.GAME_ORDER, n_blocks)).selectExpr(
         *_BLOCK, *facts.GAME_ORDER, "home_team_id", "away_team_id", "home_margin > 0 AS home_won"
     )
     if n_blocks > 1:

@@ -1,6 +1,7 @@
 """Ratings in which every team or player depends on all the others."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,7 @@ DAMPING = 0.85
 PAGERANK_RELATIVE_ERROR = 0.0009
 PAGERANK_STEPS_PER_WRITE = 6
 EFFECT_PENALTY = 10
-# With that penalty, a residual this small leaves every effect within 0.04 of the exact one.
-EFFECT_RESIDUAL = 0.05
+EFFECT_ERROR = 0.045
 
 
 def team_strength_ratings(spark: SparkSession, data: Data) -> DataFrame:
@@ -85,7 +85,13 @@ def adjusted_plus_minus(spark: SparkSession, data: Data, output: str | None = No
     This is a ridge regression with one coefficient per person, too many for one machine, so the
     coefficients stay in a table. The home constant is written as ``home_constant``.
     """
-    exposures = materialize(_exposures(spark, data))
+    exposures, found = materialize_measured(_exposures(spark, data), n_games="greatest(count_if(id IS NULL), 1)")
+    usage, spread = materialize_measured(
+        exposures.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(*named(n_games="count(*)", total_minutes="sum(num_minutes)", mean=f"sum(exposure) / {found['n_games']}")),
+        mean_length="coalesce(sqrt(sum(mean * mean)), 0D)",
+    )
     ridge = f"if(id IS NULL, 0D, {EFFECT_PENALTY}D)"
     system = exposures.groupBy("id").agg(
         *named(target="sum(exposure * home_margin)", ridge=ridge, diagonal=f"{ridge} + sum(exposure * exposure)")
@@ -96,10 +102,10 @@ def adjusted_plus_minus(spark: SparkSession, data: Data, output: str | None = No
         margins = weighted.groupBy("game_id").agg(*named(predicted="sum(exposure * value)"))
         return exposures.join(margins, "game_id").selectExpr("id", "exposure * predicted AS product")
 
-    effects = solve(system, through_games, EFFECT_RESIDUAL)
+    # With the constant eliminated no eigenvalue is below the penalty, so the residual bounds the error.
+    effects = solve(system, through_games, EFFECT_PENALTY * EFFECT_ERROR / math.hypot(1, spread["mean_length"]))
     constant = write_result(effects.where("id IS NULL").selectExpr("x AS home_constant"), output, "home_constant")
     log.info("Adjusted plus-minus: %s", constant.first())
-    usage = exposures.groupBy("id").agg(*named(n_games="count(*)", total_minutes="sum(num_minutes)"))
     return usage.join(effects, "id").selectExpr("id AS person_id", "n_games", "total_minutes", "x AS effect")
 
 

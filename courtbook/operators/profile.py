@@ -4,7 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from courtbook.functions.expressions import literal_rows, named, quoted, text_literal, union_all
+from courtbook.functions.expressions import literal_rows, named, quoted, struct_of, text_literal, union_all
+
+# Values are compared as text unless their type has a cheaper form.
+_FAMILIES = {"int": "BIGINT", "bigint": "BIGINT", "boolean": "BIGINT", "double": "DOUBLE"}
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -16,25 +19,31 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: ``n_rows``, non-null ``n_values``, ``n_distinct`` and, for text, ``n_chars``.
 
-    Each table is read once. Equal values are counted before the shuffle, and a column's distinct
+    Each column is read once. Equal values are counted before the shuffle, and a column's distinct
     values are spread over all tasks.
     """
-    columns, cells = [], []
+    columns, cells = [], {"BIGINT": [], "DOUBLE": [], "STRING": []}
     for table_name, rows in tables.items():
-        values = ", ".join(f"cast({quoted(name)} AS STRING)" for name in rows.columns)
-        listed = rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
-        cells.append(listed.selectExpr(f"place + {len(columns)} AS column_no", "value"))
+        listed = {family: [] for family in cells}
         for name, kind in rows.dtypes:
+            family = _FAMILIES.get(kind, "STRING")
+            listed[family].append(struct_of(column_no=str(len(columns)), value=f"cast({quoted(name)} AS {family})"))
             columns.append({"column_no": len(columns), "table_name": table_name, "column_name": name, "kind": kind})
-
-    frequencies = union_all(cells).groupBy("column_no", "value").agg(*named(n="count(*)"))
+        for family, values in listed.items():
+            if values:
+                cells[family].append(rows.selectExpr(f"inline(array({', '.join(values)}))"))
+
+    frequencies = union_all(
+        union_all(frames)
+        .groupBy("column_no", "value")
+        .agg(*named(n="count(*)", length="length(string(value))"))
+        .drop("value")
+        for frames in cells.values()
+        if frames
+    )
     counts = frequencies.groupBy("column_no").agg(
-        *named(
-            n_rows="sum(n)",
-            n_values="sum(if(value IS NULL, 0, n))",
-            n_distinct="count(value)",
-            n_chars="sum(n * length(value))",
-        )
+        *named(n_rows="sum(n)", n_values="sum(if(length IS NULL, 0, n))"),
+        *named(n_distinct="count(length)", n_chars="sum(n * length)"),
     )
     described = "column_no int, table_name string, column_name string, kind string"
     every_column = literal_rows(counts.sparkSession, columns, described)

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtbook.functions.dates import epoch_micros
+
 
 def split_points(rows: DataFrame, order: Sequence[str], n_ranges: int) -> list[list[int]]:
     """At most ``n_ranges - 1`` rising positions that split the rows evenly.
@@ -36,5 +38,12 @@ def range_number(order: Sequence[str], points: Sequence[Sequence[int]]) -> str:
     return f"aggregate(array({strides}), 0, (passed, stride) -> passed + if({reached}, stride, 0))"
 
 
+def block_number(rows: DataFrame, order: Sequence[str], n_blocks: int) -> str:
+    """SQL that cuts these rows into even stretches of their order by integer or time columns."""
+    types = dict(rows.dtypes)
+    position = [epoch_micros(name) if types[name] == "timestamp_ntz" else name for name in order]
+    return range_number(position, split_points(rows, position, n_blocks))
+
+
 def _position(order: Sequence[str]) -> str:
     return f"cast(array({', '.join(order)}) AS ARRAY<BIGINT>)"

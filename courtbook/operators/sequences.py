@@ -1,123 +1,148 @@
 """Window functions for sequences that may be too long for one task.
 
-A plain window sends all rows of a key to one task. Here the rows also carry a block number that
-never falls along the order. Each key and block is worked on separately, and only one summary row
-per block travels along the key.
+A plain window sends all rows of a key to one task. Here the keys are counted first, and the long
+ones are cut into blocks along their order. Each block is worked on separately, and only one
+summary row per block travels along the key. Ordinary keys pay nothing for this.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from courtbook.functions.expressions import derive, named
+from courtbook.functions.expressions import derive, named, struct_of
+from courtbook.operators.ranges import block_number
+from courtbook.workspace import shuffle_partitions
 
-CHUNK_ROWS = 1 << 16
+# Session setting: a key with more rows than this is cut into blocks.
+LONGEST_WHOLE_SETTING, LONGEST_WHOLE = "spark.courtbook.longestWholeSequence", 20_000
+# So many long keys, and blocks, per shuffle partition leave no task much more than its share.
+PIECES_PER_PARTITION = 4
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-@dataclass(frozen=True)
 class Sequences:
-    """The rows of each ``key``, strictly ordered by ``order``. None of these columns may be null."""
+    """The rows of each ``key``, strictly ordered by non-null integer or time columns.
 
-    key: Sequence[str]
-    order: Sequence[str]
-    block: str = "block"
+    Args:
+        counted: A cheaper frame with at least the same rows per key, for finding the long keys.
+
+    Attributes:
+        rows: The rows with ``block``, which never falls along a key and is 0 for ordinary keys.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], counted: DataFrame | None = None):
+        spark = rows.sparkSession
+        self.key, self.order = list(key), list(order)
+        self.longest_whole = int(spark.conf.get(LONGEST_WHOLE_SETTING, str(LONGEST_WHOLE)))
+        n_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
+
+        digest = f"xxhash64({', '.join(key)})"
+        sizes = (rows if counted is None else counted).groupBy(*named(digest=digest)).count()
+        longest = sizes.where(f"count > {self.longest_whole}").sort("count", ascending=False).take(n_pieces)
+        self._is_long = f"{digest} IN ({', '.join(f'{row.digest}L' for row in longest)})" if longest else None
+        if self._is_long:
+            block = block_number(rows.where(self._is_long), order, n_pieces)
+            self.rows, self._part = derive(rows, block=f"if({self._is_long}, {block}, 0)"), [*key, "block"]
+        else:
+            self.rows, self._part = derive(rows, block="0"), self.key
 
     def look_back(
-        self,
-        rows: DataFrame,
-        totals: Mapping[str, str] | None = None,
-        earlier_highs: Mapping[str, str] | None = None,
+        self, totals: Mapping[str, str] | None = None, earlier_highs: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """Add columns that summarise each row's past.
+        """The rows with columns that summarise each one's past.
 
         Args:
             totals: Sums up to and including the row, in which null counts as 0.
             earlier_highs: Maxima over the rows before; null if they have no value.
         """
-        totals, highs = totals or {}, earlier_highs or {}
-        summary = {name: f"sum({sql})" for name, sql in totals.items()}
-        summary |= {name: f"max({sql})" for name, sql in highs.items()}
-        carried = (
-            rows.groupBy(*self._part)
-            .agg(*named(**summary))
-            .selectExpr(
-                *self._part,
-                *(f"sum({name}) {self._across(_EARLIER)} AS _{name}" for name in totals),
-                *(f"max({name}) {self._across(_EARLIER)} AS _{name}" for name in highs),
-            )
+        sums = {name: f"sum(coalesce({sql}, 0))" for name, sql in (totals or {}).items()}
+        highs = {name: f"max({sql})" for name, sql in (earlier_highs or {}).items()}
+        local = derive(
+            self.rows,
+            **{name: f"{sql} {self._within(_SO_FAR)}" for name, sql in sums.items()},
+            **{name: f"{sql} {self._within(_EARLIER)}" for name, sql in highs.items()},
+        )
+        if not self._is_long:
+            return local
+        blocks = self.rows.where(self._is_long).groupBy(self._part).agg(*named(**sums, **highs))
+        carried = blocks.selectExpr(
+            *self._part,
+            *(f"sum({name}) {self._across(_EARLIER)} AS _{name}" for name in sums),
+            *(f"max({name}) {self._across(_EARLIER)} AS _{name}" for name in highs),
         )
         return derive(
-            rows.join(carried, self._part),
-            **{name: f"coalesce(_{name}, 0) + coalesce({summary[name]} {self._within(_SO_FAR)}, 0)" for name in totals},
-            **{name: f"greatest(_{name}, {summary[name]} {self._within(_EARLIER)})" for name in highs},
-        ).drop(*(f"_{name}" for name in summary))
+            local.join(carried, self._part, "left"),
+            **{name: f"{name} + coalesce(_{name}, 0)" for name in sums},
+            **{name: f"greatest({name}, _{name})" for name in highs},
+        ).select(local.columns)
 
-    def runs(self, rows: DataFrame, value: str, **counts: str) -> DataFrame:
+    def runs(self, value: str, **counts: str) -> DataFrame:
         """One row per longest run of equal, non-null values.
 
         A run has its key and value, ``run_no`` from 1, ``is_last``, ``n_rows``, the structs
         ``first`` and ``last`` with the order columns of its end rows, and for each of ``counts``
         the number of its rows that meet that condition.
         """
-        opens = f"int(NOT {value} <=> lag({value}) {self._within()})"
-        numbered = derive(derive(rows, opens=opens), piece=f"sum(opens) {self._within(_SO_FAR)}")
-        position = f"struct({', '.join(self.order)})"
+        marked = derive(self.rows, before=f"lag({value}) {self._within()}", after=f"lead({value}) {self._within()}")
+        numbered = derive(marked, run_no=f"sum(int(NOT before <=> {value})) {self._within(_SO_FAR)}")
+
+        def end_row(neighbour: str) -> str:
+            return struct_of(**{name: f"max(if({neighbour} <=> {value}, NULL, {name}))" for name in self.order})
+
         tallies = {"n_rows": "count(*)", **{name: f"count_if({sql})" for name, sql in counts.items()}}
-        pieces = numbered.groupBy(*self._part, "piece", value).agg(
-            *named(first=f"min({position})", last=f"max({position})", **tallies)
+        pieces = numbered.groupBy(*self._part, "run_no", value).agg(
+            *named(is_last="bool_or(after IS NULL)", first=end_row("before"), last=end_row("after"), **tallies)
         )
-
-        ends = named(n_pieces="max(piece)", head=f"min_by({value}, piece)", tail=f"max_by({value}, piece)")
+        if not self._is_long:
+            return pieces
+        joined = self._join_pieces(pieces.where(self._is_long), value, list(tallies))
+        return pieces.where(f"NOT {self._is_long}").drop("block").unionByName(joined)
+
+    def _join_pieces(self, pieces: DataFrame, value: str, tallies: Sequence[str]) -> DataFrame:
+        """Number the runs of each block along their key, and merge those that cross a block's edge."""
+        ends = named(n_pieces="max(run_no)", head=f"min_by({value}, run_no)", tail=f"max_by({value}, run_no)")
         new_runs = f"n_pieces - int(head <=> lag(tail) {self._across()})"
-        offsets = derive(numbered.groupBy(*self._part).agg(*ends), new_runs=new_runs).selectExpr(
+        offsets = derive(pieces.groupBy(self._part).agg(*ends), new_runs=new_runs).selectExpr(
             *self._part,
             f"sum(new_runs) {self._across(_SO_FAR)} - n_pieces AS runs_before",
             f"sum(new_runs) OVER (PARTITION BY {', '.join(self.key)}) AS n_runs",
         )
-        return (
-            derive(pieces.join(offsets, self._part), run_no="runs_before + piece")
-            .groupBy(*self.key, "run_no", value, *named(is_last="run_no = n_runs"))
-            .agg(*named(first="min(first)", last="max(last)", **{name: f"sum({name})" for name in tallies}))
+        merged = named(
+            is_last="run_no = max(n_runs)",
+            first="min(first)",
+            last="max(last)",
+            **{name: f"sum({name})" for name in tallies},
         )
+        renumbered = derive(pieces.join(offsets, self._part), run_no="runs_before + run_no")
+        return renumbered.groupBy(*self.key, "run_no", value).agg(*merged)
 
-    @property
-    def _part(self) -> list[str]:
-        return [*self.key, self.block]
+    def trailing(self, rows: DataFrame, row_no: str, frame: tuple[int, int], **aggregates: str) -> DataFrame:
+        """Add aggregates over a few preceding rows to a result that numbers each key's rows from 1.
 
-    def _within(self, frame: str = "") -> str:
-        return f"OVER (PARTITION BY {', '.join(self._part)} ORDER BY {', '.join(self.order)} {frame})"
+        Long keys are cut into chunks, and the rows at the end of a chunk are lent to the next.
 
-    def _across(self, frame: str = "") -> str:
-        return f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY {self.block} {frame})"
+        Args:
+            frame: How many rows back the frame starts and ends: ``(9, 0)`` is the last ten.
+        """
+        reach, skip = frame
 
+        def framed(chosen: DataFrame, *part: str) -> DataFrame:
+            span = f"ROWS BETWEEN {reach} PRECEDING AND {skip} PRECEDING"
+            window = f"OVER (PARTITION BY {', '.join(part)} ORDER BY {row_no} {span})"
+            return derive(chosen, **{name: f"{sql} {window}" for name, sql in aggregates.items()})
 
-def trailing(
-    rows: DataFrame,
-    key: Sequence[str],
-    row_no: str,
-    frame: tuple[int, int],
-    aggregates: Mapping[str, str],
-    chunk_rows: int = CHUNK_ROWS,
-) -> DataFrame:
-    """Add aggregates over a few preceding rows, for rows that are numbered from 1 per key.
+        if not self._is_long:
+            return framed(rows, *self.key)
+        own = f"({row_no} DIV {self.longest_whole})"
+        chunks = f"explode(sequence({own}, ({row_no} + {reach}) DIV {self.longest_whole}))"
+        chunked = framed(derive(rows.where(self._is_long), _chunk=chunks), *self.key, "_chunk")
+        ordinary = framed(rows.where(f"NOT {self._is_long}"), *self.key)
+        return ordinary.unionByName(chunked.where(f"_chunk = {own}").drop("_chunk"))
 
-    Each key is cut into chunks, and the rows at the end of a chunk are lent to the next.
+    def _within(self, frame: str = "") -> str:
+        return f"OVER (PARTITION BY {', '.join(self._part)} ORDER BY {', '.join(self.order)} {frame})"
 
-    Args:
-        frame: How many rows back the frame starts and ends: ``(9, 0)`` is the last ten.
-    """
-    reach, skip = frame
-    if reach > chunk_rows:
-        raise ValueError("The frame must not be longer than a chunk")
-    own = f"({row_no} DIV {chunk_rows})"
-    chunks = f"explode(sequence({own}, ({row_no} + {reach}) DIV {chunk_rows}))"
-    window = (
-        f"OVER (PARTITION BY {', '.join(key)}, _chunk ORDER BY {row_no} "
-        f"ROWS BETWEEN {reach} PRECEDING AND {skip} PRECEDING)"
-    )
-    framed = derive(derive(rows, _chunk=chunks), **{name: f"{sql} {window}" for name, sql in aggregates.items()})
-    return framed.where(f"_chunk = {own}").drop("_chunk")
+    def _across(self, frame: str = "") -> str:
+        return f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY block {frame})"

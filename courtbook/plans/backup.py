@@ -16,7 +16,7 @@ from courtbook.schemas import BASE_TABLES, Table
 from courtbook.sources import sql_reader, sql_writer
 from courtbook.sources.folders import Location
 from courtbook.sources.tables import Data, read_table
-from courtbook.workspace import run_each, run_together, scratch_folder, spread
+from courtbook.workspace import run_each, run_together, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def write_dump(spark: SparkSession, data: Data, output: str, statements_per_file
         log.info("Dumped %s", folder)
 
     def write_table(name: str) -> None:
-        write(sql_writer.insert_statements(spread(read_table(spark, data, name)), name), TABLE_FOLDERS[name])
+        write(sql_writer.insert_statements(read_table(spark, data, name), name), TABLE_FOLDERS[name])
 
     def write_schema() -> None:
         write(ddl_from_catalog(spark, data).orderBy("schema_name", "object_name"), SCHEMA_FOLDER)

@@ -7,7 +7,6 @@ Running it again changes nothing.
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.functions.expressions import derive
-from courtbook.ingest.documents import first_documents
 from courtbook.ingest.staging import stage
 from courtbook.plans.refresh import commit_batch
 from courtbook.schemas import GAMES, PLAYER_STATISTICS, PLAYERS, TEAM_STATISTICS, TEAMS, Table
@@ -17,8 +16,7 @@ from courtbook.sources.tables import Data, read_table, writable
 def load_table(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     dataset = writable(spark, data)
     bios = read_table(spark, dataset, "player_bios") if table == PLAYERS else None
-    documents = first_documents(read_table(spark, dataset, "game_pages"))
-    commit_batch(dataset, stage(documents, bios, [table]))
+    commit_batch(dataset, stage(read_table(spark, dataset, "game_pages"), bios, [table]))
     return read_table(spark, dataset, table.name)
 
 

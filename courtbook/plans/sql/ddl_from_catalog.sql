@@ -7,7 +7,7 @@ SELECT object_id, schema_name, object_name,
             format(E'\n    [{}] [{}]', replace(column_name, ']', ']]'), replace(type_name, ']', ']]'))
             || CASE
                 WHEN type_name IN ('decimal', 'numeric') THEN format('({},{})', num_precision, num_scale)
-                WHEN type_name !~ 'n?(var)?char' THEN ''
+                WHEN type_name NOT SIMILAR TO 'n?(var)?char' THEN ''
                 WHEN max_length = -1 THEN '(MAX)'
                 ELSE format('({})', max_length // if(type_name LIKE 'n%', 2, 1))
             END

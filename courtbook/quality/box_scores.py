@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import facts
 from courtbook.analytics.league import REGULATION_MINUTES
-from courtbook.functions.expressions import derive, labels_where, named, struct_of, union_all
+from courtbook.functions.expressions import derive, labels_where, named, union_all
 from courtbook.operators.sequences import Sequences
 from courtbook.schemas import BOX_MEASURES, QUARTER_POINTS
 from courtbook.sources.tables import Data, read_table
@@ -61,12 +61,12 @@ def box_score_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
 def season_record_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The team lines whose season record, as the site gave it, is not what the stored games add up to."""
     season = ["team_id", "season"]
-    results = facts.team_results(facts.with_blocks(facts.decided_games(spark, data).where(facts.REGULAR_SEASON)))
+    results = facts.team_results(facts.decided_games(spark, data).where(facts.REGULAR_SEASON))
     totals = {"counted_wins": "int(won)", "counted_losses": "int(NOT won)"}
     columns = ["team_id", "game_id", "season", "season_wins", "season_losses", *totals]
     wrong = materialize(
-        Sequences(season, facts.GAME_ORDER)
-        .look_back(results, totals=totals)
+        Sequences(results, season, facts.GAME_ORDER)
+        .look_back(totals=totals)
         .join(read_table(spark, data, "team_statistics"), ["team_id", "game_id"])
         .where("season_wins != counted_wins OR season_losses != counted_losses")
         .select(*columns, "game_date")
@@ -77,17 +77,15 @@ def season_record_audit(spark: SparkSession, data: Data) -> DataFrame:
 
 def stat_coverage_by_season(spark: SparkSession, data: Data) -> DataFrame:
     """Which player measures were recorded in which seasons, and over what range."""
-    profiles = ", ".join(
-        struct_of(
-            measure=f"'{name}'",
-            n_rows="count(*)",
-            n_filled=f"count({name})",
-            n_zero=f"count_if({name} = 0)",
-            min_value=f"double(min({name}))",
-            max_value=f"double(max({name}))",
-            mean_value=f"try_divide(sum({name}), count({name}))",
-        )
-        for name in BOX_MEASURES
-    )
     lines = read_table(spark, data, "player_statistics").join(facts.dated_games(spark, data), "game_id", "left")
-    return lines.groupBy("season").agg(*named(profiles=f"array({profiles})")).selectExpr("season", "inline(profiles)")
+    values = lines.selectExpr("season", f"posexplode(array({', '.join(BOX_MEASURES)})) AS (place, value)")
+    profile = {
+        "n_rows": "count(*)",
+        "n_filled": "count(value)",
+        "n_zero": "count_if(value = 0)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        "mean_value": "avg(value)",
+    }
+    profiles = values.groupBy("season", "place").agg(*named(**profile))
+    return profiles.selectExpr("season", f"array{tuple(BOX_MEASURES)}[place] AS measure", *profile)

@@ -12,11 +12,12 @@ from courtbook.functions.expressions import derive, labels_where, named, struct_
 from courtbook.ingest import schedule
 from courtbook.ingest.documents import (
     COPIED_MEASURES,
+    GAME_FACTS,
     MAX_ATTEMPTS,
     NIGHTLY_PAGE,
-    first_documents,
+    PLAYER_BOXES,
     landed_documents,
-    read_headers,
+    read_pages,
     site_name,
 )
 from courtbook.ingest.embedded_json import ANY, GAME_PATH, extract_game
@@ -41,7 +42,7 @@ _COUNTS = [name for name in COPIED_MEASURES if BOX_MEASURES[name] == "int"]
 
 def document_field_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Every JSON path and type in the landed documents, to notice fields that come, go or change."""
-    pages = extract_game(spread(read_table(spark, data, "game_pages"), *NIGHTLY_PAGE), {"gameId": ANY})
+    pages = extract_game(spread(read_table(spark, data, "game_pages")), {"gameId": ANY})
     fetches = first_per_key(pages.where("outcome = 'ok'"), GAME_PAGES.key, "fetched_at")
     counted = "run_date date, json_path string, json_type string, n long"
     seen = fetches.select("run_date", "script").mapInArrow(_count_paths, counted)
@@ -83,10 +84,10 @@ def _paths(document: dict) -> set[tuple[str, type]]:
 
 def parse_minutes_text(spark: SparkSession, data: Data) -> DataFrame:
     """Every duration and playing-time text in the documents, as each of the two rules reads it."""
-    origins = {"game": "array(duration)", "team": "array(home.minutes, away.minutes)", "player": "entries.minutes"}
+    origins = {"game": "array(duration)", "team": "array(home_minutes, away_minutes)", "player": "lines.minutes"}
     listed = ", ".join(struct_of(origin=f"'{origin}'", texts=texts) for origin, texts in origins.items())
     texts = (
-        landed_documents(spark, data)
+        landed_documents(spark, data, GAME_FACTS, PLAYER_BOXES)
         .selectExpr(f"inline(array({listed}))")
         .selectExpr("origin", "explode(texts) AS minutes_text")
         .where("minutes_text IS NOT NULL")
@@ -103,8 +104,8 @@ def box_score_corrections(spark: SparkSession, data: Data) -> DataFrame:
     A player who was added or dropped gives one row, for the field ``listed``.
     """
     counts = f"array({', '.join(f'try_cast(entry.{name} AS BIGINT)' for name in _COUNTS)})"
-    readings = landed_documents(spark, data).selectExpr(
-        "game_id", "run_date", "entries.person_id AS people", f"transform(entries, entry -> {counts}) AS lines"
+    readings = landed_documents(spark, data, PLAYER_BOXES).selectExpr(
+        "game_id", "run_date", "lines.person_id AS people", f"transform(lines, entry -> {counts}) AS lines"
     )
     # A game has one document a night, so the calendar bounds this window.
     before = "lag(struct(run_date, people, lines)) OVER (PARTITION BY game_id ORDER BY run_date)"
@@ -134,7 +135,7 @@ def refresh_change_feed(spark: SparkSession, data: Data) -> DataFrame:
     A stale row is one that the landed pages of its game no longer list; a load never deletes it.
     """
     table = PLAYER_STATISTICS
-    batch = stage(first_documents(read_table(spark, data, "game_pages")), None, [table])
+    batch = stage(read_table(spark, data, "game_pages"), None, [table])
     incoming = batch.staged[table.name]
     values = sorted(name for name in table.columns if name not in table.key)
     stored = (
@@ -171,7 +172,7 @@ def missed_games(spark: SparkSession, data: Data, as_of: date | None = None) ->
     )
     first_document = f"min_by(is_complete, if(outcome = 'ok' AND attempt <= {MAX_ATTEMPTS}, attempt, NULL))"
     tried = (
-        read_headers(pages.join(overdue, "game_id", "left_semi"))
+        read_pages(pages.join(overdue, "game_id", "left_semi"))
         .groupBy(*NIGHTLY_PAGE)
         .agg(*named(loadable=first_document))
         .groupBy("game_id")

@@ -23,4 +23,4 @@ UNION ALL
 SELECT * EXCLUDE (was, now),
     trunc(try_cast(json_extract_string(was, '$.statistics.' || field_name) AS DOUBLE))::BIGINT AS old_value,
     trunc(try_cast(json_extract_string(now, '$.statistics.' || field_name) AS DOUBLE))::BIGINT AS new_value
-FROM fields WHERE field_name !~ 'minutes|.*Percentage' AND old_value IS DISTINCT FROM new_value
+FROM fields WHERE field_name NOT SIMILAR TO 'minutes|.*Percentage' AND old_value IS DISTINCT FROM new_value

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtbook.functions.expressions import derive, quoted, text_literal
+from courtbook.functions.expressions import derive, evaluated_once, quoted, text_literal
 from courtbook.schemas import Table
 from courtbook.sources.sql_writer import DEFAULT_SCHEMA, insert_prefix
 
@@ -75,8 +75,7 @@ def inserted_rows(statements: DataFrame, table: Table, schema_name: str = DEFAUL
     literals = rf"""CASE
         WHEN NOT contains(listed, '\'') THEN split(replace(listed, ', ', ','), ',')
         WHEN listed RLIKE {well_formed} THEN regexp_extract_all(listed, {text_literal(_VALUE)}, 0) END"""
-    # The generator has the literals cut out once, however many filters and columns use them.
-    rows = derive(rows, literals=f"explode(array({literals}))")
+    rows = derive(rows, literals=evaluated_once(literals))
 
     places = {quoted(name): f"get(literals, {place})" for place, name in enumerate(table.columns)}
     values = [f"{_value(places[quoted(name)], kind)} AS {quoted(name)}" for name, kind in table.columns.items()]

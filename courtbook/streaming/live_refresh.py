@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.functions.expressions import named, union_all
 from courtbook.ingest.documents import NIGHTLY_PAGE, lowest_attempts, read_documents
-from courtbook.ingest.staging import latest_accepted, quarantined, staged_rows
+from courtbook.ingest.staging import latest_accepted, parts_for, quarantined, staged_rows
 from courtbook.operators import merge
 from courtbook.plans.refresh import commit_in_order
 from courtbook.schemas import GAMES, PLAYER_STATISTICS, PLAYERS, STORED_TABLES, TEAM_STATISTICS, TEAMS, Table
@@ -40,7 +40,7 @@ class Scope:
 
 
 SCOPES = (
-    Scope("person_id", "entries.person_id", (PLAYERS,)),
+    Scope("person_id", "roster.person_id", (PLAYERS,)),
     Scope("team_id", "array(home_team_id, away_team_id)", (TEAMS,)),
     Scope("game_id", "array(document_game_id)", (GAMES, TEAM_STATISTICS, PLAYER_STATISTICS)),
 )
@@ -59,7 +59,8 @@ def stream_refresh(spark: SparkSession, data: Data, options: StreamOptions | Non
     job = StreamJob(spark, data, options)
     dataset = replace(job.dataset, warehouse=job.dataset.warehouse or f"{job.folder}/warehouse")
     start = _starting_point(spark, dataset, job.folder)
-    job.run(read_documents(job.feed("game_pages")), partial(apply_documents, spark, dataset, start, job.folder))
+    documents = read_documents(job.feed("game_pages"), *parts_for())
+    job.run(documents, partial(apply_documents, spark, dataset, start, job.folder))
     return game_coverage(spark, dataset)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtbook.functions.dates import day_number, epoch_micros, floor_to_minutes, seconds_between
 from courtbook.functions.expressions import all_filled, derive, named, union_all
-from courtbook.ingest.documents import read_headers
+from courtbook.ingest.documents import read_pages
 from courtbook.ingest.embedded_json import HTTP_OK
 from courtbook.schemas import GAME_PAGES, Table, typed
 from courtbook.sources.tables import Data
@@ -57,7 +57,7 @@ LATENCIES = Table(
 
 
 def _fetches(pages: DataFrame) -> DataFrame:
-    return read_headers(pages).selectExpr(*_FETCH, "outcome = 'ok' AS has_document")
+    return read_pages(pages).selectExpr(*_FETCH, "outcome = 'ok' AS has_document")
 
 
 def stream_fetch_health(spark: SparkSession, data: Data, options: StreamOptions | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtbook.analytics import facts
 from courtbook.analytics.players import MAIN_MEASURES
 from courtbook.functions.expressions import derive, named
-from courtbook.ingest.documents import MAX_ATTEMPTS, lowest_attempts, read_headers
+from courtbook.ingest.documents import lowest_attempts, read_documents
 from courtbook.operators.merge import first_per_key
 from courtbook.schemas import GAME_PAGES, Table, typed
 from courtbook.sources.tables import Data
@@ -79,8 +79,7 @@ def stream_live_standings(spark: SparkSession, data: Data, options: StreamOption
         their_games = history.join(credits(history).join(teams, "team_id", "left_semi"), "game_id", "left_semi")
         standings.replace(teams, standings_from(their_games).join(teams, "team_id", "left_semi"))
 
-    headers = read_headers(job.feed("game_pages").where(f"attempt <= {MAX_ATTEMPTS}"))
-    job.run(headers.where("outcome = 'ok'").select(*READINGS.columns), absorb)
+    job.run(read_documents(job.feed("game_pages")).select(*READINGS.columns), absorb)
     return standings.read()
 
 

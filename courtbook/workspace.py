@@ -20,7 +20,7 @@ from courtbook.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 12
-SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -76,7 +76,7 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     return stored, observation.get
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores, ahead of costly work on each row.
 
     Larger scans already have enough tasks and are returned as they are.
@@ -90,7 +90,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
         return rows
     if sum(Location.of_uri(spark, file).size() for file in files) > cores * SMALL_INPUT_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
