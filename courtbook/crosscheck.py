@@ -24,3 +24,7 @@ def _with_dependencies(name: str) -> dict[str, str]:
         for used in line.split(", "):
             parts |= _with_dependencies(used)
     return parts | {name: sql}
+
+
+def has_definition(name: str) -> bool:
+    return name in _FILES

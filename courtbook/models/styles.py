@@ -57,8 +57,8 @@ def player_archetypes(spark: SparkSession, data: Data, output: str | None = None
 
 
 def _with_archetype(profiles: DataFrame, n_archetypes: int) -> DataFrame:
-    n_profiles = profiles.count()
-    if not n_profiles:
+    n_profiles, varied = profiles.selectExpr("count(*)", "min(vector) < max(vector)").first()
+    if not varied:
         return derive(profiles, archetype="0")
     # The seeding samples row by row, so it only repeats if the rows always lie in the same order.
     laid_out = profiles.repartition(1 + n_profiles // PROFILES_PER_PARTITION, "person_id", "season")

@@ -6,6 +6,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from courtbook.schemas import BASE_TABLES, TABLES
 
@@ -149,3 +152,12 @@ def history(team_id: int, name: str = "Owls", first: int | None = 1900, last: in
 
 def line(person_id: int, game_id: int, team_id: int | None = 1, **measures) -> dict:
     return {"person_id": person_id, "game_id": game_id, "team_id": team_id, "num_minutes": 20, "points": 5, **measures}
+
+
+def frame(spark: SparkSession, ddl: str, *rows: tuple) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), ddl)
+
+
+def table_frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), TABLES[name].ddl)

@@ -24,6 +24,11 @@ def defined(folder, name: str) -> pa.Table:
     return run_sql(folder, definition(name))
 
 
+def loaded(folder, name: str) -> list[dict]:
+    """A stored table after all pages in the folder are loaded, by the SQL definitions."""
+    return defined(folder, f"load_{name}").select(list(TABLES[name].columns)).to_pylist()
+
+
 def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -60,3 +65,9 @@ def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or math.isnan(got) and math.isnan(wanted)
     return got == wanted
+
+
+def tuples(result, *columns: str) -> list[tuple]:
+    """The given columns, or all, of every row, sorted with nulls first."""
+    rows = [tuple(row[name] for name in columns or row) for row in rows_of(result)]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from courtbook.operators.sequences import LONGEST_WHOLE_SETTING
 from courtbook.session import build_session
 from tests.building import write_tables
 from tests.odd_league import odd_league
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of short queries end before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -59,3 +62,11 @@ def odd(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def split_sequences(spark):
+    """Treat every key with more than a dozen rows as too long for one task."""
+    spark.conf.set(LONGEST_WHOLE_SETTING, "12")
+    yield
+    spark.conf.unset(LONGEST_WHOLE_SETTING)
