@@ -6,6 +6,7 @@ from courtbook.analytics import facts
 from courtbook.functions.expressions import derive, named, struct_of
 from courtbook.functions.text import folded
 from courtbook.operators.graph import connected_components
+from courtbook.operators.joins import skew_join
 from courtbook.operators.ranking import top_per_key
 from courtbook.sources.tables import Data, read_table, write_result
 from courtbook.workspace import materialize
@@ -14,7 +15,7 @@ PREFIX_LENGTHS = (2, 3, 4)
 
 
 def _folded_players(spark: SparkSession, data: Data) -> DataFrame:
-    return read_table(spark, data, "players").withColumns({name: folded(name) for name in ("first_name", "last_name")})
+    return derive(read_table(spark, data, "players"), first_name=folded("first_name"), last_name=folded("last_name"))
 
 
 def player_name_index(spark: SparkSession, data: Data, output: str | None = None, suggestions: int = 5) -> DataFrame:
@@ -55,7 +56,7 @@ def player_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
         .where("fixed != '' AND loose != ''")
     )
     block = ["birth_date", "fixed_part", "fixed"]
-    with_namesakes = names.join(names.groupBy(block).count().where("count > 1"), block, "left_semi")
+    with_namesakes = skew_join(names, names.groupBy(block).count().where("count > 1"), block, "left_semi")
     wildcards = derive(with_namesakes, cut="explode(sequence(0, 2 * length(loose)))")
     pattern = "left(loose, int(cut DIV 2)) AS head, substr(loose, int((cut + 1) DIV 2) + 1) AS tail"
     clusters = connected_components(wildcards.selectExpr("node", f"struct({', '.join(block)}, {pattern}) AS group_id"))

@@ -7,6 +7,7 @@ from courtbook.analytics.teams import FREE_THROW_WEIGHT
 from courtbook.functions.dates import completed_years
 from courtbook.functions.expressions import all_filled, derive, labels_where, named, struct_of
 from courtbook.operators.cleaning import POSITIONS
+from courtbook.operators.joins import skew_join
 from courtbook.operators.ranking import summarize_counts, top_per_key, with_rank
 from courtbook.sources.tables import Data, read_table
 from courtbook.workspace import materialize
@@ -83,10 +84,9 @@ def age_curve(spark: SparkSession, data: Data) -> DataFrame:
     """Playing time and production per 36 minutes by age, under each position that a player has."""
     flags = {position: f"is_{position}" for position in POSITIONS}
     sums = named(**{name: f"sum({name})" for name in ("num_minutes", *MAIN_MEASURES)})
+    lines = facts.appearances(spark, data).where(all_filled(MAIN_MEASURES))
     years_of_life = (
-        facts.appearances(spark, data)
-        .where(all_filled(MAIN_MEASURES))
-        .join(read_table(spark, data, "players"), "person_id")
+        skew_join(lines, read_table(spark, data, "players"), "person_id")
         .where("birth_date <= cast(game_date AS DATE)")
         .groupBy("person_id", *flags.values(), *named(age=completed_years("birth_date", "game_date")))
         .agg(*named(n="count(*)"), *sums)

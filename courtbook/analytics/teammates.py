@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtbook.analytics import facts
 from courtbook.functions.expressions import derive, named
 from courtbook.operators import graph, overlap
+from courtbook.operators.joins import skew_join
 from courtbook.sources.tables import Data
 from courtbook.workspace import materialize, materialize_measured
 
@@ -30,9 +31,9 @@ def teammate_pairs(
     regulars = lines.groupBy("person_id").count().where(f"count >= {least_games}")
     sizes = facts.played_lines(spark, data).where("team_id IS NOT NULL").groupBy(_LINEUP).count()
     oversized, found = materialize_measured(sizes.where(f"count > {largest_plain_lineup}"), n="count(*)")
-    lines = lines.join(regulars, "person_id", "left_semi")
+    lines = skew_join(lines, regulars, "person_id", "left_semi")
 
-    plain = lines.join(oversized, _LINEUP, "left_anti") if found["n"] else lines
+    plain = skew_join(lines, oversized, _LINEUP, "left_anti") if found["n"] else lines
     lineups = plain.groupBy(*_LINEUP, "game_date", "won").agg(*named(mates="collect_list(struct(person_id, points))"))
     together = (
         derive(derive(lineups, a="explode(mates)"), b="explode(mates)")
@@ -79,7 +80,7 @@ def with_without_player(spark: SparkSession, data: Data) -> DataFrame:
     teams = results.join(lines.select(_LINEUP).distinct(), _LINEUP).groupBy("season", "team_id").agg(*team_totals)
     own_totals = named(games_with="count(*)", wins_with="count_if(won)", margins_with="sum(margin)")
     players = lines.join(results, _LINEUP).groupBy("season", "team_id", "person_id").agg(*own_totals)
-    return players.join(teams, ["season", "team_id"]).selectExpr(
+    return skew_join(players, teams, ["season", "team_id"]).selectExpr(
         "season",
         "team_id",
         "person_id",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import facts
 from courtbook.functions.expressions import all_filled, derive, named
+from courtbook.operators.joins import skew_join
 from courtbook.operators.merge import first_per_key
 from courtbook.operators.ranking import with_rank
 from courtbook.operators.sequences import Sequences
@@ -29,7 +30,8 @@ def season_standings(spark: SparkSession, data: Data) -> DataFrame:
     }
     records = results.groupBy("season", "team_id").agg(*named(**record, last_year="year(max(game_date))"))
     ranked = with_rank(records, "season_rank", ["season"], "win_share")
-    histories = read_table(spark, data, "team_histories").drop("team_city").distinct()
+    spans = read_table(spark, data, "team_histories").groupBy("team_id", *_SPAN)
+    histories = spans.agg(*named(team_name="min(team_name)"))
     titled = join_valid(ranked, histories, ("team_id", "team_id"), "last_year", _SPAN, "left")
     standings = first_per_key(titled, ["season", "team_id"], "year_founded DESC, team_name NULLS LAST")
     return standings.select("season", "team_id", "team_name", *record, "season_rank")
@@ -94,7 +96,7 @@ def team_efficiency(spark: SparkSession, data: Data) -> DataFrame:
         ended = f"{side}field_goals_attempted - {side}rebounds_offensive + {side}turnovers"
         return f"double({ended} + {FREE_THROW_WEIGHT} * {side}free_throws_attempted)"
 
-    seasons = lines.join(both_sides, "game_id").groupBy("season", "team_id").agg(*sums)
+    seasons = skew_join(lines, both_sides, "game_id").groupBy("season", "team_id").agg(*sums)
     figures = named(
         possessions=possessions(),
         offensive_rating=f"try_divide(100 * points, {possessions()})",

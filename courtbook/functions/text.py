@@ -1,11 +1,8 @@
 """Reading hand-typed text: blanks, numbers, heights and accents."""
 
 import unicodedata
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from functools import cache
+from itertools import groupby
 
 INCHES_PER_FOOT = 12
 
@@ -31,29 +28,24 @@ def inches(height: str) -> str:
     return f"try_cast({INCHES_PER_FOOT}L * {feet} + {rest} AS INT)"
 
 
-def without_accents(column: str | Column) -> Column:
+def without_accents(text: str) -> str:
     """Decompose canonically and drop combining marks: é gives e, while Ł, ø and ﬁ stay.
 
-    Spark has no Unicode normalisation, so this is an Arrow function and returns a column.
+    Spark SQL has no Unicode normalisation, but it ships with ICU, which has. ASCII text skips it.
     """
-    return _each_text(_drop_marks)(column)
+    decomposed = f"java_method('com.ibm.icu.text.Normalizer', 'decompose', {text}, false)"
+    stripped = f"regexp_replace({decomposed}, r'{_combining_marks()}', '')"
+    return f"if(octet_length({text}) > length({text}), {stripped}, {text})"
 
 
-def folded(column: str | Column) -> Column:
+def folded(text: str) -> str:
     """Text without accents and in lower case, for matching and search."""
-    return _each_text(lambda text: _drop_marks(text).lower())(column)
-
-
-def _drop_marks(text: str) -> str:
-    if text.isascii():
-        return text
-    decomposed = unicodedata.normalize("NFD", text)
-    return decomposed.translate({ord(mark): None for mark in decomposed if unicodedata.combining(mark)})
-
+    return f"lower({without_accents(text)})"
 
-def _each_text(convert: Callable[[str], str]) -> Callable[..., Column]:
-    @F.arrow_udf("string")
-    def convert_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([text and convert(text) for text in texts.to_pylist()], pa.string())
 
-    return convert_texts
+@cache
+def _combining_marks() -> str:
+    """A pattern for the marks with a combining class. Vowel signs that spell a word have none, and stay."""
+    stretches = groupby(range(0x20000), key=lambda point: unicodedata.combining(chr(point)) > 0)
+    spans = [list(points) for combining, points in stretches if combining]
+    return r"(?!\p{ASCII})[" + "".join(rf"\x{{{span[0]:x}}}-\x{{{span[-1]:x}}}" for span in spans) + "]"

@@ -9,6 +9,7 @@ from courtbook.functions.expressions import derive, named
 from courtbook.ingest.documents import ENTRY_FIELDS, ROSTERS, landed_documents
 from courtbook.ingest.flatten import listed_players
 from courtbook.operators import cleaning
+from courtbook.operators.joins import skew_join
 from courtbook.schemas import PLAYERS
 from courtbook.sources.tables import Data, read_table
 
@@ -41,7 +42,7 @@ def usable_biographies(bios: DataFrame) -> DataFrame:
     Names and position are left for `with_names_and_positions`.
     """
     repeated = bios.groupBy("person_id").count().where("count > 1")
-    single = bios.where("person_id IS NOT NULL").join(repeated, "person_id", "left_anti")
+    single = skew_join(bios.where("person_id IS NOT NULL"), repeated, "person_id", "left_anti")
     measured = cleaning.normalize_nulls(single).where(
         f"height IS NULL OR NOT contains(height, '-') OR {text.inches('height')} IS NOT NULL"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courtbook.analytics import facts
 from courtbook.functions.expressions import derive, named, union_all
 from courtbook.ingest.flatten import PLAYERS_ON_COURT
+from courtbook.operators.joins import skew_join
 from courtbook.operators.linear import MOST_STEPS, ConvergenceError, solve
 from courtbook.sources.tables import Data, write_result
 from courtbook.workspace import materialize, materialize_measured
@@ -61,7 +62,7 @@ def team_win_pagerank(spark: SparkSession, data: Data) -> DataFrame:
     results = facts.team_results(facts.decided_games(spark, data))
     teams = results.groupBy("team_id").agg(*named(wins="count_if(won)", losses="count_if(NOT won)"))
     defeats = results.where("NOT won").groupBy("team_id", "opponent_id").agg(*named(n="count(*)"))
-    flows = defeats.join(teams, "team_id").selectExpr("team_id", "opponent_id AS receiver", "n / losses AS share")
+    flows = skew_join(defeats, teams, "team_id").selectExpr("team_id", "opponent_id AS receiver", "n / losses AS share")
     flows = materialize(union_all([flows, teams.selectExpr("team_id", "team_id AS receiver", "0D AS share")]))
 
     base = 1 - DAMPING
@@ -69,7 +70,8 @@ def team_win_pagerank(spark: SparkSession, data: Data) -> DataFrame:
     scores = flows.where("team_id = receiver").selectExpr("team_id", "1D AS score")
     for _ in range(MOST_STEPS // PAGERANK_STEPS_PER_WRITE):
         for _ in range(PAGERANK_STEPS_PER_WRITE):
-            scores = flows.join(scores, "team_id").groupBy("receiver").agg(*step).withColumnRenamed("receiver", "team_id")
+            received = skew_join(flows, scores, "team_id").groupBy("receiver").agg(*step)
+            scores = received.withColumnRenamed("receiver", "team_id")
         scores, found = materialize_measured(
             scores, moved="coalesce(max(abs(score - before)), 0D)", mean="coalesce(avg(score), 1D)"
         )
@@ -100,7 +102,7 @@ def adjusted_plus_minus(spark: SparkSession, data: Data, output: str | None = No
     def through_games(effects: DataFrame) -> DataFrame:
         weighted = exposures.join(effects.toDF("effect_id", "value"), F.expr("id <=> effect_id"))
         margins = weighted.groupBy("game_id").agg(*named(predicted="sum(exposure * value)"))
-        return exposures.join(margins, "game_id").selectExpr("id", "exposure * predicted AS product")
+        return skew_join(exposures, margins, "game_id").selectExpr("id", "exposure * predicted AS product")
 
     # With the constant eliminated no eigenvalue is below the penalty, so the residual bounds the error.
     effects = solve(system, through_games, EFFECT_PENALTY * EFFECT_ERROR / math.hypot(1, spread["mean_length"]))
@@ -111,12 +113,12 @@ def adjusted_plus_minus(spark: SparkSession, data: Data, output: str | None = No
 
 def _exposures(spark: SparkSession, data: Data) -> DataFrame:
     """The regression's matrix, one row per game and person; a null ``id`` is the home constant."""
-    lines = facts.appearances(spark, data, facts.decided_games(spark, data))
+    lines = skew_join(facts.played_lines(spark, data), facts.decided_games(spark, data), "game_id")
     lines = lines.where("team_id IN (home_team_id, away_team_id)")
     minutes = {f"{side}_minutes": f"sum(if(team_id = {side}_team_id, num_minutes, 0))" for side in ("home", "away")}
     games = lines.groupBy("game_id", "home_margin").agg(*named(**minutes)).where("home_minutes > 0 AND away_minutes > 0")
     share = "num_minutes / if(team_id = home_team_id, home_minutes, -away_minutes)"
-    people = lines.drop("home_margin").join(games, "game_id").selectExpr(
+    people = skew_join(lines.drop("home_margin"), games, "game_id").selectExpr(
         "game_id", "home_margin", f"{PLAYERS_ON_COURT} * ({share}) AS exposure", "person_id AS id", "num_minutes"
     )
     return union_all([people, games.selectExpr("game_id", "home_margin", "1D AS exposure")])

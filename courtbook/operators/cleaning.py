@@ -26,8 +26,7 @@ def normalize_nulls(rows: DataFrame, columns: Iterable[str] | None = None) -> Da
 def strip_accents(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn blank text into null and drop the combining marks from the rest."""
     columns = list(columns)
-    stripped = {name: text.without_accents(quoted(name)) for name in columns}
-    return normalize_nulls(rows, columns).withColumns(stripped)
+    return _convert(normalize_nulls(rows, columns), columns, text.without_accents)
 
 
 def recode_sentinels(

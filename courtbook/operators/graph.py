@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from courtbook.functions.expressions import derive, literal_rows, named, union_all
+from courtbook.operators.joins import skew_join
 from courtbook.workspace import materialize, materialize_measured
 
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
@@ -27,7 +28,7 @@ def connected_components(members: DataFrame) -> DataFrame:
     chains (randomised contraction: Bögeholz, Brand and Todor 2020).
     """
     hubs = members.groupBy("group_id").agg(*named(hub="min(node)", highest="max(node)")).where("hub < highest")
-    spokes = members.join(hubs, "group_id").where("node != hub").selectExpr("hub AS a", "node AS b")
+    spokes = skew_join(members, hubs, "group_id").where("node != hub").selectExpr("hub AS a", "node AS b")
     edges, size = materialize_measured(spokes.distinct(), n="count(*)")
 
     merges = []
@@ -45,7 +46,7 @@ def connected_components(members: DataFrame) -> DataFrame:
         merged = earlier.join(labels.toDF("leader", "final"), "leader", "left")
         labels = materialize(merged.selectExpr("node", "coalesce(final, leader) AS leader"))
     components = labels.groupBy("leader").agg(*named(component_id="min(node)", component_size="count(*)"))
-    return labels.join(components, "leader").drop("leader")
+    return skew_join(labels, components, "leader").drop("leader")
 
 
 def _local_leaders(batches: Iterator[pa.RecordBatch], salt: int) -> Iterator[pa.RecordBatch]:
@@ -82,7 +83,7 @@ def distances_from(members: DataFrame, origin: int) -> DataFrame:
         entered = members.join(levels[-1], "node", "left_semi").groupBy("group_id").agg(*named(via="min(node)"))
         # A neighbour of this level lies in the one before, in this one or in the next.
         unseen = members.join(union_all(levels[-2:]), "node", "left_anti")
-        reached = unseen.join(entered, "group_id").groupBy("node").agg(*named(via="min(via)"))
+        reached = skew_join(unseen, entered, "group_id").groupBy("node").agg(*named(via="min(via)"))
         level, size = materialize_measured(derive(reached, steps=str(steps)), n="count(*)")
         if not size["n"]:
             return union_all(levels)

@@ -120,7 +120,8 @@ def _route(points: DataFrame, cells: Cells, away: bool) -> DataFrame:
 def _search(queries: DataFrame, pool: DataFrame, k: int, queries_per_task: int) -> DataFrame:
     """Answer each query in its ``cell``. A cell with many queries is copied to several tasks."""
     queries = materialize(queries)
-    demand = queries.groupBy("cell").agg(*named(n_copies=f"ceil(count(*) / {queries_per_task})"))
+    # One short row per cell, and there are at most 2^MOST_LEVELS cells.
+    demand = queries.groupBy("cell").agg(*named(n_copies=f"ceil(count(*) / {queries_per_task})")).hint("broadcast")
     asking = derive(queries.join(demand, "cell"), copy="pmod(xxhash64(owner, tag), n_copies)")
     offered = derive(pool.join(demand, "cell"), copy="explode(sequence(0L, n_copies - 1))")
     offered = offered.toDF(*(f"other_{name}" for name in offered.columns))

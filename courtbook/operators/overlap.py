@@ -10,6 +10,7 @@ Every function takes ``members``: distinct rows of ``set_id`` and ``item``.
 from pyspark.sql import DataFrame
 
 from courtbook.functions.expressions import derive, named
+from courtbook.operators.joins import skew_join
 from courtbook.workspace import materialize
 
 # Equally rare items are ordered by a hash with this many values, which bounds a set's window.
@@ -56,7 +57,7 @@ def sets_sharing(members: DataFrame, least_shared: int) -> DataFrame:
 def _rarest_first(members: DataFrame) -> DataFrame:
     """The members whose item is in several sets, with ``set_size`` and the set's ``n_rarer`` items."""
     rarity = f"count(*) * {_TIE_BREAKS} + pmod(xxhash64(item), {_TIE_BREAKS})"
-    graded = members.join(members.groupBy("item").agg(*named(n_sets="count(*)", rarity=rarity)), "item")
+    graded = skew_join(members, members.groupBy("item").agg(*named(n_sets="count(*)", rarity=rarity)), "item")
     places = (
         graded.groupBy("set_id", "rarity")
         .agg(*named(n="count(*)"))

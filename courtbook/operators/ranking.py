@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from courtbook.functions.expressions import derive, named
+from courtbook.operators.joins import skew_join
 
 
 def with_rank(rows: DataFrame, name: str, key: Sequence[str], value: str, highest_first: bool = True) -> DataFrame:
@@ -15,7 +16,7 @@ def with_rank(rows: DataFrame, name: str, key: Sequence[str], value: str, highes
     partition = f"PARTITION BY {', '.join(key)}" if key else ""
     so_far = f"sum(n) OVER ({partition} ORDER BY {value} {'DESC' if highest_first else 'ASC'})"
     counted = rows.groupBy(*key, value).agg(*named(n="count(*)"))
-    return rows.join(counted.selectExpr(*key, value, f"{so_far} - n + 1 AS {name}"), [*key, value])
+    return skew_join(rows, counted.selectExpr(*key, value, f"{so_far} - n + 1 AS {name}"), [*key, value])
 
 
 def top_per_key(rows: DataFrame, name: str, key: Sequence[str], order: str, limit: int) -> DataFrame:

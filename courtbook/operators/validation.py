@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from courtbook.functions.expressions import derive, labels_where, named
+from courtbook.operators.joins import skew_join
 from courtbook.schemas import Table
 
 ACCEPTED = "size(violations) = 0"
@@ -32,7 +33,8 @@ def check_rows(
         counted = derive(rows, _copies="1")
     else:
         key = [*batch_key, *table.key]
-        counted = rows.join(rows.groupBy(key).agg(*named(_copies="count(*)")).where("_copies > 1"), key, "left")
+        repeated = rows.groupBy(key).agg(*named(_copies="count(*)")).where("_copies > 1")
+        counted = skew_join(rows, repeated, key, "left")
     casts = {
         name: f"try_cast({name} AS {table.columns[name]})"
         for name, kind in rows.dtypes

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtbook.analytics import facts
 from courtbook.analytics.league import REGULATION_MINUTES
 from courtbook.functions.expressions import derive, labels_where, named, union_all
+from courtbook.operators.joins import skew_join
 from courtbook.operators.sequences import Sequences
 from courtbook.schemas import BOX_MEASURES, QUARTER_POINTS
 from courtbook.sources.tables import Data, read_table
@@ -72,7 +73,7 @@ def season_record_audit(spark: SparkSession, data: Data) -> DataFrame:
         .select(*columns, "game_date")
     )
     firsts = wrong.groupBy(season).agg(*named(first_game_id="min(struct(game_date, game_id)).game_id"))
-    return wrong.join(firsts, season).selectExpr(*columns, "game_id = first_game_id AS is_first")
+    return skew_join(wrong, firsts, season).selectExpr(*columns, "game_id = first_game_id AS is_first")
 
 
 def stat_coverage_by_season(spark: SparkSession, data: Data) -> DataFrame:

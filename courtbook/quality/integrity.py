@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import facts
 from courtbook.functions.expressions import all_filled, derive, named, union_all
+from courtbook.operators.joins import skew_join
 from courtbook.operators.validation import missing_parents
 from courtbook.schemas import FOREIGN_KEYS
 from courtbook.sources.tables import Data, read_table
@@ -50,10 +51,9 @@ def duplicate_games(spark: SparkSession, data: Data) -> DataFrame:
     scored = facts.dated_games(spark, data).where(f"home_team_id != away_team_id AND {all_filled(['home_score', 'away_score'])}")
     games = derive(facts.meetings(scored), day="cast(game_date AS DATE)").select("game_id", *same_game)
     repeated = games.groupBy(same_game).agg(*named(group_size="count(*)")).where("group_size > 1")
-    copies = materialize(games.join(repeated, same_game))
+    copies = materialize(skew_join(games, repeated, same_game))
 
-    lines = read_table(spark, data, "player_statistics").join(copies, "game_id", "left_semi")
-    sizes = lines.groupBy("game_id").agg(*named(player_rows="count(*)"))
+    sizes = read_table(spark, data, "player_statistics").groupBy("game_id").agg(*named(player_rows="count(*)"))
     sized = copies.join(sizes, "game_id", "left").fillna(0, ["player_rows"])
     keepers = sized.groupBy(same_game).agg(*named(keep_game_id="min(struct(-player_rows, game_id)).game_id"))
-    return sized.join(keepers, same_game).select("game_id", "keep_game_id", "group_size", "player_rows")
+    return skew_join(sized, keepers, same_game).select("game_id", "keep_game_id", "group_size", "player_rows")

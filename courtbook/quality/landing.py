@@ -23,6 +23,7 @@ from courtbook.ingest.documents import (
 from courtbook.ingest.embedded_json import ANY, GAME_PATH, extract_game
 from courtbook.ingest.staging import stage
 from courtbook.operators import cleaning
+from courtbook.operators.joins import skew_join
 from courtbook.operators.merge import first_per_key
 from courtbook.schemas import BOX_MEASURES, GAME_PAGES, PLAYER_STATISTICS
 from courtbook.sources.tables import Data, read_table
@@ -138,11 +139,9 @@ def refresh_change_feed(spark: SparkSession, data: Data) -> DataFrame:
     batch = stage(read_table(spark, data, "game_pages"), None, [table])
     incoming = batch.staged[table.name]
     values = sorted(name for name in table.columns if name not in table.key)
-    stored = (
-        read_table(spark, data, table.name)
-        .join(incoming.accepted.select("game_id").distinct(), "game_id", "left_semi")
-        .selectExpr(*table.key, f"struct({', '.join(values)}) AS stored")
-    )
+    games = incoming.accepted.select("game_id").distinct()
+    stored = skew_join(read_table(spark, data, table.name), games, "game_id", "left_semi")
+    stored = stored.selectExpr(*table.key, f"struct({', '.join(values)}) AS stored")
     compared = derive(
         incoming.latest.join(stored, list(table.key), "full"),
         differing=labels_where({name: f"NOT {name} <=> stored.{name}" for name in values}),
@@ -172,7 +171,7 @@ def missed_games(spark: SparkSession, data: Data, as_of: date | None = None) ->
     )
     first_document = f"min_by(is_complete, if(outcome = 'ok' AND attempt <= {MAX_ATTEMPTS}, attempt, NULL))"
     tried = (
-        read_pages(pages.join(overdue, "game_id", "left_semi"))
+        read_pages(skew_join(pages, overdue, "game_id", "left_semi"))
         .groupBy(*NIGHTLY_PAGE)
         .agg(*named(loadable=first_document))
         .groupBy("game_id")

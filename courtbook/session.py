@@ -8,6 +8,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key's join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh alone compiles more classes than the default cache holds; a stream would redo them each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep state for ever, which belongs on disk rather than in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

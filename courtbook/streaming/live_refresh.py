@@ -17,7 +17,7 @@ from courtbook.ingest.documents import NIGHTLY_PAGE, lowest_attempts, read_docum
 from courtbook.ingest.staging import latest_accepted, parts_for, quarantined, staged_rows
 from courtbook.operators import merge
 from courtbook.plans.refresh import commit_in_order
-from courtbook.schemas import GAMES, PLAYER_STATISTICS, PLAYERS, STORED_TABLES, TEAM_STATISTICS, TEAMS, Table
+from courtbook.schemas import GAME_PAGES, GAMES, PLAYER_STATISTICS, PLAYERS, STORED_TABLES, TEAM_STATISTICS, TEAMS, Table
 from courtbook.sources.folders import Location
 from courtbook.sources.tables import Data, Dataset, pinned, read_table
 from courtbook.sources.versioned import Version, VersionedTable
@@ -76,7 +76,8 @@ def apply_documents(
     spark: SparkSession, dataset: Dataset, start: Dataset, folder: str, documents: DataFrame, number: int
 ) -> None:
     """Keep one batch of documents, then validate and commit every table's rows that they touch."""
-    documents.write.parquet(f"{folder}/documents/batch={number}", mode="overwrite")
+    distinct = merge.first_per_key(documents, GAME_PAGES.key, "fetched_at")
+    distinct.write.parquet(f"{folder}/documents/batch={number}", mode="overwrite")
     kept = spark.read.schema(documents.schema).parquet(f"{folder}/documents")
     rivals = kept.join(kept.where(f"batch = {number}"), list(NIGHTLY_PAGE), "left_semi")
     bios = read_table(spark, dataset, "player_bios")

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from courtbook.operators.sequences import LONGEST_WHOLE_SETTING
 from courtbook.session import build_session
 from tests.building import write_tables
 from tests.odd_league import odd_league
@@ -65,8 +64,17 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def split_sequences(spark):
-    """Treat every key with more than a dozen rows as too long for one task."""
-    spark.conf.set(LONGEST_WHOLE_SETTING, "12")
-    yield
-    spark.conf.unset(LONGEST_WHOLE_SETTING)
+def configure(spark):
+    """Change session settings until the end of the test."""
+    earlier = {}
+
+    def change(name: str, value) -> None:
+        earlier.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

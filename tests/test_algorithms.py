@@ -21,17 +21,14 @@ def test_a_long_key_is_cut_evenly_even_when_all_its_rows_share_an_instant(spark)
     assert numbered.where("place = id / 3 + 1").count() == 30_000
 
 
-def test_components_of_long_chains_when_a_task_sees_few_edges(spark, monkeypatch):
+def test_components_of_long_chains_when_a_task_sees_few_edges(spark, monkeypatch, configure):
     nodes = random.Random(1).sample(range(-(2**61), 2**61), 400)
     chains = [nodes[:300], nodes[300:398], nodes[398:]]
     links = [pair for chain in chains for pair in zip(chain, chain[1:])]
     members = frame(spark, "node long, group_id int", *((node, n) for n, pair in enumerate(links) for node in pair), (5, -1))
     monkeypatch.setattr(graph, "BATCHES_PER_MERGE", 1)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
-    try:
-        found = tuples(graph.connected_components(members))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    found = tuples(graph.connected_components(members))
     assert found == sorted((node, min(chain), len(chain)) for chain in chains for node in chain)
 
 

@@ -1,7 +1,9 @@
 """Column cleaning and validation, value by value."""
 
+import unicodedata
 from datetime import date
 from decimal import Decimal
+from itertools import batched, filterfalse
 
 import pytest
 
@@ -47,6 +49,15 @@ def test_cleaning_steps(spark, step, expected):
     assert converted(spark, step, expected) == expected
 
 
+def test_accents_are_stripped_as_unicode_defines_in_every_script(spark):
+    letters = [chr(point) for point in range(0x21, 0x20000) if unicodedata.category(chr(point))[0] in "LMS"]
+    texts = ["".join(chunk) for chunk in batched(letters, 500)]
+    expected = {
+        text: "".join(filterfalse(unicodedata.combining, unicodedata.normalize("NFD", text))) for text in texts
+    }
+    assert converted(spark, cleaning.strip_accents, texts) == expected
+
+
 def test_nulls_are_normalized_by_column_type(spark):
     rows = frame(spark, "a double, b string, c int", (float("nan"), "", 0), (0.0, "x", 1))
     assert tuples(cleaning.normalize_nulls(rows)) == [(None, None, 0), (0.0, "x", 1)]

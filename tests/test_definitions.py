@@ -4,6 +4,7 @@ import pytest
 
 from courtbook.cli import find_jobs
 from courtbook.crosscheck import has_definition
+from courtbook.operators.sequences import LONGEST_WHOLE_SETTING
 from tests.comparing import assert_same_rows, defined
 
 # These building blocks carry helper columns that their definitions leave out.
@@ -33,7 +34,8 @@ def test_on_sample_tables(spark, small, name):
 
 
 @pytest.mark.parametrize("name", ORDERED_JOBS)
-def test_with_long_keys_cut_into_blocks(spark, odd, split_sequences, name):
+def test_with_long_keys_cut_into_blocks(spark, odd, configure, name):
+    configure(LONGEST_WHOLE_SETTING, 12)
     assert_same_rows(JOBS[name](spark, odd), defined(odd, name))
 
 

@@ -8,6 +8,7 @@ from courtbook.analytics.players import player_season_stats, season_leaders
 from courtbook.ingest.documents import first_documents
 from courtbook.ingest.schedule import wanted_games
 from courtbook.ingest.staging import parts_for
+from courtbook.operators.joins import skew_join
 from courtbook.plans.views import detailed_player_stats
 from courtbook.quality.box_scores import stat_line_violations
 from courtbook.sources.sql_writer import insert_statements
@@ -36,13 +37,26 @@ def test_pages_are_searched_once_in_the_jvm_and_thinned_before_the_shuffle(spark
     assert "row_number(), 1, Partial" in text
 
 
-def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, tiny, plan):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = plan(detailed_player_stats(spark, tiny))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert not re.search("Broadcast|Cartesian", text)
+def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, tiny, plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert not re.search("Broadcast|Cartesian", plan(detailed_player_stats(spark, tiny)))
+
+
+def test_a_hot_key_is_split_where_rows_meet_their_own_summary(spark, plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(100_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS team", "id")
+    sizes = rows.groupBy("team").count()
+
+    def is_split(joined) -> bool:
+        regrouped = joined.groupBy("team").max("count", "id")
+        regrouped.collect()
+        return "skew=true" in plan(regrouped)
+
+    assert is_split(skew_join(rows, sizes, "team"))
+    assert not is_split(rows.join(sizes, "team"))
 
 
 def test_row_by_row_jobs_do_not_shuffle(spark, tiny, plan):
