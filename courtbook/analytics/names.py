@@ -60,4 +60,6 @@ def player_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     wildcards = derive(with_namesakes, cut="explode(sequence(0, 2 * length(loose)))")
     pattern = "left(loose, int(cut DIV 2)) AS head, substr(loose, int((cut + 1) DIV 2) + 1) AS tail"
     clusters = connected_components(wildcards.selectExpr("node", f"struct({', '.join(block)}, {pattern}) AS group_id"))
-    return clusters.selectExpr("node AS person_id", "component_id AS canonical_person_id", "component_size AS cluster_size")
+    return clusters.selectExpr(
+        "node AS person_id", "component_id AS canonical_person_id", "component_size AS cluster_size"
+    )

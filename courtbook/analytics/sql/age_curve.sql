@@ -11,5 +11,6 @@ WITH aged AS (
 )
 SELECT position_group, age, count(DISTINCT person_id) AS n_players, count(*) AS n_appearances,
     avg(num_minutes) AS minutes_per_game, 36 * sum(points) / sum(num_minutes) AS points_per_36,
-    36 * sum(rebounds_total) / sum(num_minutes) AS rebounds_per_36, 36 * sum(assists) / sum(num_minutes) AS assists_per_36
+    36 * sum(rebounds_total) / sum(num_minutes) AS rebounds_per_36,
+    36 * sum(assists) / sum(num_minutes) AS assists_per_36
 FROM aged WHERE position_group IS NOT NULL GROUP BY position_group, age

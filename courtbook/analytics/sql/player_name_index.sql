@@ -1,5 +1,6 @@
 WITH words AS (
-    SELECT person_id, unnest(regexp_extract_all(lower(strip_accents(concat_ws(' ', first_name, last_name))), '\pL+')) AS word
+    SELECT person_id,
+        unnest(regexp_extract_all(lower(strip_accents(concat_ws(' ', first_name, last_name))), '\pL+')) AS word
     FROM players
 ), matching AS (
     SELECT DISTINCT person_id, unnest([left(word, n) FOR n IN [2, 3, 4] IF length(word) >= n]) AS name_prefix FROM words

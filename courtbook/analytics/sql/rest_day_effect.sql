@@ -1,6 +1,7 @@
 -- uses: team_results
 WITH rested AS (
-    SELECT *, game_date::DATE - lag(game_date::DATE) OVER (PARTITION BY team_id, season ORDER BY game_date, game_id) AS gap
+    SELECT *,
+        game_date::DATE - lag(game_date::DATE) OVER (PARTITION BY team_id, season ORDER BY game_date, game_id) AS gap
     FROM team_results QUALIFY gap IS NOT NULL
 )
 SELECT least(host.gap, 4)::INTEGER AS home_gap, least(guest.gap, 4)::INTEGER AS away_gap, count(*) AS n_games,

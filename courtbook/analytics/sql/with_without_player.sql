@@ -10,6 +10,7 @@ SELECT season, team_id, person_id,
     avg(margin) FILTER (NOT plays) AS margin_without
 FROM (
     SELECT *, list_contains(lineup, person_id) AS plays
-    FROM fielded JOIN (SELECT DISTINCT season, team_id, unnest(lineup) AS person_id FROM fielded) USING (season, team_id)
+    FROM fielded
+    JOIN (SELECT DISTINCT season, team_id, unnest(lineup) AS person_id FROM fielded) USING (season, team_id)
 )
 GROUP BY ALL

@@ -6,6 +6,7 @@ from courtbook.analytics import facts
 from courtbook.functions.expressions import derive, named
 from courtbook.operators import graph, overlap
 from courtbook.operators.joins import skew_join
+from courtbook.operators.sequences import Sequences
 from courtbook.sources.tables import Data
 from courtbook.workspace import materialize, materialize_measured
 
@@ -24,52 +25,58 @@ def teammate_pairs(
     a bounded number of partners. An oversized lineup is only searched for the pairs that can
     still qualify: those that also met in an ordinary one, or that share enough oversized ones.
     """
-    lines = facts.appearances(spark, data).selectExpr(
-        "person_id", *_LINEUP, "game_date", "team_id <=> winner AS won", "coalesce(bigint(points), 0) AS points"
-    )
-    lines = lines.where("team_id IS NOT NULL")
-    regulars = lines.groupBy("person_id").count().where(f"count >= {least_games}")
-    sizes = facts.played_lines(spark, data).where("team_id IS NOT NULL").groupBy(_LINEUP).count()
+    fielded = facts.played_lines(spark, data).where("team_id IS NOT NULL")
+    regulars = fielded.groupBy("person_id").count().where(f"count >= {least_games}")
+    sizes = fielded.groupBy(_LINEUP).count()
     oversized, found = materialize_measured(sizes.where(f"count > {largest_plain_lineup}"), n="count(*)")
-    lines = skew_join(lines, regulars, "person_id", "left_semi")
-
-    plain = skew_join(lines, oversized, _LINEUP, "left_anti") if found["n"] else lines
-    lineups = plain.groupBy(*_LINEUP, "game_date", "won").agg(*named(mates="collect_list(struct(person_id, points))"))
-    together = (
-        derive(derive(lineups, a="explode(mates)"), b="explode(mates)")
-        .where("a.person_id < b.person_id")
-        .selectExpr("*", "a.person_id AS person_a", "b.person_id AS person_b", "a.points + b.points AS points")
+    lines = (
+        skew_join(fielded, regulars, "person_id", "left_semi")
+        .join(facts.dated_games(spark, data), "game_id")
+        .select("person_id", *_LINEUP, "game_date", *named(won="team_id <=> winner", points="coalesce(points, 0L)"))
     )
-    by_team = _record_by_team(together)
     if found["n"]:
-        by_team = materialize(by_team)
+        plain = materialize(_records_in_lineups(skew_join(lines, oversized, _LINEUP, "left_anti"), fielded))
         crowded = materialize(lines.join(oversized, _LINEUP, "left_semi"))
-        by_team = by_team.unionByName(_record_by_team(_together_in_crowds(crowded, by_team, least_games)))
+        records = plain.unionByName(_records_in_crowds(crowded, plain, least_games))
+    else:
+        records = _records_in_lineups(lines, fielded)
 
     totals = named(
         n_games="sum(n_games)",
         wins="sum(wins)",
-        n_teams="count(DISTINCT team_id)" if found["n"] else "count(*)",
+        n_teams="count(DISTINCT team_id)",
         combined_points="sum(points)",
         first_game_date="min(first_game_date)",
         last_game_date="max(last_game_date)",
     )
-    return by_team.groupBy(_PAIR).agg(*totals).where(f"n_games >= {least_games}")
+    return records.groupBy(_PAIR).agg(*totals).where(f"n_games >= {least_games}")
 
 
-def _record_by_team(together: DataFrame) -> DataFrame:
-    record = named(n_games="count(*)", wins="count_if(won)", points="sum(points)")
-    dates = named(first_game_date="min(game_date)", last_game_date="max(game_date)")
-    return together.groupBy(*_PAIR, "team_id").agg(*record, *dates)
+def _records_in_lineups(lines: DataFrame, counted: DataFrame) -> DataFrame:
+    """A team's games share a task, or a few for a very busy team, so pairs are summed before any shuffle."""
+    by_team = Sequences(lines, ["team_id"], facts.GAME_ORDER, counted).rows.repartition("team_id", "block")
+    lineups = by_team.groupBy(*_LINEUP, "block", "game_date", "won").agg(
+        *named(mates="collect_list(struct(person_id, points))")
+    )
+    both = derive(derive(lineups, a="explode(mates)"), b="explode(mates)").where("a.person_id < b.person_id")
+    together = derive(both, person_a="a.person_id", person_b="b.person_id", points="a.points + b.points")
+    return _records(together, "block").drop("block")
 
 
-def _together_in_crowds(lines: DataFrame, met_elsewhere: DataFrame, least_games: int) -> DataFrame:
+def _records_in_crowds(lines: DataFrame, met_elsewhere: DataFrame, least_games: int) -> DataFrame:
     members = lines.selectExpr("person_id AS set_id", "struct(game_id, team_id) AS item")
     met_often = overlap.sets_sharing(members, least_games).selectExpr("set_a AS person_a", "set_b AS person_b")
     pairs = met_elsewhere.select(_PAIR).unionByName(met_often).distinct()
+    firsts = lines.withColumnRenamed("person_id", "person_a")
     partners = lines.selectExpr("person_id AS person_b", *_LINEUP, "points AS partner_points")
-    both = pairs.join(lines.withColumnRenamed("person_id", "person_a"), "person_a").join(partners, ["person_b", *_LINEUP])
-    return derive(both, points="points + partner_points")
+    both = pairs.join(firsts, "person_a").join(partners, ["person_b", *_LINEUP])
+    return _records(derive(both, points="points + partner_points"))
+
+
+def _records(together: DataFrame, *per: str) -> DataFrame:
+    record = named(n_games="count(*)", wins="count_if(won)", points="sum(points)")
+    dates = named(first_game_date="min(game_date)", last_game_date="max(game_date)")
+    return together.groupBy(*_PAIR, "team_id", *per).agg(*record, *dates)
 
 
 def with_without_player(spark: SparkSession, data: Data) -> DataFrame:
@@ -116,7 +123,9 @@ def teammate_separation(spark: SparkSession, data: Data, origin: int | None = No
     if origin is None:
         origin = everyone.selectExpr("min(struct(-n, person_id)).person_id").first()[0]
     reached = graph.distances_from(_lineup_members(lines), origin).withColumnRenamed("node", "person_id")
-    return everyone.join(reached, "person_id", "left").selectExpr("person_id", "steps AS degrees", "via AS via_person_id")
+    return everyone.join(reached, "person_id", "left").selectExpr(
+        "person_id", "steps AS degrees", "via AS via_person_id"
+    )
 
 
 def similar_rosters(spark: SparkSession, data: Data, least_similarity: float = 0.5) -> DataFrame:

@@ -20,7 +20,7 @@ from courtbook import analytics, ingest, models, plans, quality, streaming
 from courtbook.plans.publish import FAILED, publish_dataset
 from courtbook.session import build_session
 from courtbook.sources.database import Database
-from courtbook.sources.tables import Dataset
+from courtbook.sources.tables import Dataset, write_parquet
 from courtbook.streaming.feeds import StreamOptions
 
 # JDBC credentials come from the environment, so that they show in no process list.
@@ -34,7 +34,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
                 signature = inspect.signature(function)
-                required = [key for key, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+                required = [
+                    key for key, parameter in signature.parameters.items() if parameter.default is parameter.empty
+                ]
                 if required == ["spark", "data"] and signature.return_annotation is DataFrame and name[0] != "_":
                     jobs[name] = function
     return jobs
@@ -86,9 +88,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="folder with a <table>.parquet for each table")
         command.add_argument("--warehouse", help="folder of the refreshed tables")
         command.add_argument(
-            "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="a table that lies elsewhere"
+            "--table", nargs=2, action="append", default=[], metavar=(
+                "NAME", "PATH"
+            ), help="a table that lies elsewhere"
+        )
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result as Parquet rather than show its first rows"
         )
-        command.add_argument("--save", metavar="PATH", help="write the result as Parquet rather than show its first rows")
         _add_options(command, job)
     return parser
 
@@ -101,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     dataset = Dataset(arguments.source, arguments.warehouse, dict(arguments.table))
     result = arguments.job(spark, dataset, **_chosen_options(arguments, arguments.job))
     if arguments.save:
-        result.write.parquet(arguments.save)
+        write_parquet(result, arguments.save)
     else:
         result.show(40, truncate=False)
     return int(arguments.job is publish_dataset and not result.where(result.status == FAILED).isEmpty())

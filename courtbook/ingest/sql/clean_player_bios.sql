@@ -8,7 +8,10 @@ WITH single AS (
         [if(regexp_full_match(piece, ' *\d+ *'), try_cast(piece AS INTEGER), NULL) FOR piece IN split(height, '-')]
             AS pieces,
         [
-            CASE WHEN lower(pick) = 'undrafted' THEN -1 WHEN pick SIMILAR TO ' *\d+ *' THEN try_cast(pick AS INTEGER) END
+            CASE
+                WHEN lower(pick) = 'undrafted' THEN -1
+                WHEN pick SIMILAR TO ' *\d+ *' THEN try_cast(pick AS INTEGER)
+            END
             FOR pick IN [draft_year, draft_round, draft_number]
         ] AS picks,
         try_strptime(left(birthdate, 10), '%Y-%m-%d')::DATE AS birth_date,

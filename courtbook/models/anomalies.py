@@ -17,7 +17,9 @@ SINGULAR_BELOW = 1e-10
 _MODEL = "season int, n_lines bigint, mean array<double>, covariance array<array<double>>, whitening array<double>"
 
 
-def box_score_anomalies(spark: SparkSession, data: Data, output: str | None = None, threshold: float = 30.0) -> DataFrame:
+def box_score_anomalies(
+    spark: SparkSession, data: Data, output: str | None = None, threshold: float = 30.0
+) -> DataFrame:
     """The appearances whose squared Mahalanobis distance from their season's mean exceeds a threshold.
 
     Each season's mean and covariance, in the order of `LINE_MEASURES`, are written as
@@ -41,7 +43,11 @@ def box_score_anomalies(spark: SparkSession, data: Data, output: str | None = No
     weights = models.selectExpr(
         "season",
         *(f"mean[{n}] AS mean_{n}" for n in range(size)),
-        *(f"coalesce(whitening[{row * size + n}], 0D) AS weight_{row}_{n}" for row in range(size) for n in range(row + 1)),
+        *(
+            f"coalesce(whitening[{row * size + n}], 0D) AS weight_{row}_{n}"
+            for row in range(size)
+            for n in range(row + 1)
+        ),
     )
     offsets = {f"offset_{n}": f"coalesce({name} - mean_{n}, 0D)" for n, name in enumerate(LINE_MEASURES)}
     components = (" + ".join(f"weight_{row}_{n} * offset_{n}" for n in range(row + 1)) for row in range(size))

@@ -107,4 +107,6 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             entries.append(rating)
             moves.append(abs(rating - guessed))
             rating = left_with + memory * (rating - guessed)
-        yield pa.record_batch({**{name: batch[name] for name in (*_BLOCK, "team_id")}, "entry": entries, "moved": moves})
+        yield pa.record_batch(
+            {**{name: batch[name] for name in (*_BLOCK, "team_id")}, "entry": entries, "moved": moves}
+        )

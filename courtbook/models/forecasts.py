@@ -4,8 +4,7 @@ Features look only at earlier days. Each job saves its model, scores with the re
 writes ``evaluation`` with its error beside that of always predicting the training mean.
 """
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -16,53 +15,55 @@ from pyspark.sql import DataFrame, SparkSession
 from courtbook.analytics import facts
 from courtbook.functions.dates import day_number
 from courtbook.functions.expressions import derive, literal_rows, named
-from courtbook.sources.tables import Data, write_result
-from courtbook.workspace import materialize_measured, scratch_folder
-
-log = logging.getLogger(__name__)
+from courtbook.models.evaluation import report_errors
+from courtbook.sources.folders import replacing
+from courtbook.sources.tables import Data
+from courtbook.workspace import materialize, materialize_measured, scratch_folder
 
+# A team's form is shrunk as if it had also played this many level games, so a new team is average.
+PRIOR_GAMES = 8
 # Predictions are cut to this many places, beyond which only the order of tasks shows.
 PLACES = 5
 
 
-def earlier_totals(rows: DataFrame, key: str, horizons: Mapping[str, int], **sums: str) -> DataFrame:
-    """Per key and ``day`` with rows: ``<sum>_<horizon>``, the sum over that many days before it.
+def earlier_totals(rows: DataFrame, key: str, **sums: str) -> DataFrame:
+    """Per key and ``day`` with rows, each sum over the days before. Each season back counts half as much.
 
     The window runs over days, so the calendar bounds it however many games a key has.
     """
-    days = rows.groupBy(key, "day").agg(*named(**{name: f"sum({sql})" for name, sql in sums.items()}))
-    totals = (
-        f"coalesce(sum({name}) OVER (PARTITION BY {key} ORDER BY day "
-        f"RANGE BETWEEN {n_days} PRECEDING AND 1 PRECEDING), 0) AS {name}_{horizon}"
-        for horizon, n_days in horizons.items()
-        for name in sums
-    )
-    return days.selectExpr(key, "day", *totals)
+    days = rows.groupBy(key, "season", "day").agg(*named(**{name: f"sum({sql})" for name, sql in sums.items()}))
+    # The limits keep the weight of a mistyped year within a double.
+    weighted = derive(days, weight="pow(2, least(greatest(season - 2000, -900), 900))")
+    earlier = f"OVER (PARTITION BY {key} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    totals = (f"coalesce(sum({name} * weight) {earlier}, 0) / weight AS {name}" for name in sums)
+    return weighted.selectExpr(key, "day", *totals)
 
 
 def home_win_model(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Give each game of the latest season a home-win probability, by logistic regression on both teams' form."""
     folder = output or scratch_folder(spark, "model")
     games = derive(facts.decided_games(spark, data), day=day_number("game_date"))
-    horizons = {"season": 200, "years": 900}
-    form = earlier_totals(facts.team_results(games), "team_id", horizons, n="1", margin="margin", net_wins="sign(margin)")
-    # Five level games are added, so that a new team starts as average.
-    strengths = [f"{name}_{horizon} / (n_{horizon} + 5)" for name in ("margin", "net_wins") for horizon in horizons]
+    form = earlier_totals(facts.team_results(games), "team_id", n="1", margin="margin", hosted="if(at_home, 1, -1)")
+    strengths = [f"{name} / (n + {PRIOR_GAMES})" for name in ("margin", "hosted")]
+    form = materialize(form.selectExpr("team_id", "day", f"array({', '.join(strengths)}) AS form"))
     for side in ("home", "away"):
-        known = form.selectExpr(f"team_id AS {side}_team_id", "day", f"array({', '.join(strengths)}) AS {side}_form")
-        games = games.join(known, [f"{side}_team_id", "day"])
+        games = games.join(form.toDF(f"{side}_team_id", "day", f"{side}_form"), [f"{side}_team_id", "day"])
 
     features = [f"home_form[{place}] - away_form[{place}]" for place in range(len(strengths))]
     learner = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5)
     scored, share = _fit_and_score(games, ["game_id"], "home_margin > 0", features, learner, folder)
-    margin = 10**-PLACES
-    predictions = scored.withColumn("chances", vector_to_array("probability")).selectExpr(
-        "game_id",
-        "label = 1 AS home_won",
-        f"least(greatest(round(chances[1], {PLACES}), {margin}D), 1 - {margin}D) AS home_win_probability",
+
+    def short_of_certain(chance: str) -> str:
+        return f"least(greatest({chance}, {10**-PLACES}D), 1 - {10**-PLACES}D)"
+
+    def loss(chance: str) -> str:
+        return f"-ln(if(home_won, {chance}, 1 - {chance}))"
+
+    predictions = scored.withColumn("chances", vector_to_array("probability")).select(
+        "game_id", *named(home_won="label = 1", home_win_probability=short_of_certain(f"round(chances[1], {PLACES})"))
     )
-    losses = {"log_loss": "home_win_probability", "baseline_log_loss": f"{share}D"}
-    report_errors(predictions, folder, **{name: f"-ln(if(home_won, {p}, 1 - {p}))" for name, p in losses.items()})
+    baseline = short_of_certain(f"{share}D")
+    report_errors(predictions, folder, log_loss=loss("home_win_probability"), baseline_log_loss=loss(baseline))
     return predictions
 
 
@@ -70,17 +71,17 @@ def player_points_forecast(spark: SparkSession, data: Data, output: str | None =
     """Forecast each player's points in each game of the latest season, by linear regression on their past."""
     folder = output or scratch_folder(spark, "model")
     lines = derive(facts.appearances(spark, data).where("points IS NOT NULL"), day=day_number("game_date"))
-    horizons = {"season": 200, "years": 1500}
-    past = earlier_totals(lines, "person_id", horizons, n="1", scored="points", minutes="num_minutes")
+    past = earlier_totals(lines, "person_id", n="1", scored="points", minutes="num_minutes")
     # With few games behind a mean, the first term lets the model fall back on a typical player.
-    features = [
-        f"{total} / (n_{horizon} + 0.5D)" for horizon in horizons for total in ("1", f"scored_{horizon}", f"minutes_{horizon}")
-    ]
+    features = [f"{total} / (n + 0.5D)" for total in ("1", "scored", "minutes")]
     key = ["person_id", "game_id"]
     learner = LinearRegression(regParam=1e-3, solver="normal")
     scored, mean = _fit_and_score(lines.join(past, ["person_id", "day"]), key, "points", features, learner, folder)
-    predictions = scored.selectExpr(*key, "int(label) AS points", f"greatest(round(prediction, {PLACES}), 0D) AS predicted_points")
-    report_errors(predictions, folder, absolute_error="abs(points - predicted_points)", baseline_absolute_error=f"abs(points - {mean}D)")
+    predictions = scored.select(
+        *key, *named(points="int(label)", predicted_points=f"greatest(round(prediction, {PLACES}), 0D)")
+    )
+    errors = {"absolute_error": "abs(points - predicted_points)", "baseline_absolute_error": f"abs(points - {mean}D)"}
+    report_errors(predictions, folder, **errors)
     return predictions
 
 
@@ -101,14 +102,8 @@ def _fit_and_score(
 
     # Two neutral examples keep the fit defined for a league in its first season.
     neutral = [{"label": outcome, "inputs": [0.0] * len(features)} for outcome in (0.0, 1.0)]
-    padded = literal_rows(spark, neutral, "label double, inputs array<double>").union(training.select("label", "inputs"))
-    model = learner.fit(with_features(padded))
-    model.save(f"{folder}/model")
+    padding = literal_rows(spark, neutral, "label double, inputs array<double>")
+    model = learner.fit(with_features(training.select(padding.columns).union(padding)))
+    with replacing(spark, f"{folder}/model") as draft:
+        model.save(draft)
     return type(model).load(f"{folder}/model").transform(with_features(test)), mean
-
-
-def report_errors(predictions: DataFrame, output: str | None, by: Sequence[str] = (), **errors: str) -> None:
-    """Write and log ``evaluation``: the number of predictions and the mean of each error."""
-    means = named(n_predictions="count(*)", **{name: f"avg({sql})" for name, sql in errors.items()})
-    for row in write_result(predictions.groupBy(*by).agg(*means), output, "evaluation").collect():
-        log.info("Held-out evaluation: %s", row.asDict())

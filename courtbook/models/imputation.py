@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtbook.analytics import facts
 from courtbook.analytics.league import arena_capacities
 from courtbook.functions.expressions import derive, labels_where, named
-from courtbook.models.forecasts import report_errors
+from courtbook.models.evaluation import report_errors
 from courtbook.operators.cleaning import POSITIONS
 from courtbook.operators.linear import Moments, moments_by
 from courtbook.sources.tables import Data, read_table
@@ -44,7 +44,8 @@ def position_classifier(spark: SparkSession, data: Data, output: str | None = No
     held-out accuracy per position is written as ``evaluation``.
     """
     rates = {
-        name: f"sqrt(abs(try_divide(sum({name}), sum(if({name} IS NULL, 0, num_minutes)))))" for name in POSITION_MEASURES
+        name: f"sqrt(abs(try_divide(sum({name}), sum(if({name} IS NULL, 0, num_minutes)))))"
+        for name in POSITION_MEASURES
     }
     traits = ["height", "body_weight", *rates]
     flagged = labels_where({position: f"is_{position}" for position in POSITIONS})
@@ -125,7 +126,9 @@ def attendance_imputation(spark: SparkSession, data: Data, output: str | None =
         effects = materialize(cells.agg(*named(effect=f"bigint({unexplained} / (count(*) + 0.25D))")))
         training, games = adjusted(training, effects), adjusted(games, effects)
 
-    estimates = materialize(games.selectExpr("game_id", "known_attendance", f"exp(estimate / {_LOG_UNITS}) AS estimated_attendance"))
+    estimates = materialize(
+        games.selectExpr("game_id", "known_attendance", f"exp(estimate / {_LOG_UNITS}) AS estimated_attendance")
+    )
     report_errors(
         estimates.where("known_attendance IS NOT NULL"),
         output,

@@ -12,6 +12,9 @@ from courtbook.workspace import materialize_measured
 
 CAREER_MEASURES = ("seasons", "games", *MAIN_MEASURES)
 RANGE = {"low": 0.1, "median": 0.5, "high": 0.9}
+# A season supplies comparables once this share of its players has retired. Taking just the
+# finished careers of later seasons would pick out the short ones.
+LEAST_RETIRED_SHARE = 0.9
 # Stands in for the age at which a player without a birth date began.
 USUAL_FIRST_AGE = 24
 
@@ -28,7 +31,7 @@ def career_projection(spark: SparkSession, data: Data, as_of_season: int | None
     """Each active player's remaining seasons and final totals, as a median with an 80% range.
 
     A player is active if they appear in the latest season. Their comparables are the ``k`` points
-    in finished careers that were nearest in age, experience, playing time and production. What
+    in earlier careers that were nearest in age, experience, playing time and production. What
     those players still went on to do is added to what this one has done.
 
     Args:
@@ -46,12 +49,13 @@ def career_projection(spark: SparkSession, data: Data, as_of_season: int | None
     )
     states = _career_states(seasons, read_table(spark, data, "players"))
     points = derive(states, owner="person_id", tag="season")
-    active, retired = points.where(f"season = {found['latest']}"), points.where(f"last_season < {found['latest']}")
+    active, earlier = points.where(f"season = {found['latest']}"), _long_followed(points, found["latest"])
 
-    futures = retired.selectExpr("owner AS other_owner", "tag AS other_tag", *(f"{name}_left" for name in CAREER_MEASURES))
+    still_to_come = (f"{name}_left" for name in CAREER_MEASURES)
+    futures = earlier.selectExpr("owner AS other_owner", "tag AS other_tag", *still_to_come)
     shares = f"array{tuple(RANGE.values())}"
     outlook = (
-        nearest(active, retired, k)
+        nearest(active, earlier, k)
         .join(futures, ["other_owner", "other_tag"])
         .groupBy("owner")
         .agg(
@@ -75,6 +79,13 @@ def career_projection(spark: SparkSession, data: Data, as_of_season: int | None
     )
 
 
+def _long_followed(states: DataFrame, latest: int) -> DataFrame:
+    """The states of seasons whose careers are nearly all over; in a young league, of all finished careers."""
+    retired = states.groupBy("season").agg(*named(share=f"avg(int(last_season < {latest}))"))
+    seasons = [row.season for row in retired.where(f"share >= {LEAST_RETIRED_SHARE}").collect()]
+    return states.where(states.season.isin(seasons) if seasons else f"last_season < {latest}")
+
+
 def _career_states(seasons: DataFrame, players: DataFrame) -> DataFrame:
     """Each career after each of its seasons: what was done, what was left, and its traits."""
     career, so_far = "OVER (PARTITION BY person_id)", "OVER (PARTITION BY person_id ORDER BY season)"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.analytics import facts
-from courtbook.functions.expressions import derive, named, union_all
+from courtbook.functions.expressions import named, union_all
 from courtbook.ingest.flatten import PLAYERS_ON_COURT
 from courtbook.operators.joins import skew_join
 from courtbook.operators.linear import MOST_STEPS, ConvergenceError, solve
@@ -116,7 +116,8 @@ def _exposures(spark: SparkSession, data: Data) -> DataFrame:
     lines = skew_join(facts.played_lines(spark, data), facts.decided_games(spark, data), "game_id")
     lines = lines.where("team_id IN (home_team_id, away_team_id)")
     minutes = {f"{side}_minutes": f"sum(if(team_id = {side}_team_id, num_minutes, 0))" for side in ("home", "away")}
-    games = lines.groupBy("game_id", "home_margin").agg(*named(**minutes)).where("home_minutes > 0 AND away_minutes > 0")
+    totals = lines.groupBy("game_id", "home_margin").agg(*named(**minutes))
+    games = totals.where("home_minutes > 0 AND away_minutes > 0")
     share = "num_minutes / if(team_id = home_team_id, home_minutes, -away_minutes)"
     people = skew_join(lines.drop("home_margin"), games, "game_id").selectExpr(
         "game_id", "home_margin", f"{PLAYERS_ON_COURT} * ({share}) AS exposure", "person_id AS id", "num_minutes"

@@ -15,7 +15,7 @@ from courtbook.operators.profile import column_profiles
 from courtbook.schemas import BASE_TABLES, Table
 from courtbook.sources import sql_reader, sql_writer
 from courtbook.sources.folders import Location
-from courtbook.sources.tables import Data, read_table
+from courtbook.sources.tables import Data, read_table, write_result
 from courtbook.workspace import run_each, run_together, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -26,11 +26,11 @@ STATEMENTS_PER_FILE = 50_000
 
 
 def write_dump(spark: SparkSession, data: Data, output: str, statements_per_file: int = STATEMENTS_PER_FILE) -> None:
-    """Write a dump in place of the earlier one. Any failed write raises."""
+    """Write a dump in place of the earlier one. A failed write raises and leaves the earlier one whole."""
 
     def write(statements: DataFrame, folder: str) -> None:
         writer = statements.select("statement").write.option("maxRecordsPerFile", statements_per_file)
-        writer.mode("overwrite").text(f"{output}/{folder}")
+        writer.text(f"{draft.path}/{folder}")
         log.info("Dumped %s", folder)
 
     def write_table(name: str) -> None:
@@ -39,7 +39,11 @@ def write_dump(spark: SparkSession, data: Data, output: str, statements_per_file
     def write_schema() -> None:
         write(ddl_from_catalog(spark, data).orderBy("schema_name", "object_name"), SCHEMA_FOLDER)
 
-    run_together(spark, write_schema, *(partial(write_table, name) for name in TABLE_FOLDERS))
+    dump = Location(spark, output)
+    with dump.temporary_child() as draft:
+        run_together(spark, write_schema, *(partial(write_table, name) for name in TABLE_FOLDERS))
+        for name in (SCHEMA_FOLDER, *TABLE_FOLDERS.values()):
+            dump.install(name, draft)
 
 
 def dumped_statements(spark: SparkSession, dump: str, table_name: str) -> DataFrame:
@@ -49,7 +53,7 @@ def dumped_statements(spark: SparkSession, dump: str, table_name: str) -> DataFr
 def restore_dump(spark: SparkSession, dump: str, output: str) -> Mapping[str, DataFrame]:
     """Rebuild the dumped tables as ``<output>/<table>.parquet`` from the dump's files alone.
 
-    Statements that cannot be read go to ``<output>/quarantine`` with their file and fault.
+    Statements that cannot be read go to ``<output>/quarantine.parquet`` with their file and fault.
     """
     definitions = sql_reader.read_statements(spark, f"{dump}/{SCHEMA_FOLDER}")
     folders = {name.partition("_")[2]: name for name in Location(spark, dump).names() if name != SCHEMA_FOLDER}
@@ -63,11 +67,11 @@ def restore_dump(spark: SparkSession, dump: str, output: str) -> Mapping[str, Da
             return derive(statements, fault="'undefined_table'")
         rows, seen = sql_reader.inserted_rows(statements, tables[name]), Observation()
         sound = rows.observe(seen, *named(n_faults="count(fault)")).where("fault IS NULL")
-        sound.select("row.*").write.parquet(f"{output}/{name}.parquet")
+        write_result(sound.select("row.*"), output, name)
         return rows.where("fault IS NOT NULL").drop("row") if seen.get["n_faults"] else None
 
     faults += filter(None, run_each(spark, restore, folders))
-    union_all(faults).write.parquet(f"{output}/quarantine")
+    write_result(union_all(faults), output, "quarantine")
     return {name: spark.read.schema(table.ddl).parquet(f"{output}/{name}.parquet") for name, table in tables.items()}
 
 

@@ -1,4 +1,5 @@
 -- uses: table_cells
-SELECT table_name, column_name, count(cell) AS n_rows, count(content) AS n_values, count(DISTINCT content) AS n_distinct,
+SELECT table_name, column_name, count(cell) AS n_rows, count(content) AS n_values,
+    count(DISTINCT content) AS n_distinct,
     if(is_text, coalesce(sum(length(content)), 0), NULL)::BIGINT AS n_chars
 FROM table_cells GROUP BY table_name, column_name, is_text

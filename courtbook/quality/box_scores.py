@@ -45,7 +45,9 @@ def box_score_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     games = read_table(spark, data, "games").where("(home_team_id = away_team_id) IS NOT TRUE")
     sides = facts.team_results(games).where("team_id IS NOT NULL AND scored IS NOT NULL")
     quarters = " + ".join(f"bigint({name})" for name in QUARTER_POINTS)
-    teams = read_table(spark, data, "team_statistics").select(*side, *named(team_points="points", quarter_points=quarters))
+    teams = read_table(spark, data, "team_statistics").select(
+        *side, *named(team_points="points", quarter_points=quarters)
+    )
     players = read_table(spark, data, "player_statistics").groupBy(side).agg(*named(player_points="sum(points)"))
     # Overtime is not stored by period, so only a game without it must match its quarters.
     too_few = f"quarter_points < scored AND game_duration <= {REGULATION_MINUTES}"

@@ -28,7 +28,9 @@ def team_history_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """The gaps and overlaps in team histories that drop or repeat games in the published views."""
     years = (
         facts.dated_games(spark, data)
-        .selectExpr("explode(array_distinct(array(home_team_id, away_team_id))) AS team_id", "year(game_date) AS game_year")
+        .selectExpr(
+            "explode(array_distinct(array(home_team_id, away_team_id))) AS team_id", "year(game_date) AS game_year"
+        )
         .where("team_id IS NOT NULL")
         .groupBy("team_id", "game_year")
         .agg(*named(n_games="count(*)"))
@@ -48,8 +50,9 @@ def team_history_conflicts(spark: SparkSession, data: Data) -> DataFrame:
 def duplicate_games(spark: SparkSession, data: Data) -> DataFrame:
     """Games entered under several ids, by day, teams and score. The one with most player lines is kept."""
     same_game = ["day", "team_a", "team_b", "score_a", "score_b"]
-    scored = facts.dated_games(spark, data).where(f"home_team_id != away_team_id AND {all_filled(['home_score', 'away_score'])}")
-    games = derive(facts.meetings(scored), day="cast(game_date AS DATE)").select("game_id", *same_game)
+    between_two = facts.meetings(facts.dated_games(spark, data).where("home_team_id != away_team_id"))
+    scored = between_two.where(all_filled(["score_a", "score_b"]))
+    games = derive(scored, day="cast(game_date AS DATE)").select("game_id", *same_game)
     repeated = games.groupBy(same_game).agg(*named(group_size="count(*)")).where("group_size > 1")
     copies = materialize(skew_join(games, repeated, same_game))
 

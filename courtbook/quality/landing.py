@@ -177,7 +177,9 @@ def missed_games(spark: SparkSession, data: Data, as_of: date | None = None) ->
         .groupBy("game_id")
         .agg(*named(nights="count(*)", loadable="bool_or(loadable)"))
     )
-    reason = "CASE WHEN nights IS NULL THEN 'never_fetched' WHEN loadable IS NULL THEN 'fetch_failed' ELSE 'incomplete' END"
+    reason = """CASE
+        WHEN nights IS NULL THEN 'never_fetched' WHEN loadable IS NULL THEN 'fetch_failed'
+        ELSE 'incomplete' END"""
     asked_again = schedule.window_of(schedule.NIGHTLY_MODE).contains(f"date_add({tonight}, 1)")
     return (
         overdue.join(tried, "game_id", "left")

@@ -7,7 +7,8 @@ WITH judged AS (
         rebounds_total != rebounds_offensive + rebounds_defensive AS rebounds_sum,
         least(*COLUMNS('^(field_goals|free_throws|three_pointers|rebounds)_')) < 0
             OR least(assists, blocks, fouls_personal, num_minutes, points, steals, turnovers) < 0 AS negative,
-        field_goals_attempted > 0 AND abs(field_goals_percentage - field_goals_made / nullif(field_goals_attempted, 0)) > 0.001
+        field_goals_attempted > 0
+                AND abs(field_goals_percentage - field_goals_made / nullif(field_goals_attempted, 0)) > 0.001
             OR free_throws_attempted > 0
                 AND abs(free_throws_percentage - free_throws_made / nullif(free_throws_attempted, 0)) > 0.001
             OR three_pointers_attempted > 0

@@ -1,12 +1,16 @@
 """Small file operations on whatever file system Spark is reading and writing."""
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
@@ -51,14 +55,29 @@ class Location:
 
     @contextmanager
     def temporary_child(self) -> Iterator["Location"]:
-        """Make a new folder in this one for the length of a ``with`` block."""
-        child = self / f"temporary-{uuid.uuid4().hex}"
+        """Make a new, hidden folder in this one for the length of a ``with`` block."""
+        child = self / f"_draft-{uuid.uuid4().hex}"
         self._files.mkdirs(child._path)
         try:
             yield child
         finally:
             self._files.delete(child._path, True)
 
+    def install(self, name: str, draft: "Location | None") -> None:
+        """Put the draft's folder of that name, or an empty one if it has none, in place of this folder's.
+
+        What was there is not deleted but kept under ``_superseded``, so that it can be put back.
+        """
+        target = self / name
+        if target.exists():
+            shelf = self / f"{SUPERSEDED}/{run_name()}"
+            self._files.mkdirs(shelf._path)
+            target._move(shelf / name)
+        if draft and (draft / name).exists():
+            (draft / name)._move(target)
+        else:
+            self._files.mkdirs(target._path)
+
     def read_json(self):
         stream = self._files.open(self._path)
         try:
@@ -74,8 +93,7 @@ class Location:
             stream.write(bytearray(json.dumps(value, default=str), "utf-8"))
         finally:
             stream.close()
-        if target.exists() or not self._files.rename(draft._path, target._path):
-            raise FileExistsError(target.path)
+        draft._move(target)
 
     def read_latest_json(self):
         """The last of this folder's numbered JSON files; None if it has none."""
@@ -88,6 +106,31 @@ class Location:
             number = max((int(name.removesuffix(".json")) for name in self.names()), default=0) + 1
         self.add_json(f"{number:012d}.json", value)
 
+    def _move(self, target: "Location") -> None:
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new path to write to, which takes the place of ``path`` only if the block succeeds."""
+    parent, name = parent_and_name(spark, path)
+    with parent.temporary_child() as draft:
+        yield f"{draft.path}/{name}"
+        parent.install(name, draft)
+
+
+def parent_and_name(spark: SparkSession, path: str) -> tuple[Location, str]:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return Location(spark, parent or "."), name
+
+
+def run_name() -> str:
+    """A new name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from courtbook.functions.expressions import derive, named, quoted, text_literal
+from courtbook.schemas import CATALOG_COLUMNS
 
 DEFAULT_SCHEMA = "dbo"
 USER_TABLE = "U"
@@ -12,16 +13,28 @@ UNLIMITED_LENGTH = -1
 BYTES_PER_CHARACTER = {"char": 1, "varchar": 1, "nchar": 2, "nvarchar": 2}
 
 
+def flat_catalog(objects: DataFrame, columns: DataFrame, types: DataFrame) -> DataFrame:
+    """Make ``catalog_columns`` from a database's system tables of objects (with schema names), columns and types."""
+    owners = objects.selectExpr("object_id", "schema_name", "name AS object_name", "rtrim(type) AS object_type")
+    renamed = {"column_id": "column_no", "name": "column_name", "precision": "num_precision", "scale": "num_scale"}
+    return (
+        columns.withColumnsRenamed(renamed)
+        .join(owners, "object_id")
+        .join(types.selectExpr("user_type_id", "name AS type_name"), "user_type_id")
+        .selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in CATALOG_COLUMNS.columns.items()))
+    )
+
+
 def create_statements(catalog: DataFrame) -> DataFrame:
     """One ``statement`` per user table of a catalog with one row per column."""
 
     def bracketed(name: str) -> str:
         return f"concat('[', replace({name}, ']', ']]'), ']')"
 
-    lengths = " ".join(
-        f"WHEN type_name = '{kind}' THEN if(max_length = {UNLIMITED_LENGTH}, 'MAX', string(floor(max_length / {width})))"
-        for kind, width in BYTES_PER_CHARACTER.items()
-    )
+    def length(width: int) -> str:
+        return f"if(max_length = {UNLIMITED_LENGTH}, 'MAX', string(floor(max_length / {width})))"
+
+    lengths = " ".join(f"WHEN type_name = '{kind}' THEN {length(width)}" for kind, width in BYTES_PER_CHARACTER.items())
     size = f"CASE {lengths} WHEN type_name IN ('decimal', 'numeric') THEN concat(num_precision, ',', num_scale) END"
     definition = rf"""concat(
         '\n    ', {bracketed("column_name")}, ' ', {bracketed("type_name")},

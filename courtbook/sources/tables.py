@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.schemas import STORED_TABLES, TABLES, Table
+from courtbook.sources.folders import replacing
 from courtbook.sources.versioned import RANGE_BYTES, Version, VersionedTable
 from courtbook.workspace import scratch_folder
 
@@ -78,9 +79,14 @@ def read_tables(spark: SparkSession, data: Data, *names: str) -> dict[str, DataF
     return {name: read_table(spark, data, name) for name in names}
 
 
-def write_result(rows: DataFrame, output: str | None, name: str) -> DataFrame:
-    """Write a job's table as ``<output>/<name>.parquet``, or to scratch space, and read it back."""
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write rows in place of what an earlier run left at the path, and read them back."""
     spark = rows.sparkSession
-    path = f"{output or scratch_folder(spark, 'result')}/{name}.parquet"
-    rows.write.parquet(path)
+    with replacing(spark, path) as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_result(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Write a job's table as ``<output>/<name>.parquet``, or to scratch space, and read it back."""
+    return write_parquet(rows, f"{output or scratch_folder(rows.sparkSession, 'result')}/{name}.parquet")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.schemas import Table
 from courtbook.sources.folders import Location
-from courtbook.sources.tables import Data, as_dataset, read_source
+from courtbook.sources.tables import Data, as_dataset, read_source, write_parquet
 from courtbook.sources.versioned import VersionedTable
 from courtbook.workspace import scratch_folder, scratch_scope
 
@@ -52,8 +52,8 @@ class StreamJob:
         landing = Location(self.spark, self.dataset.path(name))
         if landing.is_file():
             landing = Location(self.spark, f"{self.folder}/landing/{name}")
-            if not (landing / "_SUCCESS").exists():
-                backlog.repartition(n_batches * cores).write.parquet(landing.path, mode="overwrite")
+            if not landing.exists():
+                write_parquet(backlog.repartition(n_batches * cores), landing.path)
         reader = self.spark.readStream.schema(backlog.schema)
         if n_files := len(self.spark.read.schema(backlog.schema).parquet(landing.path).inputFiles()):
             least = cores if self.options.poll_every else 1

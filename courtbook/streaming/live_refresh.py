@@ -17,9 +17,18 @@ from courtbook.ingest.documents import NIGHTLY_PAGE, lowest_attempts, read_docum
 from courtbook.ingest.staging import latest_accepted, parts_for, quarantined, staged_rows
 from courtbook.operators import merge
 from courtbook.plans.refresh import commit_in_order
-from courtbook.schemas import GAME_PAGES, GAMES, PLAYER_STATISTICS, PLAYERS, STORED_TABLES, TEAM_STATISTICS, TEAMS, Table
+from courtbook.schemas import (
+    GAME_PAGES,
+    GAMES,
+    PLAYER_STATISTICS,
+    PLAYERS,
+    STORED_TABLES,
+    TEAM_STATISTICS,
+    TEAMS,
+    Table,
+)
 from courtbook.sources.folders import Location
-from courtbook.sources.tables import Data, Dataset, pinned, read_table
+from courtbook.sources.tables import Data, Dataset, pinned, read_table, write_parquet
 from courtbook.sources.versioned import Version, VersionedTable
 from courtbook.streaming.feeds import StreamJob, StreamOptions
 from courtbook.workspace import materialize, run_each
@@ -76,16 +85,16 @@ def apply_documents(
     spark: SparkSession, dataset: Dataset, start: Dataset, folder: str, documents: DataFrame, number: int
 ) -> None:
     """Keep one batch of documents, then validate and commit every table's rows that they touch."""
-    distinct = merge.first_per_key(documents, GAME_PAGES.key, "fetched_at")
-    distinct.write.parquet(f"{folder}/documents/batch={number}", mode="overwrite")
+    write_parquet(merge.first_per_key(documents, GAME_PAGES.key, "fetched_at"), f"{folder}/documents/batch={number}")
     kept = spark.read.schema(documents.schema).parquet(f"{folder}/documents")
     rivals = kept.join(kept.where(f"batch = {number}"), list(NIGHTLY_PAGE), "left_semi")
     bios = read_table(spark, dataset, "player_bios")
 
     def stage_scope(scope: Scope) -> dict[str, Rebuild]:
         ids = materialize(scope.mentions(rivals).select(scope.column).distinct())
-        pages = scope.mentions(kept).join(ids, scope.column, "left_semi").selectExpr("page_game_id AS game_id", "run_date")
-        current = lowest_attempts(kept.join(pages.distinct(), list(NIGHTLY_PAGE), "left_semi"))
+        naming = scope.mentions(kept).join(ids, scope.column, "left_semi")
+        pages = naming.selectExpr("page_game_id AS game_id", "run_date").distinct()
+        current = lowest_attempts(kept.join(pages, list(NIGHTLY_PAGE), "left_semi"))
 
         def stage_table(table: Table) -> tuple[str, Rebuild]:
             rows = staged_rows(table, current, bios).join(ids, scope.column, "left_semi")
@@ -103,7 +112,7 @@ def apply_documents(
         return target.prepare(rebuild.ids, lambda stored: merge.replace_groups(stored, rebuild.ids, rows))
 
     held = quarantined(lowest_attempts(rivals), {name: rebuild.staged for name, rebuild in rebuilds.items()})
-    records = {"quarantine": partial(held.write.parquet, f"{folder}/quarantine/batch={number}", mode="overwrite")}
+    records = {f"{folder}/quarantine/batch={number}": held}
     commit_in_order(spark, records, [dataset.stored(spark, table) for table in STORED_TABLES], prepare)
 
 

@@ -26,7 +26,10 @@ READINGS = Table(
 )
 STANDINGS = Table(
     "live_standings",
-    {**typed("bigint", "team_id n_games wins losses ties points_for points_against"), "last_game_date": "timestamp_ntz"},
+    {
+        **typed("bigint", "team_id n_games wins losses ties points_for points_against"),
+        "last_game_date": "timestamp_ntz",
+    },
     key=("team_id",),
     range_key="team_id",
 )
@@ -92,7 +95,9 @@ def stream_team_season_totals(spark: SparkSession, data: Data, options: StreamOp
         lines.where("num_minutes > 0 AND team_id IS NOT NULL")
         .join(facts.dated_games(spark, data).select("game_id", "season"), "game_id")
         .groupBy(*SEASON_TOTALS.key)
-        .agg(*named(n_appearances="count(*)", **{name: f"coalesce(sum({name}), 0)" for name in MAIN_MEASURES}, best=best))
+        .agg(
+            *named(n_appearances="count(*)", **{name: f"coalesce(sum({name}), 0)" for name in MAIN_MEASURES}, best=best)
+        )
     )
     totals = job.table(SEASON_TOTALS)
     job.run(

@@ -40,7 +40,9 @@ def odd_league(seed: int) -> dict[str, list[dict]]:
         "team_statistics": [row for game in games for row in _team_lines(rng, game)],
         "player_statistics": [row for game in games for row in _player_lines(rng, game)],
         "league_schedule": [
-            building.listing(rng.randrange(385, 420), building.NIGHT - timedelta(rng.randrange(-2, 7))) for _ in range(70)
+            building.listing(rng.randrange(385, 420), building.NIGHT - timedelta(rng.randrange(-2, 7))) for _ in range(
+                70
+            )
         ],
     }
     del games[:8]
@@ -76,7 +78,9 @@ def _game(rng: random.Random, game_id: int) -> dict:
 
 def _box(rng: random.Random) -> dict:
     counts = [0, 0, 1, 2, 3, 5, 10, 12, 30, -4]
-    return {name: rng.choice(counts if kind == "int" else [0.0, 0.5, 1 / 3, 1.0]) for name, kind in BOX_MEASURES.items()}
+    return {
+        name: rng.choice(counts if kind == "int" else [0.0, 0.5, 1 / 3, 1.0]) for name, kind in BOX_MEASURES.items()
+    }
 
 
 def _team_lines(rng: random.Random, game: dict) -> list[dict]:
@@ -120,11 +124,11 @@ def _player(rng: random.Random, person_id: int) -> dict:
 
 def _biography(rng: random.Random, person_id: int) -> dict:
     def mostly(usual: str, *odd: str) -> str:
-        return rng.choice([*odd, "", "\t", "  "]) if rng.random() < 0.25 else usual
+        return rng.choice([*odd, "", "\t", "\u00a0 "]) if rng.random() < 0.25 else usual
 
     return {
         "person_id": person_id,
-        "first_name": mostly("Ána", "é" * 50, "n" * 51),
+        "first_name": mostly("Ána", "e\u0301" * 50, "n" * 51),
         "last_name": rng.choice(NAMES),
         "birthdate": mostly("1998-04-12T00:00:00", "1998-02-30", "1998-04-12", "unknown"),
         "school": mostly("École", "s" * 100, "s" * 101),
@@ -132,7 +136,9 @@ def _biography(rng: random.Random, person_id: int) -> dict:
         "height": mostly("6-7", "6 - 10", "6-x", "79", "6-7-1", "6-", "6-7.5"),
         "weight": mostly("215", " 215", "215 lbs", "99999999999"),
         "position_text": mostly("Guard-Forward", "CENTER", "G"),
-        **{name: mostly("2", "Undrafted", "UNDRAFTED", "n/a") for name in ("draft_year", "draft_round", "draft_number")},
+        **{
+            name: mostly("2", "Undrafted", "UNDRAFTED", "n/a") for name in ("draft_year", "draft_round", "draft_number")
+        },
         "dleague_flag": mostly("Y", "y", "N"),
     }
 
@@ -143,7 +149,9 @@ def _history(rng: random.Random, team_id: int) -> dict:
 
 def _arena(rng: random.Random, arena_id: int) -> dict:
     notes = ["a');\nINSERT INTO [dbo].[teams] VALUES (1);\n", "🏀, 'x', NULL", "", "NULL", "''"]
-    return {"arena_id": arena_id, "arena_name": "Hall", "capacity": rng.choice([0, 900, 1100]), "notes": rng.choice(notes)}
+    return {
+        "arena_id": arena_id, "arena_name": "Hall", "capacity": rng.choice([0, 900, 1100]), "notes": rng.choice(notes)
+    }
 
 
 def _statistics(rng: random.Random, minutes: list[str]) -> dict:

@@ -14,7 +14,9 @@ from tests.comparing import assert_same_rows, tuples
 
 
 def test_a_long_key_is_cut_evenly_even_when_all_its_rows_share_an_instant(spark):
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS team", "TIMESTAMP_NTZ '2024-01-01' AS time", "id")
+    rows = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 500) AS team", "TIMESTAMP_NTZ '2024-01-01' AS time", "id"
+    )
     sequences = Sequences(rows, ["team"], ["time", "id"])
     assert max(n for n, in tuples(sequences.rows.groupBy("team", "block").count(), "count")) < 3_000
     numbered = sequences.look_back(totals={"place": "1"}).where("team = -1")
@@ -25,7 +27,9 @@ def test_components_of_long_chains_when_a_task_sees_few_edges(spark, monkeypatch
     nodes = random.Random(1).sample(range(-(2**61), 2**61), 400)
     chains = [nodes[:300], nodes[300:398], nodes[398:]]
     links = [pair for chain in chains for pair in zip(chain, chain[1:])]
-    members = frame(spark, "node long, group_id int", *((node, n) for n, pair in enumerate(links) for node in pair), (5, -1))
+    members = frame(
+        spark, "node long, group_id int", *((node, n) for n, pair in enumerate(links) for node in pair), (5, -1)
+    )
     monkeypatch.setattr(graph, "BATCHES_PER_MERGE", 1)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     found = tuples(graph.connected_components(members))
@@ -45,7 +49,10 @@ def members_of(spark, sets):
 
 @pytest.mark.parametrize("least", [0.3, 0.5, 1.0])
 def test_similar_sets(spark, sets, least):
-    scored = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    scored = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sets, 2)
+    ]
     assert tuples(overlap.similar_sets(members_of(spark, sets), least)) == [pair for pair in scored if pair[3] >= least]
 
 

@@ -7,13 +7,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from courtbook.plans.backup import TABLE_FOLDERS, restore_dump, sql_dump, write_dump
 from courtbook.plans.transfers import database_batch_load, import_table
 from courtbook.schemas import BASE_TABLES
 from courtbook.sources import database as jdbc
 from courtbook.sources.sql_reader import declared_table
-from courtbook.sources.sql_writer import create_statements, insert_statements
+from courtbook.sources.sql_writer import create_statements, flat_catalog, insert_statements
 from courtbook.sources.tables import Dataset, read_table
 from tests.building import catalog_column, frame, table_frame
 from tests.comparing import assert_same_rows, rows_of, run_sql, tuples
@@ -28,7 +29,8 @@ def test_how_values_are_spelled(spark):
         ("", None, float("-inf"), Decimal(0), None, None, 0),
     )
     assert [row.statement for row in insert_statements(rows, "a]b").collect()] == [
-        "INSERT INTO [dbo].[a]]b] VALUES ('O''Neal\n\\', 1, 1.0, 48.000, '1946-11-01', '2024-03-10 02:30:00', -1099511627776);",
+        "INSERT INTO [dbo].[a]]b] VALUES ('O''Neal\n\\', 1, 1.0, 48.000, "
+        "'1946-11-01', '2024-03-10 02:30:00', -1099511627776);",
         "INSERT INTO [dbo].[a]]b] VALUES ('NULL', 0, NULL, NULL, NULL, '2024-01-01 00:00:00.250000', NULL);",
         "INSERT INTO [dbo].[a]]b] VALUES ('', NULL, NULL, 0.000, NULL, NULL, 0);",
     ]
@@ -52,6 +54,18 @@ def test_a_definition_is_folded_from_the_catalog_and_read_back(spark):
     assert declared_table(statement.replace("NOT NULL", "NOT")) is None
 
 
+def test_the_catalog_can_be_joined_from_a_databases_system_tables(spark):
+    objects = frame(spark, "object_id int, schema_name string, name string, type string", (1, "dbo", "fees", "U "))
+    columns = frame(
+        spark,
+        "object_id int, column_id int, name string, user_type_id int, max_length int, precision int, scale int, "
+        "is_nullable boolean, is_identity boolean",
+        (1, 1, "fee", 106, -1, 6, 3, True, False),
+    )
+    types = frame(spark, "user_type_id int, name string", (106, "decimal"), (56, "int"))
+    assert rows_of(flat_catalog(objects, columns, types)) == [catalog_column(1, "fees", 1, "fee", "decimal")]
+
+
 def test_another_database_can_run_the_dump(spark, odd, tiny, tmp_path):
     write_dump(spark, tiny, str(tmp_path))
     returned = tuples(sql_dump(spark, odd, str(tmp_path)).groupBy("table_name").count())
@@ -88,12 +102,16 @@ def test_a_restore_gives_every_row_back_and_sets_damage_aside(spark, odd, tmp_pa
         original = read_table(spark, odd, table.name)
         assert restored[table.name].dtypes == original.dtypes
         assert_same_rows(restored[table.name], rows_of(original) + extra.get(table.name, []), tolerance=0)
-    assert dict(tuples(spark.read.parquet(str(tmp_path / "restored" / "quarantine")), "statement", "fault")) == damaged
+    quarantine = spark.read.parquet(str(tmp_path / "restored" / "quarantine.parquet"))
+    assert dict(tuples(quarantine, "statement", "fault")) == damaged
 
 
-def test_a_table_that_cannot_be_read_fails_the_dump(spark, odd, tmp_path):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        write_dump(spark, Dataset(odd, locations={"arenas": str(tmp_path / "missing")}), str(tmp_path / "dump"))
+def test_a_failed_dump_raises_and_leaves_the_earlier_one_whole(spark, odd, tmp_path):
+    write_dump(spark, odd, str(tmp_path))
+    earlier = sorted(tmp_path.rglob("*"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        write_dump(spark, Dataset(odd, locations={"arenas": str(tmp_path / "missing")}), str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == earlier
 
 
 @pytest.fixture

@@ -26,9 +26,18 @@ def converted(spark, step, texts) -> dict:
         (cleaning.normalize_nulls, {"": None, " \t\n": None, "  ": None, " a ": " a ", "0": "0", None: None}),
         (
             cleaning.strip_accents,
-            {"Dončić": "Doncic", "Şengün": "Sengun", "é": "e", "Łukasz Đorđe Søren ﬁ": "Łukasz Đorđe Søren ﬁ", " ": None},
+            {
+                "Dončić": "Doncic",
+                "Şengün": "Sengun",
+                "é": "e",
+                "Łukasz Đorđe Søren ﬁ": "Łukasz Đorđe Søren ﬁ",
+                " ": None,
+            },
+        ),
+        (
+            cleaning.recode_sentinels,
+            {"Undrafted": -1, "UNDRAFTED": -1, " 2003 ": 2003, "n/a": None, "2.0": None, "": None},
         ),
-        (cleaning.recode_sentinels, {"Undrafted": -1, "UNDRAFTED": -1, " 2003 ": 2003, "n/a": None, "2.0": None, "": None}),
         (
             cleaning.height_to_inches,
             {"6-7": 79, "6-7-1": 79, "7 - 0": 84, "79": None, "6-": None, "6-x": None, "999999999-1": None, "": None},

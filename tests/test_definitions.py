@@ -7,9 +7,7 @@ from courtbook.crosscheck import has_definition
 from courtbook.operators.sequences import LONGEST_WHOLE_SETTING
 from tests.comparing import assert_same_rows, defined
 
-# These building blocks carry helper columns that their definitions leave out.
-BUILDING_BLOCKS = {"decided_games"}
-JOBS = {name: job for name, job in find_jobs().items() if has_definition(name) and name not in BUILDING_BLOCKS}
+JOBS = {name: job for name, job in find_jobs().items() if has_definition(name)}
 ORDERED_JOBS = """
     career_milestones coach_tenures player_rolling_form player_team_stints playoff_series
     record_progression season_record_audit team_streaks
@@ -50,7 +48,9 @@ def test_teammate_pairs_are_whole_when_lineups_are_oversized(spark, odd, largest
     assert_same_rows(pairs, defined(odd, "teammate_pairs"))
 
 
-@pytest.mark.parametrize("other", [[], [{"n": 1, "x": 0.5}] * 2, [{"n": 1, "x": 0.501}], [{"n": None, "x": 0.5}], [{"n": 1}]])
+@pytest.mark.parametrize(
+    "other", [[], [{"n": 1, "x": 0.5}] * 2, [{"n": 1, "x": 0.501}], [{"n": None, "x": 0.5}], [{"n": 1}]]
+)
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows([{"n": 1, "x": 0.5}], other)

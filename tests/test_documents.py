@@ -64,7 +64,9 @@ def test_every_page_gets_the_first_outcome_that_applies(spark):
     listed += [("bad_status", {"http_status": status}) for status in (None, 503)]
     pages = table_frame(spark, "game_pages", [page(n, **changes) for n, (_, changes) in enumerate(listed)])
     for parts in ([], parts_for()):
-        assert tuples(read_pages(pages, *parts), "game_id", "outcome") == [(n, case[0]) for n, case in enumerate(listed)]
+        assert tuples(read_pages(pages, *parts), "game_id", "outcome") == [
+            (n, case[0]) for n, case in enumerate(listed)
+        ]
 
 
 def test_a_field_of_the_wrong_form_has_no_value_and_harms_no_other(spark):
@@ -88,7 +90,9 @@ def test_a_field_of_the_wrong_form_has_no_value_and_harms_no_other(spark):
 
 
 def test_the_start_time_is_wall_clock_whatever_its_suffix(spark):
-    times = ["2025-03-09T02:30:00", "2025-03-09T02:30:00Z", "2025-03-09T02:30:00-05:00", "2025-03-09", "2025-02-30T02:30:00"]
+    times = [
+        "2025-03-09T02:30:00", "2025-03-09T02:30:00Z", "2025-03-09T02:30:00-05:00", "2025-03-09", "2025-02-30T02:30:00"
+    ]
     read = documents_of(spark, *(document(1, gameEt=time) for time in times))
     assert tuples(read, "game_date", "is_complete") == [(None, False)] * 2 + [(datetime(2025, 3, 9, 2, 30), True)] * 3
 
@@ -102,7 +106,9 @@ def test_the_first_success_within_three_attempts_counts_even_if_incomplete(spark
         *[page(3)] * 2,
     ]
     fetched = first_successful_fetch(spark, write_tables(tmp_path, game_pages=pages))
-    assert tuples(fetched, "game_id", "attempt", "is_complete", "home_score") == [(1, 2, False, None), (3, 1, True, 100)]
+    assert tuples(fetched, "game_id", "attempt", "is_complete", "home_score") == [
+        (1, 2, False, None), (3, 1, True, 100)
+    ]
 
 
 def test_game_duration_comes_from_the_hosts_minutes(spark):

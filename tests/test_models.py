@@ -36,11 +36,14 @@ def test_home_win_probabilities_beat_the_home_share(spark, medium, tmp_path):
     loss, baseline = (-np.log(np.where(won, guess, 1 - guess)).mean() for guess in (chance, known["mean"]))
     assert len(won) == known["n"] and 0 < chance.min() and chance.max() < 1
     assert loss < 0.98 * baseline
-    assert_same_rows(evaluation(spark, tmp_path), [{"n_predictions": len(won), "log_loss": loss, "baseline_log_loss": baseline}])
+    assert_same_rows(
+        evaluation(spark, tmp_path), [{"n_predictions": len(won), "log_loss": loss, "baseline_log_loss": baseline}]
+    )
 
 
 def test_point_forecasts_beat_the_mean(spark, small, tmp_path):
-    points, forecast = np.array(tuples(player_points_forecast(spark, small, str(tmp_path)), "points", "predicted_points")).T
+    forecasts = player_points_forecast(spark, small, str(tmp_path))
+    points, forecast = np.array(tuples(forecasts, "points", "predicted_points")).T
     known = split_at_latest_season(small, "appearances", "points")
     assert len(points) == known["n"] and forecast.min() >= 0
     assert abs(points - forecast).mean() < 0.8 * abs(points - known["mean"]).mean()
@@ -57,7 +60,9 @@ def test_positions_beat_the_commonest_one(spark, small, tmp_path):
 
 
 def test_attendance_estimates_halve_the_error_of_the_mean(spark, small):
-    rows = np.array(tuples(attendance_imputation(spark, small), "known_attendance", "estimated_attendance"), dtype=float)
+    rows = np.array(
+        tuples(attendance_imputation(spark, small), "known_attendance", "estimated_attendance"), dtype=float
+    )
     known, estimate = rows[~np.isnan(rows[:, 0])].T
     assert len(rows) == len(run_sql(small, "FROM games")) and np.isfinite(rows[:, 1]).all() and rows[:, 1].min() > 0
     assert abs(known - estimate).mean() < 0.5 * abs(known - known.mean()).mean()
@@ -105,11 +110,20 @@ def test_a_position_is_never_learnt_from_the_players_own_label(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [home_win_model, player_points_forecast, position_classifier, attendance_imputation, career_projection, player_archetypes],
+    [
+        home_win_model,
+        player_points_forecast,
+        position_classifier,
+        attendance_imputation,
+        career_projection,
+        player_archetypes,
+    ],
 )
 def test_a_league_with_a_single_game_or_none(spark, empty, tmp_path, job):
     only_line = line(1, 1, num_minutes=100, **dict.fromkeys(STYLE_MEASURES, 1))
-    source = write_tables(tmp_path, games=[game(1, datetime(2025, 1, 1))], players=[{"person_id": 1}], player_statistics=[only_line])
+    source = write_tables(
+        tmp_path, games=[game(1, datetime(2025, 1, 1))], players=[{"person_id": 1}], player_statistics=[only_line]
+    )
     assert (len(rows_of(job(spark, source))), len(rows_of(job(spark, empty)))) == (1, 0)
 
 
@@ -206,4 +220,6 @@ def test_distinct_players_are_estimated_from_the_stored_sketches(spark, small, t
     for group, row in found.items():
         assert row["n_appearances"] == true[group]["n"]
         assert row["approx_players"] == pytest.approx(true[group]["n_players"], rel=0.05, abs=2)
-    assert_same_rows(merge_player_sketches(spark.read.parquet(str(tmp_path / "player_sketches.parquet"))), found.values())
+    assert_same_rows(
+        merge_player_sketches(spark.read.parquet(str(tmp_path / "player_sketches.parquet"))), found.values()
+    )

@@ -52,7 +52,9 @@ def test_nulls_in_a_table_of_one_column_survive_csv(spark, tmp_path):
 
 
 def test_a_view_is_ordered_across_all_its_files(spark, small, tmp_path):
-    write_csv(views.newest_first(views.detailed_player_stats(spark, small)), str(tmp_path / "lines"), rows_per_file=4_000)
+    write_csv(
+        views.newest_first(views.detailed_player_stats(spark, small)), str(tmp_path / "lines"), rows_per_file=4_000
+    )
     assert len(list((tmp_path / "lines").glob("*.csv"))) > 5
     assert_newest_first(records(tmp_path / "lines"))
 
@@ -60,7 +62,9 @@ def test_a_view_is_ordered_across_all_its_files(spark, small, tmp_path):
 def test_publishing_again_replaces_the_files_and_one_failure_stops_nothing(spark, odd, empty, tmp_path):
     output = tmp_path / "csv"
     first = keyed(publish_dataset(spark, odd, str(output)), "export_name")
-    published = {"games": views.GAME_COLUMNS, "team_statistics": views.TEAM_COLUMNS, "player_statistics": views.PLAYER_COLUMNS}
+    published = {
+        "games": views.GAME_COLUMNS, "team_statistics": views.TEAM_COLUMNS, "player_statistics": views.PLAYER_COLUMNS
+    }
     for name, columns in published.items():
         assert list(records(output / name)[0]) == columns
         assert_newest_first(records(output / name))
@@ -71,6 +75,9 @@ def test_publishing_again_replaces_the_files_and_one_failure_stops_nothing(spark
     assert (second.pop("coaches")["status"], second.pop("arenas")["status"]) == ("failed", "empty")
     assert not list((output / "arenas").iterdir())
     assert (output / "LICENSE").exists()
+    assert len(records(output / "coaches")) == first["coaches"]["n_rows"]
+    [earlier] = output.glob("_superseded/*/arenas")
+    assert len(records(earlier)) == first["arenas"]["n_rows"]
     for name, entry in second.items():
         assert entry == first[name]
         assert len(records(output / name)) == entry["n_rows"]
@@ -104,7 +111,9 @@ def test_only_changed_seasons_are_rewritten(spark, tmp_path):
     ]
     assert sorted((folder / "season=1990").iterdir()) == untouched
     write_csv(views.detailed_player_stats(spark, dataset), str(tmp_path / "whole"))
-    assert_same_rows([row for season in folder.glob("season=*") for row in records(season)], records(tmp_path / "whole"))
+    assert_same_rows(
+        [row for season in folder.glob("season=*") for row in records(season)], records(tmp_path / "whole")
+    )
 
 
 def test_season_folders_are_newest_first_and_equal_what_is_read_back(spark, odd, tmp_path):

@@ -18,9 +18,15 @@ def tables(request) -> str:
 @pytest.mark.parametrize("games_per_block", [20, 10_000])
 def test_elo_equals_a_replay_in_order(spark, tables, games_per_block):
     ratings, expected = defaultdict(lambda: 1500.0), []
-    for game in sorted(rows_of(defined(tables, "decided_games")), key=lambda game: (game["game_date"], game["game_id"])):
+    games = rows_of(defined(tables, "decided_games"))
+    for game in sorted(games, key=lambda game: (game["game_date"], game["game_id"])):
         home, away = ((game["season"], game[f"{side}_team_id"]) for side in ("home", "away"))
-        row = {"game_id": game["game_id"], "season": game["season"], "home_before": ratings[home], "away_before": ratings[away]}
+        row = {
+            "game_id": game["game_id"],
+            "season": game["season"],
+            "home_before": ratings[home],
+            "away_before": ratings[away],
+        }
         chance = 1 / (1 + 10 ** ((ratings[away] - ratings[home] - 100) / 400))
         gain = 20 * ((game["home_score"] > game["away_score"]) - chance)
         ratings[home] += gain
@@ -70,7 +76,9 @@ def test_plus_minus_minimises_its_loss(spark, tables, tmp_path):
     for game in rows_of(defined(tables, "decided_games")):
         sides = {5: lineups[game["game_id"], game["home_team_id"]], -5: lineups[game["game_id"], game["away_team_id"]]}
         if all(sides.values()):
-            exposures.append({who: sign * n / sum(dict(side).values()) for sign, side in sides.items() for who, n in side})
+            exposures.append(
+                {who: sign * n / sum(dict(side).values()) for sign, side in sides.items() for who, n in side}
+            )
             margins.append(game["home_score"] - game["away_score"])
             n_games.update(exposures[-1].keys())
             minutes.update(dict(sides[5] + sides[-5]))

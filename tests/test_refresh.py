@@ -12,7 +12,7 @@ from courtbook.plans.loads import load_games
 from courtbook.plans.recovery import DatasetWithOutage, nightly_refresh_restart
 from courtbook.plans.refresh import CONTROL_COLUMNS, STORED_NAMES, RefreshError, nightly_refresh, refresh
 from courtbook.sources.tables import Dataset, read_table
-from tests.building import NIGHT, document, entry, game, line, listing, page, side, write_tables
+from tests.building import NIGHT, document, game, line, listing, page, side, write_tables
 from tests.comparing import assert_same_rows, defined, keyed, loaded, rows_of, tuples
 from tests.odd_league import odd_league
 
@@ -25,7 +25,9 @@ def with_wanted_pages(tables: dict, wants) -> dict:
     pages = [
         fetch
         for fetch in tables["game_pages"]
-        if any(game_id == fetch["game_id"] and time and wants(fetch["run_date"], time.date()) for game_id, time in listed)
+        if any(
+            game_id == fetch["game_id"] and time and wants(fetch["run_date"], time.date()) for game_id, time in listed
+        )
     ]
     return {**tables, "game_pages": pages}
 
@@ -35,7 +37,9 @@ def staged_counts(folder: str, name: str, night: date) -> tuple[int, int]:
     if name == "teams":
         return 0, 0
     rows = [row for row in rows_of(defined(folder, f"staged_{name}")) if row["run_date"] == night]
-    refused = sum(any(row.get(reason) for reason in ("repeated", "overflows", "too_long", "unreadable")) for row in rows)
+    refused = sum(
+        any(row.get(reason) for reason in ("repeated", "overflows", "too_long", "unreadable")) for row in rows
+    )
     return len(rows) - refused, refused
 
 
@@ -95,7 +99,8 @@ def test_a_stopped_refresh_leaves_later_tables_alone_and_a_restart_finishes(spar
     seen, given = keyed(nightly_refresh_restart(spark, odd), "phase", "table_name"), odd_league(seed=1)
     for name in STORED_NAMES:
         refreshed = loaded(last_night, name)
-        for phase, rows in {"stopped": given[name] if "statistics" in name else refreshed, "restarted": refreshed}.items():
+        stopped = given[name] if "statistics" in name else refreshed
+        for phase, rows in {"stopped": stopped, "restarted": refreshed}.items():
             assert (seen[phase, name]["n_rows"], seen[phase, name]["control_total"]) == (len(rows), control(rows, name))
 
 
