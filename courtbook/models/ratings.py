@@ -1,16 +1,15 @@
 """Ratings in which every team or player depends on all the others."""
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtbook.analytics import facts
-from courtbook.functions.expressions import named, union_all
+from courtbook.functions.expressions import derive, named, union_all
 from courtbook.ingest.flatten import PLAYERS_ON_COURT
 from courtbook.operators.joins import skew_join
 from courtbook.operators.linear import MOST_STEPS, ConvergenceError, solve
+from courtbook.operators.sparse import SparseMatrix
 from courtbook.sources.tables import Data, write_result
 from courtbook.workspace import materialize, materialize_measured
 
@@ -87,28 +86,22 @@ def adjusted_plus_minus(spark: SparkSession, data: Data, output: str | None = No
     This is a ridge regression with one coefficient per person, too many for one machine, so the
     coefficients stay in a table. The home constant is written as ``home_constant``.
     """
-    exposures, found = materialize_measured(_exposures(spark, data), n_games="greatest(count_if(id IS NULL), 1)")
-    usage, spread = materialize_measured(
-        exposures.where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(*named(n_games="count(*)", total_minutes="sum(num_minutes)", mean=f"sum(exposure) / {found['n_games']}")),
-        mean_length="coalesce(sqrt(sum(mean * mean)), 0D)",
-    )
+    exposures = materialize(_exposures(spark, data))
     ridge = f"if(id IS NULL, 0D, {EFFECT_PENALTY}D)"
-    system = exposures.groupBy("id").agg(
-        *named(target="sum(exposure * home_margin)", ridge=ridge, diagonal=f"{ridge} + sum(exposure * exposure)")
+    unknowns, found = materialize_measured(
+        exposures.groupBy("id").agg(
+            *named(target="sum(exposure * home_margin)", ridge=ridge, diagonal=f"{ridge} + sum(exposure * exposure)"),
+            *named(n_games="count(*)", total_minutes="sum(num_minutes)", net_exposure="sum(exposure)"),
+        ),
+        coupling="coalesce(sqrt(sum(net_exposure * net_exposure)) / max(n_games), 1D)",
     )
-
-    def through_games(effects: DataFrame) -> DataFrame:
-        weighted = exposures.join(effects.toDF("effect_id", "value"), F.expr("id <=> effect_id"))
-        margins = weighted.groupBy("game_id").agg(*named(predicted="sum(exposure * value)"))
-        return skew_join(exposures, margins, "game_id").selectExpr("id", "exposure * predicted AS product")
-
+    matrix = SparseMatrix(exposures.selectExpr("neighbourhood", "game_id AS row_id", "id", "exposure AS weight"))
     # With the constant eliminated no eigenvalue is below the penalty, so the residual bounds the error.
-    effects = solve(system, through_games, EFFECT_PENALTY * EFFECT_ERROR / math.hypot(1, spread["mean_length"]))
+    # Eliminating it lengthens the residual by at most the length of the mean row, ``coupling``.
+    effects = solve(unknowns, matrix.gram_product, EFFECT_PENALTY * EFFECT_ERROR / found["coupling"])
     constant = write_result(effects.where("id IS NULL").selectExpr("x AS home_constant"), output, "home_constant")
     log.info("Adjusted plus-minus: %s", constant.first())
-    return usage.join(effects, "id").selectExpr("id AS person_id", "n_games", "total_minutes", "x AS effect")
+    return unknowns.join(effects, "id").selectExpr("id AS person_id", "n_games", "total_minutes", "x AS effect")
 
 
 def _exposures(spark: SparkSession, data: Data) -> DataFrame:
@@ -116,10 +109,11 @@ def _exposures(spark: SparkSession, data: Data) -> DataFrame:
     lines = skew_join(facts.played_lines(spark, data), facts.decided_games(spark, data), "game_id")
     lines = lines.where("team_id IN (home_team_id, away_team_id)")
     minutes = {f"{side}_minutes": f"sum(if(team_id = {side}_team_id, num_minutes, 0))" for side in ("home", "away")}
-    totals = lines.groupBy("game_id", "home_margin").agg(*named(**minutes))
-    games = totals.where("home_minutes > 0 AND away_minutes > 0")
+    about_game = ["game_id", "home_margin", "neighbourhood"]
+    totals = derive(lines, neighbourhood="greatest(home_team_id, away_team_id)").groupBy(about_game)
+    games = totals.agg(*named(**minutes)).where("home_minutes > 0 AND away_minutes > 0")
     share = "num_minutes / if(team_id = home_team_id, home_minutes, -away_minutes)"
     people = skew_join(lines.drop("home_margin"), games, "game_id").selectExpr(
-        "game_id", "home_margin", f"{PLAYERS_ON_COURT} * ({share}) AS exposure", "person_id AS id", "num_minutes"
+        *about_game, f"{PLAYERS_ON_COURT} * ({share}) AS exposure", "person_id AS id", "num_minutes"
     )
-    return union_all([people, games.selectExpr("game_id", "home_margin", "1D AS exposure")])
+    return union_all([people, games.selectExpr(*about_game, "1D AS exposure")])

@@ -15,7 +15,7 @@ from courtbook.workspace import materialize
 STYLE_MEASURES = (*HEADLINE_MEASURES, "three_pointers_attempted")
 RATES = [f"{name}_per_minute" for name in STYLE_MEASURES]
 LEAST_MINUTES = 100
-PROFILES_PER_PARTITION = 100_000
+LEAST_PARTITIONS, PROFILES_PER_PARTITION = 4, 50_000
 
 
 def season_profiles(spark: SparkSession, data: Data) -> DataFrame:
@@ -61,7 +61,7 @@ def _with_archetype(profiles: DataFrame, n_archetypes: int) -> DataFrame:
     if not varied:
         return derive(profiles, archetype="0")
     # The seeding samples row by row, so it only repeats if the rows always lie in the same order.
-    laid_out = profiles.repartition(1 + n_profiles // PROFILES_PER_PARTITION, "person_id", "season")
+    laid_out = profiles.repartition(LEAST_PARTITIONS + n_profiles // PROFILES_PER_PARTITION, "person_id", "season")
     points = laid_out.sortWithinPartitions("person_id", "season").withColumn("features", array_to_vector("vector"))
     model = KMeans(k=n_archetypes, seed=0, maxIter=100, tol=0.01, predictionCol="archetype").fit(points)
     return model.transform(points).drop("features")

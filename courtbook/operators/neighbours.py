@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from courtbook.functions.expressions import derive, named
 from courtbook.operators.ranking import top_per_key
-from courtbook.workspace import materialize, materialize_measured
+from courtbook.workspace import materialize, materialize_measured, shuffle_partitions
 
-POINTS_PER_CELL = 30_000
-POINTS_PER_LEAF = 128
+POINTS_PER_CELL = 8_000
+POINTS_PER_LEAF = 192
 # The cells are drawn from a sample; these two bound it at about two million vectors.
 MOST_LEVELS, SAMPLE_PER_CELL = 17, 16
 
@@ -36,8 +36,9 @@ class Cells:
     def fit(cls, points: np.ndarray, n_levels: int) -> "Cells":
         boxes, axes, cuts = [points], [], []
         for _ in range(n_levels):
-            axes.append(np.array([box.var(axis=0).argmax() if len(box) else 0 for box in boxes]))
-            cuts.append(np.array([np.median(box[:, axis]) if len(box) else 0.0 for box, axis in zip(boxes, axes[-1])]))
+            level_axes, level_cuts = zip(*map(_middle_cut, boxes))
+            axes.append(np.array(level_axes))
+            cuts.append(np.array(level_cuts))
             sides = [box[:, axis] > cut for box, axis, cut in zip(boxes, axes[-1], cuts[-1])]
             boxes = [half for box, upper in zip(boxes, sides) for half in (box[~upper], box[upper])]
         return cls(axes, cuts)
@@ -55,13 +56,22 @@ class Cells:
             beyond = points[row, axes[cell]] - cuts[cell]
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(row)), axes[cell]] = beyond
-            crosses = _lengths(far_gaps.T) <= radius[row]
+            crosses = np.isfinite(beyond) & (_lengths(far_gaps.T) <= radius[row])
             near = 2 * cell + (beyond > 0)
             row, cell = np.concatenate([row, row[crosses]]), np.concatenate([near, near[crosses] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
         return row, cell
 
 
+def _middle_cut(box: np.ndarray) -> tuple[int, float]:
+    """The widest axis and a place near its median that leaves neither side empty; no cut if there is none."""
+    if not len(box) or not np.ptp(box, axis=0).any():
+        return 0, np.inf
+    axis = np.where(np.ptp(box, axis=0) > 0, box.var(axis=0), -1).argmax()
+    values = box[:, axis]
+    return axis, min(np.median(values), values[values < values.max()].max())
+
+
 def nearest(queries: DataFrame, candidates: DataFrame, k: int, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
     """For each query, the ``k`` nearest candidates of other owners by Euclidean distance.
 
@@ -69,7 +79,6 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, points_per_cell:
     of doubles. The result has ``owner``, ``tag``, ``other_owner``, ``other_tag``, ``distance``
     and ``neighbour_no``; ties go to the lower owner and tag.
     """
-    spark = queries.sparkSession
     # Of many equal vectors only the first k + 1 owners can ever be chosen.
     twin_no = "dense_rank() OVER (PARTITION BY vector ORDER BY owner)"
     useful = derive(candidates, twin_no=twin_no).where(f"twin_no <= {k + 1}").select("owner", "tag", "vector")
@@ -125,7 +134,12 @@ def _search(queries: DataFrame, pool: DataFrame, k: int, queries_per_task: int)
     asking = derive(queries.join(demand, "cell"), copy="pmod(xxhash64(owner, tag), n_copies)")
     offered = derive(pool.join(demand, "cell"), copy="explode(sequence(0L, n_copies - 1))")
     offered = offered.toDF(*(f"other_{name}" for name in offered.columns))
-    groups = asking.groupBy("cell", "copy").cogroup(offered.groupBy("other_cell", "other_copy"))
+
+    def by_task(rows: DataFrame, *key: str) -> GroupedData:
+        # Few bytes stand for much work here, so adaptive execution must not merge these tasks.
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
+
+    groups = by_task(asking, "cell", "copy").cogroup(by_task(offered, "other_cell", "other_copy"))
     return groups.applyInArrow(lambda asked, others: _search_cell(asked, others, k), _FOUND)
 
 
@@ -151,24 +165,28 @@ def _pairs_in_reach(queries: pa.Table, pool: pa.Table, k: int) -> list[np.ndarra
     """Query rows, pool rows and distances of a few pairs that include each query's nearest k."""
     asked, offered = _vectors(queries), _vectors(pool, "other_vector")
     owners, other_owners = queries["owner"].to_numpy(), pool["other_owner"].to_numpy()
-    leaves = Cells.fit(offered, _levels(len(offered), max(POINTS_PER_LEAF, 8 * k)))
+    leaves = Cells.fit(offered, _levels(len(offered), POINTS_PER_LEAF))
     residents = _grouped(np.arange(len(offered)), leaves.home(offered))
 
-    def compare(rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for leaf, visitors in _grouped(rows, cells).items():
-            if (hosts := residents.get(leaf)) is not None:
-                apart = _lengths(np.subtract.outer(*axis) for axis in zip(asked[visitors].T, offered[hosts].T))
-                yield visitors, hosts, np.where(owners[visitors, None] == other_owners[hosts], np.nan, apart)
-
-    radius = queries["radius"].to_numpy().copy()
-    for visitors, hosts, apart in compare(np.arange(len(asked)), leaves.home(asked)):
-        if len(hosts) >= k:
-            radius[visitors] = np.fmin(radius[visitors], np.partition(apart, k - 1)[:, k - 1])
+    def distances(visitors: np.ndarray, hosts: np.ndarray) -> np.ndarray:
+        apart = _lengths(np.subtract.outer(*axis) for axis in zip(asked[visitors].T, offered[hosts].T))
+        return np.where(owners[visitors, None] == other_owners[hosts], np.inf, apart)
 
+    # Each query's k shortest distances so far; the last of them is how far it still has to look.
+    shortest = np.repeat(queries["radius"].to_numpy()[:, None], k, axis=1)
     pairs = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
-    for visitors, hosts, apart in compare(*leaves.within(asked, radius)):
-        visitor, host = np.nonzero(apart <= radius[visitors, None])
-        pairs.append((visitors[visitor], hosts[host], apart[visitor, host]))
+
+    def visit(rows: np.ndarray, cells: np.ndarray) -> None:
+        for leaf, visitors in _grouped(rows, cells).items():
+            apart = distances(visitors, residents[leaf])
+            shortest[visitors] = np.partition(np.hstack([shortest[visitors], apart]), k - 1)[:, :k]
+            visitor, host = np.nonzero(np.isfinite(apart) & (apart <= shortest[visitors, -1:]))
+            pairs.append((visitors[visitor], residents[leaf][host], apart[visitor, host]))
+
+    home = leaves.home(asked)
+    visit(np.arange(len(asked)), home)
+    rows, cells = leaves.within(asked, shortest[:, -1])
+    visit(rows[cells != home[rows]], cells[cells != home[rows]])
     return [np.concatenate(column) for column in zip(*pairs)]
 
 

@@ -79,11 +79,11 @@ def read_tables(spark: SparkSession, data: Data, *names: str) -> dict[str, DataF
     return {name: read_table(spark, data, name) for name in names}
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str, **options) -> DataFrame:
     """Write rows in place of what an earlier run left at the path, and read them back."""
     spark = rows.sparkSession
     with replacing(spark, path) as draft:
-        rows.write.partitionBy(*partition_by).parquet(draft)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(draft)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -46,14 +46,15 @@ class StreamJob:
         return VersionedTable(self.spark, table, f"{self.folder}/{table.name}")
 
     def feed(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-        """The files in a table's folder as a stream. A table that is one file is first dealt into several."""
+        """The files in a table's folder as a stream. A table that is one file is first cut into several."""
         backlog = read_source(self.spark, self.dataset, name).select(*columns)
         cores, n_batches = self.spark.sparkContext.defaultParallelism, self.options.backlog_batches
         landing = Location(self.spark, self.dataset.path(name))
         if landing.is_file():
             landing = Location(self.spark, f"{self.folder}/landing/{name}")
             if not landing.exists():
-                write_parquet(backlog.repartition(n_batches * cores), landing.path)
+                rows_per_file = math.ceil(backlog.count() / (n_batches * cores))
+                write_parquet(backlog, landing.path, maxRecordsPerFile=rows_per_file)
         reader = self.spark.readStream.schema(backlog.schema)
         if n_files := len(self.spark.read.schema(backlog.schema).parquet(landing.path).inputFiles()):
             least = cores if self.options.poll_every else 1

@@ -7,6 +7,7 @@ were when the stream began and from all documents that name them. The result dep
 pages have landed, so a repeated batch changes nothing.
 """
 
+import json
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -31,7 +32,7 @@ from courtbook.sources.folders import Location
 from courtbook.sources.tables import Data, Dataset, pinned, read_table, write_parquet
 from courtbook.sources.versioned import Version, VersionedTable
 from courtbook.streaming.feeds import StreamJob, StreamOptions
-from courtbook.workspace import materialize, run_each
+from courtbook.workspace import materialize, materialize_measured, run_each
 
 
 @dataclass(frozen=True)
@@ -87,22 +88,11 @@ def apply_documents(
     """Keep one batch of documents, then validate and commit every table's rows that they touch."""
     write_parquet(merge.first_per_key(documents, GAME_PAGES.key, "fetched_at"), f"{folder}/documents/batch={number}")
     kept = spark.read.schema(documents.schema).parquet(f"{folder}/documents")
-    rivals = kept.join(kept.where(f"batch = {number}"), list(NIGHTLY_PAGE), "left_semi")
+    arrived = kept.where(f"batch = {number}")
+    rivals = kept.join(arrived, list(NIGHTLY_PAGE), "left_semi")
     bios = read_table(spark, dataset, "player_bios")
-
-    def stage_scope(scope: Scope) -> dict[str, Rebuild]:
-        ids = materialize(scope.mentions(rivals).select(scope.column).distinct())
-        naming = scope.mentions(kept).join(ids, scope.column, "left_semi")
-        pages = naming.selectExpr("page_game_id AS game_id", "run_date").distinct()
-        current = lowest_attempts(kept.join(pages, list(NIGHTLY_PAGE), "left_semi"))
-
-        def stage_table(table: Table) -> tuple[str, Rebuild]:
-            rows = staged_rows(table, current, bios).join(ids, scope.column, "left_semi")
-            return table.name, Rebuild(ids, materialize(rows))
-
-        return dict(run_each(spark, stage_table, scope.tables))
-
-    rebuilds = {name: rebuild for found in run_each(spark, stage_scope, SCOPES) for name, rebuild in found.items()}
+    by_scope = run_each(spark, lambda scope: _stage_scope(scope, kept, rivals, bios), SCOPES)
+    rebuilds = {name: rebuild for found in by_scope for name, rebuild in found.items()}
 
     def prepare(target: VersionedTable) -> Version:
         table, rebuild = target.table, rebuilds[target.table.name]
@@ -111,11 +101,31 @@ def apply_documents(
         rows = merge.upsert(original.join(rebuild.ids, rebuild.ids.columns, "left_semi"), loaded, table.key)
         return target.prepare(rebuild.ids, lambda stored: merge.replace_groups(stored, rebuild.ids, rows))
 
-    held = quarantined(lowest_attempts(rivals), {name: rebuild.staged for name, rebuild in rebuilds.items()})
+    held = quarantined(lowest_attempts(arrived), {name: rebuild.staged for name, rebuild in rebuilds.items()})
     records = {f"{folder}/quarantine/batch={number}": held}
     commit_in_order(spark, records, [dataset.stored(spark, table) for table in STORED_TABLES], prepare)
 
 
+def _stage_scope(scope: Scope, kept: DataFrame, rivals: DataFrame, bios: DataFrame) -> dict[str, Rebuild]:
+    """Check the rows of every id that a new document, or one that it competes with, names.
+
+    The documents that count for those ids are found from id columns alone, and only the batches
+    that hold them are read in full.
+    """
+    ids = materialize(scope.mentions(rivals).select(scope.column).distinct())
+    naming = scope.mentions(kept).join(ids, scope.column, "left_semi")
+    pages = naming.selectExpr("page_game_id AS game_id", "run_date").distinct()
+    places = kept.select(*GAME_PAGES.key, "batch").join(pages, list(NIGHTLY_PAGE), "left_semi")
+    firsts, found = materialize_measured(lowest_attempts(places), batches="to_json(collect_set(batch))")
+    current = kept.where(kept.batch.isin(json.loads(found["batches"]))).join(firsts, firsts.columns, "left_semi")
+
+    def stage_table(table: Table) -> tuple[str, Rebuild]:
+        rows = staged_rows(table, current, bios).join(ids, scope.column, "left_semi")
+        return table.name, Rebuild(ids, materialize(rows))
+
+    return dict(run_each(kept.sparkSession, stage_table, scope.tables))
+
+
 def game_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Each stored game with the number of its team lines, player lines, known players and their points."""
     known = read_table(spark, data, "players").selectExpr("person_id", "1 AS known")

@@ -9,6 +9,7 @@ import pytest
 from courtbook.operators import graph, overlap
 from courtbook.operators.neighbours import nearest
 from courtbook.operators.sequences import Sequences
+from courtbook.operators.sparse import SparseMatrix
 from tests.building import frame
 from tests.comparing import assert_same_rows, tuples
 
@@ -36,6 +37,18 @@ def test_components_of_long_chains_when_a_task_sees_few_edges(spark, monkeypatch
     assert found == sorted((node, min(chain), len(chain)) for chain in chains for node in chain)
 
 
+@pytest.mark.parametrize("longest_packed_row", [0, 3, 100])
+def test_sparse_products_whether_rows_are_packed_or_not(spark, configure, longest_packed_row):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rng, ids = np.random.default_rng(7), [None, *range(9)]
+    dense, vector = rng.normal(size=(40, 10)) * (rng.random((40, 10)) < 0.3), rng.normal(size=10)
+    terms = [(row % 3, row, ids[column], dense[row, column]) for row, column in zip(*np.nonzero(dense))]
+    listed = frame(spark, "neighbourhood long, row_id long, id long, weight double", *terms)
+    values = frame(spark, "id long, value double", *zip(ids, vector))
+    products = SparseMatrix(listed, longest_packed_row).gram_product(values).groupBy("id").sum("product")
+    assert dict(tuples(products)) == pytest.approx(dict(zip(ids, dense.T @ dense @ vector)))
+
+
 @pytest.fixture(scope="module")
 def sets() -> dict[int, set[int]]:
     """Small sets that all hold item 0, some of them identical, and one huge one."""

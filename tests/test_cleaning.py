@@ -23,13 +23,13 @@ def converted(spark, step, texts) -> dict:
 @pytest.mark.parametrize(
     ("step", "expected"),
     [
-        (cleaning.normalize_nulls, {"": None, " \t\n": None, "  ": None, " a ": " a ", "0": "0", None: None}),
+        (cleaning.normalize_nulls, {"": None, " \t\n": None, "\u00a0\u2003": None, " a ": " a ", "0": "0", None: None}),
         (
             cleaning.strip_accents,
             {
                 "Dončić": "Doncic",
                 "Şengün": "Sengun",
-                "é": "e",
+                "e\u0301": "e",
                 "Łukasz Đorđe Søren ﬁ": "Łukasz Đorđe Søren ﬁ",
                 " ": None,
             },

@@ -1,5 +1,7 @@
 """Every job that has a plain SQL definition returns exactly the rows of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from courtbook.cli import find_jobs
@@ -17,18 +19,29 @@ JOBS_WITH_ACTIONS = """
     missed_games pending_games player_identity_clusters publish_dataset restore_sql_dump schedule_window
     stream_failure_bursts team_streaks teammate_components teammate_pairs teammate_separation time_slices
 """.split()
+CASES = [(tables, name) for tables in ("odd", "small") for name in JOBS]
+CASES += [("empty", name) for name in JOBS_WITH_ACTIONS]
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request, odd, small, empty):
+    """Both engines' rows for the selected cases. Small jobs leave most cores idle, so several run at once."""
+    folders = {"odd": odd, "small": small, "empty": empty}
 
+    def run(tables: str, name: str) -> tuple:
+        return JOBS[name](spark, folders[tables]).toArrow(), defined(folders[tables], name)
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_odd_rows(spark, odd, name):
-    expected = defined(odd, name)
-    assert len(expected)
-    assert_same_rows(JOBS[name](spark, odd), expected)
+    selected = [item.callspec.params["case"] for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_sample_tables(spark, small, name):
-    assert_same_rows(JOBS[name](spark, small), defined(small, name))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_job_returns_the_rows_of_its_definition(outcomes, case):
+    actual, expected = outcomes[case].result()
+    assert len(expected) or case[0] == "empty"
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", ORDERED_JOBS)
@@ -37,11 +50,6 @@ def test_with_long_keys_cut_into_blocks(spark, odd, configure, name):
     assert_same_rows(JOBS[name](spark, odd), defined(odd, name))
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_ACTIONS)
-def test_on_empty_tables(spark, empty, name):
-    assert_same_rows(JOBS[name](spark, empty), defined(empty, name))
-
-
 @pytest.mark.parametrize("largest_plain_lineup", [0, 3])
 def test_teammate_pairs_are_whole_when_lineups_are_oversized(spark, odd, largest_plain_lineup):
     pairs = JOBS["teammate_pairs"](spark, odd, largest_plain_lineup=largest_plain_lineup)

@@ -1,5 +1,8 @@
 """Finding and reading the game document. The pages are made up, and many are broken on purpose."""
 
+import json
+import random
+import re
 from datetime import datetime
 
 from courtbook.ingest import flatten
@@ -69,6 +72,28 @@ def test_every_page_gets_the_first_outcome_that_applies(spark):
         ]
 
 
+def test_randomly_damaged_json_is_judged_as_pythons_parser_judges_it(spark):
+    def judged(text: str) -> str:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return "bad_json"
+        for key in ("props", "pageProps", "game"):
+            value = value.get(key) if isinstance(value, dict) else None
+        return "ok" if isinstance(value, dict) and value else "no_game"
+
+    rng, tokens, texts = random.Random(6), re.findall(r'"[^"]*"|\d+|\S', GOOD), []
+    strays = [*'{}[],:"\\', "", "null", "true", "1e999", "01", "-", "[{}]", '{"a": 1, "a": 2}', '"\t"', '"\\ud800"']
+    for _ in range(3000):
+        damaged = list(tokens)
+        for _ in range(rng.choice([1, 1, 2])):
+            damaged[rng.randrange(len(damaged))] = rng.choice(strays + tokens[:9])
+        texts.append("".join(damaged))
+    pages = table_frame(spark, "game_pages", [page(n, html=tagged(text)) for n, text in enumerate(texts)])
+    outcomes = tuples(read_pages(pages, *parts_for()), "game_id", "outcome")
+    assert [(texts[n], outcome) for n, outcome in outcomes if outcome != judged(texts[n])] == []
+
+
 def test_a_field_of_the_wrong_form_has_no_value_and_harms_no_other(spark):
     players = [
         7,
