@@ -28,6 +28,13 @@ def insert_missing(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     return stored.unionByName(new, allowMissingColumns=True).select(stored.columns)
 
 
+def not_outdated(batch: DataFrame, stored: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """The batch rows whose key has no stored row with a later time."""
+    rivals = stored.selectExpr(*(f"{name} AS _{name}" for name in (*key, time)))
+    outdated = " AND ".join([*(f"{name} = _{name}" for name in key), f"{time} < _{time}"])
+    return batch.join(rivals, F.expr(outdated), "left_anti")
+
+
 def replace_groups(stored: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
     """Put ``rows`` in place of all stored rows that agree with a row of ``groups``, null with null."""
     listed = groups.toDF(*(f"_{name}" for name in groups.columns))

@@ -15,7 +15,7 @@ from courtbook.operators.profile import column_profiles
 from courtbook.schemas import BASE_TABLES, Table
 from courtbook.sources import sql_reader, sql_writer
 from courtbook.sources.folders import Location
-from courtbook.sources.tables import Data, read_table, write_result
+from courtbook.sources.tables import Data, pinned, read_table, write_result
 from courtbook.workspace import run_each, run_together, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ STATEMENTS_PER_FILE = 50_000
 
 def write_dump(spark: SparkSession, data: Data, output: str, statements_per_file: int = STATEMENTS_PER_FILE) -> None:
     """Write a dump in place of the earlier one. A failed write raises and leaves the earlier one whole."""
+    state = pinned(spark, data)
 
     def write(statements: DataFrame, folder: str) -> None:
         writer = statements.select("statement").write.option("maxRecordsPerFile", statements_per_file)
@@ -34,7 +35,7 @@ def write_dump(spark: SparkSession, data: Data, output: str, statements_per_file
         log.info("Dumped %s", folder)
 
     def write_table(name: str) -> None:
-        write(sql_writer.insert_statements(read_table(spark, data, name), name), TABLE_FOLDERS[name])
+        write(sql_writer.insert_statements(read_table(spark, state, name), name), TABLE_FOLDERS[name])
 
     def write_schema() -> None:
         write(ddl_from_catalog(spark, data).orderBy("schema_name", "object_name"), SCHEMA_FOLDER)

@@ -26,7 +26,7 @@ class DatasetWithOutage(Dataset):
         healthy = super().stored(spark, table)
         if table != TEAM_STATISTICS:
             return healthy
-        return FailingTable(spark, table, healthy.folder, healthy.seed, healthy.range_bytes)
+        return FailingTable(spark, healthy.table, healthy.folder, healthy.seed, healthy.range_bytes)
 
 
 def nightly_refresh_restart(spark: SparkSession, data: Data) -> DataFrame:

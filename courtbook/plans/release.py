@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.functions.expressions import literal_rows, named, union_all
 from courtbook.ingest.schedule import NIGHTLY_MODE
-from courtbook.plans import backup, publish, views
+from courtbook.plans import backup, publish
 from courtbook.plans.refresh import refresh
 from courtbook.schemas import PLAYER_STATISTICS
-from courtbook.sources.csv_files import read_csv, read_records
+from courtbook.sources.csv_files import read_csv
 from courtbook.sources.sql_reader import inserted_rows
 from courtbook.sources.tables import Data, pinned, writable
 from courtbook.workspace import scratch_folder
@@ -40,12 +40,14 @@ def refresh_then_publish(
     if failed := [entry["export_name"] for entry in manifest if entry["status"] == publish.FAILED]:
         raise ExportError(f"Failed exports: {', '.join(failed)}")
 
-    records = {("sql", name): backup.dumped_statements(spark, f"{folder}/sql", name) for name in backup.TABLE_FOLDERS}
-    for entry in manifest:
-        records["csv", entry["export_name"]] = read_records(spark, f"{folder}/csv/{entry['export_name']}")
-    lines = PLAYER_STATISTICS.name
-    records["sql", lines] = inserted_rows(records["sql", lines], PLAYER_STATISTICS).select("row.points")
-    records["csv", lines] = read_csv(spark, f"{folder}/csv/{lines}", views.detailed_player_stats(spark, state).schema)
+    records = {}
+    for name in backup.TABLE_FOLDERS:
+        statements = backup.dumped_statements(spark, f"{folder}/sql", name)
+        if name == PLAYER_STATISTICS.name:
+            statements = inserted_rows(statements, PLAYER_STATISTICS).select("row.points")
+        records["sql", name] = statements
+    for name in (entry["export_name"] for entry in manifest):
+        records["csv", name] = read_csv(spark, f"{folder}/csv/{name}", publish.export_rows(spark, state, name).schema)
     return _count(spark, records)
 
 

@@ -34,8 +34,11 @@ class Dataset:
         return self.locations.get(name, f"{self.source}/{name}.parquet")
 
     def stored(self, spark: SparkSession, table: Table) -> VersionedTable:
+        """A refreshed table. If its rows can change, each also has the ``run_date`` that last set it."""
         if self.warehouse is None:
             raise ValueError("Stored tables need a warehouse folder")
+        if table.columns.keys() != set(table.key):
+            table = replace(table, columns={**table.columns, "run_date": "date"})
         folder = f"{self.warehouse}/{table.name}"
         return VersionedTable(spark, table, folder, self.path(table.name), self.range_bytes)
 
@@ -66,7 +69,7 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """A table as it is now. Later refreshes do not change the returned frame."""
     dataset, table = as_dataset(data), TABLES[name]
     if dataset.warehouse and table in STORED_TABLES:
-        return dataset.stored(spark, table).read(dataset.versions.get(name))
+        return dataset.stored(spark, table).read(dataset.versions.get(name)).drop("run_date")
     return read_source(spark, dataset, name)
 
 

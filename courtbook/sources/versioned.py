@@ -13,6 +13,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtbook.functions.expressions import derive
 from courtbook.operators import merge
@@ -21,6 +22,7 @@ from courtbook.schemas import Table
 from courtbook.sources.folders import Location
 
 RANGE_BYTES = 1 << 30
+_SEED = "seed"
 
 
 @dataclass(frozen=True)
@@ -29,14 +31,12 @@ class Version:
 
     Attributes:
         bounds: The lowest key of each range but the first.
-        folders: Each range's folder; None for a range without rows.
-        label: Free text from the writer, such as the last night that it applied.
+        folders: Each range's folder within the table's; None for a range without rows.
     """
 
     number: int
     bounds: list[int]
     folders: list[str | None]
-    label: str | None = None
 
 
 class VersionedTable:
@@ -59,7 +59,7 @@ class VersionedTable:
 
     def current(self) -> Version:
         latest = self._versions.read_latest_json()
-        return Version(**latest) if latest else Version(0, [], [self.seed])
+        return Version(**latest) if latest else Version(0, [], [_SEED if self.seed else None])
 
     def read(self, version: Version | None = None) -> DataFrame:
         return self._read((version or self.current()).folders)
@@ -69,9 +69,7 @@ class VersionedTable:
         version = version or self.current()
         return self._read([version.folders[place] for place in self._touched(version, keys)])
 
-    def prepare(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> Version:
+    def prepare(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Version:
         """Write the next version, which stays invisible until `commit`.
 
         Args:
@@ -81,7 +79,8 @@ class VersionedTable:
         version = self.current()
         touched = self._touched(version, keys)
         bounds = self._split_grown_ranges(version, touched)
-        output = Location(self.spark, f"{self.folder}/rows-{version.number + 1}-{uuid.uuid4().hex}")
+        fresh = f"rows-{version.number + 1}-{uuid.uuid4().hex}"
+        output = Location(self.spark, self._path(fresh))
         self.write(change(self._read([version.folders[place] for place in touched])), bounds, output.path)
 
         written = set(output.names())
@@ -90,17 +89,18 @@ class VersionedTable:
         for place, origin in enumerate(origins):
             name = f"key_range={place}"
             if origin in touched:
-                folders.append(f"{output.path}/{name}" if name in written else None)
+                folders.append(f"{fresh}/{name}" if name in written else None)
             elif name in written:
                 raise ValueError(f"The change to {self.table.name} has rows outside the given keys")
             else:
                 folders.append(version.folders[origin])
-        return Version(version.number + 1, bounds, folders, label or version.label)
+        return Version(version.number + 1, bounds, folders)
 
     def write(self, rows: DataFrame, bounds: list[int], path: str) -> None:
         placed = derive(rows.select(*self.table.columns), key_range=self._range_of_row(bounds))
         if bounds:
-            placed = placed.hint("rebalance", "key_range")
+            gathered = placed.hint("rebalance", "key_range")
+            placed = gathered.sortWithinPartitions("key_range", F.expr(self.table.range_key))
         placed.write.partitionBy("key_range").parquet(path)
 
     def commit(self, version: Version) -> None:
@@ -117,12 +117,15 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for the site's retention policy."""
         root = Location(self.spark, self.folder)
-        writes = [root / name for name in root.names() if name.startswith("rows-")]
-        folders = {f"{write.path}/{name}" for write in writes for name in write.names()}
-        return sorted(folders - set(self.current().folders))
+        writes = [name for name in root.names() if name.startswith("rows-")]
+        folders = {f"{write}/{name}" for write in writes for name in (root / write).names()}
+        return [self._path(folder) for folder in sorted(folders - set(self.current().folders))]
+
+    def _path(self, folder: str) -> str:
+        return self.seed if folder == _SEED else f"{self.folder}/{folder}"
 
     def _read(self, folders: list[str | None]) -> DataFrame:
-        filled = [folder for folder in folders if folder]
+        filled = [self._path(folder) for folder in folders if folder]
         if filled:
             return self.spark.read.schema(self.table.ddl).parquet(*filled)
         nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in self.table.columns.items())
@@ -139,7 +142,7 @@ class VersionedTable:
     def _split_grown_ranges(self, version: Version, touched: set[int]) -> list[int]:
         """The next version's bounds: touched ranges are cut anew once they have doubled in size."""
         sizes = {
-            folder: Location(self.spark, folder).size()
+            folder: Location(self.spark, self._path(folder)).size()
             for folder in (version.folders[place] for place in touched)
             if folder
         }

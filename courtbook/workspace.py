@@ -20,7 +20,7 @@ from courtbook.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 12
-SMALL_INPUT_BYTES_PER_CORE = 8 << 20
+SMALL_INPUT_BYTES_PER_CORE = 128 << 20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -77,9 +77,9 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores, ahead of costly work on each row.
+    """Deal a scan out to all cores, ahead of costly work on each row, if it is too small to fill them.
 
-    Larger scans already have enough tasks and are returned as they are.
+    A scan with a file or a full-size split for every core is returned as it is.
     """
     if rows.isStreaming:
         return rows

@@ -11,6 +11,8 @@ from courtbook.plans.catch_up import catch_up_refresh
 from courtbook.plans.loads import load_games
 from courtbook.plans.recovery import DatasetWithOutage, nightly_refresh_restart
 from courtbook.plans.refresh import CONTROL_COLUMNS, STORED_NAMES, RefreshError, nightly_refresh, refresh
+from courtbook.plans.transfers import database_refresh
+from courtbook.sources.database import create_table, embedded_database
 from courtbook.sources.tables import Dataset, read_table
 from tests.building import NIGHT, document, game, line, listing, page, side, write_tables
 from tests.comparing import assert_same_rows, defined, keyed, loaded, rows_of, tuples
@@ -104,6 +106,15 @@ def test_a_stopped_refresh_leaves_later_tables_alone_and_a_restart_finishes(spar
             assert (seen[phase, name]["n_rows"], seen[phase, name]["control_total"]) == (len(rows), control(rows, name))
 
 
+def test_a_refresh_of_database_tables_gives_the_same_rows(spark, odd, last_night):
+    with embedded_database(spark) as database:
+        for name in STORED_NAMES:
+            create_table(read_table(spark, odd, name), database, name)
+        database_refresh(spark, odd, database)
+        for name in STORED_NAMES:
+            assert_same_rows(database.reader(spark).load(dbtable=name), loaded(last_night, name))
+
+
 def test_what_an_update_keeps_and_what_it_erases(spark, tmp_path):
     source = write_tables(
         tmp_path / "source",
@@ -143,11 +154,12 @@ def corrected(tmp_path) -> Dataset:
     """Game 1 is read on two nights and corrected in between; game 2 only on the first."""
     pages = [page(1, document(1, side(1, 50)), EVE), page(2, night=EVE), page(1, document(1, side(1, 111)))]
     schedule = [listing(game_id, EVE - timedelta(days=1)) for game_id in (1, 2)]
-    source = write_tables(tmp_path / "source", game_pages=pages, league_schedule=schedule)
+    provisional = [game(2, datetime(2025, 3, 13), home_score=7)]
+    source = write_tables(tmp_path / "source", game_pages=pages, league_schedule=schedule, games=provisional)
     return Dataset(source, str(tmp_path / "warehouse"))
 
 
-def test_an_older_night_fills_gaps_but_undoes_no_correction(spark, corrected):
+def test_an_older_night_still_loads_but_undoes_no_correction(spark, corrected):
     refresh(spark, corrected, NIGHT)
     assert tuples(refresh(spark, corrected, EVE).after["games"], "game_id", "home_score") == [(1, 111), (2, 100)]
 

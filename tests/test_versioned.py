@@ -1,5 +1,6 @@
 """Versioned tables, keyed merges and scratch space."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -46,11 +47,17 @@ def test_an_update_rewrites_only_the_ranges_that_it_touches(spark, scores):
     after = scores.current()
     assert len(before.folders) > 3
     assert after.folders[1:] == before.folders[1:]
-    assert scores.superseded_folders() == before.folders[:1]
+    assert scores.superseded_folders() == [f"{scores.folder}/{before.folders[0]}"]
     assert dict(tuples(scores.read())) == {n * n: n for n in range(1000)} | {-5: 1, 4: None}
     assert dict(tuples(earlier_frame))[4] == 2
 
 
+def test_a_copy_of_the_folder_is_a_table_of_its_own(spark, scores, tmp_path):
+    copy = VersionedTable(spark, SCORES, str(shutil.copytree(scores.folder, tmp_path / "copy"))).read()
+    assert all("/copy/" in file for file in copy.inputFiles())
+    assert tuples(copy) == tuples(scores.read())
+
+
 def test_a_range_that_has_grown_is_split(spark, scores):
     n_ranges = len(scores.current().folders)
     scores.upsert(spark.range(10**6, 10**6 + 3000).selectExpr("id", "id AS score"))
