@@ -19,8 +19,8 @@ from courtbook.workspace import materialize, materialize_measured, shuffle_parti
 
 POINTS_PER_CELL = 8_000
 POINTS_PER_LEAF = 192
-# The cells are drawn from a sample; these two bound it at about two million vectors.
-MOST_LEVELS, SAMPLE_PER_CELL = 17, 16
+# The cells are drawn from a sample, which these keep between a thousand and two million vectors.
+LEAST_SAMPLE, SAMPLE_PER_CELL, MOST_LEVELS = 1_000, 16, 17
 
 _FOUND = "owner long, tag int, other_owner long, other_tag int, distance double"
 
@@ -105,7 +105,7 @@ def _cells_from_sample(pool: DataFrame, n_points: int, points_per_cell: int) ->
     n_levels = min(_levels(n_points, points_per_cell), MOST_LEVELS)
     if not n_levels:
         return Cells([], [])
-    share = min(max(SAMPLE_PER_CELL << n_levels, 10_000) / n_points, 1.0)
+    share = min(max(SAMPLE_PER_CELL << n_levels, LEAST_SAMPLE) / n_points, 1.0)
     return Cells.fit(_vectors(pool.select("vector").sample(share, seed=0).toArrow()), n_levels)
 
 

@@ -9,7 +9,6 @@ from courtbook.ingest.schedule import NIGHTLY_MODE
 from courtbook.plans import backup, publish
 from courtbook.plans.refresh import refresh
 from courtbook.schemas import PLAYER_STATISTICS
-from courtbook.sources.csv_files import read_csv
 from courtbook.sources.sql_reader import inserted_rows
 from courtbook.sources.tables import Data, pinned, writable
 from courtbook.workspace import scratch_folder
@@ -47,7 +46,7 @@ def refresh_then_publish(
             statements = inserted_rows(statements, PLAYER_STATISTICS).select("row.points")
         records["sql", name] = statements
     for name in (entry["export_name"] for entry in manifest):
-        records["csv", name] = read_csv(spark, f"{folder}/csv/{name}", publish.export_rows(spark, state, name).schema)
+        records["csv", name] = publish.read_export(spark, state, f"{folder}/csv", name)
     return _count(spark, records)
 
 

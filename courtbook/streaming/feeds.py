@@ -14,7 +14,7 @@ from courtbook.schemas import Table
 from courtbook.sources.folders import Location
 from courtbook.sources.tables import Data, as_dataset, read_source, write_parquet
 from courtbook.sources.versioned import VersionedTable
-from courtbook.workspace import scratch_folder, scratch_scope
+from courtbook.workspace import SHUFFLE_SETTING, scratch_folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -26,11 +26,13 @@ class StreamOptions:
         poll_every: An interval such as ``"1 minute"`` to keep running. By default the job ends
             when it has read all files that had landed at its start.
         backlog_batches: The number of batches into which those files are divided.
+        state_partitions: The parts of its state, fixed at the first start; by default one per core.
     """
 
     folder: str | None = None
     poll_every: str | None = None
     backlog_batches: int = 3
+    state_partitions: int | None = None
 
 
 class StreamJob:
@@ -71,4 +73,12 @@ class StreamJob:
         interval = self.options.poll_every
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        writer.start(checkpointLocation=f"{self.folder}/progress").awaitTermination()
+        # A stream copies the session's settings as it starts, and partitions its state by this one.
+        n_parts = self.options.state_partitions or self.spark.sparkContext.defaultParallelism
+        usual = self.spark.conf.get(SHUFFLE_SETTING)
+        self.spark.conf.set(SHUFFLE_SETTING, n_parts)
+        try:
+            query = writer.start(checkpointLocation=f"{self.folder}/progress")
+        finally:
+            self.spark.conf.set(SHUFFLE_SETTING, usual)
+        query.awaitTermination()

@@ -19,6 +19,7 @@ from courtbook.functions.expressions import named
 from courtbook.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 12
 SMALL_INPUT_BYTES_PER_CORE = 128 << 20
 
@@ -94,7 +95,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def attempt_each(spark: SparkSession, action: Callable, items: Iterable) -> list[Future]:

@@ -83,6 +83,11 @@ def test_publishing_again_replaces_the_files_and_one_failure_stops_nothing(spark
         assert len(records(output / name)) == entry["n_rows"]
 
 
+def test_unreadable_games_fail_only_the_views(spark, odd, tmp_path):
+    manifest = tuples(publish_dataset(spark, Dataset(odd, locations={"games": str(tmp_path / "missing")})), "status")
+    assert manifest == [("failed",)] * 3 + [("written",)] * 6
+
+
 def test_the_views_are_offered_to_sql(spark, odd):
     views.register_views(spark, odd)
     assert spark.sql("SELECT * FROM game_teams").count() == spark.table("detailed_games").count() > 0
