@@ -1,4 +1,11 @@
-"""Project careers from those of comparable earlier players."""
+"""Project careers from those of comparable earlier players.
+
+A career may stop in the tables only because its league's records stop, or because it is still
+running. Such careers look short, and picking the finished ones would favour short careers too. So
+comparables are chosen by how long their league went on, whatever became of them.
+"""
+
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,31 +15,31 @@ from courtbook.functions.expressions import derive, named
 from courtbook.operators.linear import standardized
 from courtbook.operators.neighbours import nearest
 from courtbook.sources.tables import Data, read_table
-from courtbook.workspace import materialize_measured
+from courtbook.workspace import materialize, materialize_measured
 
 CAREER_MEASURES = ("seasons", "games", *MAIN_MEASURES)
 RANGE = {"low": 0.1, "median": 0.5, "high": 0.9}
-# A season supplies comparables once this share of its players has retired. Taking just the
-# finished careers of later seasons would pick out the short ones.
-LEAST_RETIRED_SHARE = 0.9
+# Comparables are followed for this many seasons, or as many as leave a choice of this many for each.
+WANTED_FOLLOW_UP, CHOICES_PER_COMPARABLE = 15, 10
 # Stands in for the age at which a player without a birth date began.
 USUAL_FIRST_AGE = 24
 
-# What makes two careers alike so far. All are rates, since the latest season is still under way.
+# What makes two careers alike so far. Production is per game, since the latest season is still under way.
 _TRAITS = {
     "age": f"coalesce(season - year(birth_date), {USUAL_FIRST_AGE} + season - first_season)",
-    "experience": "seasons_so_far",
     "recent_minutes": "minutes / games",
     **{f"{name}_per_game": f"{name}_so_far / games_so_far" for name in MAIN_MEASURES},
 }
+# In a squared distance this makes age count as much as the other four traits together.
+AGE_WEIGHT = 2
 
 
 def career_projection(spark: SparkSession, data: Data, as_of_season: int | None = None, k: int = 25) -> DataFrame:
     """Each active player's remaining seasons and final totals, as a median with an 80% range.
 
     A player is active if they appear in the latest season. Their comparables are the ``k`` points
-    in earlier careers that were nearest in age, experience, playing time and production. What
-    those players still went on to do is added to what this one has done.
+    in earlier careers that were nearest in age, playing time and production. What those players
+    did in later seasons is added to what this one has done.
 
     Args:
         as_of_season: Ignore later seasons, to hold a past projection against what happened.
@@ -41,28 +48,69 @@ def career_projection(spark: SparkSession, data: Data, as_of_season: int | None
     if as_of_season is not None:
         games = games.where(f"season <= {as_of_season}")
     sums = {name: f"coalesce(sum({name}), 0)" for name in MAIN_MEASURES}
+    follow_up = f"int(least(round(avg(seasons_ahead)), {WANTED_FOLLOW_UP}))"
     seasons, found = materialize_measured(
-        facts.appearances(spark, data, games)
+        facts.appearances(spark, data, materialize(_with_seasons_ahead(games)))
         .groupBy("person_id", "season")
-        .agg(*named(seasons="1L", games="count(*)", minutes="sum(num_minutes)", **sums)),
+        .agg(*named(seasons="1L", games="count(*)", minutes="sum(num_minutes)", follow_up=follow_up, **sums)),
         latest="coalesce(max(season), 0)",
     )
     states = _career_states(seasons, read_table(spark, data, "players"))
-    points = derive(states, owner="person_id", tag="season")
-    active, earlier = points.where(f"season = {found['latest']}"), _long_followed(points, found["latest"])
+    earlier = states.where(f"follow_up >= {_longest_follow_up(seasons, k * CHOICES_PER_COMPARABLE)}")
+    return _project(states.where(f"season = {found['latest']}"), earlier, k)
+
+
+def _with_seasons_ahead(games: DataFrame) -> DataFrame:
+    """Each game's season, and for how many more in a row both of its teams are on record."""
+    recorded = facts.team_results(games).select("team_id", "season").distinct()
+    stretches = derive(recorded, stretch="season - row_number() OVER (PARTITION BY team_id ORDER BY season)")
+    ends = stretches.selectExpr("team_id", "season", "max(season) OVER (PARTITION BY team_id, stretch)")
+    for side in ("home", "away"):
+        key = [f"{side}_team_id", "season"]
+        games = games.join(ends.toDF(*key, f"{side}_last"), key, "left")
+    return games.selectExpr("game_id", "season", "coalesce(least(home_last, away_last) - season, 0) AS seasons_ahead")
+
+
+def _longest_follow_up(seasons: DataFrame, least_choice: int) -> int:
+    """The most seasons, and at least one, for which enough player seasons were followed."""
+    counts = sorted(seasons.where("follow_up > 0").groupBy("follow_up").count().collect(), reverse=True)
+    choices = accumulate(n for _, n in counts)
+    return next((length for (length, _), choice in zip(counts, choices) if choice >= least_choice), 1)
+
+
+def _career_states(seasons: DataFrame, players: DataFrame) -> DataFrame:
+    """Each career after each of its seasons: what was done, what was left, and its traits."""
+    career, so_far = "OVER (PARTITION BY person_id)", "OVER (PARTITION BY person_id ORDER BY season)"
+    states = derive(
+        seasons.join(players.select("person_id", "birth_date"), "person_id", "left"),
+        first_season=f"min(season) {career}",
+        **{f"{name}_so_far": f"sum({name}) {so_far}" for name in CAREER_MEASURES},
+        **{f"{name}_left": f"sum({name}) {career} - sum({name}) {so_far}" for name in CAREER_MEASURES},
+    )
+    return derive(
+        standardized(derive(states, **_TRAITS), list(_TRAITS)),
+        owner="person_id",
+        tag="season",
+        vector=f"transform(vector, (score, place) -> score * if(place = 0, {AGE_WEIGHT}, 1))",
+    )
+
 
+def _project(active: DataFrame, earlier: DataFrame, k: int) -> DataFrame:
     still_to_come = (f"{name}_left" for name in CAREER_MEASURES)
     futures = earlier.selectExpr("owner AS other_owner", "tag AS other_tag", *still_to_come)
-    shares = f"array{tuple(RANGE.values())}"
     outlook = (
         nearest(active, earlier, k)
         .join(futures, ["other_owner", "other_tag"])
         .groupBy("owner")
         .agg(
             *named(n_comparables="count(*)", closest_person_id="min_by(other_owner, neighbour_no)"),
-            *named(**{f"more_{name}": f"percentile({name}_left, {shares})" for name in CAREER_MEASURES}),
+            *named(**{f"more_{name}": f"sort_array(collect_list({name}_left))" for name in CAREER_MEASURES}),
         )
     )
+
+    def more(name: str, share: float) -> str:
+        return f"more_{name}[int({share} * n_comparables)]"
+
     return active.join(outlook, "owner", "left").selectExpr(
         "person_id",
         "season",
@@ -70,30 +118,10 @@ def career_projection(spark: SparkSession, data: Data, as_of_season: int | None
         *(f"{name}_so_far" for name in CAREER_MEASURES),
         "coalesce(n_comparables, 0) AS n_comparables",
         "closest_person_id",
-        *(f"more_seasons[{place}] AS remaining_seasons_{end}" for place, end in enumerate(RANGE)),
+        *(f"{more('seasons', share)} AS remaining_seasons_{end}" for end, share in RANGE.items()),
         *(
-            f"{name}_so_far + more_{name}[{place}] AS final_{name}_{end}"
+            f"{name}_so_far + {more(name, share)} AS final_{name}_{end}"
             for name in CAREER_MEASURES[1:]
-            for place, end in enumerate(RANGE)
+            for end, share in RANGE.items()
         ),
     )
-
-
-def _long_followed(states: DataFrame, latest: int) -> DataFrame:
-    """The states of seasons whose careers are nearly all over; in a young league, of all finished careers."""
-    retired = states.groupBy("season").agg(*named(share=f"avg(int(last_season < {latest}))"))
-    seasons = [row.season for row in retired.where(f"share >= {LEAST_RETIRED_SHARE}").collect()]
-    return states.where(states.season.isin(seasons) if seasons else f"last_season < {latest}")
-
-
-def _career_states(seasons: DataFrame, players: DataFrame) -> DataFrame:
-    """Each career after each of its seasons: what was done, what was left, and its traits."""
-    career, so_far = "OVER (PARTITION BY person_id)", "OVER (PARTITION BY person_id ORDER BY season)"
-    states = derive(
-        seasons.join(players.select("person_id", "birth_date"), "person_id", "left"),
-        first_season=f"min(season) {career}",
-        last_season=f"max(season) {career}",
-        **{f"{name}_so_far": f"sum({name}) {so_far}" for name in CAREER_MEASURES},
-        **{f"{name}_left": f"sum({name}) {career} - sum({name}) {so_far}" for name in CAREER_MEASURES},
-    )
-    return standardized(derive(states, **_TRAITS), list(_TRAITS))

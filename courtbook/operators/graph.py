@@ -18,6 +18,7 @@ from courtbook.workspace import materialize, materialize_measured
 
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_PER_MERGE = 200
+PASSED_PER_FRONTIER_NODE = 8
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def _draw(nodes: np.ndarray, salt: int) -> np.ndarray:
 def distances_from(members: DataFrame, origin: int) -> DataFrame:
     """For each node that the origin reaches: ``steps``, and ``via``, its lowest neighbour one step nearer."""
     start = literal_rows(members.sparkSession, [{"node": origin, "steps": 0}], "node long, via long, steps int")
-    levels = [start]
+    levels, n_passed = [start], 1
     for steps in count(1):
         entered = members.join(levels[-1], "node", "left_semi").groupBy("group_id").agg(*named(via="min(node)"))
         # A neighbour of this level lies in the one before, in this one or in the next.
@@ -87,4 +88,8 @@ def distances_from(members: DataFrame, origin: int) -> DataFrame:
         level, size = materialize_measured(derive(reached, steps=str(steps)), n="count(*)")
         if not size["n"]:
             return union_all(levels)
+        # The many small levels at the end need not read the nodes that the search has long passed.
+        if n_passed > PASSED_PER_FRONTIER_NODE * size["n"]:
+            members, n_passed = materialize(members.join(union_all(levels), "node", "left_anti")), 0
         levels.append(level)
+        n_passed += size["n"]

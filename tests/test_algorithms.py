@@ -37,6 +37,17 @@ def test_components_of_long_chains_when_a_task_sees_few_edges(spark, monkeypatch
     assert found == sorted((node, min(chain), len(chain)) for chain in chains for node in chain)
 
 
+def test_distances_along_a_chain_that_leaves_a_crowd(spark):
+    crowd, chain = [(node, 0) for node in range(20)], [(node + end, node) for node in range(19, 24) for end in (0, 1)]
+    members = frame(spark, "node long, group_id int", *crowd, *chain, (18, 19), (99, 99))
+    assert tuples(graph.distances_from(members, 0), "node", "steps", "via") == [
+        (0, 0, None),
+        *((node, 1, 0) for node in range(1, 20)),
+        (20, 2, 18),
+        *((node, node - 18, node - 1) for node in range(21, 25)),
+    ]
+
+
 @pytest.mark.parametrize("longest_packed_row", [0, 3, 100])
 def test_sparse_products_whether_rows_are_packed_or_not(spark, configure, longest_packed_row):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

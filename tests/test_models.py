@@ -210,6 +210,16 @@ def test_projected_ranges_hold_most_true_careers(spark, tmp_path):
     assert abs(median - final).mean() < 0.7 * abs(so_far - final).mean()
 
 
+def test_careers_that_end_with_their_leagues_records_do_not_shorten_a_projection(spark, tmp_path):
+    leagues = {10: (range(2000, 2010), 45), 20: ([1990], 300), 30: ([2024], 1)}
+    games, lines = [], []
+    for team, (seasons, n_players) in leagues.items():
+        games += [game(season, datetime(season, 12, 1), team, team + 1) for season in seasons]
+        lines += [line(n - 1000 * team, season, team) for season in seasons for n in range(n_players)]
+    projected = career_projection(spark, write_tables(tmp_path, games=games, player_statistics=lines), k=1)
+    assert tuples(projected, "remaining_seasons_median", "final_points_median") == [(9, 50)]
+
+
 def test_distinct_players_are_estimated_from_the_stored_sketches(spark, small, tmp_path):
     sql = f"""
         SELECT team_id, season, count(*) AS n, count(DISTINCT person_id) AS n_players
