@@ -5,7 +5,9 @@ tables in one folder; started again with that folder, it goes on where it stoppe
 """
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from courtbook.sources.tables import Data, as_dataset, read_source, write_parque
 from courtbook.sources.versioned import VersionedTable
 from courtbook.workspace import SHUFFLE_SETTING, scratch_folder, scratch_scope
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -73,12 +77,18 @@ class StreamJob:
         interval = self.options.poll_every
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        # A stream copies the session's settings as it starts, and partitions its state by this one.
-        n_parts = self.options.state_partitions or self.spark.sparkContext.defaultParallelism
-        usual = self.spark.conf.get(SHUFFLE_SETTING)
-        self.spark.conf.set(SHUFFLE_SETTING, n_parts)
-        try:
+        with self._state_partitioning():
             query = writer.start(checkpointLocation=f"{self.folder}/progress")
-        finally:
-            self.spark.conf.set(SHUFFLE_SETTING, usual)
         query.awaitTermination()
+
+    @contextmanager
+    def _state_partitioning(self) -> Iterator[None]:
+        """A stream copies the session's settings as it starts, and partitions its state by one of them."""
+        with _STARTING:
+            usual = self.spark.conf.get(SHUFFLE_SETTING)
+            n_parts = self.options.state_partitions or self.spark.sparkContext.defaultParallelism
+            self.spark.conf.set(SHUFFLE_SETTING, n_parts)
+            try:
+                yield
+            finally:
+                self.spark.conf.set(SHUFFLE_SETTING, usual)
