@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -88,6 +89,14 @@ def test_rows_outside_the_announced_keys_are_refused(spark, scores):
         scores.replace(frame(spark, "id bigint", (1,)), frame(spark, SCORES.ddl, (10**6, 1)))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={workspace.CHECKPOINT_SETTING: "hdfs:///shared"}, sparkContext=context)
+    assert workspace.shared_folder(named) == "hdfs:///shared"
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     with workspace.scratch_scope(spark):
         [stored] = workspace.run_each(spark, workspace.materialize, [spark.range(3)])
