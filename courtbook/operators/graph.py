@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from courtbook.functions.expressions import derive, literal_rows, named, union_all
 from courtbook.operators.joins import skew_join
-from courtbook.workspace import materialize, materialize_measured
+from courtbook.workspace import materialize, materialize_measured, release
 
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_PER_MERGE = 200
@@ -37,10 +37,12 @@ def connected_components(members: DataFrame) -> DataFrame:
         proposals = edges.mapInArrow(partial(_local_leaders, salt=len(merges)), "node long, leader long, draw long")
         leaders = materialize(proposals.groupBy("node").agg(*named(leader="min_by(leader, draw)")))
         merges.append(leaders)
+        contracted = edges
         for end in ("a", "b"):
             edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
         between = edges.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
         edges, size = materialize_measured(between.where("a != b").distinct(), n="count(*)")
+        release(contracted)
 
     labels = merges.pop() if merges else edges.toDF("node", "leader")
     for earlier in reversed(merges):

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from courtbook.functions.expressions import derive, named, union_all
-from courtbook.workspace import materialize, materialize_measured
+from courtbook.workspace import materialize, materialize_measured, release
 
 MOST_STEPS = 1_000
 
@@ -34,7 +34,7 @@ def solve(
             up to M times that vector.
         tolerance: Stop once ``norm``, an aggregate of ``residual``, is no more than this.
     """
-    state = materialize(
+    state = stored = materialize(
         system.selectExpr("id", "ridge", "diagonal", "target AS residual", "0D AS x", "0D AS direction", "0D AS image")
     )
     carried = {name: f"sum({name})" for name in (*state.columns[1:], "product")}
@@ -47,6 +47,8 @@ def solve(
             fit=f"sum(residual * {scaled})",
             curvature=f"sum(product * {scaled})",
         )
+        release(stored)
+        stored = state
         if sums["error"] <= tolerance:
             return state.select("id", "x")
         momentum, last_fit = sums["fit"] / last_fit, sums["fit"]

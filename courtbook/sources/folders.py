@@ -20,6 +20,7 @@ class Location:
         self.path = path
         self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     @classmethod
     def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
@@ -39,6 +40,9 @@ class Location:
     def size(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """Sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
@@ -46,12 +50,25 @@ class Location:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self, until_exit: bool = True) -> None:
+        """Make this folder, which must be new, and by default have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+        self._made_here = True
+        if until_exit:
+            self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder that `create_temporary` made."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} is not a temporary folder of this run")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+    def shelf_beside(self) -> "Location":
+        """Where a public folder's replaced files go: outside it, so that no upload of the folder takes them."""
+        return Location(self.spark, self._files.makeQualified(self._path).toString() + SUPERSEDED)
 
     @contextmanager
     def temporary_child(self) -> Iterator["Location"]:
@@ -63,16 +80,17 @@ class Location:
         finally:
             self._files.delete(child._path, True)
 
-    def install(self, name: str, draft: "Location | None") -> None:
+    def install(self, name: str, draft: "Location | None", shelf: "Location | None" = None) -> None:
         """Put the draft's folder of that name, or an empty one if it has none, in place of this folder's.
 
-        What was there is not deleted but kept under ``_superseded``, so that it can be put back.
+        What was there is not deleted but kept on the shelf, by default this folder's ``_superseded``,
+        so that it can be put back.
         """
         target = self / name
         if target.exists():
-            shelf = self / f"{SUPERSEDED}/{run_name()}"
-            self._files.mkdirs(shelf._path)
-            target._move(shelf / name)
+            place = (shelf or self / SUPERSEDED) / run_name()
+            self._files.mkdirs(place._path)
+            target._move(place / name)
         if draft and (draft / name).exists():
             (draft / name)._move(target)
         else:
@@ -114,12 +132,12 @@ class Location:
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+def replacing(spark: SparkSession, path: str, shelf: Location | None = None) -> Iterator[str]:
     """Yield a new path to write to, which takes the place of ``path`` only if the block succeeds."""
     parent, name = parent_and_name(spark, path)
     with parent.temporary_child() as draft:
         yield f"{draft.path}/{name}"
-        parent.install(name, draft)
+        parent.install(name, draft, shelf)
 
 
 def parent_and_name(spark: SparkSession, path: str) -> tuple[Location, str]:

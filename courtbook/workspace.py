@@ -6,11 +6,13 @@ losing an executor never loses them.
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +26,9 @@ CONCURRENT_ACTIONS = 12
 SMALL_INPUT_BYTES_PER_CORE = 128 << 20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_stored: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_switching = threading.Lock()
+_switched: dict[tuple[SparkSession, str], tuple[str, int]] = {}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -44,11 +49,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared space. It is removed when the application ends."""
+    return _new_folder(spark, purpose).path
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Location:
     scope = _scope.get()
     folder = Location(spark, f"{scope or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    if scope is None:
-        folder.create_temporary()
-    return folder.path
+    folder.create_temporary(until_exit=scope is None)
+    return folder
 
 
 @contextmanager
@@ -65,9 +73,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table and read them from there, in their own or another session."""
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "step")
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _stored[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a table that `materialize` returned, once nothing reads it any more. Other frames are left alone."""
+    if folder := _stored.pop(stored, None):
+        folder.discard()
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
@@ -94,6 +110,24 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Set a session's flag until the last of the threads that ask for it leaves its block."""
+    with _switching:
+        usual, n_users = _switched.get((spark, setting), (spark.conf.get(setting), 0))
+        _switched[spark, setting] = usual, n_users + 1
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            _, n_users = _switched.pop((spark, setting))
+            if n_users > 1:
+                _switched[spark, setting] = usual, n_users - 1
+            else:
+                spark.conf.set(setting, usual)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_SETTING))
 

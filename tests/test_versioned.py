@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from courtbook import workspace
 from courtbook.operators import merge
 from courtbook.schemas import Table
+from courtbook.sources.folders import Location
 from courtbook.sources.versioned import VersionedTable
 from tests.building import frame
 from tests.comparing import tuples
@@ -103,3 +104,19 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
         file = Path.from_uri(stored.inputFiles()[0])
         assert file.exists() and file.is_relative_to(spark.conf.get(workspace.CHECKPOINT_SETTING))
     assert not file.exists()
+
+
+def test_only_a_jobs_own_scratch_tables_can_be_released(spark, tiny):
+    stored, given = workspace.materialize(spark.range(3)), spark.read.parquet(f"{tiny}/teams.parquet")
+    files = [Location.of_uri(spark, rows.inputFiles()[0]) for rows in (stored, given)]
+    workspace.release(stored)
+    workspace.release(given)
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_only_a_jobs_own_scratch_tables_can_be_released(spark, tiny):
+    stored, given = workspace.materialize(spark.range(3)), spark.read.parquet(f"{tiny}/teams.parquet")
+    files = [Location.of_uri(spark, rows.inputFiles()[0]) for rows in (stored, given)]
+    workspace.release(stored)
+    workspace.release(given)
+    assert [file.exists() for file in files] == [False, True]
