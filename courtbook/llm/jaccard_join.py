@@ -25,6 +25,8 @@ from courtbook.operators.joins import skew_join
 # In a block, this many tokens take the room of one more set.
 TOKENS_PER_PLACE = 1024
 LEAST_SETS_PER_BLOCK = 4
+# So many random members of a group are all but sure to include one of its largest family.
+PIVOTS = 6
 
 _ROOTS = "leader long, node long, weight long, root long"
 
@@ -132,25 +134,29 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _spanning_roots(index: _Index, similarity: Similarity) -> DataFrame:
     """Rows of a ``node`` and a ``group_id`` that connect exactly what all links would.
 
-    Each block first meets its group's leader. Nodes that reach the leader that way need not be
-    compared with each other, so a large group of near copies takes work in proportion to its size.
-    Only the nodes that are left open then meet the other blocks.
+    Each block first meets a few pivots of its group. The many nodes that reach the same pivot that way
+    need not be compared with each other, so a large family of near copies takes work in proportion to
+    its size. Only the other nodes are left open, and then meet all blocks.
     """
 
     def merge(tiles: DataFrame) -> DataFrame:
         return store(_compare(tiles, index, lambda rows: merge_roots(rows, similarity), _ROOTS))
 
+    pivots = ", ".join(f"min_by(struct(node, weight), xxhash64({n}, leader, node))" for n in range(PIVOTS))
     sizes = index.groups.groupBy("leader").agg(
-        *named(n_blocks=f"ceil(sum(weight) / {similarity.block_size})", lead_weight="min_by(weight, node)")
+        *named(n_blocks=f"ceil(sum(weight) / {similarity.block_size})", pivots=f"array({pivots})")
     )
-    blocks = derive(skew_join(index.groups, sizes, "leader"), block="pmod(xxhash64(node), n_blocks)")
-    seats = "array(struct(node, weight), struct(leader AS node, lead_weight AS weight))"
-    seated = blocks.selectExpr("leader", "block", f"inline({seats})").distinct()
-    within = merge(derive(seated, root="node", low="block", high="block"))
-
+    blocks = derive(skew_join(index.groups, sizes, "leader"), block="pmod(xxhash64(leader, node), n_blocks)")
+    seats = blocks.selectExpr("leader", "block", "pivots", "inline(array_append(pivots, struct(node, weight)))")
+    # A pivot's root is negative, so that it wins in every block.
+    seated = derive(seats, root="if(array_contains(pivots.node, node), ~node, node)").drop("pivots").distinct()
+    within = merge(derive(seated, low="block", high="block"))
+
+    families = within.groupBy("leader", "root").agg(*named(load="sum(weight)"))
+    largest = families.groupBy("leader").agg(*named(main_root="max_by(root, struct(load, root))", load="sum(load)"))
     nodes = within.groupBy("leader", "node", "weight").agg(*named(root="min(root)"))
-    in_blocks = nodes.join(sizes.where("n_blocks > 1"), "leader", "left_semi")
-    across = merge(_tiles(derive(in_blocks, is_open="root != leader"), similarity.block_size))
+    in_blocks = skew_join(nodes, largest.where(f"load > {similarity.block_size}"), "leader")
+    across = merge(_tiles(derive(in_blocks, is_open="root != main_root"), similarity.block_size))
     return within.unionByName(across).selectExpr("node", "root AS group_id")
 
 

@@ -1,36 +1,25 @@
 """Steps that several corpus operators share: stored intermediate tables and running totals."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.functions.expressions import derive, named
-from courtbook.workspace import materialize, materialize_measured, shuffle_partitions
+from courtbook.workspace import materialize, materialize_measured, shuffle_partitions, switched_on
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SHARDS_PER_PARTITION = 8
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and free the shuffle files behind them, which nothing reads again."""
-    with _releasing_shuffles(rows.sparkSession):
+    with switched_on(rows.sparkSession, SHUFFLE_CLEANUP_SETTING):
         return materialize(rows)
 
 
 def store_summed(rows: DataFrame, amount: str) -> tuple[DataFrame, int]:
     """Like `store`, and also return the sum of an expression over the rows."""
-    with _releasing_shuffles(rows.sparkSession):
+    with switched_on(rows.sparkSession, SHUFFLE_CLEANUP_SETTING):
         stored, measures = materialize_measured(rows, total=f"sum({amount})")
     return stored, measures.get("total") or 0
 

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from courtbook.llm import jaccard_join
 from courtbook.llm.jaccard_join import drop_near_duplicates, near_duplicates, similar_pairs
 from courtbook.llm.jaccard_tiles import Similarity, Tile
 from tests.comparing import assert_same_rows, tuples
@@ -81,6 +82,14 @@ def test_no_link_between_different_texts_is_lost(spark, families):
     assert tuples(members) == [(doc_id, first_ids[text]) for doc_id, text in families]
 
 
+def test_a_large_family_is_not_compared_block_by_block(spark, monkeypatch):
+    seats, compare = [], jaccard_join._compare
+    monkeypatch.setattr(jaccard_join, "_compare", lambda tiles, *rest: seats.append(tiles.count()) or compare(tiles, *rest))
+    docs = documents(spark, *((n, f"{prose('template', 40)} number {n}") for n in range(3000)))
+    assert set(tuples(near_duplicates(docs, Similarity(block_size=50)), "component_id")) == {(0,)}
+    assert seats[0] < 3500 and seats[1] == 0
+
+
 def test_each_further_order_removes_candidates():
     chance = random.Random(2)
     row = {"size": 12, "block": 0, "low": 0, "high": 0, "counts": [9] * 12}
