@@ -97,7 +97,7 @@ def _build_index(docs: DataFrame, similarity: Similarity) -> _Index:
     unshared = shingles.unshared_counts(texts.select("document.mark", "text"), width, n_shingles)
     counted = derive(_distinct_texts(rows.where("size > 0")), mark="first.mark").join(unshared, "mark", "left")
     hopeful = store(counted.where(f"size - coalesce(n_unshared, 0) >= {least_overlap}").select("digest", "first"))
-    chosen = skew_join(texts.drop("document"), hopeful, "digest").dropDuplicates(["digest"])
+    chosen = skew_join(texts.drop("document"), _hashed(hopeful), "digest").dropDuplicates(["digest"])
     nodes = store(derive(shingles.with_sets(chosen, width), node="monotonically_increasing_id()"))
 
     postings = nodes.selectExpr("node", "bigint(size(tokens)) AS size", "explode(tokens) AS token")
@@ -178,4 +178,9 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
 
 def _compare(tiles: DataFrame, index: _Index, compare, schema: str) -> DataFrame:
     seats = tiles.select("leader", "low", "high", "block", "node", "weight", "root")
-    return seats.join(index.sets, "node").groupBy("leader", "low", "high").applyInArrow(compare, schema)
+    return _hashed(seats).join(index.sets, "node").groupBy("leader", "low", "high").applyInArrow(compare, schema)
+
+
+def _hashed(narrow: DataFrame) -> DataFrame:
+    """The narrow side of a join with texts or sets, which then need no sorting. It grows with the corpus."""
+    return narrow.hint("shuffle_hash")

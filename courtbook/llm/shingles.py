@@ -6,16 +6,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from courtbook.llm import arrays
-from courtbook.llm.arrays import LOW_32, Words, from_binary, to_binary
+from courtbook.llm.arrays import Words, from_binary, to_binary
 from courtbook.workspace import shuffle_partitions
 
 SHINGLES_PER_BUCKET = 3_000_000
-# The holder of a shingle that several texts of one batch have.
-SEVERAL = 0
+# The texts of a chunk are numbered in two bytes. This number stands for several of them.
+SEVERAL = 0xFFFF
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,69 +60,75 @@ def _in_place_of_text(texts: DataFrame, width: int, field: StructField, column)
 def unshared_counts(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
     """Per ``mark``, a hash of ``text``: ``n_unshared``, at least how many of its shingles no other text has.
 
-    This is the only step that shuffles all ``n_shingles``, so it sends four bytes for each, and a batch
-    sends a shingle once however many of its texts have it. Shingles that these bytes confuse count as shared.
+    This is the only step that shuffles all ``n_shingles``, so it sends six bytes for each: a code, and
+    the number of its holder in a chunk of texts. A chunk sends a shingle once, however many of its texts
+    have it. Each bucket answers with the holders of the codes that it got more than once. Shingles that
+    share a code, and those of a text that several chunks have, count as shared.
     """
-    n_buckets = max(shuffle_partitions(texts.sparkSession), -(-n_shingles // SHINGLES_PER_BUCKET))
-
-    def by_bucket(packets: DataFrame):
-        return packets.repartitionById(n_buckets, "bucket").groupBy("bucket")
-
-    shingles = texts.select("mark", "text").mapInArrow(
-        partial(_shingle_packets, width=width, n_buckets=n_buckets),
-        "bucket int, marks binary, counts binary, codes binary",
-    )
-    counts = by_bucket(shingles).applyInArrow(
-        lambda packets: _count_packets(packets, n_buckets), "bucket int, marks binary, counts binary"
+    n_tasks = shuffle_partitions(texts.sparkSession)
+    n_buckets = n_tasks * (n_shingles // (n_tasks * SHINGLES_PER_BUCKET) + 1)
+    fields = "chunk long, n_sent long, holders binary, roll binary"
+    sent = texts.select("mark", "text").mapInArrow(
+        partial(_send_shingles, width=width, n_buckets=n_buckets), f"bucket int, codes binary, {fields}"
     )
-    return by_bucket(counts).applyInArrow(_totals, "mark long, n_unshared long")
+    answers = sent.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(_shared_holders, fields)
+    return answers.groupBy("chunk").applyInArrow(_unshared, "mark long, n_unshared long")
 
 
-def _shingle_packets(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.text_chunks(batches):
+def _send_shingles(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """One packet per chunk and bucket. One of them also has the ``roll``: each text's mark and shingles sent."""
+    numberable = (batch.slice(start, SEVERAL) for batch in batches for start in range(0, len(batch), SEVERAL))
+    for chunk in arrays.text_chunks(numberable):
         marks, firsts = np.unique(chunk["mark"].to_numpy(), return_index=True)
         shingles, sizes = shingle_sets(chunk["text"].take(firsts), width)
+        if not len(shingles):
+            continue
         order = np.argsort(shingles)
         starts, n_holders = arrays.runs(shingles[order])
         alone, shared = np.sort(order[starts[n_holders == 1]]), order[starts[n_holders > 1]]
-        holders = np.append(np.repeat(marks, sizes)[alone], np.full(len(shared), SEVERAL))
+        holders = np.append(arrays.owners_of(sizes)[alone], np.full(len(shared), SEVERAL))
         shingles = shingles[np.append(alone, shared)]
+        roll = np.column_stack([np.append(marks, 0), _per_holder(holders, len(marks))])
 
         buckets = ((shingles >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
-        buckets, holders = buckets[order], holders[order]
-        starts, counts = arrays.runs(buckets, holders)
-        codes = to_binary(shingles[order].astype(np.uint32), arrays.runs(buckets)[1])
-        yield _packets(buckets[starts], holders[starts], counts).append_column("codes", codes)
-
-
-def _packets(buckets: np.ndarray, marks: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row for each run of a bucket."""
-    starts, lengths = arrays.runs(buckets)
-    return pa.record_batch(
-        {
-            "bucket": buckets[starts].astype(np.int32),
-            "marks": to_binary(marks, lengths),
-            "counts": to_binary(counts.astype(np.int32), lengths),
-        }
-    )
-
-
-def _count_packets(packets: pa.Table, n_buckets: int) -> pa.Table:
-    marks, holders = np.unique(from_binary(packets["marks"], np.int64), return_inverse=True)
-    pairs = from_binary(packets["codes"], np.uint32).astype(np.uint64) << 32
-    pairs |= np.repeat(holders.astype(np.uint32), from_binary(packets["counts"], np.int32))
-    pairs.sort()
-    pairs = pairs[arrays.run_heads(pairs)]
-    heads = arrays.run_heads(pairs >> 32)
-    alone = heads & np.append(heads[1:], True)
-    counts = np.bincount((pairs[alone] & LOW_32).view(np.int64), minlength=len(marks))
-    order = np.argsort(marks % n_buckets)
-    order = order[marks[order] != SEVERAL]
-    return pa.table(_packets(marks[order] % n_buckets, marks[order], counts[order]))
-
-
-def _totals(packets: pa.Table) -> pa.Table:
-    marks, holders = np.unique(from_binary(packets["marks"], np.int64), return_inverse=True)
-    totals = np.bincount(holders, from_binary(packets["counts"], np.int32))
-    return pa.table({"mark": marks, "n_unshared": totals.astype(np.int64)})
+        starts, n_sent = arrays.runs(buckets[order])
+        name = arrays.scramble(marks.view(np.uint64)).view(np.int64).sum()
+        yield pa.record_batch(
+            {
+                "bucket": buckets[order[starts]].astype(np.int32),
+                "codes": to_binary(shingles[order].astype(np.uint32), n_sent),
+                "chunk": np.full(len(starts), name),
+                "n_sent": n_sent,
+                "holders": to_binary(holders[order].astype(np.uint16), n_sent),
+                "roll": to_binary(roll, roll.size * (np.arange(len(starts)) == name % len(starts))),
+            }
+        )
+
+
+def _per_holder(holders: np.ndarray, n_texts: int) -> np.ndarray:
+    """A count for each text of a chunk, and last for `SEVERAL`."""
+    return np.bincount(np.minimum(holders, n_texts), minlength=n_texts + 1)
+
+
+def _shared_holders(packets: pa.Table) -> pa.Table:
+    """A bucket's packets, with just the holders of the codes that occur more than once."""
+    placed = from_binary(packets["codes"], np.uint32).astype(np.uint64) << 32
+    placed |= np.arange(len(placed), dtype=np.uint64)
+    placed.sort()
+    heads = arrays.run_heads(placed >> 32)
+    shared = np.sort(placed[~(heads & np.append(heads[1:], True))].astype(np.uint32))
+    n_shared = np.diff(np.searchsorted(shared, arrays.bounds_of(packets["n_sent"].to_numpy())))
+    holders = to_binary(from_binary(packets["holders"], np.uint16)[shared], n_shared)
+    return packets.select(["chunk", "n_sent", "roll"]).add_column(2, "holders", holders)
+
+
+def _unshared(answers: pa.Table) -> pa.Table:
+    """A chunk's counts. It has none unless all packets are back once: a retried task may cut other chunks."""
+    marks, n_sent = from_binary(answers["roll"], np.int64).reshape(-1, 2).T
+    n_rolls = np.count_nonzero(pc.binary_length(answers["roll"]))
+    if n_rolls != 1 or n_sent.sum() != answers["n_sent"].to_numpy().sum():
+        return pa.table({"mark": marks[:0], "n_unshared": n_sent[:0]})
+    n_unshared = n_sent - _per_holder(from_binary(answers["holders"], np.uint16), len(marks) - 1)
+    listed = np.flatnonzero(n_unshared[:-1])
+    return pa.table({"mark": marks[listed], "n_unshared": n_unshared[listed]})
