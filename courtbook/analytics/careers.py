@@ -16,14 +16,14 @@ MILESTONES = (100, 250, 500, 1000, 2500, 5000, 10000)
 RECORD_MEASURES = (*HEADLINE_MEASURES, "three_pointers_made")
 
 
-def _careers(spark: SparkSession, data: Data, lines: DataFrame) -> Sequences:
+def _careers(spark: SparkSession, data: Data, lines: DataFrame, *values: str) -> Sequences:
     dated = lines.join(derive(facts.dated_games(spark, data), day=day_number("game_date")), "game_id")
-    return Sequences(dated, ["person_id"], facts.GAME_ORDER, counted=lines)
+    return Sequences(dated, ["person_id"], facts.GAME_ORDER, values)
 
 
 def player_rolling_form(spark: SparkSession, data: Data) -> DataFrame:
     """At every appearance: means over the last ten, minutes in the last seven days, and career highs."""
-    careers = _careers(spark, data, facts.played_lines(spark, data))
+    careers = _careers(spark, data, facts.played_lines(spark, data), "day", "num_minutes", *MAIN_MEASURES)
     numbered = careers.look_back(totals={"appearance_no": "1"}, earlier_highs={"best_before": "points"})
     means = {f"{name.removesuffix('_total')}_last_10": f"avg({name})" for name in MAIN_MEASURES}
     form = careers.trailing(numbered, "appearance_no", (9, 0), **means)
@@ -44,7 +44,7 @@ def player_rolling_form(spark: SparkSession, data: Data) -> DataFrame:
 def career_milestones(spark: SparkSession, data: Data) -> DataFrame:
     """The game in which each player first reached each career total, ranked by games needed."""
     totals = {"games_needed": "1", **{f"career_{name}": name for name in MAIN_MEASURES}}
-    running = _careers(spark, data, facts.played_lines(spark, data)).look_back(totals=totals)
+    running = _careers(spark, data, facts.played_lines(spark, data), *MAIN_MEASURES).look_back(totals=totals)
     crossings = {
         (name, milestone): f"career_{name} >= {milestone} AND career_{name} - {name} < {milestone}"
         for name in MAIN_MEASURES
@@ -68,7 +68,8 @@ def record_progression(spark: SparkSession, data: Data) -> DataFrame:
     highs = named(**{name: f"max({name})" for name in RECORD_MEASURES})
     instants = lines.groupBy("game_id").agg(*highs).join(games, "game_id").groupBy("game_date").agg(*highs)
     bests = materialize(instants).unpivot("game_date", list(RECORD_MEASURES), "measure", "record_value")
-    history = Sequences(bests, ["measure"], ["game_date"]).look_back(earlier_highs={"previous_value": "record_value"})
+    in_order = Sequences(bests, ["measure"], ["game_date"], ["record_value"])
+    history = in_order.look_back(earlier_highs={"previous_value": "record_value"})
     records = derive(
         history.where("coalesce(record_value > previous_value, record_value IS NOT NULL)"),
         broken_at="lead(game_date) OVER (PARTITION BY measure ORDER BY game_date)",
@@ -80,7 +81,8 @@ def record_progression(spark: SparkSession, data: Data) -> DataFrame:
 
 def player_team_stints(spark: SparkSession, data: Data) -> DataFrame:
     """Each career as a dated sequence of teams, counting games on the bench too."""
-    careers = _careers(spark, data, read_table(spark, data, "player_statistics").where("team_id IS NOT NULL"))
+    listed = read_table(spark, data, "player_statistics").where("team_id IS NOT NULL")
+    careers = _careers(spark, data, listed, "team_id")
     before = {"previous_team_id": "max(team_id)", "previous_end": "max(last.game_date)"}
     return careers.trailing(careers.runs("team_id"), "run_no", (1, 1), **before).selectExpr(
         "person_id",

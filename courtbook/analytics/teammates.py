@@ -6,45 +6,51 @@ from courtbook.analytics import facts
 from courtbook.functions.expressions import derive, named
 from courtbook.operators import graph, overlap
 from courtbook.operators.joins import skew_join
-from courtbook.operators.sequences import Sequences
 from courtbook.sources.tables import Data
-from courtbook.workspace import materialize, materialize_measured
+from courtbook.workspace import materialize
 
-# No real team fields more players than this. A larger lineup is handled without listing its pairs.
-LARGEST_PLAIN_LINEUP = 24
+PLAYERS_PER_PART = 100
 _LINEUP = ["game_id", "team_id"]
 _PAIR = ["person_a", "person_b"]
 
 
 def teammate_pairs(
-    spark: SparkSession, data: Data, least_games: int = 10, largest_plain_lineup: int = LARGEST_PLAIN_LINEUP
+    spark: SparkSession, data: Data, least_games: int = 10, players_per_part: int = PLAYERS_PER_PART
 ) -> DataFrame:
     """Every two players with at least ``least_games`` together, and their record in those games.
 
-    Players with fewer games are left out first. In a lineup of ordinary size each line then meets
-    a bounded number of partners. An oversized lineup is only searched for the pairs that can
-    still qualify: those that also met in an ordinary one, or that share enough oversized ones.
+    Players with fewer games are left out first. Pairs are formed only inside a lineup, so an id in
+    very many games meets just those who were there. A lineup is cut into parts, nearly always one,
+    and a task holds no more than two parts of it.
     """
     fielded = facts.played_lines(spark, data).where("team_id IS NOT NULL")
     regulars = fielded.groupBy("person_id").count().where(f"count >= {least_games}")
-    sizes = fielded.groupBy(_LINEUP).count()
-    oversized, found = materialize_measured(sizes.where(f"count > {largest_plain_lineup}"), n="count(*)")
-    lines = (
-        skew_join(fielded, regulars, "person_id", "left_semi")
-        .join(facts.dated_games(spark, data), "game_id")
-        .select("person_id", *_LINEUP, "game_date", *named(won="team_id <=> winner", points="coalesce(points, 0L)"))
+    sizes = fielded.groupBy(_LINEUP).agg(*named(n_parts=f"ceil(count(*) / {players_per_part})"))
+    lineups = sizes.join(facts.dated_games(spark, data), "game_id").select(
+        *_LINEUP, "n_parts", "game_date", *named(won="team_id <=> winner")
+    )
+    lines = skew_join(skew_join(fielded, regulars, "person_id", "left_semi"), lineups, _LINEUP)
+    seats = derive(lines, part="pmod(xxhash64(person_id), n_parts)", other="explode(sequence(0, n_parts - 1))").select(
+        *_LINEUP,
+        "game_date",
+        "won",
+        *named(low="least(part, other)", high="greatest(part, other)"),
+        *named(mate="struct(person_id, coalesce(points, 0L) AS points, part)"),
     )
-    if found["n"]:
-        plain = materialize(_records_in_lineups(skew_join(lines, oversized, _LINEUP, "left_anti"), fielded))
-        crowded = materialize(lines.join(oversized, _LINEUP, "left_semi"))
-        records = plain.unionByName(_records_in_crowds(crowded, plain, least_games))
-    else:
-        records = _records_in_lineups(lines, fielded)
 
+    # A team's games share a task, or a few for a very busy team, so pairs are summed before any shuffle.
+    tile = ["team_id", "game_date", "game_id", "low", "high"]
+    tiles = materialize(seats).repartitionByRange(*tile).groupBy(*tile, "won").agg(*named(mates="collect_list(mate)"))
+    both = derive(derive(tiles, a="explode(mates)"), b="explode(mates)")
+    together = both.where("a.person_id < b.person_id AND (low = high OR a.part != b.part)")
+    records = together.groupBy(*named(person_a="a.person_id", person_b="b.person_id"), "team_id").agg(
+        *named(n_games="count(*)", wins="count_if(won)", points="sum(a.points + b.points)"),
+        *named(first_game_date="min(game_date)", last_game_date="max(game_date)"),
+    )
     totals = named(
         n_games="sum(n_games)",
         wins="sum(wins)",
-        n_teams="count(DISTINCT team_id)",
+        n_teams="count(*)",
         combined_points="sum(points)",
         first_game_date="min(first_game_date)",
         last_game_date="max(last_game_date)",
@@ -52,33 +58,6 @@ def teammate_pairs(
     return records.groupBy(_PAIR).agg(*totals).where(f"n_games >= {least_games}")
 
 
-def _records_in_lineups(lines: DataFrame, counted: DataFrame) -> DataFrame:
-    """A team's games share a task, or a few for a very busy team, so pairs are summed before any shuffle."""
-    by_team = Sequences(lines, ["team_id"], facts.GAME_ORDER, counted).rows.repartition("team_id", "block")
-    lineups = by_team.groupBy(*_LINEUP, "block", "game_date", "won").agg(
-        *named(mates="collect_list(struct(person_id, points))")
-    )
-    both = derive(derive(lineups, a="explode(mates)"), b="explode(mates)").where("a.person_id < b.person_id")
-    together = derive(both, person_a="a.person_id", person_b="b.person_id", points="a.points + b.points")
-    return _records(together, "block").drop("block")
-
-
-def _records_in_crowds(lines: DataFrame, met_elsewhere: DataFrame, least_games: int) -> DataFrame:
-    members = lines.selectExpr("person_id AS set_id", "struct(game_id, team_id) AS item")
-    met_often = overlap.sets_sharing(members, least_games).selectExpr("set_a AS person_a", "set_b AS person_b")
-    pairs = met_elsewhere.select(_PAIR).unionByName(met_often).distinct()
-    firsts = lines.withColumnRenamed("person_id", "person_a")
-    partners = lines.selectExpr("person_id AS person_b", *_LINEUP, "points AS partner_points")
-    both = pairs.join(firsts, "person_a").join(partners, ["person_b", *_LINEUP])
-    return _records(derive(both, points="points + partner_points"))
-
-
-def _records(together: DataFrame, *per: str) -> DataFrame:
-    record = named(n_games="count(*)", wins="count_if(won)", points="sum(points)")
-    dates = named(first_game_date="min(game_date)", last_game_date="max(game_date)")
-    return together.groupBy(*_PAIR, "team_id", *per).agg(*record, *dates)
-
-
 def with_without_player(spark: SparkSession, data: Data) -> DataFrame:
     """Each team's results in a season with each of its players, and in its other games."""
     results = facts.team_results(facts.decided_games(spark, data))

@@ -40,7 +40,7 @@ def season_standings(spark: SparkSession, data: Data) -> DataFrame:
 def team_streaks(spark: SparkSession, data: Data, least_games: int = 3) -> DataFrame:
     """Every winning and losing streak in each team's history, across seasons."""
     results = facts.team_results(facts.decided_games(spark, data))
-    streaks = Sequences(results, ["team_id"], facts.GAME_ORDER).runs("won")
+    streaks = Sequences(results, ["team_id"], facts.GAME_ORDER, ["won"]).runs("won")
     return streaks.where(f"n_rows >= {least_games}").selectExpr(
         "team_id",
         "first.game_id AS first_game_id",
@@ -135,7 +135,7 @@ def coach_tenures(spark: SparkSession, data: Data) -> DataFrame:
     """Who led each team from when to when, and with what record. A coach's return is a new tenure."""
     lines = read_table(spark, data, "team_statistics").where("coach_id IS NOT NULL")
     coached = lines.join(facts.dated_games(spark, data), "game_id")
-    histories = Sequences(coached, ["team_id"], facts.GAME_ORDER, counted=lines)
+    histories = Sequences(coached, ["team_id"], facts.GAME_ORDER, ["coach_id", "win"])
     tenures = histories.runs("coach_id", wins="win", losses="NOT win")
     return tenures.join(read_table(spark, data, "coaches"), "coach_id", "left").selectExpr(
         "team_id",
@@ -156,7 +156,8 @@ def playoff_series(spark: SparkSession, data: Data) -> DataFrame:
     games = facts.meetings(facts.decided_games(spark, data).where(facts.PLAYOFFS))
     # A series is spelled out block by block, so only its letters are ever held together.
     in_order = "sort_array(collect_list(struct(game_date, game_id, if(score_a > score_b, 'A', 'B') AS letter)))"
-    pieces = Sequences(games, series, facts.GAME_ORDER).rows.groupBy(*series, "block").agg(
+    blocks = Sequences(games, series, facts.GAME_ORDER, ["score_a", "score_b"]).rows
+    pieces = blocks.groupBy(*series, "block").agg(
         *named(letters=f"array_join({in_order}.letter, '')", start_date="min(game_date)")
     )
     start = "named_struct('lead', 0L, 'lowest', 0L, 'highest', 0L)"

@@ -1,52 +1,38 @@
 """Window functions for sequences that may be too long for one task.
 
-A plain window sends all rows of a key to one task. Here the keys are counted first, and the long
-ones are cut into blocks along their order. Each block is worked on separately, and only one
-summary row per block travels along the key. Ordinary keys pay nothing for this.
+A plain window sends all rows of a key to one task. Here all rows are laid out by key and order, and
+that one line is cut into even blocks, so a long key spans many and a short one mostly shares one
+with others. Each block is worked on separately, and only one summary row per block travels along a key.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtbook.functions.expressions import derive, named, struct_of
-from courtbook.operators.ranges import block_number
-from courtbook.workspace import shuffle_partitions
+from courtbook.workspace import materialize
 
-# Session setting: a key with more rows than this is cut into blocks.
-LONGEST_WHOLE_SETTING, LONGEST_WHOLE = "spark.courtbook.longestWholeSequence", 20_000
-# So many long keys, and blocks, per shuffle partition leave no task much more than its share.
-PIECES_PER_PARTITION = 4
+CHUNK_ROWS = 20_000
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 class Sequences:
-    """The rows of each ``key``, strictly ordered by non-null integer or time columns.
+    """The rows of each ``key``, strictly ordered by non-null columns.
 
     Args:
-        counted: A cheaper frame with at least the same rows per key, for finding the long keys.
+        values: The other columns that are needed. The rows are computed once and stored with just these.
 
     Attributes:
-        rows: The rows with ``block``, which never falls along a key and is 0 for ordinary keys.
+        rows: The stored rows with ``block``, which never falls along a key.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], counted: DataFrame | None = None):
-        spark = rows.sparkSession
-        self.key, self.order = list(key), list(order)
-        self.longest_whole = int(spark.conf.get(LONGEST_WHOLE_SETTING, str(LONGEST_WHOLE)))
-        n_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
-
-        digest = f"xxhash64({', '.join(key)})"
-        sizes = (rows if counted is None else counted).groupBy(*named(digest=digest)).count()
-        longest = sizes.where(f"count > {self.longest_whole}").sort("count", ascending=False).take(n_pieces)
-        self._is_long = f"{digest} IN ({', '.join(f'{row.digest}L' for row in longest)})" if longest else None
-        if self._is_long:
-            block = block_number(rows.where(self._is_long), order, n_pieces)
-            self.rows, self._part = derive(rows, block=f"if({self._is_long}, {block}, 0)"), [*key, "block"]
-        else:
-            self.rows, self._part = derive(rows, block="0"), self.key
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str] = ()):
+        self.key, self.order, self._part = list(key), list(order), [*key, "block"]
+        laid_out = rows.select(*key, *order, *values).repartitionByRange(*key, *order)
+        self.rows = materialize(derive(laid_out, block="spark_partition_id()"))
 
     def look_back(
         self, totals: Mapping[str, str] | None = None, earlier_highs: Mapping[str, str] | None = None
@@ -64,14 +50,15 @@ class Sequences:
             **{name: f"{sql} {self._within(_SO_FAR)}" for name, sql in sums.items()},
             **{name: f"{sql} {self._within(_EARLIER)}" for name, sql in highs.items()},
         )
-        if not self._is_long:
-            return local
-        blocks = self.rows.where(self._is_long).groupBy(self._part).agg(*named(**sums, **highs))
-        carried = blocks.selectExpr(
+        blocks = self.rows.groupBy(self._part).agg(*named(**sums, **highs))
+        pasts = blocks.selectExpr(
             *self._part,
+            f"count(*) {self._across(_EARLIER)} > 0 AS _continues",
             *(f"sum({name}) {self._across(_EARLIER)} AS _{name}" for name in sums),
             *(f"max({name}) {self._across(_EARLIER)} AS _{name}" for name in highs),
         )
+        # Only a block's first key can come from the block before: at most one row per shuffle partition.
+        carried = F.broadcast(pasts.where("_continues"))
         return derive(
             local.join(carried, self._part, "left"),
             **{name: f"{name} + coalesce(_{name}, 0)" for name in sums},
@@ -93,12 +80,9 @@ class Sequences:
 
         tallies = {"n_rows": "count(*)", **{name: f"count_if({sql})" for name, sql in counts.items()}}
         pieces = numbered.groupBy(*self._part, "run_no", value).agg(
-            *named(is_last="bool_or(after IS NULL)", first=end_row("before"), last=end_row("after"), **tallies)
+            *named(first=end_row("before"), last=end_row("after"), **tallies)
         )
-        if not self._is_long:
-            return pieces
-        joined = self._join_pieces(pieces.where(self._is_long), value, list(tallies))
-        return pieces.where(f"NOT {self._is_long}").drop("block").unionByName(joined)
+        return self._join_pieces(pieces, value, list(tallies))
 
     def _join_pieces(self, pieces: DataFrame, value: str, tallies: Sequence[str]) -> DataFrame:
         """Number the runs of each block along their key, and merge those that cross a block's edge."""
@@ -121,25 +105,18 @@ class Sequences:
     def trailing(self, rows: DataFrame, row_no: str, frame: tuple[int, int], **aggregates: str) -> DataFrame:
         """Add aggregates over a few preceding rows to a result that numbers each key's rows from 1.
 
-        Long keys are cut into chunks, and the rows at the end of a chunk are lent to the next.
+        Keys are cut into chunks, and the rows at the end of a chunk are lent to the next.
 
         Args:
             frame: How many rows back the frame starts and ends: ``(9, 0)`` is the last ten.
         """
         reach, skip = frame
-
-        def framed(chosen: DataFrame, *part: str) -> DataFrame:
-            span = f"ROWS BETWEEN {reach} PRECEDING AND {skip} PRECEDING"
-            window = f"OVER (PARTITION BY {', '.join(part)} ORDER BY {row_no} {span})"
-            return derive(chosen, **{name: f"{sql} {window}" for name, sql in aggregates.items()})
-
-        if not self._is_long:
-            return framed(rows, *self.key)
-        own = f"({row_no} DIV {self.longest_whole})"
-        chunks = f"explode(sequence({own}, ({row_no} + {reach}) DIV {self.longest_whole}))"
-        chunked = framed(derive(rows.where(self._is_long), _chunk=chunks), *self.key, "_chunk")
-        ordinary = framed(rows.where(f"NOT {self._is_long}"), *self.key)
-        return ordinary.unionByName(chunked.where(f"_chunk = {own}").drop("_chunk"))
+        own = f"({row_no} DIV {CHUNK_ROWS})"
+        chunked = derive(rows, _chunk=f"explode(sequence({own}, ({row_no} + {reach}) DIV {CHUNK_ROWS}))")
+        span = f"ROWS BETWEEN {reach} PRECEDING AND {skip} PRECEDING"
+        window = f"OVER (PARTITION BY {', '.join(self.key)}, _chunk ORDER BY {row_no} {span})"
+        framed = derive(chunked, **{name: f"{sql} {window}" for name, sql in aggregates.items()})
+        return framed.where(f"_chunk = {own}").drop("_chunk")
 
     def _within(self, frame: str = "") -> str:
         return f"OVER (PARTITION BY {', '.join(self._part)} ORDER BY {', '.join(self.order)} {frame})"

@@ -68,7 +68,7 @@ def season_record_audit(spark: SparkSession, data: Data) -> DataFrame:
     totals = {"counted_wins": "int(won)", "counted_losses": "int(NOT won)"}
     columns = ["team_id", "game_id", "season", "season_wins", "season_losses", *totals]
     wrong = materialize(
-        Sequences(results, season, facts.GAME_ORDER)
+        Sequences(results, season, facts.GAME_ORDER, ["won"])
         .look_back(totals=totals)
         .join(read_table(spark, data, "team_statistics"), ["team_id", "game_id"])
         .where("season_wins != counted_wins OR season_losses != counted_losses")

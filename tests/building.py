@@ -154,6 +154,15 @@ def line(person_id: int, game_id: int, team_id: int | None = 1, **measures) -> d
     return {"person_id": person_id, "game_id": game_id, "team_id": team_id, "num_minutes": 20, "points": 5, **measures}
 
 
+def team_line(team_id: int, game_id: int, **values) -> dict:
+    return {"team_id": team_id, "game_id": game_id, **values}
+
+
+def day(number: int, hour: int = 0) -> datetime:
+    """A time in January 2021, which is in the season of 2020."""
+    return datetime(2021, 1, number, hour)
+
+
 def frame(spark: SparkSession, ddl: str, *rows: tuple) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), ddl)

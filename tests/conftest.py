@@ -7,6 +7,7 @@ import pytest
 
 from courtbook.session import build_session
 from tests.building import write_tables
+from tests.comparing import tuples
 from tests.odd_league import odd_league
 
 
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -79,3 +82,21 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_blocks(configure):
+    """Keep even a few rows spread over many shuffle partitions."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 48)
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Run a job on the given rows, and return its sorted rows with fractions cut to six places."""
+
+    def run(job, **tables: list[dict]) -> list[tuple]:
+        rows = tuples(job(spark, write_tables(tmp_path, **tables)))
+        return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows]
+
+    return run

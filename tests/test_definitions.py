@@ -6,7 +6,7 @@ import pytest
 
 from courtbook.cli import find_jobs
 from courtbook.crosscheck import has_definition
-from courtbook.operators.sequences import LONGEST_WHOLE_SETTING
+from courtbook.operators import sequences
 from tests.comparing import assert_same_rows, defined
 
 JOBS = {name: job for name, job in find_jobs().items() if has_definition(name)}
@@ -45,14 +45,14 @@ def test_a_job_returns_the_rows_of_its_definition(outcomes, case):
 
 
 @pytest.mark.parametrize("name", ORDERED_JOBS)
-def test_with_long_keys_cut_into_blocks(spark, odd, configure, name):
-    configure(LONGEST_WHOLE_SETTING, 12)
+def test_with_long_keys_cut_into_blocks(spark, odd, many_blocks, monkeypatch, name):
+    monkeypatch.setattr(sequences, "CHUNK_ROWS", 12)
     assert_same_rows(JOBS[name](spark, odd), defined(odd, name))
 
 
-@pytest.mark.parametrize("largest_plain_lineup", [0, 3])
-def test_teammate_pairs_are_whole_when_lineups_are_oversized(spark, odd, largest_plain_lineup):
-    pairs = JOBS["teammate_pairs"](spark, odd, largest_plain_lineup=largest_plain_lineup)
+@pytest.mark.parametrize("players_per_part", [1, 3])
+def test_teammate_pairs_are_whole_when_lineups_are_oversized(spark, odd, players_per_part):
+    pairs = JOBS["teammate_pairs"](spark, odd, players_per_part=players_per_part)
     assert_same_rows(pairs, defined(odd, "teammate_pairs"))
 
 
