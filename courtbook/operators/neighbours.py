@@ -20,6 +20,7 @@ from courtbook.workspace import materialize, materialize_measured, shuffle_parti
 POINTS_PER_CELL = 8_000
 POINTS_PER_LEAF = 192
 # The cells are drawn from a sample, which these keep between a thousand and two million vectors.
+# Cells that are then too full are shared among several tasks.
 LEAST_SAMPLE, SAMPLE_PER_CELL, MOST_LEVELS = 1_000, 16, 17
 
 _FOUND = "owner long, tag int, other_owner long, other_tag int, distance double"
@@ -84,16 +85,20 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, points_per_cell:
     useful = derive(candidates, twin_no=twin_no).where(f"twin_no <= {k + 1}").select("owner", "tag", "vector")
     pool, size = materialize_measured(useful, n="count(*)")
     cells = _cells_from_sample(pool, size["n"], points_per_cell)
-    pool = _route(pool, cells, away=False)
+    pool = materialize(_route(pool, cells, away=False))
     queries = queries.select("owner", "tag", "vector")
 
     at_home = _route(derive(queries, radius="double('infinity')"), cells, away=False)
     found = _search(at_home, pool, k, points_per_cell)
     if cells.axes:
-        found = materialize(found)
+        found = materialize(_nearest_found(found, k).drop("neighbour_no"))
         reach = found.groupBy("owner", "tag").agg(*named(radius=f"if(count(*) = {k}, max(distance), NULL)"))
         bounded = derive(queries.join(reach, ["owner", "tag"], "left"), radius="coalesce(radius, double('infinity'))")
         found = found.unionByName(_search(_route(bounded, cells, away=True), pool, k, points_per_cell))
+    return _nearest_found(found, k)
+
+
+def _nearest_found(found: DataFrame, k: int) -> DataFrame:
     return top_per_key(found, "neighbour_no", ["owner", "tag"], "distance, other_owner, other_tag", k)
 
 
@@ -126,20 +131,28 @@ def _route(points: DataFrame, cells: Cells, away: bool) -> DataFrame:
     return points.mapInArrow(route, placed.schema) if cells.axes else placed
 
 
-def _search(queries: DataFrame, pool: DataFrame, k: int, queries_per_task: int) -> DataFrame:
-    """Answer each query in its ``cell``. A cell with many queries is copied to several tasks."""
+def _search(queries: DataFrame, pool: DataFrame, k: int, points_per_cell: int) -> DataFrame:
+    """Answer each query in its ``cell``. A task takes one share of a cell's queries and one of its points."""
     queries = materialize(queries)
+    demand = queries.groupBy("cell").agg(*named(n_copies=f"ceil(count(*) / {points_per_cell})"))
+    supply = pool.groupBy("cell").agg(*named(n_shards=f"ceil(count(*) / {2 * points_per_cell})"))
     # One short row per cell, and there are at most 2^MOST_LEVELS cells.
-    demand = queries.groupBy("cell").agg(*named(n_copies=f"ceil(count(*) / {queries_per_task})")).hint("broadcast")
-    asking = derive(queries.join(demand, "cell"), copy="pmod(xxhash64(owner, tag), n_copies)")
-    offered = derive(pool.join(demand, "cell"), copy="explode(sequence(0L, n_copies - 1))")
+    grids = demand.join(supply, "cell").hint("broadcast")
+
+    def dealt(points: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        shares = {own: f"pmod(xxhash64(owner, tag), {n_own})", other: f"explode(sequence(0L, {n_other} - 1))"}
+        return derive(points.join(grids, "cell"), **shares)
+
+    asking = dealt(queries, "copy", "n_copies", "shard", "n_shards")
+    offered = dealt(pool, "shard", "n_shards", "copy", "n_copies")
     offered = offered.toDF(*(f"other_{name}" for name in offered.columns))
 
     def by_task(rows: DataFrame, *key: str) -> GroupedData:
         # Few bytes stand for much work here, so adaptive execution must not merge these tasks.
         return rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
 
-    groups = by_task(asking, "cell", "copy").cogroup(by_task(offered, "other_cell", "other_copy"))
+    task = ("cell", "copy", "shard")
+    groups = by_task(asking, *task).cogroup(by_task(offered, *(f"other_{name}" for name in task)))
     return groups.applyInArrow(lambda asked, others: _search_cell(asked, others, k), _FOUND)
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from courtbook.operators import graph, overlap
+from courtbook.operators import graph, neighbours, overlap
 from courtbook.operators.neighbours import nearest
 from courtbook.operators.sequences import Sequences
 from courtbook.operators.sparse import SparseMatrix
@@ -14,7 +14,7 @@ from tests.building import frame
 from tests.comparing import assert_same_rows, tuples
 
 
-def test_a_long_key_is_cut_evenly_even_when_all_its_rows_share_an_instant(spark):
+def test_a_long_key_is_cut_evenly_even_when_all_its_rows_share_an_instant(spark, many_blocks):
     rows = spark.range(90_000).selectExpr(
         "if(id % 3 = 0, -1, id % 500) AS team", "TIMESTAMP_NTZ '2024-01-01' AS time", "id"
     )
@@ -24,6 +24,11 @@ def test_a_long_key_is_cut_evenly_even_when_all_its_rows_share_an_instant(spark)
     assert numbered.where("place = id / 3 + 1").count() == 30_000
 
 
+def test_every_long_key_is_cut(spark, many_blocks):
+    sequences = Sequences(spark.range(20_000).selectExpr("id % 10 AS team", "id"), ["team"], ["id"])
+    assert max(n for n, in tuples(sequences.rows.groupBy("team", "block").count(), "count")) < 1_000
+
+
 def test_components_of_long_chains_when_a_task_sees_few_edges(spark, monkeypatch, configure):
     nodes = random.Random(1).sample(range(-(2**61), 2**61), 400)
     chains = [nodes[:300], nodes[300:398], nodes[398:]]
@@ -104,3 +109,11 @@ def test_nearest_neighbours_are_exact_with_ties_and_a_heap_of_equal_points(spark
             for place, other in enumerate(others[:5], start=1)
         ]
     assert_same_rows(nearest(points, points, 5, points_per_cell), expected)
+
+
+def test_cells_that_are_too_full_are_shared_among_tasks(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(300, 2)).tolist()
+    points = frame(spark, "owner long, tag int, vector array<double>", *zip(range(300), [0] * 300, vectors))
+    expected = tuples(nearest(points, points, 3))
+    monkeypatch.setattr(neighbours, "MOST_LEVELS", 1)
+    assert tuples(nearest(points, points, 3, points_per_cell=20)) == expected
