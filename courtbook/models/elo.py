@@ -1,23 +1,22 @@
-"""Elo ratings, without passing a whole season through one task.
+"""Elo ratings, without holding a whole season in one task.
 
-Each game depends on the ones before it, and a touring club links all leagues. So a season is cut
-into blocks of games that are all replayed at once, each from a guess of the ratings that its teams
-enter it with. The guesses are then corrected from the earlier blocks' results, and the replay is
-repeated (multiple shooting). Every pass makes at least one more block exact, and since ratings
-forget where they started, the rest stop moving after a few.
+Each game depends on the ones before it, and a touring club links all leagues, so a season can only be
+replayed in order. Seasons are independent, though. They are cut into blocks of games, and each step
+replays the next block of every season that has one, from the ratings that the step before left.
+Every game is replayed exactly once.
 """
 
 import math
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import facts
-from courtbook.functions.expressions import derive
+from courtbook.functions.expressions import derive, named, struct_of
+from courtbook.operators.merge import upsert
 from courtbook.operators.ranges import block_number
 from courtbook.sources.tables import Data
-from courtbook.workspace import materialize, materialize_measured
+from courtbook.workspace import materialize, release, scratch_folder
 
 START_RATING = 1500.0
 HOME_ADVANTAGE = 100.0
@@ -25,88 +24,61 @@ HOME_ADVANTAGE = 100.0
 SCALE = 400.0
 K_FACTOR = 20.0
 
-GAMES_PER_BLOCK = 250_000
-SETTLED_WITHIN = 1e-10
+GAMES_PER_BLOCK = 1_000_000
 
 _RATED = ("home_before", "away_before", "home_expected", "home_after", "away_after")
-_BLOCK = ["season", "block"]
+_TEAM = ["season", "team_id"]
 
 
 def team_elo_ratings(spark: SparkSession, data: Data, games_per_block: int = GAMES_PER_BLOCK) -> DataFrame:
     """Both teams' ratings before and after every decided game. Each season starts level."""
-    decided = facts.decided_games(spark, data)
-    n_blocks = max(math.ceil(decided.count() / games_per_block), 1)
-    games = derive(decided, block=block_number(decided, facts.GAME_ORDER, n_blocks)).selectExpr(
-        *_BLOCK, *facts.GAME_ORDER, "home_team_id", "away_team_id", "home_margin > 0 AS home_won"
-    )
-    if n_blocks > 1:
-        games = materialize(games)
-    entries = spark.range(0).selectExpr("0 AS season", "0 AS block", "id AS team_id", "0D AS entry")
-
-    def each_block(replay, schema: str) -> DataFrame:
-        return games.groupBy(_BLOCK).cogroup(entries.groupBy(_BLOCK)).applyInArrow(replay, schema)
-
-    guess = "season int, block int, team_id long, entry double"
-    for _ in range(n_blocks - 1):
-        passages = each_block(_passages, f"{guess}, exit double, memory double")
-        in_order = passages.repartition("season", "team_id").sortWithinPartitions("season", "team_id", "block")
-        entries, change = materialize_measured(in_order.mapInArrow(_chain, f"{guess}, moved double"), most="max(moved)")
-        if change["most"] <= SETTLED_WITHIN:
-            break
-    return each_block(_rated_games, "game_id long, season int, " + ", ".join(f"{name} double" for name in _RATED))
-
-
-def _replay(games: pa.Table, ratings: dict[int, float]) -> Iterator[tuple]:
-    """Apply a block's games in order; yield each game's id, teams and the values in `_RATED`."""
-    ordered = games.sort_by([(name, "ascending") for name in facts.GAME_ORDER])
-    columns = (ordered[name].to_numpy().tolist() for name in ("game_id", "home_team_id", "away_team_id", "home_won"))
-    for game_id, home, away, home_won in zip(*columns):
+    folder = scratch_folder(spark, "elo")
+    games, n_steps = _in_steps(facts.decided_games(spark, data), games_per_block)
+    games.write.partitionBy("step").parquet(f"{folder}/games")
+    games = spark.read.schema(games.schema).parquet(f"{folder}/games")
+    schema = derive(games.drop("step"), **dict.fromkeys(_RATED, "double(NULL)")).schema
+
+    ratings = spark.range(0).selectExpr("0 AS season", "id AS team_id", "0D AS rating")
+    for step in range(n_steps):
+        blocks = games.where(f"step = {step}").drop("step")
+        playing = blocks.selectExpr("season", "explode(array(home_team_id, away_team_id)) AS team_id")
+        entries = ratings.join(playing, _TEAM, "left_semi")
+        rated = blocks.groupBy("season").cogroup(entries.groupBy("season")).applyInArrow(_replay, schema)
+        rated.write.parquet(f"{folder}/rated/step={step}")
+        if step + 1 < n_steps:
+            exits = _last_ratings(spark.read.schema(schema).parquet(f"{folder}/rated/step={step}"))
+            earlier, ratings = ratings, materialize(upsert(ratings, exits, _TEAM))
+            release(earlier)
+    return spark.read.schema(schema).parquet(f"{folder}/rated").select("game_id", "season", *_RATED)
+
+
+def _in_steps(decided: DataFrame, games_per_block: int) -> tuple[DataFrame, int]:
+    """The games with the ``step`` that replays them, and the number of steps."""
+    n_blocks = math.ceil(decided.count() / games_per_block)
+    games = derive(decided, block=block_number(decided, facts.GAME_ORDER, n_blocks))
+    seasons = games.groupBy("season").agg(*named(first="min(block)", last="max(block)")).collect()
+    firsts = ", ".join(f"{season.season}, {season.first}" for season in seasons)
+    step = f"block - cast(map({firsts}) AS MAP<INT, INT>)[season] AS step"
+    columns = ("season", *facts.GAME_ORDER, "home_team_id", "away_team_id", "home_margin > 0 AS home_won")
+    return games.selectExpr(*columns, step), 1 + max((season.last - season.first for season in seasons), default=0)
+
+
+def _replay(games: pa.Table, entries: pa.Table) -> pa.Table:
+    """A block's games in order, with the values in `_RATED`."""
+    ratings = dict(zip(entries["team_id"].to_pylist(), entries["rating"].to_pylist()))
+    games = games.sort_by([(name, "ascending") for name in facts.GAME_ORDER])
+    columns = (games[name].to_numpy().tolist() for name in ("home_team_id", "away_team_id", "home_won"))
+    rated = []
+    for home, away, home_won in zip(*columns):
         home_before, away_before = ratings.get(home, START_RATING), ratings.get(away, START_RATING)
         expected = 1 / (1 + 10 ** ((away_before - home_before - HOME_ADVANTAGE) / SCALE))
         gain = K_FACTOR * (home_won - expected)
         ratings[home], ratings[away] = home_before + gain, away_before - gain
-        yield game_id, home, away, home_before, away_before, expected, ratings[home], ratings[away]
-
-
-def _entry_ratings(entries: pa.Table) -> dict[int, float]:
-    return dict(zip(entries["team_id"].to_pylist(), entries["entry"].to_pylist()))
-
-
-def _rated_games(key: tuple, games: pa.Table, entries: pa.Table) -> pa.Table:
-    game_ids, _, _, *values = zip(*_replay(games, _entry_ratings(entries)))
-    return pa.table({"game_id": game_ids, "season": pa.repeat(key[0], len(games)), **dict(zip(_RATED, values))})
-
-
-def _passages(key: tuple, games: pa.Table, entries: pa.Table) -> pa.Table:
-    """Each team's rating into and out of a block, and the share of a change on entry that is left on exit."""
-    entered = _entry_ratings(entries)
-    ratings, memory = dict(entered), {}
-    for _, home, away, _, _, expected, _, _ in _replay(games, ratings):
-        kept = 1 - K_FACTOR * math.log(10) / SCALE * expected * (1 - expected)
-        memory[home], memory[away] = memory.get(home, 1.0) * kept, memory.get(away, 1.0) * kept
-    return pa.table(
-        {
-            **{name: pa.repeat(value, len(ratings)) for name, value in zip(_BLOCK, key)},
-            "team_id": list(ratings),
-            "entry": [entered.get(team, START_RATING) for team in ratings],
-            "exit": list(ratings.values()),
-            "memory": [memory[team] for team in ratings],
-        }
-    )
-
-
-def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """New entry ratings from passages that are sorted by season, team and block."""
-    previous, rating = None, START_RATING
-    for batch in filter(len, batches):
-        entries, moves = [], []
-        columns = (batch[name].to_pylist() for name in ("season", "team_id", "entry", "exit", "memory"))
-        for season, team, guessed, left_with, memory in zip(*columns):
-            if (season, team) != previous:
-                previous, rating = (season, team), START_RATING
-            entries.append(rating)
-            moves.append(abs(rating - guessed))
-            rating = left_with + memory * (rating - guessed)
-        yield pa.record_batch(
-            {**{name: batch[name] for name in (*_BLOCK, "team_id")}, "entry": entries, "moved": moves}
-        )
+        rated.append((home_before, away_before, expected, ratings[home], ratings[away]))
+    return pa.table([*games.columns, *map(pa.array, zip(*rated))], [*games.column_names, *_RATED])
+
+
+def _last_ratings(rated: DataFrame) -> DataFrame:
+    sides = ", ".join(struct_of(team_id=f"{side}_team_id", rating=f"{side}_after") for side in ("home", "away"))
+    results = rated.selectExpr("season", f"struct({', '.join(facts.GAME_ORDER)}) AS place", f"inline(array({sides}))")
+    return results.groupBy(_TEAM).agg(*named(rating="max_by(rating, place)"))

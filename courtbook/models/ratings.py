@@ -11,7 +11,7 @@ from courtbook.operators.joins import skew_join
 from courtbook.operators.linear import MOST_STEPS, ConvergenceError, solve
 from courtbook.operators.sparse import SparseMatrix
 from courtbook.sources.tables import Data, write_result
-from courtbook.workspace import materialize, materialize_measured
+from courtbook.workspace import materialize, materialize_measured, release
 
 log = logging.getLogger(__name__)
 
@@ -68,12 +68,14 @@ def team_win_pagerank(spark: SparkSession, data: Data) -> DataFrame:
     step = named(score=f"{base}D + {DAMPING}D * sum(share * score)", before="max(if(team_id = receiver, score, NULL))")
     scores = flows.where("team_id = receiver").selectExpr("team_id", "1D AS score")
     for _ in range(MOST_STEPS // PAGERANK_STEPS_PER_WRITE):
+        earlier = scores
         for _ in range(PAGERANK_STEPS_PER_WRITE):
             received = skew_join(flows, scores, "team_id").groupBy("receiver").agg(*step)
             scores = received.withColumnRenamed("receiver", "team_id")
         scores, found = materialize_measured(
             scores, moved="coalesce(max(abs(score - before)), 0D)", mean="coalesce(avg(score), 1D)"
         )
+        release(earlier)
         # No score is off by a larger share than moved / base, and scaling at most doubles that.
         if 2 * found["moved"] / base <= PAGERANK_RELATIVE_ERROR:
             return teams.join(scores, "team_id").selectExpr(*teams.columns, f"score / {found['mean']}D AS score")
@@ -95,10 +97,10 @@ def adjusted_plus_minus(spark: SparkSession, data: Data, output: str | None = No
         ),
         coupling="coalesce(sqrt(sum(net_exposure * net_exposure)) / max(n_games), 1D)",
     )
-    matrix = SparseMatrix(exposures.selectExpr("neighbourhood", "game_id AS row_id", "id", "exposure AS weight"))
     # With the constant eliminated no eigenvalue is below the penalty, so the residual bounds the error.
     # Eliminating it lengthens the residual by at most the length of the mean row, ``coupling``.
-    effects = solve(unknowns, matrix.gram_product, EFFECT_PENALTY * EFFECT_ERROR / found["coupling"])
+    with SparseMatrix(exposures.selectExpr("neighbourhood", "game_id AS row_id", "id", "exposure AS weight")) as matrix:
+        effects = solve(unknowns, matrix.gram_product, EFFECT_PENALTY * EFFECT_ERROR / found["coupling"])
     constant = write_result(effects.where("id IS NULL").selectExpr("x AS home_constant"), output, "home_constant")
     log.info("Adjusted plus-minus: %s", constant.first())
     return unknowns.join(effects, "id").selectExpr("id AS person_id", "n_games", "total_minutes", "x AS effect")

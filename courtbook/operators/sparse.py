@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtbook.functions.expressions import named
 from courtbook.operators.joins import skew_join
-from courtbook.workspace import materialize, materialize_measured
+from courtbook.workspace import materialize, materialize_measured, shuffle_partitions
 
 LONGEST_PACKED_ROW = 200
 
@@ -22,6 +22,8 @@ class SparseMatrix:
     Rows of the same ``neighbourhood`` should tend to use the same columns. They are packed into
     blocks of one Arrow batch each, and a product sends each block one value per column that it
     uses. The rare row that is too long to pack is multiplied by joins instead.
+
+    The blocks stay in the executors' caches, partitioned and sorted, until the ``with`` block ends.
     """
 
     def __init__(self, terms: DataFrame, longest_packed_row: int = LONGEST_PACKED_ROW):
@@ -34,7 +36,18 @@ class SparseMatrix:
             .agg(*named(terms="collect_list(struct(id, weight))"))
         )
         in_order = materialize(rows).orderBy("neighbourhood", "row_id")
-        self._blocks = materialize(in_order.mapInArrow(_pack, _BLOCK))
+        packed = materialize(in_order.mapInArrow(_pack, _BLOCK))
+        self._needs = packed.selectExpr("block AS receiver", "posexplode(ids) AS (place, id)")
+        n_parts = shuffle_partitions(terms.sparkSession)
+        self._blocks = packed.repartition(n_parts, "block").sortWithinPartitions("block").persist()
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        self._blocks.count()
+
+    def __enter__(self) -> "SparseMatrix":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._blocks.unpersist()
 
     def gram_product(self, vector: DataFrame) -> DataFrame:
         """Rows of ``id`` and ``product`` that add up to X'X times a vector of ``id`` and ``value``."""
@@ -42,8 +55,7 @@ class SparseMatrix:
         def with_values(wanted: DataFrame) -> DataFrame:
             return wanted.join(vector.selectExpr("id AS vector_id", "value"), F.expr("id <=> vector_id"))
 
-        sent = with_values(self._blocks.selectExpr("block AS receiver", "posexplode(ids) AS (place, id)"))
-        deliveries = sent.select("receiver", "place", "value").groupBy("receiver")
+        deliveries = with_values(self._needs).select("receiver", "place", "value").groupBy("receiver")
         products = self._blocks.groupBy("block").cogroup(deliveries).applyInArrow(_multiply, "id long, product double")
         if self._loose is None:
             return products

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from courtbook.models import elo
 from courtbook.models.elo import team_elo_ratings
 from courtbook.models.ratings import adjusted_plus_minus, team_strength_ratings, team_win_pagerank
 from tests.comparing import assert_same_rows, defined, keyed, rows_of
@@ -32,7 +33,13 @@ def test_elo_equals_a_replay_in_order(spark, tables, games_per_block):
         ratings[home] += gain
         ratings[away] -= gain
         expected.append({**row, "home_expected": chance, "home_after": ratings[home], "away_after": ratings[away]})
-    assert_same_rows(team_elo_ratings(spark, tables, games_per_block), expected, tolerance=1e-12)
+    assert_same_rows(team_elo_ratings(spark, tables, games_per_block), expected, tolerance=0)
+
+
+def test_elo_replays_each_game_once(spark, odd, monkeypatch):
+    replayed, replay = spark.sparkContext.accumulator(0), elo._replay
+    monkeypatch.setattr(elo, "_replay", lambda games, entries: replayed.add(len(games)) or replay(games, entries))
+    assert team_elo_ratings(spark, odd, games_per_block=20).count() == replayed.value
 
 
 def test_strengths_solve_their_equations(spark, tables):
