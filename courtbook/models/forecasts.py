@@ -6,15 +6,16 @@ writes ``evaluation`` with its error beside that of always predicting the traini
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import facts
 from courtbook.functions.dates import day_number
-from courtbook.functions.expressions import derive, literal_rows, named
+from courtbook.functions.expressions import derive, named
 from courtbook.models.evaluation import report_errors
 from courtbook.sources.folders import replacing
 from courtbook.sources.tables import Data
@@ -59,9 +60,8 @@ def home_win_model(spark: SparkSession, data: Data, output: str | None = None) -
     def loss(chance: str) -> str:
         return f"-ln(if(home_won, {chance}, 1 - {chance}))"
 
-    predictions = scored.withColumn("chances", vector_to_array("probability")).select(
-        "game_id", *named(home_won="label = 1", home_win_probability=short_of_certain(f"round(chances[1], {PLACES})"))
-    )
+    chance = short_of_certain(f"round(prediction, {PLACES})")
+    predictions = scored.select("game_id", *named(home_won="label = 1", home_win_probability=chance))
     baseline = short_of_certain(f"{share}D")
     report_errors(predictions, folder, log_loss=loss("home_win_probability"), baseline_log_loss=loss(baseline))
     return predictions
@@ -88,22 +88,27 @@ def player_points_forecast(spark: SparkSession, data: Data, output: str | None =
 def _fit_and_score(
     rows: DataFrame, key: Sequence[str], label: str, features: Sequence[str], learner: Estimator, folder: str
 ) -> tuple[DataFrame, float]:
-    """Fit on all seasons but the latest; return the latest, scored, and the mean training label."""
+    """Fit on all seasons but the latest; return the latest with its ``prediction``, and the mean training label."""
     spark = rows.sparkSession
     examples, found = materialize_measured(
         rows.selectExpr(*key, "season", f"double({label}) AS label", f"array({', '.join(features)}) AS inputs"),
         latest="coalesce(max(season), 0)",
     )
     training, test = examples.where(f"season < {found['latest']}"), examples.where(f"season = {found['latest']}")
-    mean = training.selectExpr("coalesce(avg(label), 0.5D)").first()[0]
+    mean, varies = training.selectExpr("coalesce(avg(label), 0.5D)", "min(label) < max(label)").first()
 
     def with_features(chosen: DataFrame) -> DataFrame:
         return chosen.withColumn("features", array_to_vector("inputs"))
 
-    # Two neutral examples keep the fit defined for a league in its first season.
-    neutral = [{"label": outcome, "inputs": [0.0] * len(features)} for outcome in (0.0, 1.0)]
-    padding = literal_rows(spark, neutral, "label double, inputs array<double>")
-    model = learner.fit(with_features(training.select(padding.columns).union(padding)))
+    model = learner.fit(with_features(training)) if varies else _constant_model(mean)
     with replacing(spark, f"{folder}/model") as draft:
         model.save(draft)
-    return type(model).load(f"{folder}/model").transform(with_features(test)), mean
+    scored = type(model).load(f"{folder}/model").transform(with_features(test))
+    if "probability" in scored.columns:
+        scored = scored.withColumn("prediction", vector_to_array("probability")[1])
+    return scored, mean
+
+
+def _constant_model(value: float) -> Transformer:
+    """All that a league in its first season, or with only one outcome so far, can teach."""
+    return SQLTransformer(statement=f"SELECT *, {value}D AS prediction FROM __THIS__")

@@ -1,116 +1,187 @@
 """Project careers from those of comparable earlier players.
 
 A career may stop in the tables only because its league's records stop, or because it is still
-running. Such careers look short, and picking the finished ones would favour short careers too. So
-comparables are chosen by how long their league went on, whatever became of them.
+running. Such a career counts for as long as it was observed. From then on its weight passes to the
+comparables that are still observed and playing (Kaplan and Meier 1958; Efron 1967). So every earlier
+season with an observed successor is evidence, and no career looks shorter than it was.
 """
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import facts
 from courtbook.analytics.players import MAIN_MEASURES
-from courtbook.functions.expressions import derive, named
+from courtbook.functions.expressions import derive, named, struct_of, union_all
+from courtbook.operators.joins import skew_join
 from courtbook.operators.linear import standardized
 from courtbook.operators.neighbours import nearest
-from courtbook.sources.tables import Data, read_table
+from courtbook.sources.tables import Data, has_table, read_table
 from courtbook.workspace import materialize, materialize_measured
 
 CAREER_MEASURES = ("seasons", "games", *MAIN_MEASURES)
 RANGE = {"low": 0.1, "median": 0.5, "high": 0.9}
-# Comparables are followed for this many seasons, or as many as leave a choice of this many for each.
-WANTED_FOLLOW_UP, CHOICES_PER_COMPARABLE = 15, 10
+COMPARABLES = 40
 # Stands in for the age at which a player without a birth date began.
 USUAL_FIRST_AGE = 24
 
 # What makes two careers alike so far. Production is per game, since the latest season is still under way.
 _TRAITS = {
     "age": f"coalesce(season - year(birth_date), {USUAL_FIRST_AGE} + season - first_season)",
+    "seasons_played": "sqrt(seasons_so_far)",
     "recent_minutes": "minutes / games",
     **{f"{name}_per_game": f"{name}_so_far / games_so_far" for name in MAIN_MEASURES},
 }
-# In a squared distance this makes age count as much as the other four traits together.
+# In a squared distance this makes age count as much as four other traits.
 AGE_WEIGHT = 2
 
 
-def career_projection(spark: SparkSession, data: Data, as_of_season: int | None = None, k: int = 25) -> DataFrame:
+def career_projection(
+    spark: SparkSession, data: Data, as_of_season: int | None = None, k: int = COMPARABLES
+) -> DataFrame:
     """Each active player's remaining seasons and final totals, as a median with an 80% range.
 
     A player is active if they appear in the latest season. Their comparables are the ``k`` points
-    in earlier careers that were nearest in age, playing time and production. What those players
-    did in later seasons is added to what this one has done.
+    in earlier careers that were nearest in age, experience, playing time and production. What those
+    players did later is added to what this one has done, and will do at the same pace in the rest of
+    the running season. The yearbooks count as well, if the dataset has them.
+
+    ``horizon_seasons`` is the furthest that a comparable was seen to play on, and
+    ``share_beyond_horizon`` the chance of a still longer career. Ends of the range that lie within
+    that top share are lower bounds.
 
     Args:
         as_of_season: Ignore later seasons, to hold a past projection against what happened.
     """
-    games = facts.dated_games(spark, data)
-    if as_of_season is not None:
-        games = games.where(f"season <= {as_of_season}")
-    sums = {name: f"coalesce(sum({name}), 0)" for name in MAIN_MEASURES}
-    follow_up = f"int(least(round(avg(seasons_ahead)), {WANTED_FOLLOW_UP}))"
-    seasons, found = materialize_measured(
-        facts.appearances(spark, data, materialize(_with_seasons_ahead(games)))
-        .groupBy("person_id", "season")
-        .agg(*named(seasons="1L", games="count(*)", minutes="sum(num_minutes)", follow_up=follow_up, **sums)),
-        latest="coalesce(max(season), 0)",
+    seasons, found = materialize_measured(_player_seasons(spark, data, as_of_season), latest="coalesce(max(season), 0)")
+    states = _with_traits(_career_states(seasons), _birth_dates(spark, data))
+    rest = 0.0 if as_of_season is not None else _rest_of_season(facts.dated_games(spark, data), found["latest"])
+    return _project(states.where(f"season = {found['latest']}"), states.where("span > 0 OR has_ended"), k, rest)
+
+
+def career_projection_backtest(spark: SparkSession, data: Data, seasons_back: int = 25) -> DataFrame:
+    """Project careers as of an earlier season, and hold each measure's range against how they ended.
+
+    Only careers whose end is on record are judged. The baseline is that nobody plays again.
+    """
+    seasons, found = materialize_measured(_player_seasons(spark, data, None), latest="coalesce(max(season), 0)")
+    projected = career_projection(spark, data, found["latest"] - seasons_back)
+    truths = {"remaining_seasons": "seasons_left"} | {
+        f"final_{name}": f"{name}_so_far + {name}_left" for name in CAREER_MEASURES[1:]
+    }
+    cases = ", ".join(
+        struct_of(measure=f"'{column}'", truth=truth, left=f"{name}_left", **{end: f"{column}_{end}" for end in RANGE})
+        for name, (column, truth) in zip(CAREER_MEASURES, truths.items())
+    )
+    ended = _career_states(seasons).where("has_ended")
+    judged = projected.join(
+        ended.select("person_id", "season", *(f"{name}_left" for name in CAREER_MEASURES)), ["person_id", "season"]
+    )
+    scores = named(
+        n_careers="count(*)",
+        share_in_range="avg(int(truth BETWEEN low AND high))",
+        absolute_error="avg(abs(truth - median))",
+        baseline_absolute_error="avg(abs(left))",
     )
-    states = _career_states(seasons, read_table(spark, data, "players"))
-    earlier = states.where(f"follow_up >= {_longest_follow_up(seasons, k * CHOICES_PER_COMPARABLE)}")
-    return _project(states.where(f"season = {found['latest']}"), earlier, k)
+    return judged.selectExpr("season", f"inline(array({cases}))").groupBy("season", "measure").agg(*scores)
 
 
-def _with_seasons_ahead(games: DataFrame) -> DataFrame:
-    """Each game's season, and for how many more in a row both of its teams are on record."""
-    recorded = facts.team_results(games).select("team_id", "season").distinct()
-    stretches = derive(recorded, stretch="season - row_number() OVER (PARTITION BY team_id ORDER BY season)")
-    ends = stretches.selectExpr("team_id", "season", "max(season) OVER (PARTITION BY team_id, stretch)")
+def _player_seasons(spark: SparkSession, data: Data, as_of_season: int | None) -> DataFrame:
+    """Each player's totals per season, and whether the next season ``is_recorded`` for their teams."""
+    known = "true" if as_of_season is None else f"season <= {as_of_season}"
+    games = facts.dated_games(spark, data).where(known)
+    recorded = _before_a_recorded_season(facts.team_results(games))
     for side in ("home", "away"):
         key = [f"{side}_team_id", "season"]
-        games = games.join(ends.toDF(*key, f"{side}_last"), key, "left")
-    return games.selectExpr("game_id", "season", "coalesce(least(home_last, away_last) - season, 0) AS seasons_ahead")
+        games = skew_join(games, recorded.toDF(*key, f"{side}_goes_on"), key, "left")
+    games = games.selectExpr("game_id", "season", "(home_goes_on AND away_goes_on) IS TRUE AS goes_on", "1 AS n_games")
+    lines = [facts.appearances(spark, data, materialize(games))]
+    if has_table(spark, data, "archive_seasons"):
+        stints = read_table(spark, data, "archive_seasons").where(known)
+        stints = stints.where("n_games > 0").join(_before_a_recorded_season(stints), ["team_id", "season"], "left")
+        lines.append(derive(stints, goes_on="if(team_id IS NULL, NULL, goes_on IS TRUE)"))
+    totals = named(
+        seasons="1L",
+        games="sum(n_games)",
+        minutes="coalesce(sum(num_minutes), 0)",
+        is_recorded="avg(int(goes_on)) >= 0.5",
+        **{name: f"coalesce(sum({name}), 0)" for name in MAIN_MEASURES},
+    )
+    return union_all(lines).groupBy("person_id", "season").agg(*totals)
+
 
+def _before_a_recorded_season(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("team_id", "season - 1 AS season", "true AS goes_on").distinct()
 
-def _longest_follow_up(seasons: DataFrame, least_choice: int) -> int:
-    """The most seasons, and at least one, for which enough player seasons were followed."""
-    counts = sorted(seasons.where("follow_up > 0").groupBy("follow_up").count().collect(), reverse=True)
-    choices = accumulate(n for _, n in counts)
-    return next((length for (length, _), choice in zip(counts, choices) if choice >= least_choice), 1)
 
+def _birth_dates(spark: SparkSession, data: Data) -> DataFrame:
+    names = ["players", "archive_players"] if has_table(spark, data, "archive_players") else ["players"]
+    people = union_all(read_table(spark, data, name) for name in names)
+    return people.groupBy("person_id").agg(*named(birth_date="min(birth_date)"))
 
-def _career_states(seasons: DataFrame, players: DataFrame) -> DataFrame:
-    """Each career after each of its seasons: what was done, what was left, and its traits."""
+
+def _rest_of_season(games: DataFrame, latest: int) -> float:
+    """How many games earlier seasons still had at the running season's present day, per game played."""
+    days = derive(games, day="datediff(date(game_date), make_date(season, 7, 1))").groupBy("day")
+    counts = days.agg(*named(now=f"count_if(season = {latest})", earlier=f"count_if(season < {latest})")).collect()
+    today = max((row.day for row in counts if row.now), default=366)
+    played = sum(row.earlier for row in counts if row.day <= today)
+    return sum(row.earlier for row in counts if row.day > today) / played if played else 0.0
+
+
+def _career_states(seasons: DataFrame) -> DataFrame:
+    """Each career after each of its seasons: what was done, and what was left in the ``span`` of later years."""
     career, so_far = "OVER (PARTITION BY person_id)", "OVER (PARTITION BY person_id ORDER BY season)"
-    states = derive(
-        seasons.join(players.select("person_id", "birth_date"), "person_id", "left"),
+    return derive(
+        seasons,
         first_season=f"min(season) {career}",
+        span=f"max(season) {career} - season",
+        has_ended=f"max_by(is_recorded, if(is_recorded IS NULL, NULL, season)) {career} IS TRUE",
         **{f"{name}_so_far": f"sum({name}) {so_far}" for name in CAREER_MEASURES},
         **{f"{name}_left": f"sum({name}) {career} - sum({name}) {so_far}" for name in CAREER_MEASURES},
     )
+
+
+def _with_traits(states: DataFrame, birth_dates: DataFrame) -> DataFrame:
     return derive(
-        standardized(derive(states, **_TRAITS), list(_TRAITS)),
+        standardized(derive(states.join(birth_dates, "person_id", "left"), **_TRAITS), list(_TRAITS)),
         owner="person_id",
         tag="season",
         vector=f"transform(vector, (score, place) -> score * if(place = 0, {AGE_WEIGHT}, 1))",
     )
 
 
-def _project(active: DataFrame, earlier: DataFrame, k: int) -> DataFrame:
-    still_to_come = (f"{name}_left" for name in CAREER_MEASURES)
-    futures = earlier.selectExpr("owner AS other_owner", "tag AS other_tag", *still_to_come)
-    outlook = (
-        nearest(active, earlier, k)
-        .join(futures, ["other_owner", "other_tag"])
-        .groupBy("owner")
-        .agg(
-            *named(n_comparables="count(*)", closest_person_id="min_by(other_owner, neighbour_no)"),
-            *named(**{f"more_{name}": f"sort_array(collect_list({name}_left))" for name in CAREER_MEASURES}),
-        )
+def _weighted(comparables: DataFrame) -> DataFrame:
+    """Add each comparable's ``weight``. One that is cut off hands its own to those that outlast it, if any do."""
+    group = "PARTITION BY owner"
+    exits = derive(comparables, exit="2 * span + int(has_ended)")
+    counted = derive(
+        exits,
+        n_comparables=f"count(*) OVER ({group})",
+        n_heirs=f"row_number() OVER ({group} ORDER BY exit DESC, neighbour_no) - 1",
+        hands_on=f"NOT has_ended AND exit < max(exit) OVER ({group})",
     )
+    inherited = f"exp(sum(if(hands_on, ln(1 + 1 / n_heirs), 0)) OVER ({group} ORDER BY n_heirs DESC))"
+    return derive(counted, weight=f"if(hands_on, 0, {inherited} / n_comparables)")
 
-    def more(name: str, share: float) -> str:
-        return f"more_{name}[int({share} * n_comparables)]"
 
+def _project(active: DataFrame, earlier: DataFrame, k: int, rest_of_season: float) -> DataFrame:
+    still_to_come = (f"{name}_left" for name in CAREER_MEASURES)
+    futures = earlier.selectExpr("owner AS other_owner", "tag AS other_tag", "span", "has_ended", *still_to_come)
+    comparables = derive(
+        _weighted(nearest(active, earlier, k).join(futures, ["other_owner", "other_tag"])),
+        **{
+            f"{name}_share": f"round(sum(weight) OVER (PARTITION BY owner ORDER BY {name}_left), 9)"
+            for name in CAREER_MEASURES
+        },
+    )
+    quantiles = {
+        f"more_{name}_{end}": f"min(if({name}_share >= {share}, {name}_left, NULL))"
+        for name in CAREER_MEASURES
+        for end, share in RANGE.items()
+    }
+    outlook = comparables.groupBy("owner").agg(
+        *named(n_comparables="count(*)", closest_person_id="min_by(other_owner, neighbour_no)", **quantiles),
+        *named(horizon_seasons="max(span)", share_beyond_horizon="round(sum(if(has_ended, 0, weight)), 9)"),
+    )
     return active.join(outlook, "owner", "left").selectExpr(
         "person_id",
         "season",
@@ -118,10 +189,12 @@ def _project(active: DataFrame, earlier: DataFrame, k: int) -> DataFrame:
         *(f"{name}_so_far" for name in CAREER_MEASURES),
         "coalesce(n_comparables, 0) AS n_comparables",
         "closest_person_id",
-        *(f"{more('seasons', share)} AS remaining_seasons_{end}" for end, share in RANGE.items()),
+        "horizon_seasons",
+        "share_beyond_horizon",
+        *(f"more_seasons_{end} AS remaining_seasons_{end}" for end in RANGE),
         *(
-            f"{name}_so_far + {more(name, share)} AS final_{name}_{end}"
+            f"{name}_so_far + bigint(round({name} * {rest_of_season}D)) + more_{name}_{end} AS final_{name}_{end}"
             for name in CAREER_MEASURES[1:]
-            for end, share in RANGE.items()
+            for end in RANGE
         ),
     )

@@ -174,11 +174,24 @@ PLAYER_STATISTICS = Table(
     range_key="game_id",
 )
 
+# Yearbooks: season totals of play that has no box scores. A dataset need not have them.
+ARCHIVE_PLAYERS = Table("archive_players", PLAYERS.columns, PLAYERS.key)
+ARCHIVE_SEASONS = Table(
+    "archive_seasons",
+    {
+        "person_id": "bigint",
+        **typed("int", "season stint"),
+        "team_id": "bigint",
+        **typed("int", "n_games num_minutes points rebounds_total assists"),
+    },
+    key=("person_id", "season", "stint"),
+)
+
 # The tables a refresh maintains, in commit order: a table comes after those it points to.
 STORED_TABLES = (PLAYERS, TEAMS, GAMES, TEAM_STATISTICS, PLAYER_STATISTICS)
 DELIVERED_TABLES = (PLAYER_BIOS, TEAM_HISTORIES, LEAGUE_SCHEDULE, ARENAS, COACHES)
 BASE_TABLES = (*STORED_TABLES, *DELIVERED_TABLES)
-TABLES = {table.name: table for table in (*BASE_TABLES, GAME_PAGES, CATALOG_COLUMNS)}
+TABLES = {table.name: table for table in (*BASE_TABLES, GAME_PAGES, CATALOG_COLUMNS, ARCHIVE_PLAYERS, ARCHIVE_SEASONS)}
 
 # For each table, the (table, column) pairs that point to its first column.
 FOREIGN_KEYS = {

@@ -5,8 +5,9 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtbook.functions.expressions import quoted
 from courtbook.schemas import STORED_TABLES, TABLES, Table
-from courtbook.sources.folders import replacing
+from courtbook.sources.folders import Location, replacing
 from courtbook.sources.versioned import RANGE_BYTES, Version, VersionedTable
 from courtbook.workspace import scratch_folder
 
@@ -78,6 +79,35 @@ def read_source(spark: SparkSession, dataset: Dataset, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].ddl).parquet(dataset.path(name))
 
 
+def read_whole_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """Any table of the source as it is now, with all the columns that its files have, declared or not.
+
+    A refresh never sets an undeclared column, so a refreshed table takes those from the source.
+    """
+    dataset, table = as_dataset(data), TABLES.get(name)
+    found = spark.read.parquet(dataset.path(name), mergeSchema=True)
+    if not dataset.warehouse or table not in STORED_TABLES:
+        return found
+    rows = read_table(spark, dataset, name)
+    if undeclared := [quoted(column) for column in found.columns if column not in table.columns]:
+        rows = rows.join(found.select(*table.key, *undeclared), list(table.key), "left")
+    return rows.select(*map(quoted, dict.fromkeys([*found.columns, *table.columns])))
+
+
+def table_names(spark: SparkSession, data: Data) -> list[str]:
+    """The names of all tables in the source, declared or not."""
+    dataset = as_dataset(data)
+    source = Location(spark, dataset.source)
+    if not source.exists():
+        raise FileNotFoundError(dataset.source)
+    files = (name for name in source.names() if name.endswith(".parquet"))
+    return sorted({name.removesuffix(".parquet") for name in files} | dataset.locations.keys())
+
+
+def has_table(spark: SparkSession, data: Data, name: str) -> bool:
+    return Location(spark, as_dataset(data).path(name)).exists()
+
+
 def read_tables(spark: SparkSession, data: Data, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data, name) for name in names}
 

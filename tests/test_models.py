@@ -11,7 +11,7 @@ from courtbook.crosscheck import definition
 from courtbook.models.anomalies import LINE_MEASURES, box_score_anomalies
 from courtbook.models.forecasts import home_win_model, player_points_forecast
 from courtbook.models.imputation import attendance_imputation, position_classifier
-from courtbook.models.projection import career_projection
+from courtbook.models.projection import career_projection, career_projection_backtest
 from courtbook.models.styles import STYLE_MEASURES, player_archetypes, similar_player_seasons
 from tests.building import game, line, write_tables
 from tests.comparing import assert_same_rows, defined, keyed, rows_of, run_sql, tuples
@@ -220,6 +220,36 @@ def test_careers_that_end_with_their_leagues_records_do_not_shorten_a_projection
     assert tuples(projected, "remaining_seasons_median", "final_points_median") == [(9, 50)]
 
 
+@pytest.mark.parametrize(("last_recorded", "share_beyond"), [(1992, 3 / 4), (1993, 0)])
+def test_a_cut_off_career_counts_while_it_was_observed(spark, tmp_path, last_recorded, share_beyond):
+    """Of four careers, one ended after a season, one is cut off after two, and two lasted at least three."""
+    leagues = {10: range(1970, 1972), 20: range(1990, last_recorded + 1), 30: [2024]}
+    careers = [(10, [1970]), (10, [1970, 1971]), *[(20, [1990, 1991, 1992])] * 2, (30, [2024])]
+    source = write_tables(
+        tmp_path,
+        games=[game(year, datetime(year, 12, 1), team, team + 1) for team, years in leagues.items() for year in years],
+        player_statistics=[line(person, year, team) for person, (team, years) in enumerate(careers) for year in years],
+    )
+    [row] = rows_of(career_projection(spark, source, k=4))
+    assert [row[f"remaining_seasons_{end}"] for end in ("low", "median", "high")] == [0, 2, 2]
+    assert (row["n_comparables"], row["horizon_seasons"], row["share_beyond_horizon"]) == (4, 2, share_beyond)
+
+
+def test_the_rest_of_the_running_season_is_added(spark, tmp_path):
+    days = [datetime(2023, 11, 1), datetime(2024, 2, 1), datetime(2024, 4, 1), datetime(2024, 11, 2)]
+    games = [game(n, day) for n, day in enumerate(days)]
+    source = write_tables(tmp_path, games=games, player_statistics=[line(1, 0), line(2, 3)])
+    assert tuples(career_projection(spark, source), "points_so_far", "final_points_median") == [(5, 15)]
+
+
+def test_projections_hold_in_a_forward_test_on_the_yearbooks(spark, small):
+    results = rows_of(career_projection_backtest(spark, small))
+    assert len(results) == 5
+    for row in results:
+        assert 0.72 <= row["share_in_range"] <= 0.92
+        assert row["absolute_error"] < 0.7 * row["baseline_absolute_error"]
+
+
 def test_distinct_players_are_estimated_from_the_stored_sketches(spark, small, tmp_path):
     sql = f"""
         SELECT team_id, season, count(*) AS n, count(DISTINCT person_id) AS n_players
