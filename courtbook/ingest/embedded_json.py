@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from courtbook.functions.expressions import derive, evaluated_once, text_literal
+from courtbook.functions.expressions import derive, evaluated_once, struct_of, text_literal
 
 HTTP_OK = 200
 GAME_PATH = "props.pageProps.game"
@@ -55,7 +55,9 @@ def extract_game(pages: DataFrame, form: dict) -> DataFrame:
     rows = derive(rows, outcome=evaluated_once(outcome))
 
     reshaped = f"try_variant_get(try_parse_json(script), '$.{GAME_PATH}', '{_type(form, ANY)}')"
-    repaired = f"coalesce(from_json(to_json({reshaped}), '{_type(form)}', {_STRICT}), game)"
+    # A key that is repeated anywhere in the script leaves it without a variant.
+    apart = _with_elements(f"from_json(script, '{_page_type(_type(_lists_as_text(form)))}').{GAME_PATH}", form)
+    repaired = f"coalesce(from_json(to_json({reshaped}), '{_type(form)}', {_STRICT}), {apart})"
     game = f"CASE WHEN outcome = 'ok' THEN if(fits, game, {repaired}) END"
     return rows.selectExpr(*carried, "script", "outcome", f"{game} AS game")
 
@@ -75,6 +77,25 @@ def _type(form: Form, leaf: str | None = None) -> str:
     return leaf or form
 
 
+def _lists_as_text(form: Form) -> Form:
+    if isinstance(form, dict):
+        return {name: _lists_as_text(part) for name, part in form.items()}
+    return ["string"] if isinstance(form, list) else form
+
+
+def _with_elements(parsed: str, form: Form) -> str:
+    """Parse each element of a value's lists of text alone, so that a wrong one spoils no other."""
+
+    def rebuilt(value: str, part: Form) -> str:
+        if isinstance(part, list):
+            return f"transform({value}, element -> from_json(element, '{_type(part[0])}', {_STRICT}))"
+        if _lists_as_text(part) == part:
+            return value
+        return struct_of(**{name: rebuilt(f"{value}.{name}", member) for name, member in part.items()})
+
+    return f"transform(array({parsed}), outline -> {rebuilt('outline', form)})[0]"
+
+
 def _page_type(game_type: str) -> str:
     return _type({"props": {"pageProps": {"game": game_type}}})
 

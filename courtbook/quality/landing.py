@@ -1,14 +1,10 @@
 """Audits of what the site delivered: its fields, its time texts, its corrections and its gaps."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from courtbook.functions.expressions import derive, labels_where, named, struct_of
+from courtbook.functions.expressions import derive, evaluated_once, labels_where, named, struct_of, union_all
 from courtbook.ingest import schedule
 from courtbook.ingest.documents import (
     COPIED_MEASURES,
@@ -27,60 +23,68 @@ from courtbook.operators.joins import skew_join
 from courtbook.operators.merge import first_per_key
 from courtbook.schemas import BOX_MEASURES, GAME_PAGES, PLAYER_STATISTICS
 from courtbook.sources.tables import Data, read_table
-from courtbook.workspace import spread
-
-JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+from courtbook.workspace import materialize_measured, spread, switched_on
+
+# Ordinary documents are no deeper than this. The others are walked on in further passes.
+LEVELS_PER_PASS = 6
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 _COUNTS = [name for name in COPIED_MEASURES if BOX_MEASURES[name] == "int"]
 
 
 def document_field_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Every JSON path and type in the landed documents, to notice fields that come, go or change."""
     pages = extract_game(spread(read_table(spark, data, "game_pages")), {"gameId": ANY})
-    fetches = first_per_key(pages.where("outcome = 'ok'"), GAME_PAGES.key, "fetched_at")
-    counted = "run_date date, json_path string, json_type string, n long"
-    seen = fetches.select("run_date", "script").mapInArrow(_count_paths, counted)
-    return seen.groupBy("json_path", "json_type").agg(
-        *named(n_documents="sum(n)", first_run_date="min(run_date)", last_run_date="max(run_date)")
+    with switched_on(spark, REPEATED_KEYS_SETTING):
+        fetches = _path_sets(pages.where("outcome = 'ok'"))
+    seen = fetches.dropDuplicates(list(GAME_PAGES.key)).selectExpr("run_date", "explode(found) AS seen")
+    field = named(json_path="substr(seen, instr(seen, ' ') + 1)", json_type="substring_index(seen, ' ', 1)")
+    return seen.groupBy(*field).agg(
+        *named(n_documents="count(*)", first_run_date="min(run_date)", last_run_date="max(run_date)")
     )
 
 
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and night, the documents with each path and type. No built-in walks to any depth."""
-    for batch in batches:
-        nights = {}
-        for night, script in zip(batch["run_date"].to_pylist(), batch["script"]):
-            document = json.loads(script.as_py())
-            for key in GAME_PATH.split("."):
-                document = document[key]
-            nights.setdefault(night, Counter()).update(_paths(document))
-        rows = [
-            {"run_date": night, "json_path": path, "json_type": JSON_TYPES[kind], "n": n}
-            for night, counts in nights.items()
-            for (path, kind), n in counts.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-
-def _paths(document: dict) -> set[tuple[str, type]]:
-    found, waiting = set(), list(document.items())
-    while waiting:
-        path, value = waiting.pop()
-        kind = type(value)
-        found.add((path, int if kind is float else kind))
-        if kind is dict:
-            waiting += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif kind is list:
-            waiting += [(f"{path}[]", element) for element in value]
-    return found
+def _path_sets(pages: DataFrame) -> DataFrame:
+    """Each page's key, and the distinct types and paths ``found`` in its document. No page is shuffled."""
+    game = _json_value("string(NULL)", f"variant_get(try_parse_json(script), '$.{GAME_PATH}')")
+    walking = pages.select(*GAME_PAGES.key, *named(open=f"array({game})", found="cast(array() AS ARRAY<STRING>)"))
+    walked = []
+    while True:
+        for _ in range(LEVELS_PER_PASS):
+            walking = _one_level_down(walking)
+        reached, deeper = materialize_measured(walking, n="count_if(size(open) > 0)")
+        walked.append(reached.where("size(open) = 0").drop("open"))
+        if not deeper["n"]:
+            return union_all(walked)
+        walking = reached.where("size(open) > 0")
+
+
+def _json_value(path: str, value: str) -> str:
+    """A variant at a path, with its ``members`` if it is an object and its ``elements`` if it is an array."""
+    parts = struct_of(
+        path=path,
+        value="part",
+        members="try_cast(part AS MAP<STRING, VARIANT>)",
+        elements="try_cast(part AS ARRAY<VARIANT>)",
+    )
+    return f"transform(array({value}), part -> {parts})[0]"
+
+
+def _one_level_down(pages: DataFrame) -> DataFrame:
+    """Add the type and path of all that the ``open`` objects and arrays hold to ``found``, and open the next."""
+    member = _json_value("concat_ws('.', parent.path, member.key)", "member.value")
+    element = _json_value("concat(parent.path, '[]')", "element")
+    children = f"""flatten(transform(open, parent -> coalesce(
+        transform(map_entries(parent.members), member -> {member}),
+        transform(parent.elements, element -> {element}),
+        array())))"""
+    kind = """CASE WHEN child.members IS NOT NULL THEN 'object' WHEN child.elements IS NOT NULL THEN 'array'
+        ELSE coalesce(map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')[schema_of_variant(child.value)],
+            'number') END"""
+    return derive(
+        derive(pages, open=evaluated_once(children)),
+        found=f"array_union(found, transform(open, child -> concat({kind}, ' ', child.path)))",
+        open="filter(open, child -> child.members IS NOT NULL OR child.elements IS NOT NULL)",
+    )
 
 
 def parse_minutes_text(spark: SparkSession, data: Data) -> DataFrame:

@@ -6,8 +6,10 @@ import re
 from datetime import datetime
 
 from courtbook.ingest import flatten
-from courtbook.ingest.documents import first_documents, first_successful_fetch, read_pages
-from courtbook.ingest.staging import parts_for
+from courtbook.ingest.documents import first_documents, first_successful_fetch, page_outcomes, read_pages
+from courtbook.ingest.staging import parts_for, validate_batch
+from courtbook.plans.loads import load_player_statistics
+from courtbook.quality.landing import document_field_drift
 from tests.building import document, entry, html, page, script, side, table_frame, write_tables
 from tests.comparing import rows_of, tuples
 
@@ -163,3 +165,26 @@ def test_players_without_statistics_get_a_line_and_those_without_an_id_do_not(sp
     guests = side(2, 90, [entry(21, minutes="34:59"), {"personId": 22}, entry("tbd")])
     lines = flatten.player_statistic_rows(documents_of(spark, document(1, {"teamId": 1, "score": 100}, guests)))
     assert tuples(lines, "person_id", "team_id", "num_minutes", "points") == [(21, 2, 34, 10), (22, 2, None, None)]
+
+
+def test_a_repeated_key_and_a_stray_roster_element_lose_no_player(spark, tmp_path):
+    home = side(1, 100, [entry(11), "n/a", entry(12, assists={}), entry(13)])
+    content = '{"build": 1, "build": 2, ' + script(document(1, home))[1:]
+    source = write_tables(tmp_path, game_pages=[page(1, html=tagged(content))])
+    assert tuples(page_outcomes(spark, source), "outcome", "roster_entries") == [("ok", 5)]
+    loaded = tuples(load_player_statistics(spark, source), "person_id", "points")
+    assert loaded == [(11, 10), (12, 10), (13, 10), (21, 10)]
+    assert tuples(validate_batch(spark, source), "violation", "n_rows") == [("no_person_id", 1)]
+
+
+def test_field_drift_follows_any_depth_and_takes_the_last_of_a_repeated_key(spark, tmp_path):
+    game = '{"a b": 1, "a b": "[1]", "": {"x": null}, "deep": ' + "[" * 14 + "true, 1.5" + "]" * 14 + "}"
+    fetch = page(1, html=tagged(script("GAME").replace('"GAME"', game)))
+    found = document_field_drift(spark, write_tables(tmp_path, game_pages=[fetch, fetch]))
+    assert tuples(found, "json_path", "json_type", "n_documents") == [
+        ("", "object", 1),
+        (".x", "null", 1),
+        ("a b", "string", 1),
+        *(("deep" + "[]" * depth, "array", 1) for depth in range(14)),
+        *(("deep" + "[]" * 14, kind, 1) for kind in ("boolean", "number")),
+    ]

@@ -4,16 +4,21 @@ import re
 
 import pytest
 
+from courtbook import workspace
+from courtbook.analytics.careers import player_rolling_form
 from courtbook.analytics.players import player_season_stats, season_leaders
 from courtbook.ingest.documents import first_documents
 from courtbook.ingest.schedule import wanted_games
 from courtbook.ingest.staging import parts_for
+from courtbook.operators import sequences
 from courtbook.operators.joins import skew_join
+from courtbook.operators.sparse import SparseMatrix
 from courtbook.plans.views import detailed_player_stats
 from courtbook.quality.box_scores import stat_line_violations
+from courtbook.quality.landing import document_field_drift
 from courtbook.sources.sql_writer import insert_statements
-from courtbook.sources.tables import read_table
-from tests.building import NIGHT
+from courtbook.sources.tables import Dataset, read_table
+from tests.building import NIGHT, land, page
 
 
 @pytest.fixture
@@ -72,3 +77,33 @@ def test_reports_read_only_their_columns_and_rows(spark, tiny, plan):
 
 def test_leaders_are_cut_down_before_the_shuffle(spark, tiny, plan):
     assert re.search(r"rank\(.*\), 10, Partial", plan(season_leaders(spark, tiny)))
+
+
+@pytest.fixture
+def stored_plans(plan, monkeypatch) -> list[str]:
+    """The plans of the intermediate tables that a job writes."""
+    plans, materialize = [], workspace.materialize
+    for module in (workspace, sequences):
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(plan(rows)) or materialize(rows))
+    return plans
+
+
+def test_rolling_form_scans_the_player_lines_once(spark, tiny, plan, stored_plans):
+    text = plan(player_rolling_form(spark, tiny)) + "".join(stored_plans)
+    assert text.count("player_statistics.parquet") == 1
+
+
+def test_field_drift_stays_in_the_jvm_and_shuffles_no_script(spark, empty, tmp_path, plan, stored_plans):
+    for game_id in range(spark.sparkContext.defaultParallelism):
+        land(tmp_path, "game_pages", [page(game_id)])
+    counting = plan(document_field_drift(spark, Dataset(empty, locations={"game_pages": str(tmp_path)})))
+    assert not re.search("Exchange|Python|Arrow", "".join(stored_plans))
+    assert not re.search("script|html|Python|Arrow", counting)
+
+
+def test_a_sparse_product_moves_only_the_vector(spark):
+    terms = spark.range(100).selectExpr("0L AS neighbourhood", "id DIV 4 AS row_id", "id % 7 AS id", "1D AS weight")
+    with SparseMatrix(terms) as matrix:
+        product = matrix.gram_product(spark.range(7).selectExpr("id", "1D AS value"))
+        above_the_blocks = product._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")
+    assert above_the_blocks[1] and "Exchange" not in above_the_blocks[0]
