@@ -1,6 +1,8 @@
 """Calendar arithmetic on wall-clock times. Nothing here depends on the session's time zone."""
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# An instant needs its offset, or the hour that repeats in autumn would be ambiguous.
+INSTANT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxxxx"
 
 
 def season_of(time: str) -> str:

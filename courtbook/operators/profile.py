@@ -27,7 +27,8 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
         listed = {family: [] for family in cells}
         for name, kind in rows.dtypes:
             family = _FAMILIES.get(kind, "STRING")
-            listed[family].append(struct_of(column_no=str(len(columns)), value=f"cast({quoted(name)} AS {family})"))
+            value = f"unix_micros({quoted(name)})" if kind == "timestamp" else quoted(name)
+            listed[family].append(struct_of(column_no=str(len(columns)), value=f"cast({value} AS {family})"))
             columns.append({"column_no": len(columns), "table_name": table_name, "column_name": name, "kind": kind})
         for family, values in listed.items():
             if values:

@@ -1,7 +1,7 @@
 """Joins and splits along time."""
 
 import calendar
-from datetime import datetime
+from datetime import MINYEAR, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,22 +38,25 @@ def time_bounds(rows: DataFrame, column: str) -> DataFrame:
     return rows.agg(*named(oldest=f"min({column})", newest=f"max({column})"))
 
 
-def slice_bounds(oldest: datetime, newest: datetime, years: int) -> list[tuple[datetime, datetime]]:
+def slice_bounds(oldest: datetime, newest: datetime, years: int) -> list[tuple[datetime | None, datetime]]:
     """Slices ``(lower, upper]`` that step back from the newest time until they cover the oldest.
 
     Each step starts from the one before, so a 29 February that became the 28th stays the 28th.
+    A slice that reaches back past the calendar's first year has no lower bound.
     """
     if years < 1:
         raise ValueError("A slice must span at least one year")
     edges = [newest]
     while edges[-1] >= oldest:
         upper = edges[-1]
+        if upper.year - years < MINYEAR:
+            return list(zip([*edges[1:], None], edges))
         last_day = calendar.monthrange(upper.year - years, upper.month)[1]
         edges.append(upper.replace(year=upper.year - years, day=min(upper.day, last_day)))
     return list(zip(edges[1:], edges))
 
 
-def slice_number(column: str, bounds: list[tuple[datetime, datetime]]) -> str:
+def slice_number(column: str, bounds: list[tuple[datetime | None, datetime]]) -> str:
     """SQL for the place in ``bounds`` of the slice that holds a time."""
-    passed = (f"cast({column} <= TIMESTAMP_NTZ '{lower}' AS INT)" for lower, _ in bounds)
+    passed = (f"cast({column} <= TIMESTAMP_NTZ '{lower}' AS INT)" for lower, _ in bounds if lower)
     return " + ".join(["0", *passed])

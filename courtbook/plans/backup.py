@@ -5,65 +5,104 @@ in name order, make one script.
 """
 
 import logging
+import re
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from courtbook.functions.expressions import derive, named, text_literal, union_all
+from courtbook.functions.expressions import derive, named, quoted, text_literal, union_all
 from courtbook.operators.profile import column_profiles
 from courtbook.schemas import BASE_TABLES, Table
 from courtbook.sources import sql_reader, sql_writer
-from courtbook.sources.folders import Location
-from courtbook.sources.tables import Data, pinned, read_table, write_result
+from courtbook.sources.folders import Location, replacing
+from courtbook.sources.tables import Data, pinned, read_table, read_whole_table, table_names, write_result
 from courtbook.workspace import run_each, run_together, scratch_folder
 
 log = logging.getLogger(__name__)
 
 SCHEMA_FOLDER = "00_schema"
-TABLE_FOLDERS = {table.name: f"{place:02d}_{table.name}" for place, table in enumerate(BASE_TABLES, start=1)}
-STATEMENTS_PER_FILE = 50_000
+# A file is read back whole, so only a single statement may take it beyond this.
+FILE_BYTES = 32 << 20
+# No number, date or time is spelled longer than this, its separator included.
+LONGEST_LITERAL = 44
 
 
-def write_dump(spark: SparkSession, data: Data, output: str, statements_per_file: int = STATEMENTS_PER_FILE) -> None:
-    """Write a dump in place of the earlier one. A failed write raises and leaves the earlier one whole."""
-    state = pinned(spark, data)
+def write_dump(
+    spark: SparkSession, data: Data, output: str, file_bytes: int = FILE_BYTES, shelf: Location | None = None
+) -> None:
+    """Dump the base tables, and all others that both the catalog and the source have, with all their columns.
 
-    def write(statements: DataFrame, folder: str) -> None:
-        writer = statements.select("statement").write.option("maxRecordsPerFile", statements_per_file)
-        writer.text(f"{draft.path}/{folder}")
-        log.info("Dumped %s", folder)
-
-    def write_table(name: str) -> None:
-        write(sql_writer.insert_statements(read_table(spark, state, name), name), TABLE_FOLDERS[name])
+    A table is defined as in the catalog, unless that lists other columns than the table has.
+    """
+    state, catalog = pinned(spark, data), read_table(spark, data, "catalog_columns")
+    own = (catalog.object_type == sql_writer.USER_TABLE) & (catalog.schema_name == sql_writer.DEFAULT_SCHEMA)
+    present = catalog.where(own & catalog.object_name.isin(table_names(spark, state))).groupBy("object_name")
+    in_order = "sort_array(collect_set(struct(column_no, column_name))).column_name"
+    listed = dict(present.agg(*named(column_names=in_order)).collect())
+    names = list(dict.fromkeys([*(table.name for table in BASE_TABLES), *sorted(listed)]))
+    tables = dict(zip(names, run_each(spark, partial(read_whole_table, spark, state), names)))
+    outgrown = {name: rows for name, rows in tables.items() if rows.columns != listed.get(name)}
+    current = catalog.where(~(own & catalog.object_name.isin(list(outgrown))))
+    dump_tables(tables, current.unionByName(sql_writer.catalog_of(spark, outgrown)), output, file_bytes, shelf)
+
+
+def dump_tables(
+    tables: Mapping[str, DataFrame],
+    catalog: DataFrame,
+    output: str,
+    file_bytes: int = FILE_BYTES,
+    shelf: Location | None = None,
+) -> None:
+    """Write a dump and swap it in whole for the earlier one. A failed write raises and changes nothing."""
+    spark = catalog.sparkSession
+    if foreign := [name for name in Location(spark, output).names() if not re.match(r"\d+_", name)]:
+        raise FileExistsError(f"A dump takes a folder of its own, but {output} holds {foreign[0]}")
+
+    def write_table(place: int, name: str) -> None:
+        per_file = max(file_bytes // _longest_statement(tables[name], name), 1)
+        writer = sql_writer.insert_statements(tables[name], name).write.option("maxRecordsPerFile", per_file)
+        writer.text(f"{draft}/{place:02d}_{name}")
+        log.info("Dumped %s", name)
 
     def write_schema() -> None:
-        write(ddl_from_catalog(spark, data).orderBy("schema_name", "object_name"), SCHEMA_FOLDER)
+        definitions = sql_writer.create_statements(catalog).orderBy("schema_name", "object_name")
+        definitions.select("statement").write.text(f"{draft}/{SCHEMA_FOLDER}")
+
+    with replacing(spark, output, shelf) as draft:
+        run_together(spark, write_schema, *(partial(write_table, *entry) for entry in enumerate(tables, start=1)))
+
+
+def _longest_statement(rows: DataFrame, name: str) -> int:
+    """A bound on the bytes of a table's statements, even if all its text is quotes."""
+    texts = [f"coalesce(octet_length({quoted(column)}), 0L)" for column, kind in rows.dtypes if kind == "string"]
+    text_bytes = rows.selectExpr(f"coalesce(max({' + '.join(texts)}), 0)").first()[0] if texts else 0
+    return len(sql_writer.insert_prefix(name).encode()) + LONGEST_LITERAL * len(rows.columns) + 2 * text_bytes
+
 
-    dump = Location(spark, output)
-    with dump.temporary_child() as draft:
-        run_together(spark, write_schema, *(partial(write_table, name) for name in TABLE_FOLDERS))
-        for name in (SCHEMA_FOLDER, *TABLE_FOLDERS.values()):
-            dump.install(name, draft)
+def table_folders(spark: SparkSession, dump: str) -> dict[str, str]:
+    """The folder of each table in a dump."""
+    return {name.partition("_")[2]: f"{dump}/{name}" for name in Location(spark, dump).names() if name != SCHEMA_FOLDER}
 
 
-def dumped_statements(spark: SparkSession, dump: str, table_name: str) -> DataFrame:
-    return sql_reader.read_statements(spark, f"{dump}/{TABLE_FOLDERS[table_name]}")
+def dumped_statements(spark: SparkSession, dump: str) -> dict[str, DataFrame]:
+    return {name: sql_reader.read_statements(spark, folder) for name, folder in table_folders(spark, dump).items()}
 
 
 def restore_dump(spark: SparkSession, dump: str, output: str) -> Mapping[str, DataFrame]:
     """Rebuild the dumped tables as ``<output>/<table>.parquet`` from the dump's files alone.
 
-    Statements that cannot be read go to ``<output>/quarantine.parquet`` with their file and fault.
+    Statements that cannot be read go to ``<output>/quarantine.parquet`` with their file and fault,
+    or to ``_quarantine`` beside it if a table has that name.
     """
     definitions = sql_reader.read_statements(spark, f"{dump}/{SCHEMA_FOLDER}")
-    folders = {name.partition("_")[2]: name for name in Location(spark, dump).names() if name != SCHEMA_FOLDER}
+    folders = table_folders(spark, dump)
     tables = _declared_tables(definitions, list(folders))
     faults = [derive(definitions.where("NOT startswith(statement, 'CREATE TABLE ')"), fault="'not_a_definition'")]
 
     def restore(name: str) -> DataFrame | None:
         """Write one table and return its faulty statements, if it has any."""
-        statements = sql_reader.read_statements(spark, f"{dump}/{folders[name]}")
+        statements = sql_reader.read_statements(spark, folders[name])
         if name not in tables:
             return derive(statements, fault="'undefined_table'")
         rows, seen = sql_reader.inserted_rows(statements, tables[name]), Observation()
@@ -72,7 +111,7 @@ def restore_dump(spark: SparkSession, dump: str, output: str) -> Mapping[str, Da
         return rows.where("fault IS NOT NULL").drop("row") if seen.get["n_faults"] else None
 
     faults += filter(None, run_each(spark, restore, folders))
-    write_result(union_all(faults), output, "quarantine")
+    write_result(union_all(faults), f"{output}/_quarantine" if "quarantine" in tables else output, "quarantine")
     return {name: spark.read.schema(table.ddl).parquet(f"{output}/{name}.parquet") for name, table in tables.items()}
 
 
@@ -94,8 +133,8 @@ def sql_dump(spark: SparkSession, data: Data, output: str | None = None) -> Data
     dump = output or scratch_folder(spark, "dump")
     write_dump(spark, data, dump)
     return union_all(
-        dumped_statements(spark, dump, name).selectExpr(f"'{name}' AS table_name", "statement")
-        for name in TABLE_FOLDERS
+        statements.selectExpr(f"{text_literal(name)} AS table_name", "statement")
+        for name, statements in dumped_statements(spark, dump).items()
     )
 
 

@@ -8,7 +8,7 @@ from courtbook.functions.expressions import union_all
 from courtbook.plans.refresh import STORED_NAMES, RefreshError, control_totals, refresh
 from courtbook.schemas import TEAM_STATISTICS, Table
 from courtbook.sources.tables import Data, Dataset, read_tables, writable
-from courtbook.sources.versioned import VersionedTable
+from courtbook.sources.versioned import Version, VersionedTable
 
 
 class FailingTable(VersionedTable):
@@ -18,6 +18,10 @@ class FailingTable(VersionedTable):
         outage = f"raise_error(concat('Rehearsed outage at key ', {self.table.range_key})) IS NULL"
         super().write(rows.where(outage), bounds, path)
 
+    def commit(self, version: Version | None) -> None:
+        """The outage also stops a night that has no row to write."""
+        raise OSError(f"Rehearsed outage of {self.folder}")
+
 
 class DatasetWithOutage(Dataset):
     """A dataset whose team statistics cannot be written."""

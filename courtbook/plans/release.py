@@ -9,15 +9,12 @@ from courtbook.ingest.schedule import NIGHTLY_MODE
 from courtbook.plans import backup, publish
 from courtbook.plans.refresh import refresh
 from courtbook.schemas import PLAYER_STATISTICS
+from courtbook.sources.folders import Location
 from courtbook.sources.sql_reader import inserted_rows
 from courtbook.sources.tables import Data, pinned, writable
 from courtbook.workspace import scratch_folder
 
 
-class ExportError(RuntimeError):
-    """Some CSV exports failed; the others are written."""
-
-
 def refresh_then_publish(
     spark: SparkSession,
     data: Data,
@@ -33,15 +30,13 @@ def refresh_then_publish(
     dataset = writable(spark, data)
     folder = output or scratch_folder(spark, "release")
     refresh(spark, dataset, as_of, mode)
-    state = pinned(spark, dataset)
-    backup.write_dump(spark, state, f"{folder}/sql")
-    manifest = publish.write_exports(spark, state, f"{folder}/csv")
-    if failed := [entry["export_name"] for entry in manifest if entry["status"] == publish.FAILED]:
-        raise ExportError(f"Failed exports: {', '.join(failed)}")
+    state, shelf = pinned(spark, dataset), Location(spark, folder).shelf_beside()
+    backup.write_dump(spark, state, f"{folder}/sql", shelf=shelf)
+    manifest = publish.write_exports(spark, state, f"{folder}/csv", shelf)
+    publish.require_success(manifest)
 
     records = {}
-    for name in backup.TABLE_FOLDERS:
-        statements = backup.dumped_statements(spark, f"{folder}/sql", name)
+    for name, statements in backup.dumped_statements(spark, f"{folder}/sql").items():
         if name == PLAYER_STATISTICS.name:
             statements = inserted_rows(statements, PLAYER_STATISTICS).select("row.points")
         records["sql", name] = statements

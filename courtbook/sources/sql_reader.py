@@ -22,6 +22,7 @@ SPARK_TYPES = {
     "date": "date",
     "datetime": "timestamp_ntz",
     "datetime2": "timestamp_ntz",
+    "datetimeoffset": "timestamp",
 }
 
 _NAME = r"\[((?:[^\]]|\]\])*)\]"
@@ -46,7 +47,7 @@ def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     """The ``statement``s in a folder of SQL files, with the ``file`` of each.
 
     Quoted text may hold line breaks and what looks like SQL, so a file can only be cut from its
-    start. Files are the unit of parallel work, and the dump bounds their size.
+    start. Files are the unit of parallel work, and the dump bounds their bytes.
     """
     statements = f"explode(regexp_extract_all(value, {text_literal(_STATEMENT)}, 0)) AS statement"
     return spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_path AS file", statements)
@@ -89,7 +90,7 @@ def inserted_rows(statements: DataFrame, table: Table, schema_name: str = DEFAUL
 
 
 def _value(literal: str, kind: str) -> str:
-    if kind not in ("string", "date", "timestamp_ntz"):
+    if kind not in ("string", "date", "timestamp_ntz", "timestamp"):
         return f"try_cast(nullif({literal}, 'NULL') AS {kind})"
     text = rf"replace(substr({literal}, 2, length({literal}) - 2), '\'\'', '\'')"
     return rf"try_cast(if(startswith({literal}, '\''), {text}, NULL) AS {kind})"

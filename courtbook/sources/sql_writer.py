@@ -1,9 +1,12 @@
 """Render tables as T-SQL text: ``CREATE TABLE`` from a catalog and one ``INSERT`` per row."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from courtbook.functions.expressions import derive, named, quoted, text_literal
+from courtbook.functions.dates import INSTANT_FORMAT
+from courtbook.functions.expressions import derive, literal_rows, named, quoted, text_literal
 from courtbook.schemas import CATALOG_COLUMNS
 
 DEFAULT_SCHEMA = "dbo"
@@ -11,6 +14,21 @@ USER_TABLE = "U"
 # The catalog gives lengths in bytes, two for each character of the national types.
 UNLIMITED_LENGTH = -1
 BYTES_PER_CHARACTER = {"char": 1, "varchar": 1, "nchar": 2, "nvarchar": 2}
+# The T-SQL type for each Spark type that has one.
+DATABASE_TYPES = {
+    T.ByteType: "smallint",
+    T.ShortType: "smallint",
+    T.IntegerType: "int",
+    T.LongType: "bigint",
+    T.FloatType: "real",
+    T.DoubleType: "float",
+    T.DecimalType: "decimal",
+    T.BooleanType: "bit",
+    T.DateType: "date",
+    T.TimestampNTZType: "datetime2",
+    T.TimestampType: "datetimeoffset",
+    T.StringType: "nvarchar",
+}
 
 
 def flat_catalog(objects: DataFrame, columns: DataFrame, types: DataFrame) -> DataFrame:
@@ -25,6 +43,32 @@ def flat_catalog(objects: DataFrame, columns: DataFrame, types: DataFrame) -> Da
     )
 
 
+def catalog_of(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Make ``catalog_columns`` from the schemas of frames. Its object ids are negative, unlike a database's."""
+    columns = []
+    for number, (name, rows) in enumerate(tables.items(), start=1):
+        for column_no, field in enumerate(rows.schema, start=1):
+            if type(field.dataType) not in DATABASE_TYPES:
+                raise TypeError(f"{name}.{field.name} is a {field.dataType.simpleString()}, which SQL text cannot hold")
+            columns.append(
+                {
+                    "object_id": -number,
+                    "schema_name": DEFAULT_SCHEMA,
+                    "object_name": name,
+                    "object_type": USER_TABLE,
+                    "column_no": column_no,
+                    "column_name": field.name,
+                    "type_name": DATABASE_TYPES[type(field.dataType)],
+                    "max_length": UNLIMITED_LENGTH,
+                    "num_precision": getattr(field.dataType, "precision", 0),
+                    "num_scale": getattr(field.dataType, "scale", 0),
+                    "is_nullable": True,
+                    "is_identity": False,
+                }
+            )
+    return literal_rows(spark, columns, CATALOG_COLUMNS.ddl)
+
+
 def create_statements(catalog: DataFrame) -> DataFrame:
     """One ``statement`` per user table of a catalog with one row per column."""
 
@@ -72,7 +116,9 @@ def sql_literal(value: str, kind: T.DataType) -> str:
         spelled = f"if(abs({value}) < double('infinity'), string({value}), NULL)"
     elif isinstance(kind, T.NumericType):
         spelled = f"string({value})"
-    elif isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
+    elif isinstance(kind, T.TimestampType):
+        spelled = rf"concat('\'', date_format({value}, '{INSTANT_FORMAT}'), '\'')"
+    elif isinstance(kind, T.TimestampNTZType):
         padded = f"if(contains(string({value}), '.'), rpad(string({value}), 26, '0'), string({value}))"
         spelled = rf"concat('\'', {padded}, '\'')"
     else:

@@ -103,8 +103,10 @@ class VersionedTable:
             placed = gathered.sortWithinPartitions("key_range", F.expr(self.table.range_key))
         placed.write.partitionBy("key_range").parquet(path)
 
-    def commit(self, version: Version) -> None:
-        self._versions.add_next_json(asdict(version), version.number)
+    def commit(self, version: Version | None) -> None:
+        """Make a prepared version the current one. None leaves the table as it is."""
+        if version:
+            self._versions.add_next_json(asdict(version), version.number)
 
     def upsert(self, batch: DataFrame) -> None:
         """Replace or add one row per key of the batch."""

@@ -6,17 +6,21 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from courtbook.plans.backup import TABLE_FOLDERS, restore_dump, sql_dump, write_dump
+from courtbook.plans.backup import restore_dump, sql_dump, table_folders, write_dump
+from courtbook.plans.publish import export_one
+from courtbook.plans.refresh import refresh
 from courtbook.plans.transfers import database_batch_load, import_table
 from courtbook.schemas import BASE_TABLES
 from courtbook.sources import database as jdbc
 from courtbook.sources.sql_reader import declared_table
 from courtbook.sources.sql_writer import create_statements, flat_catalog, insert_statements
 from courtbook.sources.tables import Dataset, read_table
-from tests.building import catalog_column, frame, table_frame
+from tests.building import arrow_table, catalog, catalog_column, frame, listing, page, table_frame, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql, tuples
 
 
@@ -37,14 +41,14 @@ def test_how_values_are_spelled(spark):
 
 
 def test_a_definition_is_folded_from_the_catalog_and_read_back(spark):
-    catalog = [
+    listed = [
         catalog_column(1, "fees", 10, "fee [net]", "numeric"),
         catalog_column(1, "fees", 1, "id", "int", is_nullable=False, is_identity=True),
         catalog_column(1, "fees", 2, "Role Code", "nchar", max_length=7),
         catalog_column(1, "fees", 3, "remarks", "varchar"),
         catalog_column(2, "a_view", 1, "id", "int", object_type="V"),
     ]
-    [(statement,)] = tuples(create_statements(table_frame(spark, "catalog_columns", catalog)), "statement")
+    [(statement,)] = tuples(create_statements(table_frame(spark, "catalog_columns", listed)), "statement")
     assert statement == (
         "CREATE TABLE [dbo].[fees] (\n    [id] [int] NOT NULL IDENTITY(1,1),\n    [Role Code] [nchar](3) NULL,"
         "\n    [remarks] [varchar](MAX) NULL,\n    [fee [net]]] [numeric](6,3) NULL\n);"
@@ -84,7 +88,7 @@ def test_another_database_can_run_the_dump(spark, odd, tiny, tmp_path):
 
 
 def test_a_restore_gives_every_row_back_and_sets_damage_aside(spark, odd, tmp_path: Path):
-    write_dump(spark, odd, str(tmp_path / "dump"), statements_per_file=300)
+    write_dump(spark, odd, str(tmp_path / "dump"), file_bytes=300_000)
     # Made-up damage: all but the last of these statements are broken on purpose.
     damaged = {
         "INSERT INTO [dbo].[coaches] VALUES (70, 'cut off": "not_an_insert",
@@ -94,7 +98,8 @@ def test_a_restore_gives_every_row_back_and_sets_damage_aside(spark, odd, tmp_pa
         "DROP TABLE [dbo].[coaches];": "not_an_insert",
     }
     sound = "INSERT INTO [dbo].[coaches] VALUES (73, 'a', '', NULL);"
-    (tmp_path / "dump" / TABLE_FOLDERS["coaches"] / "part-extra.txt").write_text("\n".join([*damaged, sound]))
+    coaches = table_folders(spark, str(tmp_path / "dump"))["coaches"]
+    Path(coaches, "part-extra.txt").write_text("\n".join([*damaged, sound]))
 
     restored = restore_dump(spark, str(tmp_path / "dump"), str(tmp_path / "restored"))
     extra = {"coaches": [{"coach_id": 73, "first_name": "a", "last_name": "", "birth_date": None}]}
@@ -114,6 +119,36 @@ def test_a_failed_dump_raises_and_leaves_the_earlier_one_whole(spark, odd, tmp_p
     assert sorted(tmp_path.rglob("*")) == earlier
 
 
+def test_an_added_column_and_an_eleventh_table_survive_refresh_export_dump_and_restore(spark, tmp_path):
+    listed = [*catalog(), catalog_column(99, "fees", 1, "fee", "bigint")]
+    source = write_tables(tmp_path / "in", catalog_columns=listed, league_schedule=[listing(1)], game_pages=[page(1)])
+    pq.write_table(pa.table({"fee": [3, 3]}), f"{source}/fees.parquet")
+    for name, row in {"coaches": {"coach_id": 1}, "players": {"person_id": 11}}.items():
+        pq.write_table(arrow_table(name, [row]).append_column("nick name", [["Doc"]]), f"{source}/{name}.parquet")
+    dataset = Dataset(source, str(tmp_path / "warehouse"))
+    refresh(spark, dataset)
+
+    write_dump(spark, dataset, str(tmp_path / "dump"))
+    restored = restore_dump(spark, str(tmp_path / "dump"), str(tmp_path / "restored"))
+    for read in (restored.get, lambda name: export_one(spark, dataset, name)):
+        assert tuples(read("fees")) == [(3,), (3,)]
+        assert tuples(read("coaches")) == [(1, None, None, None, "Doc")]
+        assert tuples(read("players"), "last_name", "nick name") == [("Player11", "Doc"), ("Player21", None)]
+
+
+def test_dump_files_are_bounded_by_bytes(spark, tmp_path):
+    source = write_tables(tmp_path / "source", arenas=[{"arena_id": n, "notes": "'" * 3000} for n in range(40)])
+    write_dump(spark, source, str(tmp_path / "dump"), file_bytes=20_000)
+    sizes = [path.stat().st_size for path in (tmp_path / "dump").glob("*_arenas/part-*")]
+    assert max(sizes) <= 20_000 and sum(sizes) > 40 * 6000
+
+
+def test_a_dump_does_not_take_over_a_folder_with_other_files(spark, empty, tmp_path):
+    (tmp_path / "LICENSE").touch()
+    with pytest.raises(FileExistsError):
+        write_dump(spark, empty, str(tmp_path))
+
+
 @pytest.fixture
 def database(spark):
     with jdbc.embedded_database(spark) as embedded:
@@ -145,3 +180,10 @@ def test_a_task_that_commits_twice_leaves_no_double_rows(spark, database, monkey
 
     monkeypatch.setattr(jdbc, "_send", send_some_twice)
     assert jdbc.create_table(spark.range(10), database, "numbers") == database.count(spark, "numbers") == 10
+
+
+def test_chunks_have_the_size_asked_for_and_few_readers(spark, database):
+    jdbc.create_table(spark.range(200), database, "numbers")
+    rows = jdbc.read_chunks(spark, jdbc.Database(database.url, readers=3), "numbers", "id", chunk_rows=5)
+    assert "numPartitions=41" in rows._jdf.queryExecution().sparkPlan().toString()
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (3, 200)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from courtbook.operators.temporal import slice_bounds
-from courtbook.plans import views
+from courtbook.plans import archives, views
 from courtbook.plans.archives import publish_seasons, republish_changed_seasons, time_slices
 from courtbook.plans.publish import publish_dataset
 from courtbook.plans.recovery import DatasetWithOutage
@@ -76,7 +76,8 @@ def test_publishing_again_replaces_the_files_and_one_failure_stops_nothing(spark
     assert not list((output / "arenas").iterdir())
     assert (output / "LICENSE").exists()
     assert len(records(output / "coaches")) == first["coaches"]["n_rows"]
-    [earlier] = output.glob("_superseded/*/arenas")
+    assert list(output.rglob("*.csv")) and all(path.parent.parent == output for path in output.rglob("*.csv"))
+    [earlier] = Path(f"{output}_superseded").glob("*/arenas")
     assert len(records(earlier)) == first["arenas"]["n_rows"]
     for name, entry in second.items():
         assert entry == first[name]
@@ -93,7 +94,7 @@ def test_the_views_are_offered_to_sql(spark, odd):
     assert spark.sql("SELECT * FROM game_teams").count() == spark.table("detailed_games").count() > 0
 
 
-def test_only_changed_seasons_are_rewritten(spark, tmp_path):
+def test_only_changed_seasons_are_rewritten(spark, tmp_path, monkeypatch):
     """The refresh moves game 1 out of 2010, renames a player who also played in 2000, and leaves 1990 alone."""
     source = write_tables(
         tmp_path / "source",
@@ -107,6 +108,8 @@ def test_only_changed_seasons_are_rewritten(spark, tmp_path):
     dataset, folder = Dataset(source, str(tmp_path / "warehouse")), tmp_path / "public" / "player_statistics"
     publish_seasons(spark, dataset, str(folder.parent))
     untouched = sorted((folder / "season=1990").iterdir())
+    built, fingerprints = [], archives._fingerprints
+    monkeypatch.setattr(archives, "_fingerprints", lambda view: built.append(fingerprints(view)) or built[-1])
 
     assert tuples(republish_changed_seasons(spark, dataset, str(folder.parent))) == [
         (1990, 2, 2, 0, 0, False),
@@ -115,6 +118,7 @@ def test_only_changed_seasons_are_rewritten(spark, tmp_path):
         (2024, 0, 4, 4, 0, True),
     ]
     assert sorted((folder / "season=1990").iterdir()) == untouched
+    assert [set(seasons) for seasons in built] == [{2000, 2024}]
     write_csv(views.detailed_player_stats(spark, dataset), str(tmp_path / "whole"))
     assert_same_rows(
         [row for season in folder.glob("season=*") for row in records(season)], records(tmp_path / "whole")
@@ -150,6 +154,13 @@ def test_a_game_on_a_bound_falls_in_the_older_slice(spark, tmp_path):
     assert_newest_first(pq.read_table(tmp_path / "player_statistics" / "slice_no=0").to_pylist())
 
 
+def test_a_slice_may_reach_back_past_the_first_year(spark, tmp_path):
+    games = [game(1, datetime(1, 1, 1)), game(2, datetime(2024, 1, 1))]
+    source = write_tables(tmp_path, games=games, team_histories=[history(1, first=1), history(2, first=1)])
+    slices = time_slices(spark, source, years=1500)
+    assert tuples(slices, "slice_no", "lower_bound", "game_rows") == [(0, datetime(524, 1, 1), 1), (1, None, 1)]
+
+
 def test_a_release_shows_the_refreshed_tables_and_waits_for_a_good_refresh(spark, odd, tmp_path):
     dataset, output = Dataset(odd, str(tmp_path / "warehouse")), tmp_path / "public"
     with pytest.raises(RefreshError):

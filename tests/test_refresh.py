@@ -11,8 +11,8 @@ from courtbook.plans.catch_up import catch_up_refresh
 from courtbook.plans.loads import load_games
 from courtbook.plans.recovery import DatasetWithOutage, nightly_refresh_restart
 from courtbook.plans.refresh import CONTROL_COLUMNS, STORED_NAMES, RefreshError, nightly_refresh, refresh
-from courtbook.plans.transfers import database_refresh
-from courtbook.sources.database import create_table, embedded_database
+from courtbook.plans.transfers import database_refresh, fill_database
+from courtbook.sources.database import embedded_database
 from courtbook.sources.tables import Dataset, read_table
 from tests.building import NIGHT, document, game, line, listing, page, side, write_tables
 from tests.comparing import assert_same_rows, defined, keyed, loaded, rows_of, tuples
@@ -107,12 +107,46 @@ def test_a_stopped_refresh_leaves_later_tables_alone_and_a_restart_finishes(spar
 
 
 def test_a_refresh_of_database_tables_gives_the_same_rows(spark, odd, last_night):
+    nightly = nightly_refresh(spark, odd)
     with embedded_database(spark) as database:
-        for name in STORED_NAMES:
-            create_table(read_table(spark, odd, name), database, name)
-        database_refresh(spark, odd, database)
+        fill_database(spark, odd, database)
+        only_pages = Dataset("nowhere", locations={"game_pages": f"{odd}/game_pages.parquet"})
+        report = database_refresh(spark, only_pages, database)
         for name in STORED_NAMES:
             assert_same_rows(database.reader(spark).load(dbtable=name), loaded(last_night, name))
+    assert_same_rows(report.select(nightly.columns), nightly)
+
+
+def test_a_database_refresh_stops_between_tables_and_can_be_run_again(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        league_schedule=[listing(1), listing(2)],
+        game_pages=[page(1)],
+        games=[game(1, datetime(2020, 1, 1), arena_id=7), game(5, None)],
+        team_statistics=[{"team_id": 1, "game_id": 1, "points": 1, "coach_id": 4}],
+    )
+    with embedded_database(spark) as database:
+        fill_database(spark, source, database)
+        database.execute(spark, 'ALTER TABLE team_statistics ADD CONSTRAINT low CHECK ("points" < 95)')
+        with pytest.raises(RefreshError) as stop:
+            database_refresh(spark, source, database)
+        assert (stop.value.step, stop.value.committed) == ("team_statistics", ["players", "teams", "games"])
+        assert database.count(spark, "team_statistics") == 1
+        assert database.count(spark, "SYS.SYSTABLES WHERE TABLETYPE = 'T'") == 7
+
+        database.execute(spark, "ALTER TABLE team_statistics DROP CONSTRAINT low")
+        assert tuples(database_refresh(spark, source, database)) == [
+            ("games", 2, 0, 1, 0, 0, 2, 200, 3, 1),
+            ("player_statistics", 0, 2, 0, 0, 0, 2, 20, 0, 1),
+            ("players", 2, 0, 2, 0, 0, 2, 0, 0, 1),
+            ("team_statistics", 1, 1, 1, 1, 0, 2, 190, 1, 1),
+            ("teams", 2, 0, 0, 0, 0, 2, 0, 0, 1),
+        ]
+
+
+def test_the_rehearsed_outage_stops_even_a_night_without_rows(spark, empty, tmp_path):
+    with pytest.raises(RefreshError, match="team_statistics"):
+        refresh(spark, DatasetWithOutage(empty, str(tmp_path)))
 
 
 def test_what_an_update_keeps_and_what_it_erases(spark, tmp_path):
