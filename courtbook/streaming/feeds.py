@@ -29,13 +29,15 @@ class StreamOptions:
         folder: Where it keeps its progress and tables; by default scratch space, for a trial run.
         poll_every: An interval such as ``"1 minute"`` to keep running. By default the job ends
             when it has read all files that had landed at its start.
-        backlog_batches: The number of batches into which those files are divided.
-        state_partitions: The parts of its state, fixed at the first start; by default one per core.
+        backlog_batches: Into about how many batches those files are divided, at the least.
+        batch_bytes: The most bytes of files in a batch, unless a single file is larger.
+        state_partitions: The parts of its state, fixed at the first start; by default the session's shuffle partitions.
     """
 
     folder: str | None = None
     poll_every: str | None = None
     backlog_batches: int = 3
+    batch_bytes: int = 64 << 30
     state_partitions: int | None = None
 
 
@@ -61,11 +63,12 @@ class StreamJob:
             if not landing.exists():
                 rows_per_file = math.ceil(backlog.count() / (n_batches * cores))
                 write_parquet(backlog, landing.path, maxRecordsPerFile=rows_per_file)
+        most_bytes = self.options.batch_bytes
+        if not self.options.poll_every:
+            # Whole files never fill a batch exactly, so each may take a little more than its share.
+            most_bytes = min(most_bytes, int(landing.size() / (n_batches - 0.5)) + 1)
         reader = self.spark.readStream.schema(backlog.schema)
-        if n_files := len(self.spark.read.schema(backlog.schema).parquet(landing.path).inputFiles()):
-            least = cores if self.options.poll_every else 1
-            reader = reader.option("maxFilesPerTrigger", max(math.ceil(n_files / n_batches), least))
-        return reader.parquet(landing.path)
+        return reader.option("maxBytesPerTrigger", most_bytes).parquet(landing.path)
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Hand each batch and its number to ``apply``, which must do no harm if it is repeated."""
@@ -86,8 +89,7 @@ class StreamJob:
         """A stream copies the session's settings as it starts, and partitions its state by one of them."""
         with _STARTING:
             usual = self.spark.conf.get(SHUFFLE_SETTING)
-            n_parts = self.options.state_partitions or self.spark.sparkContext.defaultParallelism
-            self.spark.conf.set(SHUFFLE_SETTING, n_parts)
+            self.spark.conf.set(SHUFFLE_SETTING, self.options.state_partitions or usual)
             try:
                 yield
             finally:

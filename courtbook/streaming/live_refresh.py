@@ -1,13 +1,14 @@
 """Keep the five stored tables current from pages as they land, in place of the nightly run.
 
-Pages land in any order. A late lower attempt displaces a document that is already loaded, and
-then that document's rows must go and whatever they replaced must come back. So every document is
-kept, and a batch rebuilds the games, people and teams that it touches from the tables as they
-were when the stream began and from all documents that name them. The result depends only on which
-pages have landed, so a repeated batch changes nothing.
+Pages land in any order. Rows compete with those of their own night, so a batch checks its games,
+people and teams against that night's documents and upserts them, unless a later night has set them.
+
+A late lower attempt displaces a document that is already loaded, and then some of that document's
+rows must go and whatever they replaced must come back. So every document is kept, and just those
+rows are rebuilt from other nights or from the tables as they were when the stream began. The result
+depends only on which pages have landed, so a repeated batch changes nothing.
 """
 
-import json
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -17,6 +18,7 @@ from courtbook.functions.expressions import named, union_all
 from courtbook.ingest.documents import NIGHTLY_PAGE, lowest_attempts, read_documents
 from courtbook.ingest.staging import latest_accepted, parts_for, quarantined, staged_rows
 from courtbook.operators import merge
+from courtbook.operators.validation import ACCEPTED
 from courtbook.plans.refresh import commit_in_order
 from courtbook.schemas import (
     GAME_PAGES,
@@ -24,6 +26,7 @@ from courtbook.schemas import (
     PLAYER_STATISTICS,
     PLAYERS,
     STORED_TABLES,
+    TABLES,
     TEAM_STATISTICS,
     TEAMS,
     Table,
@@ -44,9 +47,16 @@ class Scope:
     tables: tuple[Table, ...]
 
     def mentions(self, documents: DataFrame) -> DataFrame:
-        return documents.selectExpr(
+        listed = documents.where("is_complete").selectExpr(
             "game_id AS page_game_id", "run_date", f"explode({self.ids}) AS {self.column}"
-        ).where(f"{self.column} IS NOT NULL")
+        )
+        return listed.where(f"{self.column} IS NOT NULL")
+
+    def documents_for(self, wanted: DataFrame, documents: DataFrame) -> DataFrame:
+        """The documents that count for the wanted ids, or ids and nights. They are found from id columns alone."""
+        naming = self.mentions(documents).join(wanted, wanted.columns, "left_semi")
+        pages = naming.selectExpr("page_game_id AS game_id", "run_date").distinct()
+        return lowest_attempts(documents.join(materialize(pages), list(NIGHTLY_PAGE), "left_semi"))
 
 
 SCOPES = (
@@ -57,10 +67,11 @@ SCOPES = (
 
 
 @dataclass(frozen=True)
-class Rebuild:
-    """The ids whose rows a batch replaces in one table, and all nights' checked rows for them."""
+class Update:
+    """The ids and nights that a batch has ``touched`` in one table, and the checked rows for them."""
 
-    ids: DataFrame
+    scope: Scope
+    touched: DataFrame
     staged: DataFrame
 
 
@@ -86,44 +97,59 @@ def apply_documents(
     spark: SparkSession, dataset: Dataset, start: Dataset, folder: str, documents: DataFrame, number: int
 ) -> None:
     """Keep one batch of documents, then validate and commit every table's rows that they touch."""
-    write_parquet(merge.first_per_key(documents, GAME_PAGES.key, "fetched_at"), f"{folder}/documents/batch={number}")
+    distinct = merge.first_per_key(documents, GAME_PAGES.key, "fetched_at")
+    write_parquet(distinct, f"{folder}/documents/batch={number}", "run_date")
+    nights = [name.removeprefix("run_date=") for name in Location(spark, f"{folder}/documents/batch={number}").names()]
+    if not nights:
+        return
     kept = spark.read.schema(documents.schema).parquet(f"{folder}/documents")
-    arrived = kept.where(f"batch = {number}")
-    rivals = kept.join(arrived, list(NIGHTLY_PAGE), "left_semi")
+    same_nights, arrived = kept.where(kept.run_date.isin(nights)), kept.where(f"batch = {number}")
+    rivals = same_nights.join(arrived, list(NIGHTLY_PAGE), "left_semi")
     bios = read_table(spark, dataset, "player_bios")
-    by_scope = run_each(spark, lambda scope: _stage_scope(scope, kept, rivals, bios), SCOPES)
-    rebuilds = {name: rebuild for found in by_scope for name, rebuild in found.items()}
-
-    def prepare(target: VersionedTable) -> Version:
-        table, rebuild = target.table, rebuilds[target.table.name]
-        original = target.read_around(rebuild.ids, start.versions[table.name])
-        loaded = latest_accepted(rebuild.staged, table).select(table.loaded_columns)
-        rows = merge.upsert(original.join(rebuild.ids, rebuild.ids.columns, "left_semi"), loaded, table.key)
-        return target.prepare(rebuild.ids, lambda stored: merge.replace_groups(stored, rebuild.ids, rows))
-
-    held = quarantined(lowest_attempts(arrived), {name: rebuild.staged for name, rebuild in rebuilds.items()})
-    records = {f"{folder}/quarantine/batch={number}": held}
-    commit_in_order(spark, records, [dataset.stored(spark, table) for table in STORED_TABLES], prepare)
-
-
-def _stage_scope(scope: Scope, kept: DataFrame, rivals: DataFrame, bios: DataFrame) -> dict[str, Rebuild]:
-    """Check the rows of every id that a new document, or one that it competes with, names.
-
-    The documents that count for those ids are found from id columns alone, and only the batches
-    that hold them are read in full.
-    """
-    ids = materialize(scope.mentions(rivals).select(scope.column).distinct())
-    naming = scope.mentions(kept).join(ids, scope.column, "left_semi")
-    pages = naming.selectExpr("page_game_id AS game_id", "run_date").distinct()
-    places = kept.select(*GAME_PAGES.key, "batch").join(pages, list(NIGHTLY_PAGE), "left_semi")
-    firsts, found = materialize_measured(lowest_attempts(places), batches="to_json(collect_set(batch))")
-    current = kept.where(kept.batch.isin(json.loads(found["batches"]))).join(firsts, firsts.columns, "left_semi")
-
-    def stage_table(table: Table) -> tuple[str, Rebuild]:
-        rows = staged_rows(table, current, bios).join(ids, scope.column, "left_semi")
-        return table.name, Rebuild(ids, materialize(rows))
-
-    return dict(run_each(kept.sparkSession, stage_table, scope.tables))
+    by_scope = run_each(spark, lambda scope: _stage_scope(scope, same_nights, rivals, bios), SCOPES)
+    updates = {name: update for found in by_scope for name, update in found.items()}
+
+    held = quarantined(lowest_attempts(arrived), {name: update.staged for name, update in updates.items()})
+    commit_in_order(
+        spark,
+        {f"{folder}/quarantine/batch={number}": held},
+        [dataset.stored(spark, table) for table in STORED_TABLES],
+        lambda target: _prepare(target, updates[target.table.name], start, kept, bios),
+    )
+
+
+def _stage_scope(scope: Scope, same_nights: DataFrame, rivals: DataFrame, bios: DataFrame) -> dict[str, Update]:
+    """Check that night's rows of every id that a new document, or one that it competes with, names."""
+    touched = materialize(scope.mentions(rivals).select(scope.column, "run_date").distinct())
+    current = scope.documents_for(touched, same_nights)
+
+    def stage_table(table: Table) -> tuple[str, Update]:
+        rows = staged_rows(table, current, bios).join(touched, touched.columns, "left_semi")
+        return table.name, Update(scope, touched, materialize(rows))
+
+    return dict(run_each(touched.sparkSession, stage_table, scope.tables))
+
+
+def _prepare(target: VersionedTable, update: Update, start: Dataset, kept: DataFrame, bios: DataFrame) -> Version:
+    """Upsert a table's checked rows, after putting back what the rows that are no longer valid had replaced."""
+    table, key, touched = TABLES[target.table.name], list(target.table.key), update.touched
+    night = ["run_date"] if "run_date" in target.table.columns else []
+    in_question = target.read_around(touched).join(touched, [update.scope.column, *night], "left_semi")
+    unbacked = in_question.join(update.staged.where(ACCEPTED), [*key, *night], "left_anti")
+    withdrawn, found = materialize_measured(unbacked.select(key), n="count(*)")
+    staged = update.staged
+    if found["n"]:
+        history = update.scope.documents_for(withdrawn.select(update.scope.column), kept)
+        staged = staged.unionByName(materialize(staged_rows(table, history, bios).join(withdrawn, key, "left_semi")))
+    loaded = latest_accepted(staged, table).select(target.table.loaded_columns)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        if found["n"]:
+            original = target.read_around(withdrawn, start.versions[table.name]).join(withdrawn, key, "left_semi")
+            stored = merge.replace_groups(stored, withdrawn, original)
+        return merge.upsert(stored, merge.not_outdated(loaded, stored, key, "run_date") if night else loaded, key)
+
+    return target.prepare(touched, merged)
 
 
 def game_coverage(spark: SparkSession, data: Data) -> DataFrame:

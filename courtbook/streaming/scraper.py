@@ -1,7 +1,5 @@
 """Watch the scraper live: its health, its outages, and how soon box scores arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +7,19 @@ from courtbook.functions.dates import day_number, epoch_micros, floor_to_minutes
 from courtbook.functions.expressions import all_filled, derive, named, union_all
 from courtbook.ingest.documents import read_pages
 from courtbook.ingest.embedded_json import HTTP_OK
+from courtbook.operators.joins import skew_join
 from courtbook.schemas import GAME_PAGES, Table, typed
 from courtbook.sources.tables import Data
 from courtbook.streaming.feeds import StreamJob, StreamOptions
-from courtbook.workspace import materialize, run_together
+from courtbook.workspace import materialize, materialize_measured
 
 HEALTH_WINDOW_MINUTES = 15
 BURST_GAP_MINUTES = 5
 LATENCY_HORIZON_DAYS = 4
 
 _FETCH = {name: kind for name, kind in GAME_PAGES.columns.items() if name != "html"}
+_GAP = f"INTERVAL {BURST_GAP_MINUTES} MINUTES"
+_SLOT = ["status", "slot"]
 _HEALTH_COUNTS = {
     "n_fetches": "true",
     "n_retries": "attempt > 1",
@@ -78,50 +79,67 @@ def stream_fetch_health(spark: SparkSession, data: Data, options: StreamOptions
     return health.read()
 
 
+def _slot(time: str) -> str:
+    return f"floor({epoch_micros(floor_to_minutes(time, BURST_GAP_MINUTES))} / {BURST_GAP_MINUTES * 60_000_000})"
+
+
+def _slotted(failures: DataFrame) -> DataFrame:
+    return derive(failures, status="struct(http_status)", slot=_slot("fetched_at"))
+
+
 def failure_bursts(failures: DataFrame) -> DataFrame:
     """Group distinct failed fetches into bursts: same status, and no gap of more than five minutes.
 
     Failures within one five-minute slot always share a burst, so only one row per slot goes
     through the window, however many fetches an outage hits.
     """
-    slot = ["status", "slot"]
-    slotted = derive(failures, status="struct(http_status)", slot=floor_to_minutes("fetched_at", BURST_GAP_MINUTES))
+    slotted = _slotted(failures)
     in_order = "OVER (PARTITION BY status ORDER BY slot)"
-    spans = slotted.groupBy(slot).agg(*named(first_at="min(fetched_at)", last_at="max(fetched_at)"))
-    spans = derive(spans, continues=f"first_at <= lag(last_at) {in_order} + INTERVAL {BURST_GAP_MINUTES} MINUTES")
+    spans = slotted.groupBy(_SLOT).agg(*named(first_at="min(fetched_at)", last_at="max(fetched_at)"))
+    spans = derive(spans, continues=f"first_at <= lag(last_at) {in_order} + {_GAP}")
     spans = derive(spans, started_at=f"max(if(continues, NULL, first_at)) {in_order}")
     totals = named(ended_at="max(fetched_at)", n_fetches="count(*)", n_games="count(DISTINCT game_id)")
-    return slotted.join(spans, slot).groupBy(*BURSTS.key).agg(*totals)
+    return slotted.join(spans, _SLOT).groupBy(*BURSTS.key).agg(*totals)
 
 
 def stream_failure_bursts(spark: SparkSession, data: Data, options: StreamOptions | None = None) -> DataFrame:
-    """Keep a table of outages and throttling episodes. A late failure may merge two of them."""
+    """Keep a table of outages and throttling episodes. A late failure may merge two of them.
+
+    A batch regroups only its own failures and those of the bursts, of the same status, that they touch.
+    """
     job = StreamJob(spark, data, options)
     failures, bursts = job.table(FAILURES), job.table(BURSTS)
-    gap = f"INTERVAL {BURST_GAP_MINUTES} MINUTES"
 
     def absorb(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch.distinct(), spark)
-        reach = arrived.selectExpr(f"fetched_at - {gap} AS started_at", f"fetched_at + {gap} AS ended_at")
-        if not (near := _extent(reach)):
-            return
-        nearby = f"ended_at >= {near[0]} AND started_at <= {near[1]}"
-        outdated = bursts.read().where(nearby)
-        _, (since, until) = run_together(
-            spark, partial(failures.upsert, arrived), partial(_extent, union_all([reach, outdated]))
+        failures.upsert(arrived)
+        outdated, span = materialize_measured(
+            _touched_bursts(bursts.read(), arrived), since="string(min(started_at))", until="string(max(ended_at))"
         )
-        regrouped = failure_bursts(failures.read().where(f"fetched_at BETWEEN {since} AND {until}"))
-        regrouped = materialize(regrouped.where(nearby))
+        regrouped = arrived
+        if span["since"]:
+            recent = failures.read().where(f"fetched_at BETWEEN '{span['since']}' AND '{span['until']}'")
+            members = skew_join(_slotted(recent), _slots_near(outdated).drop("http_status"), _SLOT)
+            members = members.where("fetched_at BETWEEN started_at AND ended_at").select(arrived.columns)
+            regrouped = members.union(arrived).distinct()
+        regrouped = materialize(failure_bursts(regrouped))
         bursts.replace(union_all([outdated, regrouped]).select(*BURSTS.key), regrouped)
 
     job.run(job.feed("game_pages", list(_FETCH)).where(f"NOT http_status <=> {HTTP_OK}"), absorb)
     return bursts.read()
 
 
-def _extent(spans: DataFrame) -> list[str]:
-    """Literals for the earliest start and the latest end; none if there are no spans."""
-    ends = spans.selectExpr("string(min(started_at))", "string(max(ended_at))").first()
-    return [f"TIMESTAMP_NTZ '{end}'" for end in ends if end]
+def _slots_near(bursts: DataFrame) -> DataFrame:
+    slots = f"explode(sequence({_slot('started_at')} - 1, {_slot('ended_at')} + 1))"
+    return derive(bursts, status="struct(http_status)", slot=slots)
+
+
+def _touched_bursts(bursts: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The bursts that a new failure falls in or comes within the gap of."""
+    spans = _slotted(arrived).groupBy(_SLOT).agg(*named(first_at="min(fetched_at)", last_at="max(fetched_at)"))
+    near = _slots_near(bursts).join(spans, _SLOT)
+    touching = near.where(f"last_at >= started_at - {_GAP} AND first_at <= ended_at + {_GAP}")
+    return touching.select(*BURSTS.key, "ended_at").distinct()
 
 
 def schedule_latencies(listings: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import facts
 from courtbook.analytics.players import MAIN_MEASURES
-from courtbook.functions.expressions import derive, named
+from courtbook.functions.expressions import derive, named, union_all
 from courtbook.ingest.documents import lowest_attempts, read_documents
 from courtbook.operators.merge import first_per_key
 from courtbook.schemas import GAME_PAGES, Table, typed
 from courtbook.sources.tables import Data
+from courtbook.sources.versioned import VersionedTable
 from courtbook.streaming.feeds import StreamJob, StreamOptions
-from courtbook.workspace import materialize
+from courtbook.workspace import materialize, materialize_measured
 
 READINGS = Table(
     "readings",
@@ -33,6 +34,14 @@ STANDINGS = Table(
     key=("team_id",),
     range_key="team_id",
 )
+_TALLIES = {
+    "n_games": "1",
+    "wins": "int(scored > allowed)",
+    "losses": "int(scored < allowed)",
+    "ties": "int(scored = allowed)",
+    "points_for": "try_cast(scored AS BIGINT)",
+    "points_against": "try_cast(allowed AS BIGINT)",
+}
 SEASON_TOTALS = Table(
     "team_season_totals",
     {
@@ -46,46 +55,58 @@ SEASON_TOTALS = Table(
 )
 
 
-def standings_from(readings: DataFrame) -> DataFrame:
-    """Each team's record, counting every game once, as its latest complete reading has it."""
+def counted_results(readings: DataFrame) -> DataFrame:
+    """Each team's side of every game, as the game's latest complete reading has it."""
     latest = first_per_key(lowest_attempts(readings).where("is_complete"), ["game_id"], "run_date DESC")
-    record = named(
-        n_games="count(*)",
-        wins="count_if(scored > allowed)",
-        losses="count_if(scored < allowed)",
-        ties="count_if(scored = allowed)",
-        points_for="sum(try_cast(scored AS BIGINT))",
-        points_against="sum(try_cast(allowed AS BIGINT))",
-        last_game_date="max(game_date)",
-    )
-    return facts.team_results(latest.where("home_team_id != away_team_id")).groupBy("team_id").agg(*record)
+    return facts.team_results(latest.where("home_team_id != away_team_id"))
 
 
 def stream_live_standings(spark: SparkSession, data: Data, options: StreamOptions | None = None) -> DataFrame:
     """Keep live standings from landing pages, in which a corrected score takes back the earlier result.
 
-    A correction may also name other teams or move the date, which no running sum can undo. So
-    each batch works out again the records of every team that its games were ever credited to.
+    A batch reads only its own games: it subtracts what they counted before and adds what they count
+    now. Other games are looked at only for a team that loses its last game's date to a correction.
     """
     job = StreamJob(spark, data, options)
     readings, standings = job.table(READINGS), job.table(STANDINGS)
 
-    def credits(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("game_id", "explode(array(home_team_id, away_team_id)) AS team_id")
-
-    def absorb(batch: DataFrame, _: int) -> None:
+    def absorb(batch: DataFrame, number: int) -> None:
         arrived = materialize(batch.distinct(), spark)
+        # Each batch makes one version, ahead of its readings, so a repeated batch is not counted twice.
+        if standings.current().number == number:
+            records = _new_records(standings, readings, arrived)
+            standings.replace(records.select("team_id"), records.where("n_games > 0"))
         readings.upsert(arrived)
-        touched = readings.read_around(arrived).join(arrived, "game_id", "left_semi")
-        teams = materialize(credits(touched).select("team_id").distinct())
-        history = readings.read()
-        their_games = history.join(credits(history).join(teams, "team_id", "left_semi"), "game_id", "left_semi")
-        standings.replace(teams, standings_from(their_games).join(teams, "team_id", "left_semi"))
 
     job.run(read_documents(job.feed("game_pages")).select(*READINGS.columns), absorb)
     return standings.read()
 
 
+def _new_records(standings: VersionedTable, readings: VersionedTable, arrived: DataFrame) -> DataFrame:
+    """The records, with the arrived readings, of the teams that their games counted for before or do now."""
+    known = readings.read_around(arrived).join(arrived, "game_id", "left_semi")
+    before = derive(counted_results(known), sign="-1", lost_date="game_date")
+    after = derive(counted_results(known.unionByName(arrived)), sign="1", new_date="game_date")
+    signed = union_all([before, after])
+    changes = materialize(derive(signed, **{name: f"sign * {amount}" for name, amount in _TALLIES.items()}))
+    stored = standings.read_around(changes).join(changes, "team_id", "left_semi")
+    totals = named(
+        **{name: f"sum({name})" for name in _TALLIES},
+        last_game_date="max(coalesce(last_game_date, new_date))",
+        is_in_doubt="(max(lost_date) = max(last_game_date) AND (max(new_date) >= max(lost_date)) IS NOT TRUE) IS TRUE",
+    )
+    summed = union_all([stored, changes]).groupBy("team_id").agg(*totals)
+    records, found = materialize_measured(summed, n="count_if(is_in_doubt AND n_games > 0)")
+    if not found["n"]:
+        return records
+
+    doubtful, history = records.where("is_in_doubt").drop("last_game_date"), readings.read().unionByName(arrived)
+    credits = history.selectExpr("game_id", "explode(array(home_team_id, away_team_id)) AS team_id")
+    their_games = history.join(credits.join(doubtful, "team_id", "left_semi"), "game_id", "left_semi")
+    dates = counted_results(their_games).groupBy("team_id").agg(*named(last_game_date="max(game_date)"))
+    return materialize(records.where("NOT is_in_doubt").unionByName(doubtful.join(dates, "team_id", "left")))
+
+
 def stream_team_season_totals(spark: SparkSession, data: Data, options: StreamOptions | None = None) -> DataFrame:
     """Keep each team's season totals and best individual game current as player lines arrive."""
     job = StreamJob(spark, data, options)
