@@ -52,6 +52,7 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int | None = None, key_bits:
     Texts are equal if they are identical once each run of white space is a single space; a null text
     is the empty one. Exactly one row of each group is kept, also among repeated rows: the one with
     the smallest id, and one with a null id only if the group has no other. No rows give no rows.
+    Texts are read whole, however long, and other columns are ignored.
     """
     return _verdicts(build_index(docs, bucket_bytes, key_bits)).drop("document")
 

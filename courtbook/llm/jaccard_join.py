@@ -54,6 +54,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A text with too few words is one shingle. A null or wordless text has none and links with nothing.
     Repeated rows get the same result. Rows with a null id link like any other, and the component id is
     null only if no member has an id. No rows give no rows.
+    Texts are read whole, however long, and other columns are ignored.
     """
     return _components(docs, similarity).select(
         *named(doc_id=id_of("document"), n_shingles="size", component_id=id_of("first"))

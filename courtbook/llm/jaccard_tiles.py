@@ -97,10 +97,10 @@ class Tile:
 
 def _token_orders(tokens: np.ndarray, counts: np.ndarray, n_orders: int) -> Iterator[np.ndarray]:
     """The tokens' ranks in each global order: rare ones first, by ever wider bands that are shuffled anew."""
+    yield np.argsort(np.lexsort((tokens, counts)))
     magnitudes = np.frexp(counts)[1]
-    for number in range(n_orders):
-        keys = (arrays.scramble((tokens + number).view(np.uint64)), magnitudes // number) if number else (tokens, counts)
-        yield np.argsort(np.lexsort(keys))
+    for number in range(1, n_orders):
+        yield np.argsort(np.lexsort((arrays.scramble((tokens + number).view(np.uint64)), magnitudes // number)))
 
 
 def merge_roots(rows: pa.Table, similarity: Similarity) -> pa.Table:

@@ -31,6 +31,7 @@ def pack_batches(
 
     A null or wordless text has one row with no tokens and a null bucket and batch. Repeated rows are
     all packed, into different batches where there are enough. Null ids stay null; no rows give no rows.
+    Other columns are ignored.
     """
     if not 0 < max_length <= batch_tokens or n_buckets < 1:
         raise ValueError("Packing needs a bucket, and batches that hold a sequence of the greatest length")

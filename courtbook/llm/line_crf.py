@@ -156,7 +156,7 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     """For every row: ``doc_id``, a ``score`` from 0 to 1, and the lines' labels as ``good_lines``.
 
     The score depends on the whole text and on nothing else, so ids may be null or repeated. A null or
-    wordless text has no good line and scores 0. No rows give no rows.
+    wordless text has no good line and scores 0. No rows give no rows. Other columns are ignored.
     """
     return docs.select("doc_id", model.assess().alias("verdict")).select("doc_id", "verdict.*")
 
@@ -166,7 +166,9 @@ def drop_low_quality(docs: DataFrame, model: LineModel, least_score: float = 0.5
     return docs.where(model.assess()["score"] >= least_score)
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 5000, max_lines: int = 100_000) -> LineModel:
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 5000, max_lines: int = 100_000
+) -> LineModel:
     """Fit on a sample of whole documents with a ``quality`` of 0 or 1 in ``labels``, whose lines take that label.
 
     The sample has at most ``max_documents`` documents and ``max_lines`` lines, chosen by a hash of the id.

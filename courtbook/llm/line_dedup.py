@@ -36,6 +36,7 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40, rare_limit:
 
     Documents are ordered by id, null ids last. Repeated rows are one document and get the same
     result. Null and blank texts are returned as they are; no rows give no rows.
+    Texts are read whole, however long, and other columns are ignored.
     """
     hashed = f"transform({_TRIMMED_LINES}, line -> struct(xxhash64(line) AS line, length(line) AS n_chars))"
     outlines = store(docs.selectExpr(f"{DOCUMENT} AS document", f"{hashed} AS lines").dropDuplicates(["document"]))

@@ -57,6 +57,7 @@ def mix_sources(
 
     Null is a source like any other. A null or wordless text has size 0 and is never taken. Repeated
     rows and rows with null ids each count. No rows give an empty mix. A seed always gives the same mix.
+    A long text spans many blocks, and other columns are ignored.
     """
     spark = docs.sparkSession
     # As a struct, the null source equals itself in a join.
@@ -115,9 +116,8 @@ def _targets(sources: DataFrame, weights: Weights, share: float, max_epochs: int
     Sources fill up in the order of their limit per weight. The words per weight that remain for the
     others rise with each full source and fall after the last, so the highest is the one that holds.
     """
-    numbered = derive(
-        sources, source_no="row_number() OVER (ORDER BY origin.source NULLS LAST) - 1", most=f"{max_epochs} * source_size"
-    )
+    source_no = "row_number() OVER (ORDER BY origin.source NULLS LAST) - 1"
+    numbered = derive(sources, source_no=source_no, most=f"{max_epochs} * source_size")
     filling = "ORDER BY try_divide(most, weight) NULLS LAST, source_no ROWS"
     words_left = f"{float(share)}D * sum(source_size) OVER () - (sum(most) OVER ({filling} UNBOUNDED PRECEDING) - most)"
     weight_left = f"sum(weight) OVER ({filling} BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"

@@ -64,6 +64,7 @@ def apply_quality_rules(
 
     Each row is judged alone and by its whole text, so ids may be null or repeated. A null text is the
     empty one: all its counts are 0, and so is a ratio with nothing to divide by. No rows give no rows.
+    Other columns are ignored.
     """
     counts = _counts(stop_words)
     measures = {name: name for name in counts} | {

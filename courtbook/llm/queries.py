@@ -15,7 +15,12 @@ from courtbook.llm.token_counts import count_tokens
 from courtbook.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 # The third of the documents whose labels are kept for measuring the classifier.
 HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
 TOKENIZER = "piece_bpe_32k.model"

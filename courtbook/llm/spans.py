@@ -55,13 +55,14 @@ def _merged(spans: Iterable[list[int]]) -> list[tuple[int, int]]:
 
 def _cut(text: bytes, spans: list[tuple[int, int]], unit: re.Pattern) -> bytes:
     """Of the white space on the two sides of an inner span, that with more line breaks stays."""
-    units = [match.span() for match in unit.finditer(text)]
+    edges = {edge - back for span in spans for edge in span for back in (0, 1)}
+    units = {number: match.span() for number, match in enumerate(unit.finditer(text)) if number in edges}
     kept, resumed = [], 0
     for start, stop in spans:
         left = units[start - 1][1] if start else 0
         kept.append(text[resumed:left])
-        resumed = units[stop][0] if stop < len(units) else len(text)
-        if start and stop < len(units):
+        resumed = units[stop][0] if stop in units else len(text)
+        if start and stop in units:
             gaps = text[units[stop - 1][1] : resumed], text[left : units[start][0]]
             kept.append(max(gaps, key=lambda gap: gap.count(b"\n")))
     return b"".join([*kept, text[resumed:]])

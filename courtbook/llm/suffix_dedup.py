@@ -65,6 +65,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
 
     Documents are ordered by id, null ids last. Repeated rows are one document and get the same
     result. Null, empty and shorter texts are returned as they are; no rows give no rows.
+    Texts are read whole, however long, and other columns are ignored.
     """
     texts = docs.selectExpr(f"{DOCUMENT} AS document", "text").select("document.*", "text")
     wanted = store(_repeated_seeds(texts, repeats))
@@ -87,8 +88,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
 
 def _repeated_seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """Per document, the minimisers that are also found elsewhere. Other suffixes have no neighbour to match."""
-    seeds = texts.mapInArrow(partial(_seed_counts, repeats=repeats), "rank long, mark long, seed long, n int")
-    seeds = store(seeds)
+    seeds = store(texts.mapInArrow(partial(_seed_counts, repeats=repeats), "rank long, mark long, seed long, n int"))
     totals = seeds.groupBy("seed").agg(*named(n_documents="count(*)", n_suffixes="sum(n)"))
     repeated = totals.where("n_suffixes > 1" if repeats.within_documents else "n_documents > 1")
     sliced = repeated.selectExpr("seed", f"ceil(n_suffixes / {repeats.slice_size}) AS n_slices")

@@ -74,7 +74,7 @@ def count_tokens(
 
     Each row is counted alone, so ids may be null or repeated. A null text is the empty one. A long text
     has the same count as if it were encoded whole, which it is where it has no safe boundary. No rows
-    give no rows.
+    give no rows. Other columns are ignored.
     """
     path = Path(folder or os.environ.get(FOLDER_VARIABLE, ""), tokenizer)
     if path.suffix not in _ENCODERS:

@@ -42,6 +42,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     starts with its own. The longest rule wins, then the one with the longer host, then ``block``; without
     one, the verdict is ``default``. A rule's null path is the empty one, and a rule without a host or a
     verdict is ignored. Repeated rows and null ids each get their row; no pages give no rows.
+    URLs are read whole, however long, and other columns are ignored.
     """
     urls = pages.select(
         "page_id",

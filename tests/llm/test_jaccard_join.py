@@ -64,9 +64,9 @@ def families() -> list[tuple]:
 
 
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
-    texts = ["a b c d e f g", "a b c d e f g h", "k l m n o p", "k l m n o p q", "Hi\tthere", "hi THERE ", "hi", "É", "é"]
-    result = near_duplicates(documents(spark, *enumerate(texts)))
-    assert [row[1:] for row in tuples(result)] == [(3, 0), (4, 0), (2, 2), (3, 3), (1, 4), (1, 4), (1, 6), (1, 7), (1, 8)]
+    texts = ["a b c d e f g", "a b c d e f g h", "k l m n o p", "k l m n o p q", "Hi\tyou", "hi YOU ", "hi", "É", "é"]
+    found = [row[1:] for row in tuples(near_duplicates(documents(spark, *enumerate(texts))))]
+    assert found == [(3, 0), (4, 0), (2, 2), (3, 3), (1, 4), (1, 4), (1, 6), (1, 7), (1, 8)]
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_size=5), Similarity(2, 90, 5, 16)], ids=str)
@@ -84,7 +84,7 @@ def test_no_link_between_different_texts_is_lost(spark, families):
 
 def test_a_large_family_is_not_compared_block_by_block(spark, monkeypatch):
     seats, compare = [], jaccard_join._compare
-    monkeypatch.setattr(jaccard_join, "_compare", lambda tiles, *rest: seats.append(tiles.count()) or compare(tiles, *rest))
+    monkeypatch.setattr(jaccard_join, "_compare", lambda *given: seats.append(given[0].count()) or compare(*given))
     docs = documents(spark, *((n, f"{prose('template', 40)} number {n}") for n in range(3000)))
     assert set(tuples(near_duplicates(docs, Similarity(block_size=50)), "component_id")) == {(0,)}
     assert seats[0] < 3500 and seats[1] == 0

@@ -19,11 +19,12 @@ def junk(seed, n_words: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark) -> LineModel:
     def text(n: int) -> str:
-        return "\n".join((prose if n % 3 else junk)(f"{n} {line}", 12 * (1 + (n + line) % 7)) for line in range(1 + n % 5))
+        write = prose if n % 3 else junk
+        return "\n".join(write(f"{n} {line}", 12 * (1 + (n + line) % 7)) for line in range(1 + n % 5))
 
     docs = documents(spark, *((n, text(n)) for n in range(100, 400)), *ODD_ROWS)
-    labels = [(n, int(n % 3 > 0)) for n in range(100, 400)] + [(1, 1), (4, 1), (4, 1), (5, None), (None, 0), (6, 0), (6, 1)]
-    return fit_line_model(docs, frame(spark, LABELS, *labels))
+    odd_labels = [(1, 1), (4, 1), (4, 1), (5, None), (None, 0), (6, 0), (6, 1)]
+    return fit_line_model(docs, frame(spark, LABELS, *((n, int(n % 3 > 0)) for n in range(100, 400)), *odd_labels))
 
 
 def test_marginals_equal_the_sum_over_all_labellings():

@@ -49,7 +49,8 @@ def test_against_aligning_whole_documents(spark):
     texts = []
     for _ in range(120):
         start = chance.randrange(240)
-        texts.append([*chance.choices(pool[:3]), *pool[start : start + chance.randrange(9)], *chance.choices(pool, k=3)])
+        passage = pool[start : start + chance.randrange(9)]
+        texts.append([*chance.choices(pool[:3]), *passage, *chance.choices(pool, k=3)])
     holders, expected = defaultdict(list), []
     for doc_id, lines in enumerate(texts):
         partners, gone = set(), set()

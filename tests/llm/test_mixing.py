@@ -26,8 +26,8 @@ def targets_by_resharing(rows, cycle=(5, 2, 1)) -> dict:
 
 @pytest.mark.parametrize("rows", [ROWS, ODD_ROWS, [(1, None, None)], []], ids=["skewed", "odd", "wordless", "empty"])
 def test_each_source_gives_its_target(spark, rows):
-    usage, targets, taken = mix_sources(documents(spark, *rows), (5, 2, 1)).usage(), targets_by_resharing(rows), Counter()
-    usage = rows_of(usage)
+    usage = rows_of(mix_sources(documents(spark, *rows), (5, 2, 1)).usage())
+    targets, taken = targets_by_resharing(rows), Counter()
     assert tuples(usage, "doc_id", "size") == tuples([{"id": row[0], "size": len(words_of(row[1]))} for row in rows])
     for row in usage:
         assert row["target"] == pytest.approx(targets[row["source"]])

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from courtbook.llm import definitions, queries, steps
+from courtbook.llm.__main__ import main
 from tests.comparing import assert_same_rows, keyed, rows_of, tuples
 
 
@@ -32,7 +33,13 @@ def test_a_query_returns_the_rows_of_its_definition(spark, small, query, sql):
     [queries.length_bucket_packing, queries.line_dedup, queries.source_mix, queries.suffix_dedup, queries.token_counts],
 )
 def test_a_query_covers_every_document(spark, tiny, query):
-    assert set(tuples(query(spark, tiny), "doc_id")) == set(tuples(pq.read_table(f"{tiny}/documents.parquet"), "doc_id"))
+    ids = tuples(pq.read_table(f"{tiny}/documents.parquet"), "doc_id")
+    assert set(tuples(query(spark, tiny), "doc_id")) == set(ids)
+
+
+def test_the_command_line_writes_a_result(spark, tiny, tmp_path):
+    main(["token_counts", tiny, str(tmp_path / "counts")])
+    assert_same_rows(pq.read_table(tmp_path / "counts"), queries.token_counts(spark, tiny))
 
 
 def test_the_classifier_is_right_on_held_out_documents(spark, small):
@@ -68,8 +75,11 @@ def plan_of(rows) -> str:
 @pytest.mark.parametrize("query", [queries.exact_dedup, queries.source_mix, queries.url_filter, queries.quality_rules])
 def test_a_native_query_runs_no_python_in_any_step(spark, tiny, monkeypatch, query):
     plans = []
+
+    def recording(step):
+        return lambda rows, **sums: plans.append(plan_of(rows)) or step(rows, **sums)
+
     for name in ("materialize", "materialize_measured"):
-        step = getattr(steps, name)
-        monkeypatch.setattr(steps, name, lambda rows, step=step, **sums: plans.append(plan_of(rows)) or step(rows, **sums))
+        monkeypatch.setattr(steps, name, recording(getattr(steps, name)))
     plans.append(plan_of(query(spark, tiny)))
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", "".join(plans))

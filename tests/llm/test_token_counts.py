@@ -24,12 +24,13 @@ def whole_text_counter(name: str):
 @pytest.mark.parametrize("piece_chars", [9, 2048])
 def test_splitting_never_changes_a_count(spark, name, piece_chars):
     chance = random.Random(8)
-    parts = [" ", " ", "   ", "\n", "\t", "▁", "the", "ing", "'s", "1234", "é", "e\u0301", "😀", "語", "...", "<s>", "<|endoftext|>"]
+    parts = [" ", " ", "   ", "\n", "\t", *"▁ the ing 's 1234 é e\u0301 😀 語 ... <s> <|endoftext|>".split()]
     rows = [(n, "".join(chance.choices(parts, k=n))) for n in range(10, 250)] + [(250, prose(1, 3000))]
     rows += ODD_ROWS if piece_chars > 9 else []
     count = whole_text_counter(name)
     expected = [
-        {"doc_id": doc_id, "n_bytes": len((text or "").encode()), "n_tokens": count(text or "")} for doc_id, text, *_ in rows
+        {"doc_id": doc_id, "n_bytes": len((text or "").encode()), "n_tokens": count(text or "")}
+        for doc_id, text, *_ in rows
     ]
     assert_same_rows(count_tokens(documents(spark, *rows), name, piece_chars=piece_chars, batch_bytes=5000), expected)
 

@@ -13,6 +13,7 @@ def pages(spark, *rows: tuple):
 
 def test_parsing_and_the_longest_rule(spark):
     # All addresses are made up for the test.
+    long_host, long_path = "a." * 50_000 + "net", "/" + "b" * 100_000
     cases = {
         "https://A.Example.NET/en/x?q=/de/#top": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
@@ -23,10 +24,10 @@ def test_parsing_and_the_longest_rule(spark):
         "http://a.net:80/": ("a.net:80", "/", None, "allow"),
         "http://planet/": ("planet", "/", None, "allow"),
         "http://example.com/de": ("example.com", "/de", None, "allow"),
-        "x://É.example.com/de/😀://b.org/fr/": ("É.example.com", "/de/😀://b.org/fr/", "example.com/de/", "block"),
+        "x://É.example.com/de/😀://org/fr/": ("É.example.com", "/de/😀://org/fr/", "example.com/de/", "block"),
         "a\n://.org/fr/\n": (".org", "/fr/\n", "org/fr/", "allow"),
         "file:///net/": ("", "/net/", None, "allow"),
-        f"http://{'a.' * 50_000}net/{'b' * 100_000}": (f"{'a.' * 50_000}net", f"/{'b' * 100_000}", "net/", "block"),
+        f"http://{long_host}{long_path}": (long_host, long_path, "net/", "block"),
         "example.net/de/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -47,7 +48,8 @@ def test_many_nested_rules_and_a_hot_address_over_many_ranges(spark, configure):
     urls = [address(1) if n % 3 else ("b.a", "/xx") for n in range(1500)]
     expected = []
     for page_id, (host, path) in enumerate(urls):
-        fits = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        on_host = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}")]
+        fits = [(len(h + p), len(h), verdict, h + p) for verdict, h, p in on_host if path.startswith(p)]
         *_, verdict, rule = max(fits, default=("block", None))
         expected.append((page_id, host, path, rule, verdict))
     rows = pages(spark, *((page_id, f"http://{host}{path}") for page_id, (host, path) in enumerate(urls)))

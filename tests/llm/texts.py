@@ -12,6 +12,7 @@ from tests.building import frame
 CLASHING_NAMES = """
     document key rank mark size row identity others n score verdict kept keep_id component_id bucket piece shard draw
     before origin lines words spans seeds digest label quality n_tokens n_words host path stack a.b `c`
+    line word item first place epoch
 """.split()
 
 
