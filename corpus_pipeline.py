@@ -1,7 +1,8 @@
 """From raw documents to training batches: filter, deduplicate, mix and pack.
 
 Each stage takes the session, all that the stage before it kept, and the folder of the corpus tables.
-All but the last return rows of documents.
+All but the last return rows of documents, with any further columns unchanged, whatever their names.
+Every stage reads whole texts, takes null ids and repeated rows, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
