@@ -20,7 +20,6 @@ from courtbook.ingest.embedded_json import ANY, GAME_PATH, extract_game
 from courtbook.ingest.staging import stage
 from courtbook.operators import cleaning
 from courtbook.operators.joins import skew_join
-from courtbook.operators.merge import first_per_key
 from courtbook.schemas import BOX_MEASURES, GAME_PAGES, PLAYER_STATISTICS
 from courtbook.sources.tables import Data, read_table
 from courtbook.workspace import materialize_measured, spread, switched_on

@@ -102,7 +102,8 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    # The names stay in the JVM unless they are few.
+    files = rows._jdf.inputFiles()
     if not 0 < len(files) < cores:
         return rows
     if sum(Location.of_uri(spark, file).size() for file in files) > cores * SMALL_INPUT_BYTES_PER_CORE:

@@ -102,8 +102,9 @@ def test_trends(report):
 
 
 def test_rest_days(report):
-    games = [game(1, day(1, 23)), game(2, day(2)), game(3, day(2), 1, 3), game(4, day(9), 1, 3), game(5, day(9), 2, 1, 80)]
-    assert report(league.rest_day_effect, games=[*games, game(6, NEXT_SEASON)]) == [
+    games = [game(1, day(1, 23)), game(2, day(2)), game(3, day(2), 1, 3)]
+    games += [game(4, day(9), 1, 3), game(5, day(9), 2, 1, 80), game(6, NEXT_SEASON)]
+    assert report(league.rest_day_effect, games=games) == [
         (1, 1, 1, 1, 1, 10),
         (4, 0, 1, 0, 0, -10),
         (4, 4, 1, 1, 1, 10),
@@ -290,8 +291,8 @@ def test_name_index(report):
 def test_identities(report):
     spellings = [("Zoë", "Vale"), (" ZOE", "Vales"), ("Zo", "Vales"), ("Zoa", "Vole"), ("Zoe", "Vael"), ("", "Vale")]
     people = [person(n, *spelling, birth_date=date(1990, 1, 1)) for n, spelling in enumerate(spellings, 1)]
-    found = report(names.player_identity_clusters, players=[*people, person(8, "Zoe", "Vale"), person(9, "Zoe", "Vale")])
-    assert found == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
+    undated = [person(8, "Zoe", "Vale"), person(9, "Zoe", "Vale")]
+    assert report(names.player_identity_clusters, players=people + undated) == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
 
 
 def test_quantiles(report):

@@ -14,7 +14,7 @@ from courtbook.plans.publish import ExportError
 from courtbook.plans.reimport import import_published_csv
 from courtbook.plans.repair import REPAIRED_TABLES, merge_duplicate_records
 from courtbook.sources.tables import read_table
-from tests.building import frame, game, history, line, write_tables
+from tests.building import frame, game, history, line, team_line, write_tables
 from tests.comparing import assert_same_rows, keyed, tuples
 
 
@@ -79,7 +79,7 @@ def test_an_import_counts_what_publishing_lost(spark, tmp_path):
         ],
         team_histories=[history(1), history(1, "Bats"), history(2)],
         players=[{"person_id": 11}, {"person_id": 12}],
-        team_statistics=[{"team_id": 1, "game_id": 1, "home": True, "points": 99, "free_throws_percentage": float("nan")}],
+        team_statistics=[team_line(1, 1, home=True, points=99, free_throws_percentage=float("nan"))],
         player_statistics=[line(11, 1), line(12, 1, team_id=None), line(13, 1), line(11, 2)],
     )
     report = keyed(import_published_csv(spark, source, output=str(tmp_path)), "table_name", "column_name")
