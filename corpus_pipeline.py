@@ -15,6 +15,7 @@ from courtbook.llm.line_crf import drop_low_quality
 from courtbook.llm.mixing import mixed_documents
 from courtbook.llm.queries import CONTEXT_TOKENS, SOURCE_WEIGHTS, quality_model
 from courtbook.llm.steps import store
+from courtbook.workspace import release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        given, docs = docs, store(stage(spark, docs, sf_dir))
+        release(given)
     return docs
