@@ -21,12 +21,13 @@ from courtbook.llm.jaccard_tiles import Similarity, list_links, merge_roots
 from courtbook.llm.steps import store, store_summed
 from courtbook.operators.graph import connected_components
 from courtbook.operators.joins import skew_join
+from courtbook.workspace import release
 
 # In a block, this many tokens take the room of one more set.
 TOKENS_PER_PLACE = 1024
 LEAST_SETS_PER_BLOCK = 4
-# So many random members of a group are all but sure to include one of its largest family.
-PIVOTS = 6
+# A group's pivots come first in these orders: the two likeliest to be a bare template, and a few at random.
+PIVOT_ORDERS = ("struct(size, node)", "struct(n_own, node)", *(f"xxhash64({n}, leader, node)" for n in range(4)))
 
 _ROOTS = "leader long, node long, weight long, root long"
 
@@ -37,9 +38,10 @@ class _Index:
 
     Attributes:
         rows: ``document``, ``digest`` of the text and set ``size`` of every input row.
-        nodes: ``node``, ``digest`` and ``first`` document of each text that may have a link.
+        nodes: ``node``, ``digest``, ``tokens`` and ``first`` document of each text that may have a link.
         sets: ``node``, ``size``, and the shared ``tokens`` with their ``counts``, rarest first.
-        groups: ``leader`` and ``node``, with the node's ``weight``: the places that it takes in a block.
+        groups: ``leader`` and ``node``, with the set's ``size``, its ``n_own`` tokens that no other has,
+            and its ``weight``: the places that it takes in a block.
     """
 
     rows: DataFrame
@@ -63,7 +65,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first row of each component of `near_duplicates`, with all its columns."""
-    return pick_rows(docs, store(_components(docs, similarity).select("first").distinct()))
+    return pick_rows(docs, _components(docs, similarity).select("first").distinct())
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -91,33 +93,50 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 
 def _build_index(docs: DataFrame, similarity: Similarity) -> _Index:
-    width, least_overlap = similarity.shingle_words, f"({similarity.percent} * size + 99) DIV 100"
+    width = similarity.shingle_words
     texts = docs.selectExpr(f"{DOCUMENT} AS document", "unhex(sha2(coalesce(text, ''), 256)) AS digest", "text")
     rows, n_shingles = store_summed(shingles.with_set_sizes(texts, width), "size")
 
     unshared = shingles.unshared_counts(texts.select("document.mark", "text"), width, n_shingles)
     counted = derive(_distinct_texts(rows.where("size > 0")), mark="first.mark").join(unshared, "mark", "left")
-    hopeful = store(counted.where(f"size - coalesce(n_unshared, 0) >= {least_overlap}").select("digest", "first"))
+    enough_shared = f"size - coalesce(n_unshared, 0) >= {_least_overlap(similarity)}"
+    hopeful = store(counted.where(enough_shared).select("digest", "first"))
     chosen = skew_join(texts.drop("document"), _hashed(hopeful), "digest").dropDuplicates(["digest"])
     nodes = store(derive(shingles.with_sets(chosen, width), node="monotonically_increasing_id()"))
+    sets = store(_rarest_first(nodes, similarity))
+    return _Index(rows, nodes, sets, store(_groups(sets, similarity)))
 
+
+def _least_overlap(similarity: Similarity) -> str:
+    return f"({similarity.percent} * size + 99) DIV 100"
+
+
+def _rarest_first(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     postings = nodes.selectExpr("node", "bigint(size(tokens)) AS size", "explode(tokens) AS token")
     counts = postings.groupBy("token").agg(*named(n="count(*)")).where("n > 1")
-    ordered = skew_join(postings, counts, "token").groupBy("node", "size")
-    ordered = ordered.agg(*named(shared="sort_array(collect_list(struct(n, token)))"))
-    sets = store(
-        ordered.where(f"size(shared) >= {least_overlap}").selectExpr(
-            "node", "size", "shared.token AS tokens", "shared.n AS counts"
-        )
+    by_node = skew_join(postings, counts, "token").groupBy("node", "size")
+    ordered = by_node.agg(*named(shared="sort_array(collect_list(struct(n, token)))"))
+    return ordered.where(f"size(shared) >= {_least_overlap(similarity)}").selectExpr(
+        "node", "size", "shared.token AS tokens", "shared.n AS counts"
     )
 
-    weight = f"1 + least(size(tokens) DIV {TOKENS_PER_PLACE}, {similarity.block_size // LEAST_SETS_PER_BLOCK})"
+
+def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A set stays out of a token's group if what follows that token is too little even for the smallest member.
+
+    That keeps the many pages of one template apart when none of them is like another (Xiao et al. 2008).
+    """
     prefixes = sets.selectExpr(
-        "node", f"{weight} AS weight", f"explode(slice(tokens, 1, int(size(tokens) - {least_overlap} + 1))) AS token"
+        "node",
+        "size",
+        "size - size(tokens) AS n_own",
+        f"1 + least(size(tokens) DIV {TOKENS_PER_PLACE}, {similarity.block_size // LEAST_SETS_PER_BLOCK}) AS weight",
+        f"posexplode(slice(tokens, 1, int(size(tokens) - {_least_overlap(similarity)} + 1))) AS (place, token)",
     )
-    leaders = prefixes.groupBy("token").agg(*named(leader="min(node)", n="count(*)")).where("n > 1")
-    groups = store(skew_join(prefixes, leaders, "token").select("leader", "node", "weight").distinct())
-    return _Index(rows, nodes.drop("tokens"), sets, groups)
+    leaders = prefixes.groupBy("token").agg(*named(leader="min(node)", least_size="min(size)", n="count(*)"))
+    in_reach = f"{100 + similarity.percent} * (size - n_own - place) >= {similarity.percent} * (size + least_size)"
+    members = skew_join(prefixes, leaders.where("n > 1"), "token").where(in_reach)
+    return members.select("leader", "node", "size", "n_own", "weight").distinct()
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -127,9 +146,11 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     eldest = linked.groupBy("component_id").agg(*named(eldest="min(first)"))
     merged = skew_join(linked, eldest, "component_id").select("digest", "eldest")
     texts = _distinct_texts(index.rows).drop("size").join(merged, "digest", "left")
-    return skew_join(index.rows, texts, "digest").selectExpr(
-        "document", "size", "if(size = 0, document, coalesce(eldest, first)) AS first"
-    )
+    first = "if(size = 0, document, coalesce(eldest, first)) AS first"
+    components = store(skew_join(index.rows, texts, "digest").selectExpr("document", "size", first))
+    for table in vars(index).values():
+        release(table)
+    return components
 
 
 def _spanning_roots(index: _Index, similarity: Similarity) -> DataFrame:
@@ -143,11 +164,12 @@ def _spanning_roots(index: _Index, similarity: Similarity) -> DataFrame:
     def merge(tiles: DataFrame) -> DataFrame:
         return store(_compare(tiles, index, lambda rows: merge_roots(rows, similarity), _ROOTS))
 
-    pivots = ", ".join(f"min_by(struct(node, weight), xxhash64({n}, leader, node))" for n in range(PIVOTS))
+    pivots = ", ".join(f"min_by(struct(node, weight), {order})" for order in PIVOT_ORDERS)
     sizes = index.groups.groupBy("leader").agg(
-        *named(n_blocks=f"ceil(sum(weight) / {similarity.block_size})", pivots=f"array({pivots})")
+        *named(n="count(*)", n_blocks=f"ceil(sum(weight) / {similarity.block_size})", pivots=f"array({pivots})")
     )
-    blocks = derive(skew_join(index.groups, sizes, "leader"), block="pmod(xxhash64(leader, node), n_blocks)")
+    members = skew_join(index.groups, sizes.where("n > 1"), "leader")
+    blocks = derive(members, block="pmod(xxhash64(leader, node), n_blocks)")
     seats = blocks.selectExpr("leader", "block", "pivots", "inline(array_append(pivots, struct(node, weight)))")
     # A pivot's root is negative, so that it wins in every block.
     seated = derive(seats, root="if(array_contains(pivots.node, node), ~node, node)").drop("pivots").distinct()

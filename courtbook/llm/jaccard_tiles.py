@@ -57,7 +57,7 @@ class Tile:
         self.sizes, self.blocks = rows["size"].to_numpy(), rows["block"].to_numpy()
         self.is_one_block = rows["low"][0] == rows["high"][0]
         tokens, counts = (rows[name].combine_chunks() for name in ("tokens", "counts"))
-        lengths = tokens.value_lengths().to_numpy()
+        lengths = tokens.value_lengths().to_numpy().astype(np.int64)
         known, firsts, members = np.unique(tokens.flatten().to_numpy(), return_index=True, return_inverse=True)
         self.sets = _Sets(members, lengths, len(known))
 
@@ -76,9 +76,9 @@ class Tile:
         return later if self.is_one_block else later[self.blocks[later] != self.blocks[one]]
 
     def candidates(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of a fitting size whose prefix meets the row's under every order."""
-        sizes = self.sizes[one], self.sizes[others]
-        others = others[100 * np.minimum(*sizes) >= self.percent * np.maximum(*sizes)]
+        """Those with enough shared tokens whose prefix meets the row's under every order."""
+        most_common = np.minimum(self.sets.lengths[one], self.sets.lengths[others])
+        others = others[(100 + self.percent) * most_common >= self.percent * (self.sizes[one] + self.sizes[others])]
         for prefixes in self.prefixes:
             if len(others):
                 others = others[prefixes.overlaps(one, others) > 0]

@@ -82,12 +82,16 @@ def test_no_link_between_different_texts_is_lost(spark, families):
     assert tuples(members) == [(doc_id, first_ids[text]) for doc_id, text in families]
 
 
-def test_a_large_family_is_not_compared_block_by_block(spark, monkeypatch):
+@pytest.mark.parametrize(("own_words", "bare", "n_components"), [(2, False, 1), (10, False, 2000), (10, True, 1)])
+def test_many_pages_of_one_template_are_not_compared_block_by_block(spark, monkeypatch, own_words, bare, n_components):
+    """With ten words of their own, the pages link with the bare template but not with each other."""
     seats, compare = [], jaccard_join._compare
     monkeypatch.setattr(jaccard_join, "_compare", lambda *given: seats.append(given[0].count()) or compare(*given))
-    docs = documents(spark, *((n, f"{prose('template', 40)} number {n}") for n in range(3000)))
-    assert set(tuples(near_duplicates(docs, Similarity(block_size=50)), "component_id")) == {(0,)}
-    assert seats[0] < 3500 and seats[1] == 0
+    template = prose("template", 40)
+    texts = [f"{template} page{n} {prose(n, own_words - 1)}" for n in range(2000)] + [template] * bare
+    found = near_duplicates(documents(spark, *enumerate(texts)), Similarity(block_size=50))
+    assert len(set(tuples(found, "component_id"))) == n_components
+    assert seats[0] < 2400 and seats[1] == 0
 
 
 def test_each_further_order_removes_candidates():
