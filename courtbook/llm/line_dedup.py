@@ -2,6 +2,11 @@
 
 Documents that share a rare line probably overlap. Each such pair is aligned with patience diff, and
 the blocks of lines that the two have in common are deleted from the later document.
+
+A line that is too short to be a block is also too common to point to a partner. So it is hashed
+together with the lines after it, and again with those before it, until they are long enough. Such
+a stretch, or a long line alone, is a unit. The units within a common block cover all of its lines,
+so each of them is aligned with an earlier document that has it, however many others do.
 """
 
 from bisect import bisect_left
@@ -10,17 +15,22 @@ from collections.abc import Hashable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from courtbook.functions.expressions import derive, named, struct_of
-from courtbook.llm.arrays import bounds_of
+from courtbook.llm import arrays
 from courtbook.llm.corpus import DOCUMENT, FILLED_LINES
 from courtbook.llm.spans import FILLED_LINE, cut_spans
 from courtbook.llm.steps import store
 from courtbook.operators.joins import skew_join
+from courtbook.workspace import release
+
+LINES_PER_BATCH = 50_000
 
 _TRIMMED_LINES = rf"transform({FILLED_LINES}, line -> btrim(line, ' \t\u000B\u000C\r'))"
+_DOCUMENT_FIELD = "document struct<rank long, mark long>"
 
 
 def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40, rare_limit: int = 32) -> DataFrame:
@@ -28,90 +38,112 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40, rare_limit:
 
     Lines are compared without their outer white space; blank ones are neither compared nor numbered.
     A block goes if its lines have ``min_block_chars`` characters together, so short lines that meet
-    by chance stay. The first document that has a line never loses it.
+    by chance stay. The first document that has a line never loses it. Of two blocks that a pair has
+    in opposite orders, the alignment takes one.
 
-    A line in at most ``rare_limit`` documents pairs each of them with the one before it and with the
-    first. A more frequent line pairs each with the first only, so that boilerplate and large groups
-    of copies are covered too, with no more pairs than lines.
+    A unit in at most ``rare_limit`` documents pairs each of them with the one before it and with the
+    first. A more frequent one pairs each with the first only, so that boilerplate and large groups
+    of copies are covered too. A pair is aligned on the units that paired it, which keeps the work in
+    proportion to the lines even where every line of a document has another partner.
 
     Documents are ordered by id, null ids last. Repeated rows are one document and get the same
     result. Null and blank texts are returned as they are; no rows give no rows.
     Texts are read whole, however long, and other columns are ignored.
     """
-    hashed = f"transform({_TRIMMED_LINES}, line -> struct(xxhash64(line) AS line, length(line) AS n_chars))"
-    outlines = store(docs.selectExpr(f"{DOCUMENT} AS document", f"{hashed} AS lines").dropDuplicates(["document"]))
-    excerpts = _excerpts(_overlapping_pairs(outlines, rare_limit), outlines)
-    blocks = excerpts.mapInArrow(
-        partial(_common_blocks, min_block_chars=min_block_chars),
-        "document struct<rank long, mark long>, start int, stop int",
-    )
-    return cut_spans(docs, store(blocks), FILLED_LINE)
+    units = store(line_units(docs, min_block_chars))
+    blocks = store(excerpts(units, rare_limit).mapInArrow(_common_blocks, f"{_DOCUMENT_FIELD}, start int, stop int"))
+    release(units)
+    return cut_spans(docs, blocks, FILLED_LINE)
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_limit: int) -> DataFrame:
-    """Distinct pairs of an ``earlier`` and a ``later`` holder: a document and its number of lines."""
-    holders = outlines.selectExpr(
-        "struct(document, size(lines) AS n_lines) AS later", "explode(array_distinct(lines.line)) AS line"
-    )
-    lines = holders.groupBy("line").agg(*named(n_holders="count(*)", earlier="min(later)")).where("n_holders > 1")
-    shared = skew_join(holders, lines, "line")
-    previous = derive(
-        shared.where(f"n_holders BETWEEN 3 AND {rare_limit}"),
-        earlier="lag(later) OVER (PARTITION BY line ORDER BY later)",
+def line_units(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Per ``document`` and distinct ``unit``, a hash: its ``n_lines``, and the ``places`` where it starts."""
+    hashed = f"transform({_TRIMMED_LINES}, line -> struct(xxhash64(line) AS line, length(line) AS n_chars))"
+    outlines = docs.selectExpr(f"{DOCUMENT} AS document", f"{hashed} AS lines").dropDuplicates(["document"])
+    return outlines.mapInArrow(
+        partial(_units, min_chars=max(min_chars, 1)), f"{_DOCUMENT_FIELD}, unit long, n_lines int, places array<int>"
     )
-    return shared.unionByName(previous).where("earlier < later").select("earlier", "later").distinct()
 
 
-def _excerpts(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Per pair, the places in both documents of the shorter one's lines.
-
-    No other line can be aligned, so a very long document is not sent to each of its partners.
-    """
-    shorter = derive(pairs, document="if(earlier.n_lines < later.n_lines, earlier, later).document")
-    wanted = skew_join(shorter, outlines.selectExpr("document", "array_distinct(lines.line) AS lines"), "document")
-    probes = derive(
-        wanted.selectExpr("earlier", "later", "explode(lines) AS line"),
-        document="explode(array(earlier.document, later.document))",
-    )
-    places = outlines.selectExpr("document", "posexplode(lines) AS (place, entry)").select("*", "entry.*").drop("entry")
-    entry = struct_of(is_later="document = later.document", place="place", line="line", n_chars="n_chars")
-    found = probes.join(places, ["document", "line"]).groupBy("earlier", "later")
-    return found.agg(*named(entries=f"sort_array(collect_list({entry}))")).selectExpr(
-        "later.document", "earlier.n_lines AS n_earlier", "later.n_lines AS n_later", "entries"
+def excerpts(units: DataFrame, rare_limit: int) -> DataFrame:
+    """Per pair: the later ``document``, and the units that paired them as they lie in the ``earlier`` and ``later``."""
+    holders = units.selectExpr("unit", "n_lines", "struct(document, places) AS later")
+    firsts = holders.groupBy("unit").agg(*named(n_holders="count(*)", earlier="min(later)")).where("n_holders > 1")
+    shared = skew_join(holders, firsts, "unit")
+    previous = derive(
+        shared.where(f"n_holders BETWEEN 3 AND {rare_limit} AND earlier.document < later.document"),
+        earlier="lag(later) OVER (PARTITION BY unit ORDER BY later.document)",
     )
-
-
-def _common_blocks(batches: Iterator[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
+    paired = shared.unionByName(previous).where("earlier.document < later.document")
+    entry = struct_of(start="place", stop="place + n_lines", unit="unit")
+    sides = {
+        side: f"sort_array(flatten(collect_list(transform({side}.places, place -> {entry}))))"
+        for side in ("earlier", "later")
+    }
+    pairs = paired.groupBy(*named(partner="earlier.document", document="later.document"))
+    return pairs.agg(*named(**sides)).drop("partner")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], *lists: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose lists have about `LINES_PER_BATCH` elements together."""
     for batch in batches:
-        fields = batch["entries"].flatten().flatten()
-        is_later, places, lines, n_chars = (field.to_numpy(zero_copy_only=False).tolist() for field in fields)
-        bounds = pairwise(bounds_of(batch["entries"].value_lengths().to_numpy()).tolist())
-        pairs = zip(bounds, batch["n_earlier"].to_pylist(), batch["n_later"].to_pylist(), strict=True)
-        rows, starts, stops = [], [], []
-        for row, ((first, end), n_earlier, n_later) in enumerate(pairs):
-            middle = bisect_left(is_later, True, first, end)
-            earlier = _with_gaps(range(first, middle), places, n_earlier)
-            later = _with_gaps(range(middle, end), places, n_later)
-            sides = ([object() if entry is None else lines[entry] for entry in side] for side in (earlier, later))
-            for _, start, length in patience_blocks(*sides):
-                block = later[start : start + length]
-                if sum(n_chars[entry] for entry in block) >= min_block_chars:
-                    rows.append(row)
-                    starts.append(places[block[0]])
-                    stops.append(places[block[-1]] + 1)
-        documents = batch["document"].take(pa.array(rows, pa.int32()))
+        sizes = sum(batch[name].value_lengths().to_numpy() for name in lists)
+        for start, stop in arrays.even_parts(sizes, LINES_PER_BATCH):
+            yield batch.slice(start, stop - start)
+
+
+def _units(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches, "lines"):
+        hashes, n_chars = (field.to_numpy() for field in chunk["lines"].flatten().flatten())
+        counts = chunk["lines"].value_lengths().to_numpy()
+        bounds, chars, short = arrays.bounds_of(counts), arrays.bounds_of(n_chars), np.flatnonzero(n_chars < min_chars)
+        # One unit starts at each line, and one more ends at each short line.
+        lines = np.arange(len(hashes))
+        rows = arrays.owners_of(counts)[np.append(lines, short)]
+        starts = np.append(lines, np.searchsorted(chars, chars[short + 1] - min_chars, "right") - 1)
+        stops = np.append(np.searchsorted(chars, chars[:-1] + min_chars), short + 1)
+        inside = (starts >= bounds[rows]) & (stops <= bounds[rows + 1])
+        rows, starts, lengths = rows[inside], starts[inside], (stops - starts)[inside]
+
+        terms = (hashes[arrays.ranges(starts, lengths)] + arrays.ranges(0, lengths)).view(np.uint64)
+        units = np.add.reduceat(arrays.scramble(terms), arrays.bounds_of(lengths)[:-1]).view(np.int64)
+        order = np.lexsort((starts, units, rows))
+        order = order[arrays.run_heads(units[order], starts[order])]
+        heads, n_places = arrays.runs(rows[order], units[order])
         yield pa.record_batch(
-            {"document": documents, "start": pa.array(starts, pa.int32()), "stop": pa.array(stops, pa.int32())}
+            {
+                "document": chunk["document"].take(rows[order[heads]]),
+                "unit": units[order[heads]],
+                "n_lines": lengths[order[heads]].astype(np.int32),
+                "places": arrays.to_lists((starts - bounds[rows])[order].astype(np.int32), n_places),
+            }
         )
 
 
-def _with_gaps(entries: range, places: Sequence[int], n_lines: int) -> list[int | None]:
-    """A document's entries, with None for each stretch of lines that the excerpt leaves out."""
-    sequence, expected = [], 0
-    for entry in entries:
-        sequence += [entry] if places[entry] == expected else [None, entry]
-        expected = places[entry] + 1
-    return sequence if expected == n_lines else [*sequence, None]
+def _common_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches, "earlier", "later"):
+        earlier, later = (_lists(chunk[side], "unit") for side in ("earlier", "later"))
+        blocks = [
+            (row, start, length)
+            for row, sides in enumerate(zip(earlier, later, strict=True))
+            for _, start, length in patience_blocks(*sides)
+        ]
+        rows, firsts, lengths = np.array(blocks, np.int64).reshape(-1, 3).T
+        offsets = arrays.bounds_of(chunk["later"].value_lengths().to_numpy())[rows]
+        aligned = chunk["later"].flatten().take(arrays.ranges(offsets + firsts, lengths))
+        rows = np.repeat(rows, lengths)
+        starts, stops = (aligned.field(name).to_numpy() for name in ("start", "stop"))
+        # Units that touch make one span, whatever lies between them in the earlier document.
+        heads = arrays.run_heads(rows)
+        heads[1:] |= starts[1:] > stops[:-1]
+        heads = np.flatnonzero(heads)
+        spans = {"start": starts[heads], "stop": np.maximum.reduceat(stops, heads)}
+        yield pa.record_batch({"document": chunk["document"].take(rows[heads]), **spans})
+
+
+def _lists(column: pa.ListArray, field: str) -> list[list]:
+    values = column.flatten().field(field).to_numpy().tolist()
+    return [values[start:stop] for start, stop in pairwise(arrays.bounds_of(column.value_lengths().to_numpy()))]
 
 
 def patience_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int, int]]:
