@@ -1,10 +1,11 @@
 import random
 from collections import defaultdict
+from itertools import combinations
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from courtbook.llm.line_dedup import patience_blocks, remove_common_blocks
+from courtbook.llm.line_dedup import excerpts, line_units, patience_blocks, remove_common_blocks
 from tests.comparing import keyed, tuples
 from tests.llm.texts import ODD_ROWS, documents, prose
 
@@ -43,7 +44,7 @@ def test_common_blocks_leave_the_later_document(spark):
     ]
 
 
-def test_against_aligning_whole_documents(spark):
+def overlapping_texts() -> list[list[str]]:
     chance = random.Random(3)
     pool = [prose(n, chance.choice([1, 3, 9])) for n in range(250)]
     texts = []
@@ -51,20 +52,74 @@ def test_against_aligning_whole_documents(spark):
         start = chance.randrange(240)
         passage = pool[start : start + chance.randrange(9)]
         texts.append([*chance.choices(pool[:3]), *passage, *chance.choices(pool, k=3)])
-    holders, expected = defaultdict(list), []
+    return texts
+
+
+def as_documents(spark, texts: list[list[str]]):
+    return documents(spark, *((doc_id, "\n".join(lines)) for doc_id, lines in enumerate(texts)))
+
+
+def long_blocks(lines: list[str]) -> list[tuple[int, int, tuple]]:
+    """Start, stop and lines of every stretch with 40 characters or more."""
+    stretches = ((start, stop, tuple(lines[start:stop])) for start, stop in combinations(range(len(lines) + 1), 2))
+    return [stretch for stretch in stretches if sum(map(len, stretch[2])) >= 40]
+
+
+def test_against_aligning_whole_documents(spark):
+    """All that aligning every pair would remove goes, and nothing goes that no earlier document has."""
+    texts = overlapping_texts()
+    result = keyed(remove_common_blocks(as_documents(spark, texts), rare_limit=4), "doc_id")
+    seen = set()
     for doc_id, lines in enumerate(texts):
-        partners, gone = set(), set()
-        for line in set(lines):
-            is_rare = sum(line in other for other in texts) <= 4
-            partners.update(holders[line][:1], holders[line][-1:] if is_rare else [])
-            holders[line].append(doc_id)
-        for partner in partners:
-            for _, start, length in patience_blocks(texts[partner], lines):
+        aligned = set()
+        for earlier in texts[:doc_id]:
+            for _, start, length in patience_blocks(earlier, lines):
                 if sum(map(len, lines[start : start + length])) >= 40:
-                    gone.update(range(start, start + length))
+                    aligned.update(range(start, start + length))
+        repeated = {n for start, stop, block in long_blocks(lines) if block in seen for n in range(start, stop)}
+        gone = {n for span in result[doc_id]["removed"] for n in range(span["start"], span["stop"])}
+        assert aligned <= gone <= repeated
+        seen.update(block for *_, block in long_blocks(lines))
+
+
+def test_against_aligning_one_pair_at_a_time(spark):
+    def is_unit(block: tuple) -> bool:
+        return min(sum(map(len, block[1:])), sum(map(len, block[:-1]))) < 40
+
+    texts = overlapping_texts()
+    units = [[entry for entry in long_blocks(lines) if is_unit(entry[2])] for lines in texts]
+    holders, expected = defaultdict(set), []
+    for doc_id, entries in enumerate(units):
+        for *_, unit in entries:
+            holders[unit].add(doc_id)
+    for doc_id, lines in enumerate(texts):
+        paired_by, gone = defaultdict(set), set()
+        for *_, unit in units[doc_id]:
+            elders = sorted(holder for holder in holders[unit] if holder < doc_id)
+            for partner in elders[:1] + (elders[-1:] if len(holders[unit]) <= 4 else []):
+                paired_by[partner].add(unit)
+        for partner, shared in paired_by.items():
+            earlier, later = ([entry for entry in units[side] if entry[2] in shared] for side in (partner, doc_id))
+            for _, first, length in patience_blocks([unit for *_, unit in earlier], [unit for *_, unit in later]):
+                gone.update(n for start, stop, _ in later[first : first + length] for n in range(start, stop))
         expected.append((doc_id, len(gone), "\n".join(line for n, line in enumerate(lines) if n not in gone)))
-    docs = documents(spark, *((doc_id, "\n".join(lines)) for doc_id, lines in enumerate(texts)))
-    assert tuples(remove_common_blocks(docs, rare_limit=4), "doc_id", "n_removed", "text") == expected
+    result = remove_common_blocks(as_documents(spark, texts), rare_limit=4)
+    assert tuples(result, "doc_id", "n_removed", "text") == expected
+
+
+def test_a_block_of_short_lines_goes_although_each_is_frequent(spark):
+    block = ["Home and garden", "Terms of business", "Write to the editor"]
+    texts = [*([line, f"own {n}"] for n in range(40) for line in block), [A, *block], [B, *block]]
+    changed = remove_common_blocks(as_documents(spark, texts)).where("n_removed > 0")
+    assert tuples(changed, "doc_id", "text") == [(121, B)]
+
+
+def test_the_alignments_stay_linear_where_every_line_has_another_partner(spark):
+    grid = [[prose(f"{row} {column}", 12) for column in range(40)] for row in range(40)]
+    docs = as_documents(spark, [*grid, *zip(*grid)])
+    sizes = excerpts(line_units(docs, 40), rare_limit=32).selectExpr("sum(size(earlier) + size(later)) AS n")
+    assert tuples(sizes) == [(2 * 40 * 40,)]
+    assert tuples(remove_common_blocks(docs), "doc_id", "n_removed") == [(n, 40 * (n >= 40)) for n in range(80)]
 
 
 def test_a_line_in_every_document_stays_in_the_first_only(spark):
