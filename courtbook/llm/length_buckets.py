@@ -11,7 +11,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 from pyspark.sql import DataFrame
 
-from courtbook.functions.expressions import derive
+from courtbook.functions.expressions import derive, quoted
 from courtbook.llm.corpus import N_WORDS
 from courtbook.llm.steps import shard_of, store, with_running_total
 
@@ -20,22 +20,35 @@ _SPACED_WORDS = r"regexp_extract_all(text, '\\G\\s*+\\S++\\s*+', 0)"
 
 
 def pack_batches(
-    docs: DataFrame, max_length: int = 4096, batch_tokens: int = 65_536, n_buckets: int = 16, seed: int = 0
+    docs: DataFrame,
+    max_length: int = 4096,
+    batch_tokens: int = 65_536,
+    n_buckets: int = 16,
+    seed: int = 0,
+    token_ids: str | None = None,
 ) -> DataFrame:
-    """One row per sequence, with its text and its place in a batch. A token is a word.
+    """One row per sequence, with its content and its place in a batch.
 
     A document of over ``max_length`` tokens is cut into pieces, whose texts together are its text.
     The columns are ``doc_id``, ``piece``, ``start`` (in tokens), ``n_tokens``, ``bucket``,
     ``padded_length``, ``batch_id`` and ``batch_row`` (both from 0, without gaps), and ``text``.
     No batch has more than ``batch_tokens`` tokens, padding included.
 
-    A null or wordless text has one row with no tokens and a null bucket and batch. Repeated rows are
-    all packed, into different batches where there are enough. Null ids stay null; no rows give no rows.
-    Other columns are ignored.
+    A token is a word, unless ``token_ids`` names an array column that a tokenizer has filled. That
+    column is then cut and returned in place of ``text``, under the name ``token_ids``.
+
+    A null or wordless text, or a null or empty array, has one row with no tokens and a null bucket and
+    batch. Repeated rows are all packed, into different batches where there are enough. Null ids stay
+    null; no rows give no rows. Other columns are ignored.
     """
     if not 0 < max_length <= batch_tokens or n_buckets < 1:
         raise ValueError("Packing needs a bucket, and batches that hold a sequence of the greatest length")
-    sequences = derive(_sequences(docs, max_length), draw=f"xxhash64({seed}, doc_id, mark, piece)")
+    sequences = _id_sequences(docs, token_ids, max_length) if token_ids else _word_sequences(docs, max_length)
+    sequences = derive(
+        sequences,
+        n_tokens=f"least({max_length}, size - piece * {max_length}L)",
+        draw=f"xxhash64({seed}, doc_id, mark, piece)",
+    )
     sequences = derive(sequences, shard=shard_of(docs.sparkSession, "draw"))
     outline = store(sequences.select("n_tokens", "shard"))
     histogram = dict(outline.where("n_tokens > 0").groupBy("n_tokens").count().collect())
@@ -60,18 +73,24 @@ def pack_batches(
         f"{of_bucket(bounds)} AS padded_length",
         f"{of_bucket(accumulate(n_batches, initial=0))} + before % {of_bucket(n_batches)} AS batch_id",
         f"before DIV {of_bucket(n_batches)} AS batch_row",
-        "text",
+        "token_ids" if token_ids else "text",
     )
 
 
-def _sequences(docs: DataFrame, max_length: int) -> DataFrame:
+def _word_sequences(docs: DataFrame, max_length: int) -> DataFrame:
     sized = docs.selectExpr("doc_id", "text", "xxhash64(text) AS mark", f"{N_WORDS} AS size")
     pieces = f"""transform(array({_SPACED_WORDS}), words -> transform(
         sequence(1, size(words), {max_length}), first -> array_join(slice(words, first, {max_length}), '')))[0]"""
-    cut = sized.selectExpr(
+    return sized.selectExpr(
         "doc_id", "mark", "size", f"posexplode(if(size > {max_length}, {pieces}, array(text))) AS (piece, text)"
     )
-    return derive(cut, n_tokens=f"least({max_length}, size - piece * {max_length}L)").drop("size")
+
+
+def _id_sequences(docs: DataFrame, column: str, max_length: int) -> DataFrame:
+    encoded = docs.selectExpr("doc_id", f"{quoted(column)} AS ids")
+    sized = derive(encoded, mark="xxhash64(ids)", size="coalesce(array_size(ids), 0)")
+    pieces = f"transform(sequence(1, greatest(size, 1), {max_length}), first -> slice(ids, first, {max_length}))"
+    return sized.selectExpr("doc_id", "mark", "size", f"posexplode({pieces}) AS (piece, token_ids)")
 
 
 def optimal_bounds(histogram: Mapping[int, int], n_buckets: int) -> list[int]:

@@ -6,8 +6,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from courtbook.llm.length_buckets import optimal_bounds, pack_batches
+from tests.building import frame
 from tests.comparing import rows_of, tuples
-from tests.llm.texts import LONG, ODD_ROWS, documents, prose, words_of
+from tests.llm.texts import LONG, ODD_ROWS, documents, prose, with_clashes, words_of
 
 
 def padded_tokens(histogram: dict, bounds) -> int:
@@ -46,6 +47,23 @@ def test_pieces_keep_the_white_space(spark):
     assert tuples(packed, "start", "n_tokens", "text") == [(0, 2, " a b\n\n"), (2, 2, "c\td "), (4, 1, "e ")]
 
 
+def test_token_ids_are_cut_and_packed_in_place_of_words(spark):
+    rows = [(1, [5, 6, 7, 8, 9]), (2, [3, 3]), (2, [3, 3]), (None, [4]), (3, []), (4, None)]
+    docs = with_clashes(frame(spark, "doc_id long, encoded array<int>", *rows))
+    packed = pack_batches(docs, max_length=2, batch_tokens=4, token_ids="encoded")
+    assert tuples(packed, "doc_id", "start", "token_ids", "padded_length") == [
+        (None, 0, [4], 1),
+        (1, 0, [5, 6], 2),
+        (1, 2, [7, 8], 2),
+        (1, 4, [9], 1),
+        (2, 0, [3, 3], 2),
+        (2, 0, [3, 3], 2),
+        (3, 0, [], None),
+        (4, 0, None, None),
+    ]
+    assert tuples(packed.groupBy("batch_id").sum("n_tokens")) == [(None, 0), (0, 2), (1, 4), (2, 4)]
+
+
 def test_odd_rows(spark):
     packed = rows_of(pack_batches(documents(spark, *ODD_ROWS)))
     assert sum(row["n_tokens"] for row in packed) == sum(len(words_of(text)) for _, text, _ in ODD_ROWS)
