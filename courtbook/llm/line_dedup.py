@@ -66,7 +66,11 @@ def line_units(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def excerpts(units: DataFrame, rare_limit: int) -> DataFrame:
-    """Per pair: the later ``document``, and the units that paired them as they lie in the ``earlier`` and ``later``."""
+    """Per pair: the later ``document``, and the units that paired them as they lie in the ``earlier`` and ``later``.
+
+    A unit that the earlier document has more often than the later is aligned apart from the others.
+    Its spare occurrences then match nothing, and need not be sent to each of that document's partners.
+    """
     holders = units.selectExpr("unit", "n_lines", "struct(document, places) AS later")
     firsts = holders.groupBy("unit").agg(*named(n_holders="count(*)", earlier="min(later)")).where("n_holders > 1")
     shared = skew_join(holders, firsts, "unit")
@@ -77,11 +81,12 @@ def excerpts(units: DataFrame, rare_limit: int) -> DataFrame:
     paired = shared.unionByName(previous).where("earlier.document < later.document")
     entry = struct_of(start="place", stop="place + n_lines", unit="unit")
     sides = {
-        side: f"sort_array(flatten(collect_list(transform({side}.places, place -> {entry}))))"
-        for side in ("earlier", "later")
+        side: f"sort_array(flatten(collect_list(transform({places}, place -> {entry}))))"
+        for side, places in (("earlier", "slice(earlier.places, 1, size(later.places))"), ("later", "later.places"))
     }
-    pairs = paired.groupBy(*named(partner="earlier.document", document="later.document"))
-    return pairs.agg(*named(**sides)).drop("partner")
+    apart = "if(size(earlier.places) > size(later.places), unit, NULL)"
+    pairs = paired.groupBy(*named(partner="earlier.document", document="later.document", apart=apart))
+    return pairs.agg(*named(**sides)).drop("partner", "apart")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], *lists: str) -> Iterator[pa.RecordBatch]:

@@ -97,8 +97,9 @@ def test_against_aligning_one_pair_at_a_time(spark):
         for *_, unit in units[doc_id]:
             elders = sorted(holder for holder in holders[unit] if holder < doc_id)
             for partner in elders[:1] + (elders[-1:] if len(holders[unit]) <= 4 else []):
-                paired_by[partner].add(unit)
-        for partner, shared in paired_by.items():
+                n_earlier, n_later = (sum(entry[2] == unit for entry in units[side]) for side in (partner, doc_id))
+                paired_by[partner, unit if n_earlier > n_later else None].add(unit)
+        for (partner, _), shared in paired_by.items():
             earlier, later = ([entry for entry in units[side] if entry[2] in shared] for side in (partner, doc_id))
             for _, first, length in patience_blocks([unit for *_, unit in earlier], [unit for *_, unit in later]):
                 gone.update(n for start, stop, _ in later[first : first + length] for n in range(start, stop))
@@ -122,6 +123,13 @@ def test_the_alignments_stay_linear_where_every_line_has_another_partner(spark):
     assert tuples(remove_common_blocks(docs), "doc_id", "n_removed") == [(n, 40 * (n >= 40)) for n in range(80)]
 
 
+def test_the_repeats_in_a_first_holder_are_not_sent_to_all_its_partners(spark):
+    docs = as_documents(spark, [[A] * 500 + [B, A, C] + [A] * 500, *([B, A, C, f"own {n}"] for n in range(1, 200))])
+    sizes = excerpts(line_units(docs, 40), rare_limit=32).selectExpr("sum(size(earlier)) AS n")
+    assert tuples(sizes) == [(3 * 199,)]
+    assert tuples(remove_common_blocks(docs), "doc_id", "n_removed") == [(n, 3 * (n > 0)) for n in range(200)]
+
+
 def test_a_line_in_every_document_stays_in_the_first_only(spark):
     many = "\n".join(f"line number {n}" for n in range(30_000))
     rows = [(0, f"{many}\n{A}"), (1, f"{B}\n{many}"), *((n, f"{A}\nown {n}") for n in range(2, 500))]
