@@ -9,12 +9,14 @@ rows are rebuilt from other nights or from the tables as they were when the stre
 depends only on which pages have landed, so a repeated batch changes nothing.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from courtbook.functions.expressions import named, union_all
+from courtbook.functions.expressions import derive, named, union_all
 from courtbook.ingest.documents import NIGHTLY_PAGE, lowest_attempts, read_documents
 from courtbook.ingest.staging import latest_accepted, parts_for, quarantined, staged_rows
 from courtbook.operators import merge
@@ -32,7 +34,7 @@ from courtbook.schemas import (
     Table,
 )
 from courtbook.sources.folders import Location
-from courtbook.sources.tables import Data, Dataset, pinned, read_table, write_parquet
+from courtbook.sources.tables import Data, Dataset, pinned, read_table
 from courtbook.sources.versioned import Version, VersionedTable
 from courtbook.streaming.feeds import StreamJob, StreamOptions
 from courtbook.workspace import materialize, materialize_measured, run_each
@@ -75,6 +77,30 @@ class Update:
     staged: DataFrame
 
 
+@dataclass(frozen=True)
+class KeptDocuments:
+    """All documents that have landed, filed by night first so that a batch need not list the other nights."""
+
+    folder: Location
+    schema: StructType
+
+    def add(self, documents: DataFrame, number: int) -> list[str]:
+        """File a batch, in place of any earlier attempt at it, and return the names of its nights' folders."""
+        with self.folder.temporary_child() as draft:
+            written = draft / "documents"
+            derive(documents, batch=str(number)).write.partitionBy("run_date", "batch").parquet(written.path)
+            nights = written.names()
+            for night in nights:
+                (self.folder / night).install(f"batch={number}", written / night)
+        return nights
+
+    def read(self, nights: Sequence[str] = ()) -> DataFrame:
+        """The documents in the given nights' folders, or in all, with their ``batch``."""
+        root = self.folder.path
+        paths = [f"{root}/{night}" for night in nights] or [root]
+        return self.folder.spark.read.schema(self.schema).option("basePath", root).parquet(*paths)
+
+
 def stream_refresh(spark: SparkSession, data: Data, options: StreamOptions | None = None) -> DataFrame:
     """Load landing pages into the stored tables, and return what the tables then hold for each game."""
     job = StreamJob(spark, data, options)
@@ -97,13 +123,12 @@ def apply_documents(
     spark: SparkSession, dataset: Dataset, start: Dataset, folder: str, documents: DataFrame, number: int
 ) -> None:
     """Keep one batch of documents, then validate and commit every table's rows that they touch."""
-    distinct = merge.first_per_key(documents, GAME_PAGES.key, "fetched_at")
-    write_parquet(distinct, f"{folder}/documents/batch={number}", "run_date")
-    nights = [name.removeprefix("run_date=") for name in Location(spark, f"{folder}/documents/batch={number}").names()]
+    kept = KeptDocuments(Location(spark, f"{folder}/documents"), documents.schema)
+    nights = kept.add(merge.first_per_key(documents, GAME_PAGES.key, "fetched_at"), number)
     if not nights:
         return
-    kept = spark.read.schema(documents.schema).parquet(f"{folder}/documents")
-    same_nights, arrived = kept.where(kept.run_date.isin(nights)), kept.where(f"batch = {number}")
+    same_nights = kept.read(nights)
+    arrived = same_nights.where(f"batch = {number}")
     rivals = same_nights.join(arrived, list(NIGHTLY_PAGE), "left_semi")
     bios = read_table(spark, dataset, "player_bios")
     by_scope = run_each(spark, lambda scope: _stage_scope(scope, same_nights, rivals, bios), SCOPES)
@@ -130,7 +155,7 @@ def _stage_scope(scope: Scope, same_nights: DataFrame, rivals: DataFrame, bios:
     return dict(run_each(touched.sparkSession, stage_table, scope.tables))
 
 
-def _prepare(target: VersionedTable, update: Update, start: Dataset, kept: DataFrame, bios: DataFrame) -> Version:
+def _prepare(target: VersionedTable, update: Update, start: Dataset, kept: KeptDocuments, bios: DataFrame) -> Version:
     """Upsert a table's checked rows, after putting back what the rows that are no longer valid had replaced."""
     table, key, touched = TABLES[target.table.name], list(target.table.key), update.touched
     night = ["run_date"] if "run_date" in target.table.columns else []
@@ -139,7 +164,7 @@ def _prepare(target: VersionedTable, update: Update, start: Dataset, kept: DataF
     withdrawn, found = materialize_measured(unbacked.select(key), n="count(*)")
     staged = update.staged
     if found["n"]:
-        history = update.scope.documents_for(withdrawn.select(update.scope.column), kept)
+        history = update.scope.documents_for(withdrawn.select(update.scope.column), kept.read())
         staged = staged.unionByName(materialize(staged_rows(table, history, bios).join(withdrawn, key, "left_semi")))
     loaded = latest_accepted(staged, table).select(target.table.loaded_columns)
 
