@@ -20,6 +20,7 @@ from courtbook.operators import merge
 from courtbook.operators.ranges import range_number, split_points
 from courtbook.schemas import Table
 from courtbook.sources.folders import Location
+from courtbook.workspace import run_each
 
 RANGE_BYTES = 1 << 30
 _SEED = "seed"
@@ -126,6 +127,9 @@ class VersionedTable:
     def _path(self, folder: str) -> str:
         return self.seed if folder == _SEED else f"{self.folder}/{folder}"
 
+    def _size(self, folder: str) -> int:
+        return Location(self.spark, self._path(folder)).size()
+
     def _read(self, folders: list[str | None]) -> DataFrame:
         filled = [self._path(folder) for folder in folders if folder]
         if filled:
@@ -143,11 +147,8 @@ class VersionedTable:
 
     def _split_grown_ranges(self, version: Version, touched: set[int]) -> list[int]:
         """The next version's bounds: touched ranges are cut anew once they have doubled in size."""
-        sizes = {
-            folder: Location(self.spark, self._path(folder)).size()
-            for folder in (version.folders[place] for place in touched)
-            if folder
-        }
+        filled = [folder for place in touched if (folder := version.folders[place])]
+        sizes = dict(zip(filled, run_each(self.spark, self._size, filled)))
         grown = [folder for folder, size in sizes.items() if size > 2 * self.range_bytes]
         if not grown:
             return version.bounds

@@ -112,11 +112,3 @@ def test_only_a_jobs_own_scratch_tables_can_be_released(spark, tiny):
     workspace.release(stored)
     workspace.release(given)
     assert [file.exists() for file in files] == [False, True]
-
-
-def test_only_a_jobs_own_scratch_tables_can_be_released(spark, tiny):
-    stored, given = workspace.materialize(spark.range(3)), spark.read.parquet(f"{tiny}/teams.parquet")
-    files = [Location.of_uri(spark, rows.inputFiles()[0]) for rows in (stored, given)]
-    workspace.release(stored)
-    workspace.release(given)
-    assert [file.exists() for file in files] == [False, True]
