@@ -31,8 +31,9 @@ LINE_FEATURES = (
     "repeated_windows",
     "ends_sentence",
 )
-# A line sees its own features and those of the lines before and after it.
-N_FEATURES = 3 * len(LINE_FEATURES)
+PLACE_FEATURES = ("is_first", "is_last", "is_only")
+# A line sees its own features, those of the lines before and after it, and its place.
+N_FEATURES = 3 * len(LINE_FEATURES) + len(PLACE_FEATURES)
 CHAIN_LINES = 32
 TRAINING_STEPS = 200
 LEARNING_RATE = 0.1
@@ -95,10 +96,14 @@ class Lines:
 
 
 def _with_neighbours(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A first or last line stands in for the neighbour that it lacks."""
+    """A first or last line stands in for the neighbour that it lacks.
+
+    Its place says so, or a text of one short sentence would look like the middle of a menu.
+    """
     numbers, places = np.arange(len(features)), arrays.ranges(0, counts)
-    before, after = numbers - (places > 0), numbers + (places < np.repeat(counts, counts) - 1)
-    return np.hstack([features, features[before], features[after]], dtype=np.float64)
+    is_first, is_last = places == 0, places == np.repeat(counts, counts) - 1
+    before, after = features[numbers - ~is_first], features[numbers + ~is_last]
+    return np.column_stack([features, before, after, is_first, is_last, is_first & is_last])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -207,9 +212,11 @@ def _fit(features: np.ndarray, good: np.ndarray) -> LineModel:
     """Maximise the penalised conditional likelihood with Adam.
 
     No labelled document changes its label midway, which would teach that none ever does. So the
-    documents are spliced together, and cut into chains that do hold such changes.
+    documents are spliced together, and cut into chains that do hold such changes. For the same reason
+    a neighbour seems as telling as the line itself. Its features are halved, lest two outvote the line.
     """
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 0.01
+    centre, spread = features.mean(axis=0, dtype=np.float64), features.std(axis=0, dtype=np.float64) + 0.01
+    spread[len(LINE_FEATURES) : -len(PLACE_FEATURES)] *= 2
     inputs = np.column_stack([(features - centre) / spread, np.ones(len(good))])
     lengths = np.bincount(np.arange(len(good)) // CHAIN_LINES)
     followers = np.flatnonzero(np.arange(len(good)) % CHAIN_LINES)

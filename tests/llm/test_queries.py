@@ -52,6 +52,13 @@ def test_the_classifier_is_right_on_held_out_documents(spark, small):
         assert sum(hits) >= 0.97 * len(hits) > 0
 
 
+def test_the_classifier_keeps_clean_texts_of_a_sentence_or_two(spark, medium):
+    docs, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
+    short = docs.where("length(text) BETWEEN 1 AND 100").join(labels.where("quality = 1"), "doc_id")
+    verdicts = tuples(queries.quality_classifier(spark, medium).where("held_out").join(short, "doc_id"), "predicted")
+    assert set(verdicts) == {(1,)}
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, tiny, tmp_path):
     docs, labels = (spark.read.parquet(f"{tiny}/{name}.parquet") for name in ("documents", "labels"))
     flipped = labels.selectExpr("doc_id", f"if({queries.HELD_OUT}, 1 - quality, quality) AS quality")
