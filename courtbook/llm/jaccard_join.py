@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from courtbook.functions.expressions import derive, named
 from courtbook.llm import shingles
 from courtbook.llm.corpus import DOCUMENT, id_of, pick_rows
-from courtbook.llm.jaccard_tiles import Similarity, list_links, merge_roots
+from courtbook.llm.jaccard_tiles import Similarity, list_links, merge_roots, sum_links
 from courtbook.llm.steps import store, store_summed
 from courtbook.operators.graph import connected_components
 from courtbook.operators.joins import skew_join
@@ -30,6 +30,7 @@ LEAST_SETS_PER_BLOCK = 4
 PIVOT_ORDERS = ("struct(size, node)", "struct(n_own, node)", *(f"xxhash64({n}, leader, node)" for n in range(4)))
 
 _ROOTS = "leader long, node long, weight long, root long"
+_LINK_SUMS = "node long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -50,17 +51,20 @@ class _Index:
     groups: DataFrame
 
 
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
+    ``count_links`` adds ``n_links``, the number of other rows that the row links with, its copies included.
+    No pair leaves its task, but each is verified, so that work grows with the square of a group of near copies.
+
     A text with too few words is one shingle. A null or wordless text has none and links with nothing.
     Repeated rows get the same result. Rows with a null id link like any other, and the component id is
     null only if no member has an id. No rows give no rows.
     Texts are read whole, however long, and other columns are ignored.
     """
-    return _components(docs, similarity).select(
-        *named(doc_id=id_of("document"), n_shingles="size", component_id=id_of("first"))
-    )
+    components = _components(docs, similarity, count_links)
+    columns = named(doc_id=id_of("document"), n_shingles="size", component_id=id_of("first"))
+    return components.select([*columns, "n_links"] if count_links else columns)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -104,7 +108,7 @@ def _build_index(docs: DataFrame, similarity: Similarity) -> _Index:
     chosen = skew_join(texts.drop("document"), _hashed(hopeful), "digest").dropDuplicates(["digest"])
     nodes = store(derive(shingles.with_sets(chosen, width), node="monotonically_increasing_id()"))
     sets = store(_rarest_first(nodes, similarity))
-    return _Index(rows, nodes, sets, store(_groups(sets, similarity)))
+    return _Index(rows, nodes, sets, store(_memberships(sets, similarity).drop("token").distinct()))
 
 
 def _least_overlap(similarity: Similarity) -> str:
@@ -121,9 +125,10 @@ def _rarest_first(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A set stays out of a token's group if what follows that token is too little even for the smallest member.
+def _memberships(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``groups``, once for each ``token`` that brings the node into the group.
 
+    A set stays out of a token's group if what follows that token is too little even for the smallest member.
     That keeps the many pages of one template apart when none of them is like another (Xiao et al. 2008).
     """
     prefixes = sets.selectExpr(
@@ -136,23 +141,39 @@ def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = prefixes.groupBy("token").agg(*named(leader="min(node)", least_size="min(size)", n="count(*)"))
     in_reach = f"{100 + similarity.percent} * (size - n_own - place) >= {similarity.percent} * (size + least_size)"
     members = skew_join(prefixes, leaders.where("n > 1"), "token").where(in_reach)
-    return members.select("leader", "node", "size", "n_own", "weight").distinct()
+    return members.select("leader", "node", "size", "n_own", "weight", "token")
 
 
-def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every row's ``document`` and ``size``, and the ``first`` document of its component."""
+def _components(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
+    """Every row's ``document`` and ``size``, the ``first`` document of its component and, if asked, ``n_links``."""
     index = _build_index(docs, similarity)
     linked = index.nodes.join(connected_components(_spanning_roots(index, similarity)), "node")
     eldest = linked.groupBy("component_id").agg(*named(eldest="min(first)"))
     merged = skew_join(linked, eldest, "component_id").select("digest", "eldest")
     texts = _distinct_texts(index.rows).drop("size").join(merged, "digest", "left")
-    first = "if(size = 0, document, coalesce(eldest, first)) AS first"
-    components = store(skew_join(index.rows, texts, "digest").selectExpr("document", "size", first))
+    if count_links:
+        texts = texts.join(_link_counts(index, similarity), "digest")
+    rows = derive(skew_join(index.rows, texts, "digest"), first="if(size = 0, document, coalesce(eldest, first))")
+    components = store(rows.drop("digest", "eldest"))
     for table in vars(index).values():
         release(table)
     return components
 
 
+def _link_counts(index: _Index, similarity: Similarity) -> DataFrame:
+    """Per ``digest``, the ``n_links`` of each row with that text. A text stands for all its copies."""
+    copies = index.rows.groupBy("digest").agg(*named(n_copies="count_if(size > 0)"))
+    nodes = index.nodes.select("digest", "node")
+    members = _memberships(index.sets, similarity).groupBy("leader", "node", "weight")
+    members = members.agg(*named(group_tokens="collect_list(token)")).join(nodes.join(copies, "digest"), "node")
+    tiles = _tiles(derive(members, root="node", is_open="true"), similarity.block_size)
+    sums = _compare(tiles, index, lambda rows: sum_links(rows, similarity), _LINK_SUMS, "group_tokens", "n_copies")
+    others = sums.groupBy("node").agg(*named(n_others="sum(n_links)")).join(nodes, "node")
+    return copies.join(others, "digest", "left").selectExpr(
+        "digest", "greatest(n_copies - 1, 0) + coalesce(n_others, 0) AS n_links"
+    )
+
+
 def _spanning_roots(index: _Index, similarity: Similarity) -> DataFrame:
     """Rows of a ``node`` and a ``group_id`` that connect exactly what all links would.
 
@@ -199,8 +220,8 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     return derive(paired, low="least(block, other)", high="greatest(block, other)")
 
 
-def _compare(tiles: DataFrame, index: _Index, compare, schema: str) -> DataFrame:
-    seats = tiles.select("leader", "low", "high", "block", "node", "weight", "root")
+def _compare(tiles: DataFrame, index: _Index, compare, schema: str, *columns: str) -> DataFrame:
+    seats = tiles.select("leader", "low", "high", "block", "node", "weight", "root", *columns)
     return _hashed(seats).join(index.sets, "node").groupBy("leader", "low", "high").applyInArrow(compare, schema)
 
 

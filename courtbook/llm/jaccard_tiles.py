@@ -38,11 +38,23 @@ class _Sets:
         self.marked = np.zeros(universe, bool)
 
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        _, hits, starts = self._look_up(one, others)
+        return np.add.reduceat(hits, starts, dtype=np.int64)
+
+    def first_common(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The first member that each of the others has in common with the one. All must have some."""
+        members, hits, starts = self._look_up(one, others)
+        common = np.flatnonzero(hits)
+        return members[common[np.searchsorted(common, starts)]]
+
+    def _look_up(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The others' members laid end to end, whether the one has each, and where each set starts."""
         own, lengths = self.members[self.bounds[one] : self.bounds[one + 1]], self.lengths[others]
+        members = self.members[arrays.ranges(self.bounds[others], lengths)]
         self.marked[own] = True
-        hits = self.marked[self.members[arrays.ranges(self.bounds[others], lengths)]]
+        hits = self.marked[members]
         self.marked[own] = False
-        return np.add.reduceat(hits, arrays.bounds_of(lengths)[:-1], dtype=np.int64)
+        return members, hits, arrays.bounds_of(lengths)[:-1]
 
 
 class Tile:
@@ -59,7 +71,7 @@ class Tile:
         tokens, counts = (rows[name].combine_chunks() for name in ("tokens", "counts"))
         lengths = tokens.value_lengths().to_numpy().astype(np.int64)
         known, firsts, members = np.unique(tokens.flatten().to_numpy(), return_index=True, return_inverse=True)
-        self.sets = _Sets(members, lengths, len(known))
+        self.tokens, self.sets = known, _Sets(members, lengths, len(known))
 
         least_overlap = -(-self.percent * self.sizes // 100)
         prefix_lengths = lengths - least_overlap + 1
@@ -115,6 +127,23 @@ def merge_roots(rows: pa.Table, similarity: Similarity) -> pa.Table:
     return rows.select(["leader", "node", "weight"]).append_column("root", pa.array(roots))
 
 
+def sum_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
+    """Per ``node`` of a tile: ``n_links``, the sum of ``n_copies`` over the rows that it links with.
+
+    Two sets may meet in several groups. They count in the one that has their rarest common token
+    among its ``group_tokens``.
+    """
+    tile, copies = Tile(rows, similarity), rows["n_copies"].to_numpy()
+    of_group = np.isin(tile.tokens, rows["group_tokens"].combine_chunks().flatten().to_numpy())
+    n_links = np.zeros(len(rows), np.int64)
+    for one in range(len(rows) - 1):
+        linked, _ = tile.links(one, tile.partners(one))
+        counted = linked[of_group[tile.sets.first_common(one, linked)]]
+        n_links[one] += copies[counted].sum()
+        n_links[counted] += copies[one]
+    return pa.table({"node": rows["node"], "n_links": n_links})
+
+
 def list_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
     """Every link of a tile: the nodes ``a`` and ``b``, the lower one first, and their ``jaccard``."""
     tile, nodes = Tile(rows, similarity), rows["node"].to_numpy()

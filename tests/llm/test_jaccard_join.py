@@ -39,6 +39,15 @@ def brute_force(rows, similarity: Similarity) -> list[dict]:
     ]
 
 
+def with_link_counts(rows, similarity: Similarity) -> list[dict]:
+    sets = [shingles_of(row[1], similarity.shingle_words) for row in rows]
+
+    def n_links(own: set) -> int:
+        return sum(100 * len(own & other) >= similarity.percent * len(own | other) for other in sets) - 1 if own else 0
+
+    return [found | {"n_links": n_links(own)} for found, own in zip(brute_force(rows, similarity), sets, strict=True)]
+
+
 def edited(chance: random.Random, text: str, n_edits: int) -> str:
     words = text.split()
     for _ in range(n_edits):
@@ -74,6 +83,17 @@ def test_components_equal_brute_force(spark, families, similarity):
     assert_same_rows(near_duplicates(documents(spark, *families), similarity), brute_force(families, similarity))
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(3, 50, 2, 16)], ids=str)
+def test_each_link_counts_once_however_many_groups_and_blocks_it_is_in(spark, families, similarity):
+    found = near_duplicates(documents(spark, *families), similarity, count_links=True)
+    assert_same_rows(found, with_link_counts(families, similarity))
+
+
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, (0, f"{LONG} and more"), (9, "")], []], ids=["odd", "empty"])
+def test_link_counts_of_odd_rows(spark, rows):
+    assert_same_rows(near_duplicates(documents(spark, *rows), count_links=True), with_link_counts(rows, Similarity()))
+
+
 def test_no_link_between_different_texts_is_lost(spark, families):
     first_ids = {text: doc_id for doc_id, text in reversed(families)}
     links = links_of([(doc_id, text) for text, doc_id in first_ids.items()], Similarity())
