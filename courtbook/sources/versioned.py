@@ -40,6 +40,15 @@ class Version:
     folders: list[str | None]
 
 
+@dataclass(frozen=True)
+class Change:
+    """A table's rows in two versions: in the folders of just the earlier, of both, and of just the later."""
+
+    replaced: DataFrame
+    untouched: DataFrame
+    written: DataFrame
+
+
 class VersionedTable:
     """A keyed table in ``folder``, which reads as the Parquet at ``seed`` until its first update."""
 
@@ -70,6 +79,10 @@ class VersionedTable:
         version = version or self.current()
         return self._read([version.folders[place] for place in self._touched(version, keys)])
 
+    def change_since(self, earlier: Version) -> Change:
+        old, new = (set(filter(None, version.folders)) for version in (earlier, self.current()))
+        return Change(*(self._read(sorted(folders)) for folders in (old - new, old & new, new - old)))
+
     def prepare(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Version:
         """Write the next version, which stays invisible until `commit`.
 

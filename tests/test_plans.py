@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs' cost at scale rests on."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -13,12 +14,14 @@ from courtbook.ingest.staging import parts_for
 from courtbook.operators import sequences
 from courtbook.operators.joins import skew_join
 from courtbook.operators.sparse import SparseMatrix
+from courtbook.plans.refresh import STORED_NAMES, control_totals, refresh
 from courtbook.plans.views import detailed_player_stats
 from courtbook.quality.box_scores import stat_line_violations
 from courtbook.quality.landing import document_field_drift
 from courtbook.sources.sql_writer import insert_statements
-from courtbook.sources.tables import Dataset, read_table
+from courtbook.sources.tables import Dataset, read_table, read_tables
 from tests.building import NIGHT, land, page
+from tests.comparing import tuples
 
 
 @pytest.fixture
@@ -64,6 +67,22 @@ def test_a_hot_key_is_split_where_rows_meet_their_own_summary(spark, plan, confi
     assert not is_split(rows.join(sizes, "team"))
 
 
+def test_the_refresh_report_reads_untouched_ranges_once(spark, tiny, tmp_path):
+    dataset = Dataset(tiny, str(tmp_path), range_bytes=4_000)
+    refresh(spark, dataset, NIGHT - timedelta(days=1))
+    before = read_tables(spark, dataset, *STORED_NAMES)
+    report = refresh(spark, dataset, NIGHT).report()
+    after = read_tables(spark, dataset, *STORED_NAMES)
+
+    old, new = ({file for rows in state.values() for file in rows.inputFiles()} for state in (before, after))
+    assert old & new and new - old
+    leaves = report._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    assert sorted(file for scan in scans for file in scan.relation().inputFiles()) == sorted(old | new)
+    assert tuples(report, "table_name", "rows_before") == tuples(control_totals(before), "table_name", "n_rows")
+    assert tuples(report, "table_name", "rows_after", "control_total") == tuples(control_totals(after))
+
+
 def test_row_by_row_jobs_do_not_shuffle(spark, tiny, plan):
     assert "Exchange" not in plan(stat_line_violations(spark, tiny))
     assert "Exchange" not in plan(insert_statements(read_table(spark, tiny, "player_statistics"), "player_statistics"))
