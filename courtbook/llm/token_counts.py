@@ -6,9 +6,10 @@ equally many bytes, and only their lengths are kept. So a task never holds the t
 
 import os
 import re
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import cycle, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from courtbook.llm import arrays
@@ -24,6 +26,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Tokenizers treat the start of a text specially. So a later piece begins with this many characters
 # of the one before, and their tokens are subtracted again.
 LEAD_CHARS = 8
+# How GPT-2 cuts a text into words before it merges bytes. A file of ranks does not state its pattern.
+RANKS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class _SentencePieces:
@@ -56,12 +60,39 @@ class _PreSplitTokens:
         return [len(tokens) for tokens in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def parts_between(self, left: str, right: str) -> bool:
-        if self.model.pre_tokenizer is None or not re.match(r"\w \w", left[-1] + right):
+        if self.model.pre_tokenizer is None or not _is_word_gap(left, right):
             return False
         return any(end == len(left) for _, (_, end) in self.model.pre_tokenizer.pre_tokenize_str(left + right))
 
 
-_ENCODERS = {".model": _SentencePieces, ".json": _PreSplitTokens}
+class _RankedBytes:
+    """A tiktoken file of ranks. `RANKS_PATTERN` starts a new word at every single space between two words.
+
+    Matching a huge run of white space overflows that library's stack. The pattern makes one word of such
+    a run, but for a last character that text follows, so that word is encoded apart.
+    """
+
+    # Unlike Unicode, Python counts four control characters as white space.
+    LONG_GAP = re.compile(r"(?<!{0})({0}{{1000,}})(?={0}|\Z)".format(r"[^\S\x1c-\x1f]"))
+
+    def __init__(self, vocabulary: bytes):
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.strip().splitlines())}
+        self.model = Encoding("ranks", pat_str=RANKS_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.gap_model = Encoding("gaps", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def lengths(self, texts: list[str]) -> list[int]:
+        parted = (zip(cycle([self.model, self.gap_model]), self.LONG_GAP.split(text)) for text in texts)
+        return [sum(len(model.encode_ordinary(part)) for model, part in parts) for parts in parted]
+
+    def parts_between(self, left: str, right: str) -> bool:
+        return _is_word_gap(left, right)
+
+
+def _is_word_gap(left: str, right: str) -> bool:
+    return bool(re.match(r"\w \w", left[-1] + right))
+
+
+_ENCODERS = {".model": _SentencePieces, ".json": _PreSplitTokens, ".tiktoken": _RankedBytes}
 
 
 def count_tokens(
@@ -69,8 +100,9 @@ def count_tokens(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes`` in UTF-8, and ``n_tokens``, without added special tokens.
 
-    ``tokenizer`` is a sentencepiece ``.model`` or a tokenizers ``.json`` file: a full path, or a name in
-    ``folder``, which defaults to ``$TOKENIZER_DIR``. Executors need no copy of it.
+    ``tokenizer`` is a sentencepiece ``.model``, a tokenizers ``.json``, or a ``.tiktoken`` file of ranks that
+    goes with `RANKS_PATTERN`. It is a full path, or a name in ``folder``, which defaults to ``$TOKENIZER_DIR``.
+    Executors need no copy of it.
 
     Each row is counted alone, so ids may be null or repeated. A null text is the empty one. A long text
     has the same count as if it were encoded whole, which it is where it has no safe boundary. No rows

@@ -1,12 +1,14 @@
 import os
 import random
+from base64 import b64decode
 from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from courtbook.llm.token_counts import FOLDER_VARIABLE, count_tokens
+from courtbook.llm.token_counts import FOLDER_VARIABLE, RANKS_PATTERN, count_tokens
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.texts import ODD_ROWS, documents, prose
 
@@ -16,11 +18,18 @@ def whole_text_counter(name: str):
     if name.endswith(".model"):
         pieces = SentencePieceProcessor(model_file=path)
         return lambda text: len(pieces.encode(text))
+    if name.endswith(".tiktoken"):
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {b64decode(token): int(rank) for token, rank in lines}
+        encoding = Encoding(name, pat_str=RANKS_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: len(encoding.encode_ordinary(text))
     tokenizer = Tokenizer.from_file(path)
     return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
 
 
-@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize(
+    "name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"]
+)
 @pytest.mark.parametrize("piece_chars", [9, 2048])
 def test_splitting_never_changes_a_count(spark, name, piece_chars):
     chance = random.Random(8)
@@ -35,6 +44,12 @@ def test_splitting_never_changes_a_count(spark, name, piece_chars):
     assert_same_rows(count_tokens(documents(spark, *rows), name, piece_chars=piece_chars, batch_bytes=5000), expected)
 
 
+def test_one_vocabulary_gives_the_same_counts_in_both_formats(spark):
+    gaps = ["a" + "\n" * 1_100_000 + " b", "\n" * 1001 + "c" + "\n" * 1002, "d" + "\n" * 1002 + "\x1c" + " " * 1500 + "e"]
+    docs = documents(spark, *ODD_ROWS, *enumerate(gaps, 10))
+    assert_same_rows(count_tokens(docs, "byte_bpe_50k.tiktoken"), count_tokens(docs, "byte_bpe_50k.json"))
+
+
 def test_no_rows_and_unknown_formats(spark):
     assert tuples(count_tokens(documents(spark), "piece_bpe_32k.model")) == []
     with pytest.raises(ValueError):
