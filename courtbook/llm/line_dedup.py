@@ -1,25 +1,19 @@
-"""Line deduplication by pairwise alignment.
+"""Line deduplication: every block of lines that an earlier document has is deleted.
 
-Documents that share a rare line probably overlap. Each such pair is aligned with patience diff, and
-the blocks of lines that the two have in common are deleted from the later document.
-
-A line that is too short to be a block is also too common to point to a partner. So it is hashed
-together with the lines after it, and again with those before it, until they are long enough. Such
-a stretch, or a long line alone, is a unit. The units within a common block cover all of its lines,
-so each of them is aligned with an earlier document that has it, however many others do.
+A line that is too short to be a block is hashed together with the lines after it, and again with
+those before it, until they are long enough. Such a stretch, or a long line alone, is a unit. The
+units within a common block cover all of its lines, so it is enough to know the first document that
+has each unit. No documents are compared in pairs, and the work is in proportion to the lines.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from courtbook.functions.expressions import derive, named, struct_of
+from courtbook.functions.expressions import named
 from courtbook.llm import arrays
 from courtbook.llm.corpus import DOCUMENT, FILLED_LINES
 from courtbook.llm.spans import FILLED_LINE, cut_spans
@@ -33,27 +27,22 @@ _TRIMMED_LINES = rf"transform({FILLED_LINES}, line -> btrim(line, ' \t\u000B\u00
 _DOCUMENT_FIELD = "document struct<rank long, mark long>"
 
 
-def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40, rare_limit: int = 32) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40) -> DataFrame:
     """Every row's ``doc_id``, ``n_removed`` lines, the ``removed`` spans of lines and the remaining ``text``.
 
     Lines are compared without their outer white space; blank ones are neither compared nor numbered.
     A block goes if its lines have ``min_block_chars`` characters together, so short lines that meet
-    by chance stay. The first document that has a line never loses it. Of two blocks that a pair has
-    in opposite orders, the alignment takes one.
-
-    A unit in at most ``rare_limit`` documents pairs each of them with the one before it and with the
-    first. A more frequent one pairs each with the first only, so that boilerplate and large groups
-    of copies are covered too. A pair is aligned on the units that paired it, which keeps the work in
-    proportion to the lines even where every line of a document has another partner.
+    by chance stay. It goes wherever and however often a later document has it. The first document
+    that has a line never loses it.
 
     Documents are ordered by id, null ids last. Repeated rows are one document and get the same
     result. Null and blank texts are returned as they are; no rows give no rows.
     Texts are read whole, however long, and other columns are ignored.
     """
     units = store(line_units(docs, min_block_chars))
-    blocks = store(excerpts(units, rare_limit).mapInArrow(_common_blocks, f"{_DOCUMENT_FIELD}, start int, stop int"))
+    spans = store(repeated_spans(units))
     release(units)
-    return cut_spans(docs, blocks, FILLED_LINE)
+    return cut_spans(docs, spans, FILLED_LINE)
 
 
 def line_units(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -65,40 +54,23 @@ def line_units(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def excerpts(units: DataFrame, rare_limit: int) -> DataFrame:
-    """Per pair: the later ``document``, and the units that paired them as they lie in the ``earlier`` and ``later``.
+def repeated_spans(units: DataFrame) -> DataFrame:
+    """``document``, ``start`` and ``stop`` of every occurrence of a unit that an earlier document has."""
+    firsts = units.groupBy("unit").agg(*named(n_holders="count(*)", earliest="min(document)")).where("n_holders > 1")
+    later = skew_join(units, firsts.select("unit", "earliest"), "unit").where("earliest < document")
+    starts = later.selectExpr("document", "n_lines", "explode(places) AS start")
+    return starts.selectExpr("document", "start", "start + n_lines AS stop")
 
-    A unit that the earlier document has more often than the later is aligned apart from the others.
-    Its spare occurrences then match nothing, and need not be sent to each of that document's partners.
-    """
-    holders = units.selectExpr("unit", "n_lines", "struct(document, places) AS later")
-    firsts = holders.groupBy("unit").agg(*named(n_holders="count(*)", earlier="min(later)")).where("n_holders > 1")
-    shared = skew_join(holders, firsts, "unit")
-    previous = derive(
-        shared.where(f"n_holders BETWEEN 3 AND {rare_limit} AND earlier.document < later.document"),
-        earlier="lag(later) OVER (PARTITION BY unit ORDER BY later.document)",
-    )
-    paired = shared.unionByName(previous).where("earlier.document < later.document")
-    entry = struct_of(start="place", stop="place + n_lines", unit="unit")
-    sides = {
-        side: f"sort_array(flatten(collect_list(transform({places}, place -> {entry}))))"
-        for side, places in (("earlier", "slice(earlier.places, 1, size(later.places))"), ("later", "later.places"))
-    }
-    apart = "if(size(earlier.places) > size(later.places), unit, NULL)"
-    pairs = paired.groupBy(*named(partner="earlier.document", document="later.document", apart=apart))
-    return pairs.agg(*named(**sides)).drop("partner", "apart")
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], *lists: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose lists have about `LINES_PER_BATCH` elements together."""
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about `LINES_PER_BATCH` ``lines``."""
     for batch in batches:
-        sizes = sum(batch[name].value_lengths().to_numpy() for name in lists)
-        for start, stop in arrays.even_parts(sizes, LINES_PER_BATCH):
+        for start, stop in arrays.even_parts(batch["lines"].value_lengths().to_numpy(), LINES_PER_BATCH):
             yield batch.slice(start, stop - start)
 
 
 def _units(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches, "lines"):
+    for chunk in _chunks(batches):
         hashes, n_chars = (field.to_numpy() for field in chunk["lines"].flatten().flatten())
         counts = chunk["lines"].value_lengths().to_numpy()
         bounds, chars, short = arrays.bounds_of(counts), arrays.bounds_of(n_chars), np.flatnonzero(n_chars < min_chars)
@@ -123,80 +95,3 @@ def _units(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.Rec
                 "places": arrays.to_lists((starts - bounds[rows])[order].astype(np.int32), n_places),
             }
         )
-
-
-def _common_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches, "earlier", "later"):
-        earlier, later = (_lists(chunk[side], "unit") for side in ("earlier", "later"))
-        blocks = [
-            (row, start, length)
-            for row, sides in enumerate(zip(earlier, later, strict=True))
-            for _, start, length in patience_blocks(*sides)
-        ]
-        rows, firsts, lengths = np.array(blocks, np.int64).reshape(-1, 3).T
-        offsets = arrays.bounds_of(chunk["later"].value_lengths().to_numpy())[rows]
-        aligned = chunk["later"].flatten().take(arrays.ranges(offsets + firsts, lengths))
-        rows = np.repeat(rows, lengths)
-        starts, stops = (aligned.field(name).to_numpy() for name in ("start", "stop"))
-        # Units that touch make one span, whatever lies between them in the earlier document.
-        heads = arrays.run_heads(rows)
-        heads[1:] |= starts[1:] > stops[:-1]
-        heads = np.flatnonzero(heads)
-        spans = {"start": starts[heads], "stop": np.maximum.reduceat(stops, heads)}
-        yield pa.record_batch({"document": chunk["document"].take(rows[heads]), **spans})
-
-
-def _lists(column: pa.ListArray, field: str) -> list[list]:
-    values = column.flatten().field(field).to_numpy().tolist()
-    return [values[start:stop] for start, stop in pairwise(arrays.bounds_of(column.value_lengths().to_numpy()))]
-
-
-def patience_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int, int]]:
-    """The common blocks of a patience diff, in order, as (start in a, start in b, length).
-
-    Equal heads and tails are matched first. Of the items that occur once on either side, the longest
-    run in the same order is matched next, and the stretches between them are treated alike.
-    """
-    matches, pending = [], [(0, len(a), 0, len(b))]
-    while pending:
-        a_low, a_high, b_low, b_high = pending.pop()
-        while a_low < a_high and b_low < b_high and a[a_low] == b[b_low]:
-            matches.append((a_low, b_low))
-            a_low, b_low = a_low + 1, b_low + 1
-        while a_low < a_high and b_low < b_high and a[a_high - 1] == b[b_high - 1]:
-            a_high, b_high = a_high - 1, b_high - 1
-            matches.append((a_high, b_high))
-        anchors = _longest_ascending(_anchors(a, range(a_low, a_high), b, range(b_low, b_high)))
-        if anchors:
-            matches += anchors
-            fences = pairwise([(a_low - 1, b_low - 1), *anchors, (a_high, b_high)])
-            pending += [(i + 1, k, j + 1, m) for (i, j), (k, m) in fences if i + 1 < k and j + 1 < m]
-    diagonals = groupby(enumerate(sorted(matches)), key=lambda match: (match[1][0] - match[0], match[1][1] - match[0]))
-    blocks = ([match for _, match in block] for _, block in diagonals)
-    return [(*block[0], len(block)) for block in blocks]
-
-
-def _anchors(a: Sequence, in_a: range, b: Sequence, in_b: range) -> list[tuple[int, int]]:
-    """Places of the items that are unique on both sides or, without any, of the n-th occurrences."""
-    places = defaultdict(lambda: ([], []))
-    for i in in_a:
-        places[a[i]][0].append(i)
-    for j in in_b:
-        if b[j] in places:
-            places[b[j]][1].append(j)
-    unique = [(left[0], right[0]) for left, right in places.values() if len(left) == len(right) == 1]
-    return unique or sorted(pair for left, right in places.values() for pair in zip(left, right, strict=False))
-
-
-def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run whose second places ascend too, by patience sorting."""
-    tops, piles = [], []
-    for pair in pairs:
-        pile = bisect_left(tops, pair[1])
-        tops[pile : pile + 1] = [pair[1]]
-        piles[pile : pile + 1] = [(pair, piles[pile - 1] if pile else None)]
-    run, card = [], piles[-1] if piles else None
-    while card:
-        pair, card = card
-        run.append(pair)
-    return run[::-1]

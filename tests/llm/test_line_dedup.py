@@ -1,33 +1,15 @@
 import random
-from collections import defaultdict
 from itertools import combinations
 
-from hypothesis import given
-from hypothesis import strategies as st
+import pytest
 
-from courtbook.llm.line_dedup import excerpts, line_units, patience_blocks, remove_common_blocks
+from courtbook.llm.line_dedup import line_units, remove_common_blocks, repeated_spans
 from tests.comparing import keyed, tuples
 from tests.llm.texts import ODD_ROWS, documents, prose
 
 A, B, C, D, E = (prose(name, 12) for name in "ABCDE")
 
 
-def test_unique_lines_decide_the_alignment():
-    assert patience_blocks("x}}}ab", "ab}}}y") == [(4, 0, 2)]
-    assert patience_blocks("abcXdef", "defYabc!") in ([(0, 4, 3)], [(4, 0, 3)])
-    assert patience_blocks("1aa2", "3aaa4") == [(1, 1, 2)]
-
-
-@given(st.text("abcdef", max_size=25), st.text("abcdef", max_size=25))
-def test_blocks_are_equal_and_in_order(a, b):
-    blocks, a_end, b_end = patience_blocks(a, b), 0, 0
-    for i, j, length in blocks:
-        assert i >= a_end and j >= b_end and a[i : i + length] == b[j : j + length]
-        a_end, b_end = i + length, j + length
-    assert bool(blocks) == bool(set(a) & set(b))
-    assert patience_blocks(a, a) == [(0, 0, len(a))][: len(a)]
-
-
 def test_common_blocks_leave_the_later_document(spark):
     docs = documents(
         spark,
@@ -65,47 +47,31 @@ def long_blocks(lines: list[str]) -> list[tuple[int, int, tuple]]:
     return [stretch for stretch in stretches if sum(map(len, stretch[2])) >= 40]
 
 
-def test_against_aligning_whole_documents(spark):
-    """All that aligning every pair would remove goes, and nothing goes that no earlier document has."""
+def test_against_comparing_all_blocks(spark):
+    """Every block that an earlier document has goes, and nothing else."""
     texts = overlapping_texts()
-    result = keyed(remove_common_blocks(as_documents(spark, texts), rare_limit=4), "doc_id")
+    result = keyed(remove_common_blocks(as_documents(spark, texts)), "doc_id")
     seen = set()
     for doc_id, lines in enumerate(texts):
-        aligned = set()
-        for earlier in texts[:doc_id]:
-            for _, start, length in patience_blocks(earlier, lines):
-                if sum(map(len, lines[start : start + length])) >= 40:
-                    aligned.update(range(start, start + length))
-        repeated = {n for start, stop, block in long_blocks(lines) if block in seen for n in range(start, stop)}
-        gone = {n for span in result[doc_id]["removed"] for n in range(span["start"], span["stop"])}
-        assert aligned <= gone <= repeated
-        seen.update(block for *_, block in long_blocks(lines))
+        blocks = long_blocks(lines)
+        repeated = {n for start, stop, block in blocks if block in seen for n in range(start, stop)}
+        assert {n for span in result[doc_id]["removed"] for n in range(span["start"], span["stop"])} == repeated
+        assert result[doc_id]["n_removed"] == len(repeated)
+        assert result[doc_id]["text"] == "\n".join(line for n, line in enumerate(lines) if n not in repeated)
+        seen.update(block for *_, block in blocks)
 
 
-def test_against_aligning_one_pair_at_a_time(spark):
-    def is_unit(block: tuple) -> bool:
-        return min(sum(map(len, block[1:])), sum(map(len, block[:-1]))) < 40
+@pytest.mark.parametrize("n_holders", [2, 50])
+@pytest.mark.parametrize("layout", [[A, C, A], [B, C, A]], ids=["header and footer", "swapped blocks"])
+def test_the_layout_of_the_first_holder_spares_nothing(spark, layout, n_holders):
+    later = ([f"own {n}" if line == C else line for line in layout] for n in range(1, n_holders))
+    result = remove_common_blocks(as_documents(spark, [[A, B], *later]))
+    assert tuples(result, "doc_id", "text") == [(n, f"own {n}" if n else f"{A}\n{B}") for n in range(n_holders)]
 
-    texts = overlapping_texts()
-    units = [[entry for entry in long_blocks(lines) if is_unit(entry[2])] for lines in texts]
-    holders, expected = defaultdict(set), []
-    for doc_id, entries in enumerate(units):
-        for *_, unit in entries:
-            holders[unit].add(doc_id)
-    for doc_id, lines in enumerate(texts):
-        paired_by, gone = defaultdict(set), set()
-        for *_, unit in units[doc_id]:
-            elders = sorted(holder for holder in holders[unit] if holder < doc_id)
-            for partner in elders[:1] + (elders[-1:] if len(holders[unit]) <= 4 else []):
-                n_earlier, n_later = (sum(entry[2] == unit for entry in units[side]) for side in (partner, doc_id))
-                paired_by[partner, unit if n_earlier > n_later else None].add(unit)
-        for (partner, _), shared in paired_by.items():
-            earlier, later = ([entry for entry in units[side] if entry[2] in shared] for side in (partner, doc_id))
-            for _, first, length in patience_blocks([unit for *_, unit in earlier], [unit for *_, unit in later]):
-                gone.update(n for start, stop, _ in later[first : first + length] for n in range(start, stop))
-        expected.append((doc_id, len(gone), "\n".join(line for n, line in enumerate(lines) if n not in gone)))
-    result = remove_common_blocks(as_documents(spark, texts), rare_limit=4)
-    assert tuples(result, "doc_id", "n_removed", "text") == expected
+
+def test_exact_copies_are_emptied_however_many_there_are(spark):
+    result = remove_common_blocks(as_documents(spark, [[A, B], *[[B, A, C, A]] * 40]))
+    assert tuples(result.where("text != ''"), "doc_id", "text") == [(0, f"{A}\n{B}"), (1, C)]
 
 
 def test_a_block_of_short_lines_goes_although_each_is_frequent(spark):
@@ -115,18 +81,16 @@ def test_a_block_of_short_lines_goes_although_each_is_frequent(spark):
     assert tuples(changed, "doc_id", "text") == [(121, B)]
 
 
-def test_the_alignments_stay_linear_where_every_line_has_another_partner(spark):
+def test_the_spans_stay_linear_where_every_line_has_another_partner(spark):
     grid = [[prose(f"{row} {column}", 12) for column in range(40)] for row in range(40)]
     docs = as_documents(spark, [*grid, *zip(*grid)])
-    sizes = excerpts(line_units(docs, 40), rare_limit=32).selectExpr("sum(size(earlier) + size(later)) AS n")
-    assert tuples(sizes) == [(2 * 40 * 40,)]
+    assert repeated_spans(line_units(docs, 40)).count() == 40 * 40
     assert tuples(remove_common_blocks(docs), "doc_id", "n_removed") == [(n, 40 * (n >= 40)) for n in range(80)]
 
 
 def test_the_repeats_in_a_first_holder_are_not_sent_to_all_its_partners(spark):
     docs = as_documents(spark, [[A] * 500 + [B, A, C] + [A] * 500, *([B, A, C, f"own {n}"] for n in range(1, 200))])
-    sizes = excerpts(line_units(docs, 40), rare_limit=32).selectExpr("sum(size(earlier)) AS n")
-    assert tuples(sizes) == [(3 * 199,)]
+    assert repeated_spans(line_units(docs, 40)).count() == 3 * 199
     assert tuples(remove_common_blocks(docs), "doc_id", "n_removed") == [(n, 3 * (n > 0)) for n in range(200)]
 
 
