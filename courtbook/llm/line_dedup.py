@@ -4,6 +4,8 @@ A line that is too short to be a block is hashed together with the lines after i
 those before it, until they are long enough. Such a stretch, or a long line alone, is a unit. The
 units within a common block cover all of its lines, so it is enough to know the first document that
 has each unit. No documents are compared in pairs, and the work is in proportion to the lines.
+
+A short line alone is a unit too, but counts only if so many documents have it that it is boilerplate.
 """
 
 from collections.abc import Iterator
@@ -27,37 +29,44 @@ _TRIMMED_LINES = rf"transform({FILLED_LINES}, line -> btrim(line, ' \t\u000B\u00
 _DOCUMENT_FIELD = "document struct<rank long, mark long>"
 
 
-def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40, rare_limit: int = 32) -> DataFrame:
     """Every row's ``doc_id``, ``n_removed`` lines, the ``removed`` spans of lines and the remaining ``text``.
 
     Lines are compared without their outer white space; blank ones are neither compared nor numbered.
     A block goes if its lines have ``min_block_chars`` characters together, so short lines that meet
-    by chance stay. It goes wherever and however often a later document has it. The first document
-    that has a line never loses it.
+    by chance stay. A line that more than ``rare_limit`` documents have goes however short it is.
+    Both go wherever and however often a later document has them. The first document that has a line
+    never loses it.
 
     Documents are ordered by id, null ids last. Repeated rows are one document and get the same
     result. Null and blank texts are returned as they are; no rows give no rows.
     Texts are read whole, however long, and other columns are ignored.
     """
     units = store(line_units(docs, min_block_chars))
-    spans = store(repeated_spans(units))
+    spans = store(repeated_spans(units, rare_limit))
     release(units)
     return cut_spans(docs, spans, FILLED_LINE)
 
 
 def line_units(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Per ``document`` and distinct ``unit``, a hash: its ``n_lines``, and the ``places`` where it starts."""
+    """Per ``document`` and distinct ``unit``, a hash: its ``n_lines``, and the ``places`` where it starts.
+
+    A unit is ``short`` if it is a single line of fewer than ``min_chars`` characters.
+    """
     hashed = f"transform({_TRIMMED_LINES}, line -> struct(xxhash64(line) AS line, length(line) AS n_chars))"
     outlines = docs.selectExpr(f"{DOCUMENT} AS document", f"{hashed} AS lines").dropDuplicates(["document"])
-    return outlines.mapInArrow(
-        partial(_units, min_chars=max(min_chars, 1)), f"{_DOCUMENT_FIELD}, unit long, n_lines int, places array<int>"
-    )
+    schema = f"{_DOCUMENT_FIELD}, unit long, short boolean, n_lines int, places array<int>"
+    return outlines.mapInArrow(partial(_units, min_chars=max(min_chars, 1)), schema)
 
 
-def repeated_spans(units: DataFrame) -> DataFrame:
-    """``document``, ``start`` and ``stop`` of every occurrence of a unit that an earlier document has."""
-    firsts = units.groupBy("unit").agg(*named(n_holders="count(*)", earliest="min(document)")).where("n_holders > 1")
-    later = skew_join(units, firsts.select("unit", "earliest"), "unit").where("earliest < document")
+def repeated_spans(units: DataFrame, rare_limit: int) -> DataFrame:
+    """``document``, ``start`` and ``stop`` of every occurrence of a unit that an earlier document has.
+
+    Short units in at most ``rare_limit`` documents are left out.
+    """
+    counted = units.groupBy("unit", "short").agg(*named(n_holders="count(*)", earliest="min(document)"))
+    firsts = counted.where(f"n_holders > if(short, {rare_limit}, 1)").select("unit", "earliest")
+    later = skew_join(units, firsts, "unit").where("earliest < document")
     starts = later.selectExpr("document", "n_lines", "explode(places) AS start")
     return starts.selectExpr("document", "start", "start + n_lines AS stop")
 
@@ -74,11 +83,11 @@ def _units(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.Rec
         hashes, n_chars = (field.to_numpy() for field in chunk["lines"].flatten().flatten())
         counts = chunk["lines"].value_lengths().to_numpy()
         bounds, chars, short = arrays.bounds_of(counts), arrays.bounds_of(n_chars), np.flatnonzero(n_chars < min_chars)
-        # One unit starts at each line, and one more ends at each short line.
+        # One unit starts at each line. For a short line, one more ends at it and one is the line alone.
         lines = np.arange(len(hashes))
-        rows = arrays.owners_of(counts)[np.append(lines, short)]
-        starts = np.append(lines, np.searchsorted(chars, chars[short + 1] - min_chars, "right") - 1)
-        stops = np.append(np.searchsorted(chars, chars[:-1] + min_chars), short + 1)
+        rows = arrays.owners_of(counts)[np.concatenate([lines, short, short])]
+        starts = np.concatenate([lines, np.searchsorted(chars, chars[short + 1] - min_chars, "right") - 1, short])
+        stops = np.concatenate([np.searchsorted(chars, chars[:-1] + min_chars), short + 1, short + 1])
         inside = (starts >= bounds[rows]) & (stops <= bounds[rows + 1])
         rows, starts, lengths = rows[inside], starts[inside], (stops - starts)[inside]
 
@@ -91,6 +100,7 @@ def _units(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.Rec
             {
                 "document": chunk["document"].take(rows[order[heads]]),
                 "unit": units[order[heads]],
+                "short": (chars[starts + lengths] - chars[starts] < min_chars)[order[heads]],
                 "n_lines": lengths[order[heads]].astype(np.int32),
                 "places": arrays.to_lists((starts - bounds[rows])[order].astype(np.int32), n_places),
             }

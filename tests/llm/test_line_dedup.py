@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -47,13 +48,15 @@ def long_blocks(lines: list[str]) -> list[tuple[int, int, tuple]]:
     return [stretch for stretch in stretches if sum(map(len, stretch[2])) >= 40]
 
 
-def test_against_comparing_all_blocks(spark):
-    """Every block that an earlier document has goes, and nothing else."""
+@pytest.mark.parametrize("rare_limit", [4, 32])
+def test_against_comparing_all_blocks(spark, rare_limit):
+    """Every block and every frequent line that an earlier document has goes, and nothing else."""
     texts = overlapping_texts()
-    result = keyed(remove_common_blocks(as_documents(spark, texts)), "doc_id")
-    seen = set()
+    result = keyed(remove_common_blocks(as_documents(spark, texts), rare_limit=rare_limit), "doc_id")
+    seen, n_holders = set(), Counter(line for lines in texts for line in set(lines))
     for doc_id, lines in enumerate(texts):
-        blocks = long_blocks(lines)
+        frequent = [(n, n + 1, (line,)) for n, line in enumerate(lines) if n_holders[line] > rare_limit]
+        blocks = long_blocks(lines) + frequent
         repeated = {n for start, stop, block in blocks if block in seen for n in range(start, stop)}
         assert {n for span in result[doc_id]["removed"] for n in range(span["start"], span["stop"])} == repeated
         assert result[doc_id]["n_removed"] == len(repeated)
@@ -78,19 +81,35 @@ def test_a_block_of_short_lines_goes_although_each_is_frequent(spark):
     block = ["Home and garden", "Terms of business", "Write to the editor"]
     texts = [*([line, f"own {n}"] for n in range(40) for line in block), [A, *block], [B, *block]]
     changed = remove_common_blocks(as_documents(spark, texts)).where("n_removed > 0")
-    assert tuples(changed, "doc_id", "text") == [(121, B)]
+    assert tuples(changed, "doc_id", "text") == [*((n, f"own {n // 3}") for n in range(3, 120)), (120, A), (121, B)]
+
+
+def test_rare_short_lines_go_only_as_a_block(spark):
+    block = ["Home and garden", "Terms of business", "Write to the editor"]
+    texts = [*([line, f"own {n}"] for n in range(30) for line in block), [A, *block], [B, *block]]
+    changed = remove_common_blocks(as_documents(spark, texts)).where("n_removed > 0")
+    assert tuples(changed, "doc_id", "text") == [(91, B)]
+
+
+@pytest.mark.parametrize("n_holders", [32, 33])
+def test_a_short_line_goes_once_many_documents_hold_it(spark, n_holders):
+    """Documents count, not occurrences or repeated rows. The last one has nothing but the line."""
+    rows = [*((n, f"Back to top\n{prose(n, 12)}\n Back to top") for n in range(n_holders - 1)), (99, "Back to top")]
+    changed = remove_common_blocks(documents(spark, rows[0], *rows)).where("n_removed > 0")
+    cleaned = [*((n, prose(n, 12)) for n in range(1, n_holders - 1)), (99, "")]
+    assert tuples(changed, "doc_id", "text") == (cleaned if n_holders > 32 else [])
 
 
 def test_the_spans_stay_linear_where_every_line_has_another_partner(spark):
     grid = [[prose(f"{row} {column}", 12) for column in range(40)] for row in range(40)]
     docs = as_documents(spark, [*grid, *zip(*grid)])
-    assert repeated_spans(line_units(docs, 40)).count() == 40 * 40
+    assert repeated_spans(line_units(docs, 40), rare_limit=32).count() == 40 * 40
     assert tuples(remove_common_blocks(docs), "doc_id", "n_removed") == [(n, 40 * (n >= 40)) for n in range(80)]
 
 
 def test_the_repeats_in_a_first_holder_are_not_sent_to_all_its_partners(spark):
     docs = as_documents(spark, [[A] * 500 + [B, A, C] + [A] * 500, *([B, A, C, f"own {n}"] for n in range(1, 200))])
-    assert repeated_spans(line_units(docs, 40)).count() == 3 * 199
+    assert repeated_spans(line_units(docs, 40), rare_limit=32).count() == 3 * 199
     assert tuples(remove_common_blocks(docs), "doc_id", "n_removed") == [(n, 3 * (n > 0)) for n in range(200)]
 
 
