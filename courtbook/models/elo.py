@@ -1,8 +1,9 @@
 """Elo ratings, without holding a whole season in one task.
 
-Each game depends on the ones before it, and a touring club links all leagues, so a season can only be
-replayed in order. Seasons are independent, though. They are cut into blocks of games, and each step
-replays the next block of every season that has one, from the ratings that the step before left.
+A game depends on the earlier ones of its season that a chain of opponents links it to, so those can
+only be replayed in order. Seasons are cut into blocks of games, and each step replays the next block
+of every season that has one, from the ratings that the step before left. Within a block, groups of
+teams that never meet are replayed side by side; a touring club joins all that it visits into one.
 Every game is replayed exactly once.
 """
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import facts
 from courtbook.functions.expressions import derive, named, struct_of
+from courtbook.operators.graph import connected_components
+from courtbook.operators.joins import skew_join
 from courtbook.operators.merge import upsert
 from courtbook.operators.ranges import block_number
 from courtbook.sources.tables import Data
@@ -28,12 +31,14 @@ GAMES_PER_BLOCK = 1_000_000
 
 _RATED = ("home_before", "away_before", "home_expected", "home_after", "away_after")
 _TEAM = ["season", "team_id"]
+_GROUP = ["season", "component_id"]
 
 
 def team_elo_ratings(spark: SparkSession, data: Data, games_per_block: int = GAMES_PER_BLOCK) -> DataFrame:
     """Both teams' ratings before and after every decided game. Each season starts level."""
     folder = scratch_folder(spark, "elo")
     games, n_steps = _in_steps(facts.decided_games(spark, data), games_per_block)
+    games = _with_components(games)
     games.write.partitionBy("step").parquet(f"{folder}/games")
     games = spark.read.schema(games.schema).parquet(f"{folder}/games")
     schema = derive(games.drop("step"), **dict.fromkeys(_RATED, "double(NULL)")).schema
@@ -41,9 +46,9 @@ def team_elo_ratings(spark: SparkSession, data: Data, games_per_block: int = GAM
     ratings = spark.range(0).selectExpr("0 AS season", "id AS team_id", "0D AS rating")
     for step in range(n_steps):
         blocks = games.where(f"step = {step}").drop("step")
-        playing = blocks.selectExpr("season", "explode(array(home_team_id, away_team_id)) AS team_id")
-        entries = ratings.join(playing, _TEAM, "left_semi")
-        rated = blocks.groupBy("season").cogroup(entries.groupBy("season")).applyInArrow(_replay, schema)
+        playing = blocks.selectExpr(*_GROUP, "explode(array(home_team_id, away_team_id)) AS team_id").distinct()
+        entries = ratings.join(playing.toDF(*playing.columns), _TEAM)
+        rated = blocks.groupBy(_GROUP).cogroup(entries.groupBy(_GROUP)).applyInArrow(_replay, schema)
         rated.write.parquet(f"{folder}/rated/step={step}")
         if step + 1 < n_steps:
             exits = _last_ratings(spark.read.schema(schema).parquet(f"{folder}/rated/step={step}"))
@@ -63,8 +68,17 @@ def _in_steps(decided: DataFrame, games_per_block: int) -> tuple[DataFrame, int]
     return games.selectExpr(*columns, step), 1 + max((season.last - season.first for season in seasons), default=0)
 
 
+def _with_components(games: DataFrame) -> DataFrame:
+    """Add a ``component_id`` that the games of a block share if a chain of opponents links them."""
+    # Two teams with one hash would only make two groups share a task, which changes no rating.
+    home, away = (f"xxhash64(step, season, {side}_team_id)" for side in ("home", "away"))
+    pairings = games.selectExpr(f"array({home}, {away}) AS group_id").distinct()
+    components = connected_components(derive(pairings, node="explode(group_id)")).select("node", "component_id")
+    return skew_join(derive(games, node=home), components, "node", "left").drop("node")
+
+
 def _replay(games: pa.Table, entries: pa.Table) -> pa.Table:
-    """A block's games in order, with the values in `_RATED`."""
+    """A group's games in order, with the values in `_RATED`."""
     ratings = dict(zip(entries["team_id"].to_pylist(), entries["rating"].to_pylist()))
     games = games.sort_by([(name, "ascending") for name in facts.GAME_ORDER])
     columns = (games[name].to_numpy().tolist() for name in ("home_team_id", "away_team_id", "home_won"))

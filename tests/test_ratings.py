@@ -1,6 +1,7 @@
 """Ratings against a direct solution on one machine."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from courtbook.models import elo
 from courtbook.models.elo import team_elo_ratings
 from courtbook.models.ratings import adjusted_plus_minus, team_strength_ratings, team_win_pagerank
+from tests.building import write_tables
 from tests.comparing import assert_same_rows, defined, keyed, rows_of
 
 
@@ -42,6 +44,24 @@ def test_elo_replays_each_game_once(spark, odd, monkeypatch):
     assert team_elo_ratings(spark, odd, games_per_block=20).count() == replayed.value
 
 
+def test_elo_replays_unlinked_teams_apart(spark, tmp_path, monkeypatch):
+    """Teams 1 to 4 form a chain. Only a game of the next season links them with 5 and 6."""
+    fixtures = [(2020, 1, 2), (2020, 5, 6), (2020, 3, 4), (2020, 6, 5), (2020, 2, 3), (2021, 4, 5)]
+    games = [
+        dict(game_id=n, game_date=datetime(year, 1, 1), home_team_id=a, away_team_id=b, home_score=9, away_score=8)
+        for n, (year, a, b) in enumerate(fixtures)
+    ]
+    replay = elo._replay
+
+    def recording(games, entries):
+        (tmp_path / f"group {sorted(games['game_id'].to_pylist())}").touch()
+        return replay(games, entries)
+
+    monkeypatch.setattr(elo, "_replay", recording)
+    assert team_elo_ratings(spark, write_tables(tmp_path, games=games)).count() == len(games)
+    assert {path.name for path in tmp_path.glob("group *")} == {"group [0, 2, 4]", "group [1, 3]", "group [5]"}
+
+
 def test_strengths_solve_their_equations(spark, tables):
     results = rows_of(defined(tables, "team_results"))
     place = {team: n for n, team in enumerate({(row["season"], row["team_id"]) for row in results})}
