@@ -180,3 +180,14 @@ def test_a_release_shows_the_refreshed_tables_and_waits_for_a_good_refresh(spark
         for artifact, tables in {"sql": dumped, "csv": exported}.items()
         for name, rows in tables.items()
     )
+
+
+def test_seasons_are_published_without_a_stored_copy_of_the_view(spark, odd, tmp_path, monkeypatch):
+    stored, materialize = [], archives.materialize
+    monkeypatch.setattr(archives, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    first = tuples(publish_seasons(spark, odd, str(tmp_path)), "season", "rows_after")
+    files = sorted(tmp_path.rglob("*.csv"))
+    assert tuples(publish_seasons(spark, odd, str(tmp_path))) == [(season, n, n, 0, 0, False) for season, n in first]
+    assert sorted(tmp_path.rglob("*.csv")) == files
+    assert sum(n for _, n in first) == views.detailed_player_stats(spark, odd).count()
+    assert "last_name" not in stored
