@@ -16,6 +16,7 @@ from courtbook.plans.repair import REPAIRED_TABLES, merge_duplicate_records
 from courtbook.sources.tables import read_table
 from tests.building import frame, game, history, line, team_line, write_tables
 from tests.comparing import assert_same_rows, keyed, tuples
+from tests.explaining import shuffled_columns, written_plans
 
 
 def test_unknown_tables_are_published_whole_and_replaced_whole(spark, tmp_path):
@@ -130,3 +131,11 @@ def test_duplicates_are_folded_and_their_lines_follow(spark, tmp_path):
     assert merge_duplicate_records(spark, output, str(tmp_path / "again")).isEmpty()
     for name, rows in repaired.items():
         assert_same_rows(read_table(spark, str(tmp_path / "again"), name), rows)
+
+
+def test_an_import_shuffles_lines_only_in_their_short_form(spark, odd, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with written_plans() as plans:
+        import_published_csv(spark, odd)
+    shuffles = shuffled_columns("".join(plans))
+    assert shuffles and not any("assists" in columns for columns in shuffles)
