@@ -70,7 +70,8 @@ def team_win_pagerank(spark: SparkSession, data: Data) -> DataFrame:
     for _ in range(MOST_STEPS // PAGERANK_STEPS_PER_WRITE):
         earlier = scores
         for _ in range(PAGERANK_STEPS_PER_WRITE):
-            received = skew_join(flows, scores, "team_id").groupBy("receiver").agg(*step)
+            # A broadcast would gather all scores on one machine, in every step.
+            received = skew_join(flows, scores.hint("shuffle_hash"), "team_id").groupBy("receiver").agg(*step)
             scores = received.withColumnRenamed("receiver", "team_id")
         scores, found = materialize_measured(
             scores, moved="coalesce(max(abs(score - before)), 0D)", mean="coalesce(avg(score), 1D)"

@@ -11,6 +11,7 @@ from courtbook.models.elo import team_elo_ratings
 from courtbook.models.ratings import adjusted_plus_minus, team_strength_ratings, team_win_pagerank
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, defined, keyed, rows_of
+from tests.explaining import written_plans
 
 
 @pytest.fixture(params=["odd", "small"])
@@ -122,3 +123,10 @@ def test_plus_minus_minimises_its_loss(spark, tables, tmp_path):
 @pytest.mark.parametrize("job", [team_elo_ratings, team_strength_ratings, team_win_pagerank, adjusted_plus_minus])
 def test_no_games_give_no_ratings(spark, empty, job):
     assert job(spark, empty).isEmpty()
+
+
+def test_pagerank_steps_broadcast_nothing(spark, odd):
+    with written_plans() as plans:
+        team_win_pagerank(spark, odd)
+    steps = [plan for plan in plans if "CollectMetrics" in plan]
+    assert steps and not any("Broadcast" in plan for plan in steps)
