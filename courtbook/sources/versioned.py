@@ -20,7 +20,7 @@ from courtbook.operators import merge
 from courtbook.operators.ranges import range_number, split_points
 from courtbook.schemas import Table
 from courtbook.sources.folders import Location
-from courtbook.workspace import run_each
+from courtbook.workspace import run_each, wide_rows
 
 RANGE_BYTES = 1 << 30
 _SEED = "seed"
@@ -98,6 +98,8 @@ class VersionedTable:
         self.write(change(self._read([version.folders[place] for place in touched])), bounds, output.path)
 
         written = set(output.names())
+        if not bounds and self._read([f"{fresh}/{name}" for name in written]).isEmpty():
+            written = set()
         folders = []
         origins = [0, *(bisect.bisect_right(version.bounds, bound) for bound in bounds)]
         for place, origin in enumerate(origins):
@@ -111,11 +113,15 @@ class VersionedTable:
         return Version(version.number + 1, bounds, folders)
 
     def write(self, rows: DataFrame, bounds: list[int], path: str) -> None:
-        placed = derive(rows.select(*self.table.columns), key_range=self._range_of_row(bounds))
-        if bounds:
-            gathered = placed.hint("rebalance", "key_range")
-            placed = gathered.sortWithinPartitions("key_range", F.expr(self.table.range_key))
-        placed.write.partitionBy("key_range").parquet(path)
+        rows = rows.select(*self.table.columns)
+        with wide_rows(rows.sparkSession):
+            if bounds:
+                gathered = derive(rows, key_range=self._range_of_row(bounds)).hint("rebalance", "key_range")
+                placed = gathered.sortWithinPartitions("key_range", F.expr(self.table.range_key))
+                placed.write.partitionBy("key_range").parquet(path)
+            else:
+                # A partitioned write would hold all rows of a task in memory to sort them, even for one range.
+                rows.write.parquet(f"{path}/key_range=0")
 
     def commit(self, version: Version | None) -> None:
         """Make a prepared version the current one. None leaves the table as it is."""

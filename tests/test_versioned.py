@@ -15,6 +15,7 @@ from courtbook.sources.folders import Location
 from courtbook.sources.versioned import VersionedTable
 from tests.building import frame
 from tests.comparing import tuples
+from tests.explaining import partitioned_writes
 
 SCORES = Table("scores", {"id": "bigint", "score": "bigint"}, key=("id",), range_key="id")
 SOME_ROWS = st.dictionaries(st.integers(0, 5), st.none() | st.integers(0, 9))
@@ -112,3 +113,14 @@ def test_only_a_jobs_own_scratch_tables_can_be_released(spark, tiny):
     workspace.release(stored)
     workspace.release(given)
     assert [file.exists() for file in files] == [False, True]
+
+
+def test_a_table_of_one_range_is_written_without_a_sort(spark, tmp_path):
+    table = VersionedTable(spark, SCORES, str(tmp_path))
+    with partitioned_writes() as sorted_by:
+        table.upsert(frame(spark, SCORES.ddl, (2, 0), (1, None)))
+    assert not sorted_by
+    assert tuples(table.read()) == [(1, None), (2, 0)]
+
+    table.replace(frame(spark, "id bigint", (1,), (2,)), frame(spark, SCORES.ddl))
+    assert table.current().folders == [None]
