@@ -16,6 +16,7 @@ from courtbook.sources.database import embedded_database
 from courtbook.sources.tables import Dataset, read_table
 from tests.building import NIGHT, document, game, line, listing, page, side, write_tables
 from tests.comparing import assert_same_rows, defined, keyed, loaded, rows_of, tuples
+from tests.explaining import partitioned_writes
 from tests.odd_league import odd_league
 
 EVE = NIGHT - timedelta(days=1)
@@ -230,3 +231,11 @@ def test_a_catch_up_equals_loading_night_by_night(spark, odd, tmp_path: Path):
             tables[name] = after
     for name in STORED_NAMES:
         assert_same_rows(read_table(spark, dataset, name), tables[name])
+
+
+def test_neither_a_stopped_refresh_nor_its_restart_sorts_a_table_of_one_range(spark, tmp_path):
+    source = write_tables(tmp_path, league_schedule=[listing(1)], game_pages=[page(1)])
+    with partitioned_writes() as sorted_by:
+        seen = keyed(nightly_refresh_restart(spark, source), "phase", "table_name")
+    assert [seen[phase, "player_statistics"]["n_rows"] for phase in ("stopped", "restarted")] == [0, 2]
+    assert not sorted_by
