@@ -15,11 +15,13 @@ from courtbook.operators.joins import skew_join
 from courtbook.operators.linear import standardized
 from courtbook.operators.neighbours import nearest
 from courtbook.sources.tables import Data, has_table, read_table
-from courtbook.workspace import materialize, materialize_measured
+from courtbook.workspace import materialize, materialize_measured, partitions_for
 
 CAREER_MEASURES = ("seasons", "games", *MAIN_MEASURES)
 RANGE = {"low": 0.1, "median": 0.5, "high": 0.9}
 COMPARABLES = 40
+# A task sorts its comparables once for each measure, and holds all those orders at the same time.
+COMPARABLES_PER_TASK = 100_000
 # Stands in for the age at which a player without a birth date began.
 USUAL_FIRST_AGE = 24
 
@@ -166,8 +168,10 @@ def _weighted(comparables: DataFrame) -> DataFrame:
 def _project(active: DataFrame, earlier: DataFrame, k: int, rest_of_season: float) -> DataFrame:
     still_to_come = (f"{name}_left" for name in CAREER_MEASURES)
     futures = earlier.selectExpr("owner AS other_owner", "tag AS other_tag", "span", "has_ended", *still_to_come)
+    matched = nearest(active, earlier, k).join(futures, ["other_owner", "other_tag"])
+    n_tasks = partitions_for(active.sparkSession, k * active.count(), COMPARABLES_PER_TASK)
     comparables = derive(
-        _weighted(nearest(active, earlier, k).join(futures, ["other_owner", "other_tag"])),
+        _weighted(matched.repartition(n_tasks, "owner")),
         **{
             f"{name}_share": f"round(sum(weight) OVER (PARTITION BY owner ORDER BY {name}_left), 9)"
             for name in CAREER_MEASURES

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, GroupedData
 
 from courtbook.functions.expressions import derive, named
 from courtbook.operators.ranking import top_per_key
-from courtbook.workspace import materialize, materialize_measured, shuffle_partitions
+from courtbook.workspace import materialize, materialize_measured, partitions_for
 
 POINTS_PER_CELL = 8_000
 POINTS_PER_LEAF = 192
+# A task sorts the points of all its cells, and then the neighbours that it has found in them.
+ROWS_PER_TASK = 400_000
 # The cells are drawn from a sample, which these keep between a thousand and two million vectors.
 # Cells that are then too full are shared among several tasks.
 LEAST_SAMPLE, SAMPLE_PER_CELL, MOST_LEVELS = 1_000, 16, 17
@@ -89,12 +91,12 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, points_per_cell:
     queries = queries.select("owner", "tag", "vector")
 
     at_home = _route(derive(queries, radius="double('infinity')"), cells, away=False)
-    found = _search(at_home, pool, k, points_per_cell)
+    found = _search(at_home, pool, size["n"], k, points_per_cell)
     if cells.axes:
         found = materialize(_nearest_found(found, k).drop("neighbour_no"))
         reach = found.groupBy("owner", "tag").agg(*named(radius=f"if(count(*) = {k}, max(distance), NULL)"))
         bounded = derive(queries.join(reach, ["owner", "tag"], "left"), radius="coalesce(radius, double('infinity'))")
-        found = found.unionByName(_search(_route(bounded, cells, away=True), pool, k, points_per_cell))
+        found = found.unionByName(_search(_route(bounded, cells, away=True), pool, size["n"], k, points_per_cell))
     return _nearest_found(found, k)
 
 
@@ -131,9 +133,10 @@ def _route(points: DataFrame, cells: Cells, away: bool) -> DataFrame:
     return points.mapInArrow(route, placed.schema) if cells.axes else placed
 
 
-def _search(queries: DataFrame, pool: DataFrame, k: int, points_per_cell: int) -> DataFrame:
+def _search(queries: DataFrame, pool: DataFrame, n_points: int, k: int, points_per_cell: int) -> DataFrame:
     """Answer each query in its ``cell``. A task takes one share of a cell's queries and one of its points."""
-    queries = materialize(queries)
+    queries, size = materialize_measured(queries, n="count(*)")
+    n_tasks = partitions_for(pool.sparkSession, n_points + k * size["n"], ROWS_PER_TASK)
     demand = queries.groupBy("cell").agg(*named(n_copies=f"ceil(count(*) / {points_per_cell})"))
     supply = pool.groupBy("cell").agg(*named(n_shards=f"ceil(count(*) / {2 * points_per_cell})"))
     # One short row per cell, and there are at most 2^MOST_LEVELS cells.
@@ -149,7 +152,7 @@ def _search(queries: DataFrame, pool: DataFrame, k: int, points_per_cell: int) -
 
     def by_task(rows: DataFrame, *key: str) -> GroupedData:
         # Few bytes stand for much work here, so adaptive execution must not merge these tasks.
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
+        return rows.repartition(n_tasks, *key).groupBy(*key)
 
     task = ("cell", "copy", "shard")
     groups = by_task(asking, *task).cogroup(by_task(offered, *(f"other_{name}" for name in task)))

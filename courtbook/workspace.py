@@ -4,6 +4,7 @@ Intermediate results live under ``spark.checkpoint.dir``, which every executor c
 losing an executor never loses them.
 """
 
+import math
 import re
 import tempfile
 import threading
@@ -139,6 +140,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_SETTING))
 
 
+def partitions_for(spark: SparkSession, n_rows: int, rows_each: int) -> int:
+    """The session's shuffle partitions, or more if those would hold over ``rows_each`` rows."""
+    return max(shuffle_partitions(spark), math.ceil(n_rows / rows_each))
+
+
 def attempt_each(spark: SparkSession, action: Callable, items: Iterable) -> list[Future]:
     """Run an action on all items side by side and return the finished futures, failed or not."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -1,5 +1,6 @@
 """Fitted results: held-out accuracy, no peeking at the answer, and agreement with brute force."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
@@ -15,6 +16,7 @@ from courtbook.models.projection import career_projection, career_projection_bac
 from courtbook.models.styles import STYLE_MEASURES, player_archetypes, similar_player_seasons
 from tests.building import game, line, write_tables
 from tests.comparing import assert_same_rows, defined, keyed, rows_of, run_sql, tuples
+from tests.explaining import plan_of
 from tests.odd_league import odd_league
 
 
@@ -263,3 +265,14 @@ def test_distinct_players_are_estimated_from_the_stored_sketches(spark, small, t
     assert_same_rows(
         merge_player_sketches(spark.read.parquet(str(tmp_path / "player_sketches.parquet"))), found.values()
     )
+
+
+def test_more_comparables_are_dealt_to_more_tasks(spark, odd, monkeypatch):
+    expected = tuples(career_projection(spark, odd, k=20))
+    monkeypatch.setattr("courtbook.models.projection.COMPARABLES_PER_TASK", len(expected))
+    monkeypatch.setattr("courtbook.operators.neighbours.ROWS_PER_TASK", len(expected))
+    projected = career_projection(spark, odd, k=20)
+    plan = plan_of(projected)
+    assert tuples(projected) == expected
+    assert re.search(r"hashpartitioning\(owner#\w+, 20\)", plan)
+    assert int(re.search(r"hashpartitioning\([^)]*shard#\w+, (\d+)\)", plan)[1]) > 20
