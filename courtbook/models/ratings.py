@@ -101,7 +101,7 @@ def adjusted_plus_minus(spark: SparkSession, data: Data, output: str | None = No
     # With the constant eliminated no eigenvalue is below the penalty, so the residual bounds the error.
     # Eliminating it lengthens the residual by at most the length of the mean row, ``coupling``.
     with SparseMatrix(exposures.selectExpr("neighbourhood", "game_id AS row_id", "id", "exposure AS weight")) as matrix:
-        effects = solve(unknowns, matrix.gram_product, EFFECT_PENALTY * EFFECT_ERROR / found["coupling"])
+        effects = matrix.solve(unknowns, EFFECT_PENALTY * EFFECT_ERROR / found["coupling"])
     constant = write_result(effects.where("id IS NULL").selectExpr("x AS home_constant"), output, "home_constant")
     log.info("Adjusted plus-minus: %s", constant.first())
     return unknowns.join(effects, "id").selectExpr("id AS person_id", "n_games", "total_minutes", "x AS effect")
@@ -109,14 +109,15 @@ def adjusted_plus_minus(spark: SparkSession, data: Data, output: str | None = No
 
 def _exposures(spark: SparkSession, data: Data) -> DataFrame:
     """The regression's matrix, one row per game and person; a null ``id`` is the home constant."""
-    lines = skew_join(facts.played_lines(spark, data), facts.decided_games(spark, data), "game_id")
-    lines = lines.where("team_id IN (home_team_id, away_team_id)")
-    minutes = {f"{side}_minutes": f"sum(if(team_id = {side}_team_id, num_minutes, 0))" for side in ("home", "away")}
-    about_game = ["game_id", "home_margin", "neighbourhood"]
-    totals = derive(lines, neighbourhood="greatest(home_team_id, away_team_id)").groupBy(about_game)
-    games = totals.agg(*named(**minutes)).where("home_minutes > 0 AND away_minutes > 0")
+    lines = facts.played_lines(spark, data)
+    teams = lines.groupBy("game_id", "team_id").agg(*named(minutes="sum(num_minutes)"))
+    sides = skew_join(teams, facts.decided_games(spark, data), "game_id")
+    minutes = {f"{side}_minutes": f"sum(if(team_id = {side}_team_id, minutes, 0))" for side in ("home", "away")}
+    about_game = ["game_id", "home_margin", "greatest(home_team_id, away_team_id) AS neighbourhood"]
+    totals = sides.groupBy("game_id", "home_margin", "home_team_id", "away_team_id").agg(*named(**minutes))
+    games = materialize(totals.where("home_minutes > 0 AND away_minutes > 0"))
     share = "num_minutes / if(team_id = home_team_id, home_minutes, -away_minutes)"
-    people = skew_join(lines.drop("home_margin"), games, "game_id").selectExpr(
-        *about_game, f"{PLAYERS_ON_COURT} * ({share}) AS exposure", "person_id AS id", "num_minutes"
-    )
+    played = skew_join(lines, games.hint("shuffle_hash"), "game_id").where("team_id IN (home_team_id, away_team_id)")
+    exposure = f"{PLAYERS_ON_COURT} * ({share}) AS exposure"
+    people = played.selectExpr(*about_game, exposure, "person_id AS id", "num_minutes")
     return union_all([people, games.selectExpr(*about_game, "1D AS exposure")])

@@ -16,6 +16,22 @@ class ConvergenceError(RuntimeError):
     """An iteration did not reach its tolerance."""
 
 
+def conjugate_gradients(step: Callable[[float, float], dict], tolerance: float) -> None:
+    """Call ``step`` with a momentum and a stride, both 0 at first, until its ``error`` is within the tolerance.
+
+    This is the form of Chronopoulos and Gear (1989), whose inner products, ``fit`` and ``curvature``,
+    can both be taken while a step is written, so a step is one action.
+    """
+    sums, last_fit, stride = step(0.0, 0.0), float("inf"), 1.0
+    for _ in range(MOST_STEPS):
+        if sums["error"] <= tolerance:
+            return
+        momentum, last_fit = sums["fit"] / last_fit, sums["fit"]
+        stride = sums["fit"] / (sums["curvature"] - momentum * sums["fit"] / stride)
+        sums = step(momentum, stride)
+    raise ConvergenceError(f"No solution within {MOST_STEPS} steps")
+
+
 def solve(
     system: DataFrame,
     multiply: Callable[[DataFrame], DataFrame],
@@ -24,8 +40,7 @@ def solve(
 ) -> DataFrame:
     """Solve ``(diag(ridge) + M) x = target`` by conjugate gradients; returns ``id`` and ``x``.
 
-    The matrix must be symmetric and positive definite. This is the form of Chronopoulos and Gear
-    (1989), whose inner products can all be taken while a step is written, so a step is one action.
+    The matrix must be symmetric and positive definite.
 
     Args:
         system: One row per unknown: ``id``, ``target``, ``ridge``, and ``diagonal``, the whole
@@ -34,12 +49,15 @@ def solve(
             up to M times that vector.
         tolerance: Stop once ``norm``, an aggregate of ``residual``, is no more than this.
     """
-    state = stored = materialize(
-        system.selectExpr("id", "ridge", "diagonal", "target AS residual", "0D AS x", "0D AS direction", "0D AS image")
-    )
-    carried = {name: f"sum({name})" for name in (*state.columns[1:], "product")}
-    scaled, last_fit, stride = "residual / diagonal", float("inf"), 1.0
-    for _ in range(MOST_STEPS):
+    zeros = (f"0D AS {name}" for name in ("x", "direction", "image", "product"))
+    stored = materialize(system.selectExpr("id", "ridge", "diagonal", "target AS residual", *zeros))
+    carried = {name: f"sum({name})" for name in stored.columns[1:]}
+    scaled = "residual / diagonal"
+
+    def step(momentum: float, stride: float) -> dict:
+        nonlocal stored
+        state = derive(stored, direction=f"{scaled} + {momentum}D * direction", image=f"product + {momentum}D * image")
+        state = derive(state, x=f"x + {stride}D * direction", residual=f"residual - {stride}D * image")
         terms = [derive(state, product=f"ridge * {scaled}"), multiply(state.selectExpr("id", f"{scaled} AS value"))]
         state, sums = materialize_measured(
             union_all(terms).groupBy("id").agg(*named(**carried)),
@@ -49,13 +67,10 @@ def solve(
         )
         release(stored)
         stored = state
-        if sums["error"] <= tolerance:
-            return state.select("id", "x")
-        momentum, last_fit = sums["fit"] / last_fit, sums["fit"]
-        stride = sums["fit"] / (sums["curvature"] - momentum * sums["fit"] / stride)
-        state = derive(state, direction=f"{scaled} + {momentum}D * direction", image=f"product + {momentum}D * image")
-        state = derive(state, x=f"x + {stride}D * direction", residual=f"residual - {stride}D * image")
-    raise ConvergenceError(f"No solution within {MOST_STEPS} steps")
+        return sums
+
+    conjugate_gradients(step, tolerance)
+    return stored.select("id", "x")
 
 
 @dataclass(frozen=True)

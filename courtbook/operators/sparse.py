@@ -1,19 +1,28 @@
 """Multiply by a sparse matrix and its transpose again and again, without shuffling its entries each time."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtbook.functions.expressions import named
+from courtbook.functions.expressions import derive, named, union_all
+from courtbook.operators import linear
 from courtbook.operators.joins import skew_join
-from courtbook.workspace import materialize, materialize_measured, shuffle_partitions
+from courtbook.workspace import materialize, materialize_measured, release, shuffle_partitions
 
 LONGEST_PACKED_ROW = 200
 
-_BLOCK = "block long, ids array<long>, lengths array<int>, places array<int>, weights array<double>"
+_BLOCK = "block long, ids array<long>, lengths binary, places binary, weights binary"
+# What a block keeps about each of its columns between the steps of a solution.
+_GIVEN = {"ridge": "f8", "diagonal": "f8", "residual": "f8", "is_shared": "?", "is_own": "?"}
+_STATE = np.dtype([*_GIVEN.items(), *((name, "f8") for name in ("x", "direction", "image", "product"))])
+_STEP = (
+    "receiver long, state binary, shared array<struct<place: int, id: long, product: double>>, "
+    "squares double, fit double, curvature double"
+)
 
 
 class SparseMatrix:
@@ -62,25 +71,112 @@ class SparseMatrix:
         sums = with_values(self._loose).groupBy("row_id").agg(*named(total="sum(weight * value)"))
         return products.union(skew_join(self._loose, sums, "row_id").selectExpr("id", "weight * total"))
 
+    def solve(self, system: DataFrame, tolerance: float) -> DataFrame:
+        """`linear.solve` for M = X'X, where ``system`` has one row for each column of X.
+
+        Each block keeps the vectors' entries for its columns as arrays, so a step adds up single
+        values only for the columns that blocks share. With rows too long to pack, it does so for all.
+        """
+        if self._loose is not None:
+            return linear.solve(system, self.gram_product, tolerance)
+        given = derive(
+            self._needs.join(system.withColumnRenamed("id", "unknown_id"), F.expr("id <=> unknown_id")),
+            residual="target",
+            is_shared="count(*) OVER (PARTITION BY id) > 1",
+            is_own="receiver = min(receiver) OVER (PARTITION BY id)",
+        )
+        stored = materialize(given.select("receiver", "place", *_GIVEN).groupBy("receiver").applyInArrow(_start, _STEP))
+        blocks = self._blocks.groupBy("block")
+
+        def step(momentum: float, stride: float) -> dict:
+            nonlocal stored
+            shares = stored.selectExpr("receiver", "inline(shared)")
+            totals = shares.selectExpr("receiver", "place", "sum(product) OVER (PARTITION BY id) AS product")
+            deliveries = union_all([stored.select("receiver", "state"), totals]).groupBy("receiver")
+            state, sums = materialize_measured(
+                blocks.cogroup(deliveries).applyInArrow(partial(_advance, momentum, stride), _STEP),
+                error="coalesce(sqrt(sum(squares)), 0D)",
+                fit="sum(fit)",
+                curvature="sum(curvature)",
+            )
+            release(stored)
+            stored = state
+            return sums
+
+        linear.conjugate_gradients(step, tolerance)
+        states = stored.select("receiver", "state").groupBy("receiver")
+        return materialize(blocks.cogroup(states).applyInArrow(_solution, "id long, x double"))
+
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         ids, weights = batch["terms"].flatten().flatten()
         columns = ids.dictionary_encode(null_encoding="encode")
-        arrays = {
-            "ids": columns.dictionary,
-            "lengths": batch["terms"].value_lengths(),
-            "places": columns.indices,
-            "weights": weights,
-        }
-        lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
-        yield pa.record_batch({"block": batch["row_id"][:1], **lists})
+        arrays = {"lengths": batch["terms"].value_lengths(), "places": columns.indices, "weights": weights.cast("f8")}
+        # Spark copies bytes in one piece, but an array element by element.
+        raw = {name: [values.to_numpy().tobytes()] for name, values in arrays.items()}
+        yield pa.record_batch({"block": batch["row_id"][:1], "ids": _one_list(columns.dictionary), **raw})
+
+
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _local_product(block: pa.Table, vector: np.ndarray) -> np.ndarray:
+    types = {"lengths": "i4", "places": "i4", "weights": "f8"}
+    lengths, places, weights = (np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in types.items())
+    row_sums = np.add.reduceat(weights * vector[places], np.cumsum(lengths) - lengths)
+    return np.bincount(places, weights * np.repeat(row_sums, lengths))
 
 
 def _multiply(block: pa.Table, delivery: pa.Table) -> pa.Table:
-    lengths, places, weights = (block[name][0].values.to_numpy() for name in ("lengths", "places", "weights"))
     vector = np.zeros(len(block["ids"][0]))
     vector[delivery["place"].to_numpy()] = delivery["value"].to_numpy()
-    row_sums = np.add.reduceat(weights * vector[places], np.cumsum(lengths) - lengths)
-    products = np.bincount(places, weights * np.repeat(row_sums, lengths))
-    return pa.table({"id": block["ids"][0].values, "product": products})
+    return pa.table({"id": block["ids"][0].values, "product": _local_product(block, vector)})
+
+
+def _start(given: pa.Table) -> pa.Table:
+    state = np.zeros(len(given), _STATE)
+    for name in _GIVEN:
+        state[name][given["place"].to_numpy()] = given[name].to_numpy()
+    return _step_row(given["receiver"], state, np.zeros(0, int), pa.array([], pa.int64()))
+
+
+def _advance(momentum: float, stride: float, block: pa.Table, delivery: pa.Table) -> pa.Table:
+    """Move a block's vectors by one step. All blocks that share a column move it alike."""
+    state, totals = _state_in(delivery), delivery.select(["place", "product"]).drop_null()
+    state["product"][totals["place"].to_numpy()] = totals["product"].to_numpy()
+    scaled = state["residual"] / state["diagonal"]
+    state["direction"] = scaled + momentum * state["direction"]
+    state["image"] = state["product"] + state["ridge"] * scaled + momentum * state["image"]
+    state["x"] += stride * state["direction"]
+    state["residual"] -= stride * state["image"]
+    state["product"] = _local_product(block, state["residual"] / state["diagonal"])
+    shared = np.flatnonzero(state["is_shared"])
+    return _step_row(block["block"], state, shared, block["ids"][0].values.take(shared))
+
+
+def _step_row(receiver: pa.ChunkedArray, state: np.ndarray, places: np.ndarray, ids: pa.Array) -> pa.Table:
+    """A block's state, its part of the given columns' products, and its part of the step's sums."""
+    scaled, own = state["residual"] / state["diagonal"], state["is_own"]
+    shared = pa.record_batch({"place": places.astype("i4"), "id": ids, "product": state["product"][places]})
+    return pa.table(
+        {
+            "receiver": receiver[:1],
+            "state": [state.tobytes()],
+            "shared": _one_list(shared.to_struct_array()),
+            "squares": [np.sum(own * state["residual"] ** 2)],
+            "fit": [np.sum(own * state["residual"] * scaled)],
+            "curvature": [np.sum((state["product"] + own * state["ridge"] * scaled) * scaled)],
+        }
+    )
+
+
+def _state_in(delivery: pa.Table) -> np.ndarray:
+    return np.frombuffer(delivery["state"].drop_null()[0].as_buffer(), _STATE).copy()
+
+
+def _solution(block: pa.Table, delivery: pa.Table) -> pa.Table:
+    state = _state_in(delivery)
+    own = np.flatnonzero(state["is_own"])
+    return pa.table({"id": block["ids"][0].values.take(own), "x": state["x"][own]})

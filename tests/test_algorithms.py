@@ -117,3 +117,22 @@ def test_cells_that_are_too_full_are_shared_among_tasks(spark, monkeypatch):
     expected = tuples(nearest(points, points, 3))
     monkeypatch.setattr(neighbours, "MOST_LEVELS", 1)
     assert tuples(nearest(points, points, 3, points_per_cell=20)) == expected
+
+
+@pytest.mark.parametrize("longest_packed_row", [3, 200])
+def test_blocks_that_share_columns_solve_a_ridge_regression(spark, configure, longest_packed_row):
+    """Column 0, whose id is null, is in every block, and each other column in one or a few."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    design, ids = np.zeros((12, 6)), [None, 1, 2, 3, 4, 5]
+    for row in range(12):
+        design[row, [0, 1 + row // 3, 2 + row // 3]] = 1, row % 5 - 2.5, 1 + row / 7
+    design[5, 4] = 2
+    target, normal = design.T @ np.arange(12.0), design.T @ design + 3 * np.eye(6)
+    terms = [(0, int(row), ids[column], design[row, column]) for row, column in np.argwhere(design)]
+    unknowns = [(id_, value, 3.0, diagonal) for id_, value, diagonal in zip(ids, target, normal.diagonal())]
+    system = frame(spark, "id long, target double, ridge double, diagonal double", *unknowns)
+    listed = frame(spark, "neighbourhood long, row_id long, id long, weight double", *terms)
+    with SparseMatrix(listed, longest_packed_row) as matrix:
+        solution = matrix.solve(system, 1e-6)
+    assert [id_ for id_, _ in tuples(solution)] == ids
+    assert [x for _, x in tuples(solution)] == pytest.approx(np.linalg.solve(normal, target), abs=1e-6)
