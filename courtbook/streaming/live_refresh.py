@@ -17,27 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtbook.functions.expressions import derive, named, union_all
-from courtbook.ingest.documents import NIGHTLY_PAGE, lowest_attempts, read_documents
+from courtbook.ingest.documents import NIGHTLY_PAGE, read_documents
 from courtbook.ingest.staging import latest_accepted, parts_for, quarantined, staged_rows
 from courtbook.operators import merge
 from courtbook.operators.validation import ACCEPTED
 from courtbook.plans.refresh import commit_in_order
-from courtbook.schemas import (
-    GAME_PAGES,
-    GAMES,
-    PLAYER_STATISTICS,
-    PLAYERS,
-    STORED_TABLES,
-    TABLES,
-    TEAM_STATISTICS,
-    TEAMS,
-    Table,
-)
+from courtbook.schemas import GAMES, PLAYER_STATISTICS, PLAYERS, STORED_TABLES, TABLES, TEAM_STATISTICS, TEAMS, Table
 from courtbook.sources.folders import Location
 from courtbook.sources.tables import Data, Dataset, pinned, read_table
 from courtbook.sources.versioned import Version, VersionedTable
 from courtbook.streaming.feeds import StreamJob, StreamOptions
-from courtbook.workspace import materialize, materialize_measured, run_each
+from courtbook.workspace import materialize, materialize_measured, run_each, wide_rows
+
+# What tells a kept document from all others, its exact copies included.
+_PLACE = {"file_no": "xxhash64(_metadata.file_path)", "row_no": "_metadata.row_index"}
 
 
 @dataclass(frozen=True)
@@ -55,10 +48,10 @@ class Scope:
         return listed.where(f"{self.column} IS NOT NULL")
 
     def documents_for(self, wanted: DataFrame, documents: DataFrame) -> DataFrame:
-        """The documents that count for the wanted ids, or ids and nights. They are found from id columns alone."""
+        """The documents that name the wanted ids, or ids and nights. They are found from id columns alone."""
         naming = self.mentions(documents).join(wanted, wanted.columns, "left_semi")
         pages = naming.selectExpr("page_game_id AS game_id", "run_date").distinct()
-        return lowest_attempts(documents.join(materialize(pages), list(NIGHTLY_PAGE), "left_semi"))
+        return documents.join(materialize(pages), list(NIGHTLY_PAGE), "left_semi")
 
 
 SCOPES = (
@@ -95,10 +88,18 @@ class KeptDocuments:
         return nights
 
     def read(self, nights: Sequence[str] = ()) -> DataFrame:
-        """The documents in the given nights' folders, or in all, with their ``batch``."""
+        """The documents in the given nights' folders, or in all, with their ``batch`` and place."""
         root = self.folder.path
         paths = [f"{root}/{night}" for night in nights] or [root]
-        return self.folder.spark.read.schema(self.schema).option("basePath", root).parquet(*paths)
+        return derive(self.folder.spark.read.schema(self.schema).option("basePath", root).parquet(*paths), **_PLACE)
+
+
+def first_kept(documents: DataFrame) -> DataFrame:
+    """Per game and night, the kept document that came first. Only ids are shuffled and sorted to find it."""
+    page, order = ", ".join(NIGHTLY_PAGE), ", ".join(["attempt", "fetched_at", *_PLACE])
+    ranked = documents.selectExpr(*_PLACE, f"row_number() OVER (PARTITION BY {page} ORDER BY {order}) AS turn")
+    displaced = materialize(ranked.where("turn > 1").select(*_PLACE))
+    return documents.join(displaced, list(_PLACE), "left_anti").drop(*_PLACE)
 
 
 def stream_refresh(spark: SparkSession, data: Data, options: StreamOptions | None = None) -> DataFrame:
@@ -107,7 +108,8 @@ def stream_refresh(spark: SparkSession, data: Data, options: StreamOptions | Non
     dataset = replace(job.dataset, warehouse=job.dataset.warehouse or f"{job.folder}/warehouse")
     start = _starting_point(spark, dataset, job.folder)
     documents = read_documents(job.feed("game_pages"), *parts_for())
-    job.run(documents, partial(apply_documents, spark, dataset, start, job.folder))
+    with wide_rows(spark):
+        job.run(documents, partial(apply_documents, spark, dataset, start, job.folder))
     return game_coverage(spark, dataset)
 
 
@@ -124,17 +126,18 @@ def apply_documents(
 ) -> None:
     """Keep one batch of documents, then validate and commit every table's rows that they touch."""
     kept = KeptDocuments(Location(spark, f"{folder}/documents"), documents.schema)
-    nights = kept.add(merge.first_per_key(documents, GAME_PAGES.key, "fetched_at"), number)
+    nights = kept.add(documents, number)
     if not nights:
         return
     same_nights = kept.read(nights)
     arrived = same_nights.where(f"batch = {number}")
     rivals = same_nights.join(arrived, list(NIGHTLY_PAGE), "left_semi")
     bios = read_table(spark, dataset, "player_bios")
-    by_scope = run_each(spark, lambda scope: _stage_scope(scope, same_nights, rivals, bios), SCOPES)
+    firsts, first_arrivals = run_each(spark, first_kept, [same_nights, arrived])
+    by_scope = run_each(spark, lambda scope: _stage_scope(scope, firsts, rivals, bios), SCOPES)
     updates = {name: update for found in by_scope for name, update in found.items()}
 
-    held = quarantined(lowest_attempts(arrived), {name: update.staged for name, update in updates.items()})
+    held = quarantined(first_arrivals, {name: update.staged for name, update in updates.items()})
     commit_in_order(
         spark,
         {f"{folder}/quarantine/batch={number}": held},
@@ -143,10 +146,10 @@ def apply_documents(
     )
 
 
-def _stage_scope(scope: Scope, same_nights: DataFrame, rivals: DataFrame, bios: DataFrame) -> dict[str, Update]:
+def _stage_scope(scope: Scope, firsts: DataFrame, rivals: DataFrame, bios: DataFrame) -> dict[str, Update]:
     """Check that night's rows of every id that a new document, or one that it competes with, names."""
     touched = materialize(scope.mentions(rivals).select(scope.column, "run_date").distinct())
-    current = scope.documents_for(touched, same_nights)
+    current = scope.documents_for(touched, firsts)
 
     def stage_table(table: Table) -> tuple[str, Update]:
         rows = staged_rows(table, current, bios).join(touched, touched.columns, "left_semi")
@@ -164,7 +167,7 @@ def _prepare(target: VersionedTable, update: Update, start: Dataset, kept: KeptD
     withdrawn, found = materialize_measured(unbacked.select(key), n="count(*)")
     staged = update.staged
     if found["n"]:
-        history = update.scope.documents_for(withdrawn.select(update.scope.column), kept.read())
+        history = update.scope.documents_for(withdrawn.select(update.scope.column), first_kept(kept.read()))
         staged = staged.unionByName(materialize(staged_rows(table, history, bios).join(withdrawn, key, "left_semi")))
     loaded = latest_accepted(staged, table).select(target.table.loaded_columns)
 
