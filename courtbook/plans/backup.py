@@ -15,6 +15,7 @@ from courtbook.functions.expressions import derive, named, quoted, text_literal,
 from courtbook.operators.profile import column_profiles
 from courtbook.schemas import BASE_TABLES, Table
 from courtbook.sources import sql_reader, sql_writer
+from courtbook.sources.compression import compression_options
 from courtbook.sources.folders import Location, replacing
 from courtbook.sources.tables import Data, pinned, read_table, read_whole_table, table_names, write_result
 from courtbook.workspace import run_each, run_together, scratch_folder
@@ -55,19 +56,19 @@ def dump_tables(
     shelf: Location | None = None,
 ) -> None:
     """Write a dump and swap it in whole for the earlier one. A failed write raises and changes nothing."""
-    spark = catalog.sparkSession
+    spark, options = catalog.sparkSession, compression_options()
     if foreign := [name for name in Location(spark, output).names() if not re.match(r"\d+_", name)]:
         raise FileExistsError(f"A dump takes a folder of its own, but {output} holds {foreign[0]}")
 
     def write_table(place: int, name: str) -> None:
         per_file = max(file_bytes // _longest_statement(tables[name], name), 1)
         writer = sql_writer.insert_statements(tables[name], name).write.option("maxRecordsPerFile", per_file)
-        writer.text(f"{draft}/{place:02d}_{name}")
+        writer.options(**options).text(f"{draft}/{place:02d}_{name}")
         log.info("Dumped %s", name)
 
     def write_schema() -> None:
         definitions = sql_writer.create_statements(catalog).orderBy("schema_name", "object_name")
-        definitions.select("statement").write.text(f"{draft}/{SCHEMA_FOLDER}")
+        definitions.select("statement").write.options(**options).text(f"{draft}/{SCHEMA_FOLDER}")
 
     with replacing(spark, output, shelf) as draft:
         run_together(spark, write_schema, *(partial(write_table, *entry) for entry in enumerate(tables, start=1)))

@@ -9,6 +9,7 @@ from courtbook.ingest.schedule import NIGHTLY_MODE
 from courtbook.plans import backup, publish
 from courtbook.plans.refresh import refresh
 from courtbook.schemas import PLAYER_STATISTICS
+from courtbook.sources.compression import GZIP, text_compression
 from courtbook.sources.folders import Location
 from courtbook.sources.sql_reader import inserted_rows
 from courtbook.sources.tables import Data, pinned, writable
@@ -21,18 +22,23 @@ def refresh_then_publish(
     output: str | None = None,
     as_of: date | None = None,
     mode: str = NIGHTLY_MODE,
+    compression: str = GZIP,
 ) -> DataFrame:
     """Refresh the tables, then write the SQL dump and the CSV exports, and count what the files hold.
 
     A failed refresh raises before anything is published. Dump and exports read the same versions
     of the tables, even if another refresh commits meanwhile.
+
+    Args:
+        compression: ``gzip``, or ``none`` for plain files, which take several times the space.
     """
     dataset = writable(spark, data)
     folder = output or scratch_folder(spark, "release")
-    refresh(spark, dataset, as_of, mode)
-    state, shelf = pinned(spark, dataset), Location(spark, folder).shelf_beside()
-    backup.write_dump(spark, state, f"{folder}/sql", shelf=shelf)
-    manifest = publish.write_exports(spark, state, f"{folder}/csv", shelf)
+    with text_compression(compression):
+        refresh(spark, dataset, as_of, mode)
+        state, shelf = pinned(spark, dataset), Location(spark, folder).shelf_beside()
+        backup.write_dump(spark, state, f"{folder}/sql", shelf=shelf)
+        manifest = publish.write_exports(spark, state, f"{folder}/csv", shelf)
     publish.require_success(manifest)
 
     records = {}

@@ -1,6 +1,7 @@
 """The CSV exports, read with Python's own CSV module."""
 
 import csv
+import gzip
 from dataclasses import asdict
 from datetime import datetime
 from pathlib import Path
@@ -191,3 +192,24 @@ def test_seasons_are_published_without_a_stored_copy_of_the_view(spark, odd, tmp
     assert sorted(tmp_path.rglob("*.csv")) == files
     assert sum(n for _, n in first) == views.detailed_player_stats(spark, odd).count()
     assert "last_name" not in stored
+
+
+def test_a_release_is_gzipped_and_unpacks_to_the_plain_files(spark, tiny, tmp_path):
+    def lines(folder: Path, unpack) -> list[tuple]:
+        files = folder.rglob("part-*")
+        texts = ((path.parent.relative_to(folder), unpack(path.read_bytes())) for path in files)
+        return sorted((export, text_line) for export, text in texts for text_line in text.splitlines())
+
+    packed, plain = tmp_path / "packed", tmp_path / "plain"
+    counted = tuples(refresh_then_publish(spark, tiny, str(packed)))
+    assert {path.suffix for path in packed.rglob("part-*")} == {".gz"}
+    assert tuples(refresh_then_publish(spark, tiny, str(plain), compression="none")) == counted
+    assert lines(packed, gzip.decompress) == lines(plain, bytes)
+    sizes = [sum(path.stat().st_size for path in folder.rglob("part-*")) for folder in (packed, plain)]
+    assert 3 * sizes[0] < sizes[1]
+
+
+def test_an_unknown_compression_stops_a_release_before_its_refresh(spark, tiny, tmp_path):
+    with pytest.raises(ValueError, match="compression"):
+        refresh_then_publish(spark, Dataset(tiny, str(tmp_path)), compression="rar")
+    assert not list(tmp_path.iterdir())
