@@ -9,11 +9,12 @@ from courtbook.functions.expressions import derive, literal_rows, union_all
 from courtbook.operators.profile import column_profiles
 from courtbook.plans import backup
 from courtbook.plans.publish import ExportError
+from courtbook.sources.compression import GZIP, text_compression
 from courtbook.sources.csv_files import read_csv, write_csv
 from courtbook.sources.folders import Location, replacing
 from courtbook.sources.sql_writer import catalog_of
 from courtbook.sources.tables import Data, pinned, read_whole_table, table_names
-from courtbook.workspace import attempt_each, scratch_folder
+from courtbook.workspace import attempt_each, scratch_folder, switched_on
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +30,16 @@ TYPE_KINDS = {
 }
 
 
-def publish_discovered_tables(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def publish_discovered_tables(
+    spark: SparkSession, data: Data, output: str | None = None, compression: str = GZIP
+) -> DataFrame:
     """Write every table of the source under ``csv`` and ``sql``, and profile both copies as read back.
 
     Both folders are replaced whole, so a table that has left the source leaves them too.
 
+    Args:
+        compression: ``gzip``, or ``none`` for plain files, which take several times the space.
+
     Raises:
         ExportError: Some tables are unreadable or have a nested or binary column. All others are written.
     """
@@ -49,10 +55,11 @@ def publish_discovered_tables(spark: SparkSession, data: Data, output: str | Non
         write_csv(rows, f"{draft}/{name}")
         return rows
 
-    with replacing(spark, f"{folder}/csv", shelf) as draft:
-        outcomes = dict(zip(names, attempt_each(spark, export, names)))
-    tables = {name: outcome.result() for name, outcome in outcomes.items() if not outcome.exception()}
-    backup.dump_tables(tables, catalog_of(spark, tables), f"{folder}/sql", shelf=shelf)
+    with text_compression(compression):
+        with replacing(spark, f"{folder}/csv", shelf) as draft:
+            outcomes = dict(zip(names, attempt_each(spark, export, names)))
+        tables = {name: outcome.result() for name, outcome in outcomes.items() if not outcome.exception()}
+        backup.dump_tables(tables, catalog_of(spark, tables), f"{folder}/sql", shelf=shelf)
     log.info("Published %d of %d tables", len(tables), len(names))
     if failures := [f"{name} ({outcomes[name].exception()})" for name in names if name not in tables]:
         raise ExportError(f"Failed tables: {'; '.join(failures)}")
@@ -64,9 +71,12 @@ def _kind(field: T.StructField) -> str | None:
 
 
 def _profile_copies(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    # Long texts take far less room in zstd than in Parquet's default compression.
+    with switched_on(spark, "spark.sql.parquet.compression.codec", "zstd"):
+        restored = backup.restore_dump(spark, f"{folder}/sql", scratch_folder(spark, "restored"))
     copies = {
         "csv": {name: read_csv(spark, f"{folder}/csv/{name}", rows.schema) for name, rows in tables.items()},
-        "sql": backup.restore_dump(spark, f"{folder}/sql", scratch_folder(spark, "restored")),
+        "sql": restored,
     }
     columns = [
         {"table_name": name, "column_name": field.name, "column_no": place, "type_kind": _kind(field)}

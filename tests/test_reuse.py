@@ -1,5 +1,6 @@
 """Jobs that work on whole sets of tables: publishing any source, importing the public files, and repair."""
 
+import gzip
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -65,6 +66,24 @@ def test_unknown_tables_are_published_whole_and_replaced_whole(spark, tmp_path):
     assert {path.parent.name for path in output.rglob("part-*")} == {"flat", "00_schema", "01_flat"}
 
 
+def test_discovered_tables_are_gzipped_and_unpack_to_the_plain_files(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "public"
+    source.mkdir()
+    pq.write_table(pa.table({"note": [f"O'Neal,\n\"é\" {n}" for n in range(500)]}), source / "notes.parquet")
+
+    def files() -> list[bytes]:
+        return [path.read_bytes() for path in sorted(output.rglob("part-*"))]
+
+    profile, packed = tuples(publish_discovered_tables(spark, str(source), str(output))), files()
+    unpacked = [gzip.decompress(file) for file in packed]
+    assert 3 * sum(map(len, packed)) < sum(map(len, unpacked))
+    with pytest.raises(ValueError, match="compression"):
+        publish_discovered_tables(spark, str(source), str(output), "rar")
+    assert files() == packed
+    assert tuples(publish_discovered_tables(spark, str(source), str(output), "none")) == profile
+    assert files() == unpacked
+
+
 def test_the_published_schemas_are_those_of_the_views(spark, empty):
     for name in views.VIEWED_TABLES:
         assert frame(spark, views.view_ddl(name)).dtypes == views.published_view(spark, empty, name).dtypes
