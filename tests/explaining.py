@@ -43,3 +43,15 @@ def partitioned_writes() -> Iterator[list[str]]:
     columns, split = [], DataFrameWriter.partitionBy
     with patch.object(DataFrameWriter, "partitionBy", lambda writer, *by: columns.extend(by) or split(writer, *by)):
         yield columns
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a frame that was planned without adaptive execution, and count the rows that its shuffles carry."""
+    rows.collect()
+    steps, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+        steps += map(step.children().apply, range(step.children().size()))
+    return total

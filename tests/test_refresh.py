@@ -14,9 +14,10 @@ from courtbook.plans.refresh import CONTROL_COLUMNS, STORED_NAMES, RefreshError,
 from courtbook.plans.transfers import database_refresh, fill_database
 from courtbook.sources.database import embedded_database
 from courtbook.sources.tables import Dataset, read_table
+from courtbook.sources.versioned import VersionedTable
 from tests.building import NIGHT, document, game, line, listing, page, side, write_tables
 from tests.comparing import assert_same_rows, defined, keyed, loaded, rows_of, tuples
-from tests.explaining import partitioned_writes
+from tests.explaining import partitioned_writes, shuffled_rows
 from tests.odd_league import odd_league
 
 EVE = NIGHT - timedelta(days=1)
@@ -239,3 +240,20 @@ def test_neither_a_stopped_refresh_nor_its_restart_sorts_a_table_of_one_range(sp
         seen = keyed(nightly_refresh_restart(spark, source), "phase", "table_name")
     assert [seen[phase, "player_statistics"]["n_rows"] for phase in ("stopped", "restarted")] == [0, 2]
     assert not sorted_by
+
+
+def test_a_refresh_shuffles_only_the_lines_of_its_own_games(spark, tmp_path, configure, monkeypatch):
+    lines = [line(person, game_id) for person in (11, 12) for game_id in range(1, 501)]
+    source = write_tables(tmp_path / "in", league_schedule=[listing(1)], game_pages=[page(1)], player_statistics=lines)
+    merged, write = {}, VersionedTable.write
+
+    def recording(target, rows, *place):
+        merged[target.table.name] = rows
+        write(target, rows, *place)
+
+    monkeypatch.setattr(VersionedTable, "write", recording)
+    done = refresh(spark, Dataset(source, str(tmp_path / "warehouse")))
+    assert done.after["player_statistics"].count() == len(lines) + 1
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    assert 0 < shuffled_rows(merged["player_statistics"].select("*")) < 20

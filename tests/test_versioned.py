@@ -124,3 +124,22 @@ def test_a_table_of_one_range_is_written_without_a_sort(spark, tmp_path):
 
     table.replace(frame(spark, "id bigint", (1,), (2,)), frame(spark, SCORES.ddl))
     assert table.current().folders == [None]
+
+
+@pytest.mark.parametrize("n_slots", [1, 8, 1 << 21])
+def test_merging_around_a_batch_equals_merging_all_rows_even_if_hashes_collide(spark, monkeypatch, n_slots):
+    monkeypatch.setattr(merge, "HASH_SLOTS", n_slots)
+    stored = frame(spark, "id bigint, score int, kept int", *((key, 0, key) for key in [None, None, 3, 4, *range(30)]))
+    batch = frame(spark, "id int, score int", (3, 1), (7, None), (99, 2), (None, 5))
+    merged = merge.change_around(stored, batch, "id", lambda near: merge.upsert(near, batch, ["id"]))
+    assert tuples(merged) == tuples(merge.upsert(stored, batch, ["id"]))
+
+
+def test_a_range_that_one_task_read_is_sorted_by_several(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id", "id AS score")
+    VersionedTable(spark, SCORES, str(tmp_path)).write(rows, [19_990], str(tmp_path / "rows"))
+    files = spark.read.parquet(str(tmp_path / "rows")).groupBy("_metadata.file_path").count()
+    sizes = [n_rows for (n_rows,) in tuples(files, "count")]
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000
